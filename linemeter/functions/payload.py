@@ -67,7 +67,7 @@ def to_double(text: Column) -> Column:
 
 def to_text(text: Column) -> Column:
     """The text unchanged, or null if it is invalid UTF-8 or was already damaged in decoding."""
-    return F.when(F.is_valid_utf8(text) & ~text.contains("�"), text)
+    return F.when(F.is_valid_utf8(text) & ~text.contains("\ufffd"), text)
 
 
 def is_finite(number: Column) -> Column:

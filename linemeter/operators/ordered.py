@@ -145,6 +145,18 @@ def with_ordinal(messages: DataFrame, name: str = "customer_id") -> DataFrame:
     return whole_topic.scan(messages, **{name: Running.count()})
 
 
+def with_file_ordinal(rows: DataFrame, name: str = "customer_id") -> DataFrame:
+    """Number rows straight from a file scan: by the files' age and name, then line by line."""
+    split = ("file_modification_time", "file_path", "file_block_start")
+    located = rows.select(
+        "*",
+        F.struct(*(f"_metadata.{part}" for part in split)).alias("_split"),
+        F.monotonically_increasing_id().alias("_line"),
+    )
+    all_files = OrderedGroups((), ["_line"], F.col("_split"), F.lit(True), few_slices=False)
+    return all_files.scan(located, **{name: Running.count()}).drop("_split", "_line")
+
+
 def ordinals_of(chosen: DataFrame, messages: DataFrame, name: str = "customer_id") -> DataFrame:
     """Give some of the messages the numbers that ``with_ordinal`` would give them among all.
 

@@ -1,14 +1,14 @@
 """Housekeeping for the CSV folders that the remaining-calls job writes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemeter.storage import files
-from linemeter.storage.csv import read_csv
+from linemeter.storage.csv import read_remaining_calls
 from linemeter.storage.workspace import materialize
 
-DATED_SCHEMA = "Total_day_calls INT, Remaining_Calls INT, usage_day DATE"
-
 
 def folder_summary(results: DataFrame) -> DataFrame:
     """One row to check a folder by: its rows, its unreadable rows, and the range and sums."""
@@ -23,8 +23,10 @@ def folder_summary(results: DataFrame) -> DataFrame:
     )
 
 
-def compact_by_day(spark: SparkSession, csv_folder: str, table_folder: str) -> DataFrame:
-    """Rewrite a CSV folder of ``DATED_SCHEMA`` as Parquet laid out by day; describe those days.
+def compact_by_day(
+    spark: SparkSession, csv_folder: str, table_folder: str, extras: Sequence[str] | None = None
+) -> DataFrame:
+    """Rewrite a CSV folder that has ``usage_day`` as Parquet laid out by day; describe those days.
 
     The days in the folder replace the same days of the table and other days stay, so a rerun
     changes nothing. Raises if any day ends up with another number of rows than it had.
@@ -35,7 +37,7 @@ def compact_by_day(spark: SparkSession, csv_folder: str, table_folder: str) -> D
             "the table": files.qualified(spark, table_folder),
         }
     )
-    rows = read_csv(spark, csv_folder, DATED_SCHEMA)
+    rows = read_remaining_calls(spark, csv_folder, extras)
     # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
     (
         rows.hint("rebalance", "usage_day")
@@ -44,7 +46,7 @@ def compact_by_day(spark: SparkSession, csv_folder: str, table_folder: str) -> D
     )
     before = rows.groupBy("usage_day").agg(F.count("*").alias("rows_before"))
     after = (
-        spark.read.schema(DATED_SCHEMA)
+        spark.read.schema(rows.schema)
         .parquet(table_folder)
         .groupBy("usage_day")
         .agg(

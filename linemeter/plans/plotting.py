@@ -4,15 +4,16 @@ A point's ``customer_id`` is the position of its message in the topic, counted f
 and then by offset. It has nothing to do with the message's key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemeter.defaults import CALL_QUOTA
 from linemeter.functions.periods import floor_to
 from linemeter.operators.distribution import tally, weight_where, with_places
-from linemeter.operators.ordered import ordinals_of, with_ordinal
+from linemeter.operators.ordered import ordinals_of, with_file_ordinal, with_ordinal
 from linemeter.operators.records import POSITION, stack
 from linemeter.plans.core import remaining_calls
+from linemeter.storage.csv import read_remaining_calls
 
 
 def series(results: DataFrame) -> DataFrame:
@@ -21,6 +22,18 @@ def series(results: DataFrame) -> DataFrame:
     return with_ordinal(points).select("customer_id", "remaining_calls")
 
 
+def series_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point in a remaining-calls CSV folder.
+
+    If the folder was written without the messages' positions, the order of its files and lines
+    stands in for them. That is the order of arrival if the topic had one partition.
+    """
+    results = read_remaining_calls(spark, folder)
+    if set(POSITION) <= set(results.columns):
+        return series(results)
+    return with_file_ordinal(results).select("customer_id", "remaining_calls")
+
+
 def sample(calls: DataFrame, size: int = 2000, seed: int = 0, quota: int = CALL_QUOTA) -> DataFrame:
     """A uniform sample of the points that is the same however the input is split or ordered.
 

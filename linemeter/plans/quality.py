@@ -1,12 +1,10 @@
 """The health of the topics: bad, resent, late, lost and unmatched messages.
 
-Reports over several topics take them by name, and that name comes back as ``source_table``.
+Reports over all three topics tell them apart by ``source_table``.
 """
 
 import logging
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,50 +29,39 @@ log = logging.getLogger(__name__)
 _SOURCE_PARTITION = ("source_table", "msg_partition")
 
 
-class _Rule(NamedTuple):
-    """Which part of a topic's payload is its measure, and when that can be used."""
-
-    measure: Callable[[], Column]
-    is_good: Callable[[], Column]
-
-
-_RULES = {
-    "calls_topic": _Rule(lambda: first_field(message_text()), lambda: calls_value().isNotNull()),
-    "charge_topic": _Rule(lambda: first_field(message_text()), lambda: is_finite(charge_value())),
-    "churn_topic": _Rule(message_text, lambda: flag_value().isNotNull()),
-}
-
+def _together(calls: DataFrame, charges: DataFrame, churn: DataFrame) -> DataFrame:
+    topics = {"calls_topic": calls, "charge_topic": charges, "churn_topic": churn}
+    return stack(*(m.select(F.lit(name).alias("source_table"), "*") for name, m in topics.items()))
 
-def with_reason(topics: Mapping[str, DataFrame]) -> DataFrame:
-    """All messages with the ``reason`` why the jobs cannot use them; null for the good ones.
 
-    The names must be ``calls_topic``, ``charge_topic`` or ``churn_topic``. Works on streams.
-    """
+def with_reason(calls: DataFrame, charges: DataFrame, churn: DataFrame) -> DataFrame:
+    """All messages with the ``reason`` why the jobs cannot use them, if any. Works on streams."""
 
-    def reason(rule: _Rule) -> Column:
-        return (
-            F.when(rule.is_good(), F.lit(None))
-            .when(F.col("msg_value").isNull(), "null_value")
-            .when(F.octet_length(rule.measure()) == 0, "empty")
-            .when(~F.is_valid_utf8(rule.measure()), "bad_encoding")
+    def checked(messages: DataFrame, measure: Column, is_good: Column) -> DataFrame:
+        reason = (
+            F.when(is_good, F.lit(None))
+            .when(measure.isNull(), "null_value")
+            .when(F.octet_length(measure) == 0, "empty")
+            .when(~F.is_valid_utf8(measure), "bad_encoding")
             .otherwise("malformed")
         )
+        return messages.withColumn("reason", reason)
 
-    return _together({n: m.withColumn("reason", reason(_RULES[n])) for n, m in topics.items()})
-
-
-def _together(topics: Mapping[str, DataFrame]) -> DataFrame:
-    return stack(*(m.select(F.lit(name).alias("source_table"), "*") for name, m in topics.items()))
+    return _together(
+        checked(calls, first_field(message_text()), calls_value().isNotNull()),
+        checked(charges, first_field(message_text()), is_finite(charge_value())),
+        checked(churn, message_text(), flag_value().isNotNull()),
+    )
 
 
-def daily_health(topics: Mapping[str, DataFrame]) -> DataFrame:
+def daily_health(calls: DataFrame, charges: DataFrame, churn: DataFrame) -> DataFrame:
     """Per topic and day: its messages, customers, and keyless, unreadable and resent messages.
 
     A message is resent if another has the same key, payload and timestamp.
     """
     content = fingerprint(F.col("msg_value")).alias("content")
     distinct = (
-        with_reason(topics)
+        with_reason(calls, charges, churn)
         .groupBy("source_table", "msg_key", "msg_ts", content)
         .agg(F.count("*").alias("copies"), F.count("reason").alias("unreadable"))
     )
@@ -87,9 +74,9 @@ def daily_health(topics: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def lateness_by_partition(topics: Mapping[str, DataFrame]) -> DataFrame:
+def lateness_by_partition(calls: DataFrame, charges: DataFrame, churn: DataFrame) -> DataFrame:
     """How far messages are stamped behind the newest one that arrived before them."""
-    arrivals = _together(topics).select("source_table", *EVENT_ORDER)
+    arrivals = _together(calls, charges, churn).select("source_table", *EVENT_ORDER)
     lateness = F.greatest(micros_between(F.col("msg_ts"), F.col("newest_before")), F.lit(0))
     return (
         with_newest_before(arrivals, _SOURCE_PARTITION)
@@ -104,9 +91,9 @@ def lateness_by_partition(topics: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def lost_ranges(topics: Mapping[str, DataFrame]) -> DataFrame:
+def lost_ranges(calls: DataFrame, charges: DataFrame, churn: DataFrame) -> DataFrame:
     """The runs of offsets that are missing inside each partition, both ends included."""
-    gaps = offset_gaps(_together(topics), _SOURCE_PARTITION)
+    gaps = offset_gaps(_together(calls, charges, churn), _SOURCE_PARTITION)
     return gaps.withColumn("lost_count", F.col("last_lost") - F.col("first_lost") + 1)
 
 

@@ -15,7 +15,7 @@ from linemeter.streaming.core import (
     RemainingCallsToCsv,
     RemainingCallsToTable,
 )
-from linemeter.streaming.suite import CoreJobs, average_then_counts
+from linemeter.streaming.suite import AverageThenCounts, CoreJobs
 
 
 def remaining_calls_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,20 +58,22 @@ def charge_counts_vs_stored_average(spark: SparkSession, data_dir: str) -> DataF
 def remaining_calls_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the remaining-calls CSV folder, read it back and number its rows for a scatter plot."""
     once = OneOffRun(spark, data_dir, "remaining_calls_series")
-    job = RemainingCallsToCsv(once.data.calls, once.output, extras=POSITION)
-    return plotting.series(once.drain(job))
+    once.drain(RemainingCallsToCsv(once.data.calls, once.output, extras=POSITION))
+    return plotting.series_from_folder(spark, once.output)
 
 
 def average_then_charge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mean charge with one job, then count the charges around it with another."""
     once = OneOffRun(spark, data_dir, "average_then_charge_counts")
-    return average_then_counts(once.data.charges, once.store, once.run)
+    jobs = AverageThenCounts(once.data.charges, once.store)
+    jobs.run(once.run)
+    return jobs.result()
 
 
 def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the six core jobs side by side and report their headline figures in one row."""
     once = OneOffRun(spark, data_dir, "run_all_jobs")
-    jobs = CoreJobs(once.data.calls, once.data.charges, once.data.churn, once.store, once.output)
+    jobs = CoreJobs(*once.data.topics, once.store, once.output)
     once.load_baseline(jobs.baseline_table_name)
     jobs.run(once.run)
     return jobs.result()

@@ -12,18 +12,14 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored row per customer from the three topics and the subscriber table."""
     once = OneOffRun(spark, data_dir, "customer_profile")
     data, table = once.data, ParquetTable(spark, once.output, customers.PROFILE_SCHEMA)
-    table.replace(
-        customers.profiles(data.calls.read(), data.charges.read(), data.churn.read(), data.subscribers)
-    )
+    table.replace(customers.profiles(*data.messages(), data.subscribers))
     return table.read()
 
 
 def unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that send messages but are missing from the subscriber table."""
     data = Dataset(spark, data_dir)
-    return customers.unknown_senders(
-        data.calls.read(), data.charges.read(), data.churn.read(), data.subscribers
-    )
+    return customers.unknown_senders(*data.messages(), data.subscribers)
 
 
 def silent_customers(spark: SparkSession, data_dir: str) -> DataFrame:

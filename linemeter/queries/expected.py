@@ -5,17 +5,34 @@ right rather than fast, and share the decoding in ``sql/decoded_tables.sql``.
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
+# Queries that return what another file already states.
+_SHARED_STATEMENTS = {
+    "remaining_calls_to_csv": "remaining_calls",
+    "remaining_calls_to_table": "remaining_calls",
+    "churn_totals_to_table": "churn_totals",
+    "average_charge_to_table": "average_charge",
+    "charge_bands_to_table": "charge_bands",
+    "charge_counts_vs_stored_average": "charge_counts",
+    "run_all_jobs": "headline_figures",
+}
 
-def _read(name: str) -> str:
-    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+def _file(name: str) -> Traversable:
+    return files(__package__) / "sql" / f"{_SHARED_STATEMENTS.get(name, name)}.sql"
 
 
 def statement(select: str) -> str:
     """A complete statement from a ``SELECT`` over the decoded tables."""
-    return f"{_read('decoded_tables')}SELECT * FROM (\n{select}\n)"
+    return f"{_file('decoded_tables').read_text(encoding='utf-8')}SELECT * FROM (\n{select}\n)"
+
+
+def has_expected_sql(query: str) -> bool:
+    """Whether the query's result is stated. Those of estimates and models cannot be."""
+    return _file(query).is_file()
 
 
-def expected_sql(name: str) -> str:
-    """The complete statement for one of the files in ``sql``."""
-    return statement(_read(name))
+def expected_sql(query: str) -> str:
+    """The complete statement of a query's result."""
+    return statement(_file(query).read_text(encoding="utf-8"))

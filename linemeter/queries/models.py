@@ -11,10 +11,7 @@ from linemeter.streaming.scoring import ChurnScoring
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active subscriber's risk of leaving after the cutover, learned from the time before."""
     once = OneOffRun(spark, data_dir, "churn_prediction")
-    data = once.data
-    examples = churn.risk_examples(
-        data.calls.read(), data.charges.read(), data.churn.read(), data.subscribers
-    )
+    examples = churn.risk_examples(*once.data.messages(), once.data.subscribers)
     return churn.predict_churn(examples, once.output).scores
 
 
@@ -22,16 +19,14 @@ def stream_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A current risk score per customer from live usage, by a model of the time before."""
     once = OneOffRun(spark, data_dir, "stream_churn_scoring")
     data, model_path = once.data, f"{once.folder}/model"
-    churn.train_usage_model(data.calls.read(), data.charges.read(), data.churn.read(), model_path)
+    churn.train_usage_model(*data.messages(), model_path)
     return once.drain(ChurnScoring(data.calls, data.charges, model_path, once.output))
 
 
 def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How calls, charges and age each relate to churn, as comparable coefficients."""
     data = Dataset(spark, data_dir)
-    return churn.churn_coefficients(
-        data.calls.read(), data.charges.read(), data.churn.read(), data.subscribers
-    )
+    return churn.churn_coefficients(*data.messages(), data.subscribers)
 
 
 def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:

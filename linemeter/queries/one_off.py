@@ -8,7 +8,7 @@ from linemeter.sources.dataset import AVERAGE_SCHEMA, Dataset
 from linemeter.sources.replay import Replay
 from linemeter.sources.topics import Topic
 from linemeter.storage.stores import private_store
-from linemeter.storage.table import Table, TableStore
+from linemeter.storage.table import TableStore
 from linemeter.storage.workspace import new_run_folder
 from linemeter.streaming.runner import Job, Run, drain
 
@@ -27,11 +27,9 @@ class OneOffRun:
         """The run's database."""
         return private_store(self.data.spark, f"{self.folder}/tables")
 
-    def load_baseline(self, name: str) -> Table:
+    def load_baseline(self, name: str) -> None:
         """Copy the data's stored average into a table of the run's database."""
-        table = self.store.table(name, AVERAGE_SCHEMA)
-        table.replace(self.data.stored_average)
-        return table
+        self.store.table(name, AVERAGE_SCHEMA).replace(self.data.stored_average)
 
     def weekly(self, topic: Topic) -> Replay:
         """The topic, ready to be delivered week by week."""

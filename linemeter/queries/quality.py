@@ -9,23 +9,19 @@ from linemeter.sources.topics import MESSAGE_SCHEMA
 from linemeter.storage.parquet import ParquetTable
 
 
-def _all_messages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: topic.read() for name, topic in Dataset(spark, data_dir).topics.items()}
-
-
 def topic_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and day: the messages, and how many were keyless, unreadable or resent."""
-    return quality.daily_health(_all_messages(spark, data_dir))
+    return quality.daily_health(*Dataset(spark, data_dir).messages())
 
 
 def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order messages arrive in each partition."""
-    return quality.lateness_by_partition(_all_messages(spark, data_dir))
+    return quality.lateness_by_partition(*Dataset(spark, data_dir).messages())
 
 
 def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that loss-tolerant reading passes over."""
-    return quality.lost_ranges(_all_messages(spark, data_dir))
+    return quality.lost_ranges(*Dataset(spark, data_dir).messages())
 
 
 def strict_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:

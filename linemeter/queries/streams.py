@@ -50,7 +50,8 @@ def charge_counts_live_baseline(spark: SparkSession, data_dir: str) -> DataFrame
     """Each weekly batch of charges judged against the mean that was stored when it arrived."""
     once = OneOffRun(spark, data_dir, "charge_counts_live_baseline")
     weeks = once.weekly(once.data.charges)
-    job = LiveBaselineCounts(weeks.topic, once.load_baseline("average"), once.output)
+    job = LiveBaselineCounts(weeks.topic, once.store, once.output)
+    once.load_baseline(job.baseline_table_name)
     return once.drain_in_instalments(job, weeks)
 
 
@@ -63,7 +64,7 @@ def route_charges_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the jobs cannot use, set aside with a reason while the rest pass on."""
     once = OneOffRun(spark, data_dir, "quarantine_bad_messages")
-    return once.drain(Quarantine(once.data.topics, once.output))
+    return once.drain(Quarantine(*once.data.topics, once.output))
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,13 @@ class Dataset:
         return ArchivedTopic(self.spark, self._path("churn_topic"))
 
     @property
-    def topics(self) -> dict[str, ArchivedTopic]:
-        """The three topics by the name of their table."""
-        return {"calls_topic": self.calls, "charge_topic": self.charges, "churn_topic": self.churn}
+    def topics(self) -> tuple[ArchivedTopic, ArchivedTopic, ArchivedTopic]:
+        """The calls, charge and churn topics, in the order in which functions take them."""
+        return self.calls, self.charges, self.churn
+
+    def messages(self) -> list[DataFrame]:
+        """All messages of each of the three ``topics``."""
+        return [topic.read() for topic in self.topics]
 
     @property
     def subscribers(self) -> DataFrame:

@@ -56,7 +56,7 @@ class KafkaTopic:
 
     ``starting`` applies only to a job without a checkpoint; ``latest`` skips the backlog.
     ``min_partitions`` cuts a busy partition into several tasks, and ``max_offsets_per_trigger``
-    bounds a batch. ``options`` go to the connector as they are.
+    bounds a batch. ``options`` go to the connector as they are, and take precedence.
     """
 
     spark: SparkSession
@@ -96,7 +96,7 @@ class KafkaTopic:
         options = {"startingOffsets": starting, "failOnDataLoss": str(fail_on_data_loss).lower()}
         if self.max_offsets_per_trigger:
             options["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
-        return self.read_options() | options
+        return options | self.read_options()
 
 
 @dataclass(frozen=True)

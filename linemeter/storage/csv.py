@@ -1,9 +1,17 @@
 """The CSV dialect of the result folders: commas, a header in every file, null as ``""``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from linemeter.storage import files
+
 WRITE_OPTIONS = {"header": "true", "nullValue": '""'}
 
+# The header of a remaining-calls file, and the columns that may follow those two.
+HEADER = ("Total_day_calls", "Remaining_Calls")
+EXTRA_COLUMNS = {"msg_partition": "INT", "msg_offset": "BIGINT", "usage_day": "DATE"}
+
 
 def read_csv(spark: SparkSession, folder: str, schema: str, sep: str = ",") -> DataFrame:
     """Every committed row of a CSV folder, rows of nothing but nulls included.
@@ -15,3 +23,17 @@ def read_csv(spark: SparkSession, folder: str, schema: str, sep: str = ",") -> D
     return spark.read.csv(
         folder, schema=schema, sep=sep, header=True, enforceSchema=False, mode="FAILFAST"
     )
+
+
+def read_remaining_calls(
+    spark: SparkSession, folder: str, extras: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of a remaining-calls folder. If not given, its ``extras`` come from a header."""
+    if extras is None:
+        has_files = files.exists(spark, f"{folder}/*.csv")
+        extras = spark.read.csv(folder, header=True).columns[len(HEADER) :] if has_files else ()
+    if unknown := set(extras) - set(EXTRA_COLUMNS):
+        raise ValueError(f"not columns of a remaining-calls folder: {sorted(unknown)}")
+    columns = [f"{name.lower()} INT" for name in HEADER]
+    columns += [f"{name} {EXTRA_COLUMNS[name]}" for name in extras]
+    return read_csv(spark, folder, ", ".join(columns))

@@ -7,7 +7,7 @@ baseline would spread to others. The rest carry on past expired input.
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,7 @@ from linemeter.operators.bands import read_baselines
 from linemeter.operators.records import POSITION
 from linemeter.plans import core
 from linemeter.sources.dataset import AVERAGE_SCHEMA
+from linemeter.sources.pending import require_pending_files
 from linemeter.sources.topics import MESSAGE_SCHEMA, Topic
 from linemeter.storage import csv, files
 from linemeter.storage.parquet import empty_frame
@@ -29,23 +30,12 @@ CHURN_TOTALS_SCHEMA = "true_count BIGINT, false_count BIGINT"
 CHARGE_BANDS_SCHEMA = "total_day_charge STRING, count BIGINT"
 CHARGE_COUNTS_SCHEMA = "above_count BIGINT, below_count BIGINT, within_count BIGINT"
 
-# The header of the CSV files, and the columns that may follow it.
-CSV_HEADER = ("Total_day_calls", "Remaining_Calls")
-CSV_EXTRAS = {"msg_partition": "INT", "msg_offset": "BIGINT", "usage_day": "DATE"}
-
-
-def read_remaining_calls(spark: SparkSession, folder: str, extras: tuple[str, ...] = ()) -> DataFrame:
-    """The committed rows of a remaining-calls CSV folder that was written with these ``extras``."""
-    columns = [*(f"{name} INT" for name in CSV_HEADER), *(f"{e} {CSV_EXTRAS[e]}" for e in extras)]
-    rows = csv.read_csv(spark, folder, ", ".join(columns))
-    return rows.toDF(*(name.lower() for name in rows.columns))
-
 
 @dataclass(frozen=True)
 class RemainingCallsToCsv:
     """Appends each message's calls and remaining quota to a CSV folder.
 
-    ``extras`` adds columns from ``CSV_EXTRAS``: the position lets the rows be put in order again,
+    ``extras`` adds columns from ``csv.EXTRA_COLUMNS``: the position lets the rows be put in order again,
     and the day lets them be compacted.
     """
 
@@ -64,12 +54,13 @@ class RemainingCallsToCsv:
         messages = self.calls.stream(fail_on_data_loss=False)
         dated = messages.withColumn("usage_day", utc_day(F.col("msg_ts")))
         rows = core.remaining_calls(dated, self.quota, keep=self.extras)
-        headed = rows.select(*(F.col(name.lower()).alias(name) for name in CSV_HEADER), *self.extras)
-        return write_files(headed, self.folder, run, "csv", csv.WRITE_OPTIONS)
+        headed = (F.col(name.lower()).alias(name) for name in csv.HEADER)
+        laid_out = rows.select(*headed, *self.extras)
+        return write_files(laid_out, self.folder, run, "csv", csv.WRITE_OPTIONS)
 
     def result(self) -> DataFrame:
         """The rows committed so far."""
-        return read_remaining_calls(self.calls.spark, self.folder, self.extras)
+        return csv.read_remaining_calls(self.calls.spark, self.folder, self.extras)
 
 
 @dataclass(frozen=True)
@@ -131,6 +122,8 @@ class _SnapshotJob:
 
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
+        if self.fail_on_data_loss:
+            require_pending_files(self.topic.spark, run.checkpoint)
         messages = self.topic.stream(self.fail_on_data_loss)
         return write_snapshots(self.aggregate(messages), self.table, run)
 

@@ -16,9 +16,10 @@ from linemeter.functions.periods import utc_week
 from linemeter.operators.bands import band_counts, single_baseline
 from linemeter.operators.records import charge_value, finite_charges
 from linemeter.plans.core import flag_totals
+from linemeter.sources.dataset import AVERAGE_SCHEMA
 from linemeter.sources.topics import Topic
 from linemeter.storage.parquet import ParquetTable
-from linemeter.storage.table import Table
+from linemeter.storage.table import Table, TableStore
 from linemeter.streaming.runner import SMALL_STATE, Run, write_batches
 
 # Kept in each row of a log, so that the next batch needs only the row before it.
@@ -112,15 +113,21 @@ class BatchAndRunningAverage:
 class LiveBaselineCounts:
     """Judges each batch once against the stored mean, then refreshes that mean.
 
-    ``baseline`` starts with any earlier figure. From the first charge on it holds the mean of all
-    finite charges that the job has seen.
+    The baseline table starts with any earlier figure. From the first charge on it holds the mean
+    of all finite charges that the job has seen.
     """
 
     charges: Topic
-    baseline: Table
+    store: TableStore
     folder: str
+    baseline_table_name: str = "average"
     tolerance: float = TOLERANCE
 
+    @property
+    def baseline(self) -> Table:
+        """The stored mean."""
+        return self.store.table(self.baseline_table_name, AVERAGE_SCHEMA)
+
     @property
     def log(self) -> ParquetTable:
         """The stored counts."""
@@ -144,9 +151,9 @@ class LiveBaselineCounts:
         # The verdict is stored first. If the batch is replayed after the mean has moved on, the
         # log keeps its first verdict and the mean is set to the same value again.
         self.log.write_batch(row, batch_id)
-        mean = self.log.read_last_batch().select(_running_mean()).collect()[0][0]
-        if mean is not None:
-            self.baseline.replace(batch.sparkSession.range(0, 1, 1, 1).select(F.lit(mean).alias("avg_value")))
+        mean = self.log.read_last_batch().select(_running_mean().alias("avg_value")).dropna()
+        if not mean.isEmpty():
+            self.baseline.replace(mean)
 
     def result(self) -> DataFrame:
         """One row per batch that brought a finite charge."""

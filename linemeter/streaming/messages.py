@@ -1,6 +1,5 @@
 """Jobs that append a row per message or pair: routed, checked, deduplicated, enriched or joined."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -78,32 +77,29 @@ class RouteByBand:
 
 @dataclass(frozen=True)
 class Quarantine:
-    """Splits topics into usable messages and a quarantine with the others, bytes unchanged.
+    """Splits the topics into usable messages and a quarantine with the others, bytes unchanged."""
 
-    ``topics`` may hold ``calls_topic``, ``charge_topic`` and ``churn_topic``.
-    """
-
-    topics: Mapping[str, Topic]
+    calls: Topic
+    charges: Topic
+    churn: Topic
     folder: str
 
     @property
     def clean(self) -> ParquetTable:
         """The usable messages, laid out by topic."""
         schema = f"{MESSAGE_SCHEMA}, source_table STRING"
-        return self._table("clean", schema, partition_by=("source_table",))
+        folder = f"{self.folder}/clean"
+        return ParquetTable(self.calls.spark, folder, schema, partition_by=("source_table",))
 
     @property
     def quarantined(self) -> ParquetTable:
         """The other messages, each with its reason."""
-        return self._table("quarantined", f"source_table STRING, {MESSAGE_SCHEMA}, reason STRING")
-
-    def _table(self, name: str, schema: str, partition_by: tuple[str, ...] = ()) -> ParquetTable:
-        spark = next(iter(self.topics.values())).spark
-        return ParquetTable(spark, f"{self.folder}/{name}", schema, partition_by=partition_by)
+        schema = f"source_table STRING, {MESSAGE_SCHEMA}, reason STRING"
+        return ParquetTable(self.calls.spark, f"{self.folder}/quarantined", schema)
 
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
-        checked = with_reason({name: topic.stream() for name, topic in self.topics.items()})
+        checked = with_reason(self.calls.stream(), self.charges.stream(), self.churn.stream())
         return write_batches(checked, self._split, run, [self.clean, self.quarantined])
 
     def _split(self, batch: DataFrame, batch_id: int) -> None:

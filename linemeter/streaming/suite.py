@@ -28,7 +28,7 @@ from linemeter.streaming.core import (
     RemainingCallsToCsv,
     RemainingCallsToTable,
 )
-from linemeter.streaming.runner import Job, Run, drain
+from linemeter.streaming.runner import Job, Run
 
 _BAND_COLUMNS = {"band_above": ABOVE_LABEL, "band_in": WITHIN_LABEL, "band_under": UNDER_LABEL}
 
@@ -134,19 +134,34 @@ class CoreJobs:
         )
 
 
-def average_then_counts(
-    charges: Topic, store: TableStore, run: Run, tolerance: float = TOLERANCE
-) -> DataFrame:
-    """Store the mean of all charges so far, and only then count the charges around it.
+@dataclass(frozen=True)
+class AverageThenCounts:
+    """Stores the mean of all charges so far, and only then counts the charges around it.
 
-    Returns one row with the mean and the three counts. Run again later, it judges only the new
-    charges against the new mean.
+    Run again later, it judges just the new charges against the new mean.
     """
-    if run.every:
-        raise ValueError("the first job has to end, so it cannot follow its topic")
-    average = drain(AverageCharge(charges, store), run.part("average_charge"))
-    counts = drain(ChargeCounts(charges, store, tolerance=tolerance), run.part("charge_counts"))
-    return side_by_side(average, counts)
+
+    charges: Topic
+    store: TableStore
+    tolerance: float = TOLERANCE
+
+    def jobs(self) -> dict[str, Job]:
+        """The two jobs by name, in order."""
+        return {
+            "average_charge": AverageCharge(self.charges, self.store),
+            "charge_counts": ChargeCounts(self.charges, self.store, tolerance=self.tolerance),
+        }
+
+    def run(self, run: Run) -> None:
+        """Run each job to its end, in its own part of the checkpoint folder."""
+        if run.every:
+            raise ValueError("the first job has to end, so it cannot follow its topic")
+        for name, job in self.jobs().items():
+            job.start(run.part(name)).awaitTermination()
+
+    def result(self) -> DataFrame:
+        """One row with the mean and the three counts."""
+        return side_by_side(*(job.result() for job in self.jobs().values()))
 
 
 def side_by_side(*one_row_frames: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -68,6 +70,13 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(found, rows_of(wanted))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as output:
+        result.explain("formatted")
+    return output.getvalue()
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
