@@ -102,7 +102,9 @@ def _summary(documented: object) -> str:
 
 
 def _add_job(commands, name: str, job_class: type) -> None:
-    parser = commands.add_parser(name, help=_summary(job_class), description=inspect.getdoc(job_class))
+    parser = commands.add_parser(
+        name, help=_summary(job_class), description=inspect.getdoc(job_class)
+    )
     for field in dataclasses.fields(job_class):
         option, required = _OPTIONS[field.type], field.default is dataclasses.MISSING
         parser.add_argument(
@@ -193,7 +195,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Spark's own settings come from ``spark-submit`` or ``spark-defaults.conf``."""
+    """Run one command. Spark's own settings come from ``spark-submit`` or its defaults file."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("linemeter").setLevel(logging.INFO)

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from linemeter.defaults import FIELD_SEPARATOR
 
-_PADDING_CHARACTERS = "".join(map(chr, range(0x21)))
-
-# The quantifiers are possessive so that a long run of digits is rejected in linear time.
+# The quantifiers are possessive so that a long run of digits or spaces takes linear time.
 _PADDING = r"[\x00-\x20]*+"
+_OUTER_PADDING = r"^[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 _INTEGER_PART = rf"^{_PADDING}[+-]?\d++(?=(?:\.\d*+)?{_PADDING}\z)"
 _DECIMAL = r"(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 _DOUBLE = rf"^{_PADDING}[+-]?(?:{_DECIMAL}|NaN|Infinity){_PADDING}\z"
@@ -52,7 +51,7 @@ def field_count(text: Column, sep: str = FIELD_SEPARATOR) -> Column:
 
 def trim_padding(text: Column) -> Column:
     """Drop U+0000 to U+0020 from both ends. Byte-order marks and no-break spaces stay."""
-    return F.btrim(text, F.lit(_PADDING_CHARACTERS))
+    return F.regexp_replace(text, _OUTER_PADDING, "")
 
 
 def to_int(text: Column, data_type: str = "int") -> Column:

@@ -58,7 +58,8 @@ def anomaly_scores(calls: DataFrame, charges: DataFrame, subscribers: DataFrame)
     )
     usual = customers.groupBy("plan_code").agg(*(F.avg(t).alias(f"usual_{t}") for t in TRAITS))
     offsets = {t: F.zeroifnull(F.col(t) - F.col(f"usual_{t}")) for t in TRAITS}
-    centred = materialize(lookup(customers, usual, ["plan_code"], ["customer"]).withColumns(offsets))
+    compared = lookup(customers, usual, ["plan_code"], spread_by=["customer"])
+    centred = materialize(compared.withColumns(offsets))
     first_estimate = _distance(*_moments(centred))
     centre, covariance = _moments(centred.where(first_estimate <= REVIEW_THRESHOLD))
     deviations = np.sqrt(np.diag(covariance))

@@ -41,6 +41,10 @@ _RISK_FEATURES = (
 _USAGE_FEATURES = ("calls_level", "charge_level")
 
 
+def _labelled(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("label", F.col("churned").cast("double"))
+
+
 def with_probability(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add the model's ``churn_probability``."""
     probability = vector_to_array(F.col("probability"))[1].alias("churn_probability")
@@ -60,7 +64,7 @@ def risk_examples(
     """
     ts = F.col("msg_ts")
     is_recent = ts >= instant(cut - 2 * WEEK)
-    levels = {"calls": log_scale(F.col("total_day_calls")), "charge": log_scale(F.col("total_day_charge"))}
+    levels = {name: log_scale(F.col(f"total_day_{name}")) for name in ("calls", "charge")}
     usage = (
         customer_usage(stamped_before(calls, cut), stamped_before(charges, cut))
         .groupBy("customer")
@@ -77,7 +81,8 @@ def risk_examples(
     is_past = ts < instant(cut)
     flags = (
         churn_flags(keyed(churn))
-        .withColumns({"leaves": ~is_past & F.col("churned"), "churned": F.when(is_past, F.col("churned"))})
+        .withColumn("leaves", ~is_past & F.col("churned"))
+        .withColumn("churned", F.when(is_past, F.col("churned")))
         .groupBy("customer")
         .agg(last_flag()["churned"].alias("gone"), F.bool_or("leaves").alias("leaves"))
     )
@@ -111,7 +116,7 @@ def predict_churn(examples: DataFrame, folder: str) -> ChurnPrediction:
     The model goes to ``<folder>/model``, which must be new, and the scores to ``<folder>/scores``.
     """
     examples = materialize(examples)
-    training = examples.where(~F.col("held_out")).withColumn("label", F.col("churned").cast("double"))
+    training = _labelled(examples.where(~F.col("held_out")))
     fitted = fit_linear(LogisticRegression(regParam=RIDGE), training, _RISK_FEATURES, ["plan_code"])
     fitted.save(f"{folder}/model")
     table = ParquetTable(examples.sparkSession, f"{folder}/scores", SCORE_SCHEMA)
@@ -127,14 +132,13 @@ def area_under_roc(scores: DataFrame) -> float | None:
     if scores.select("churned").distinct().count() < 2:
         return None
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability")
-    return evaluator.evaluate(scores.withColumn("label", F.col("churned").cast("double")))
+    return evaluator.evaluate(_labelled(scores))
 
 
 def _with_levels(usage: DataFrame) -> DataFrame:
     """The customers with both means, and those means on a log scale."""
-    return usage.dropna(subset=["avg_calls", "avg_charge"]).withColumns(
-        {"calls_level": log_scale(F.col("avg_calls")), "charge_level": log_scale(F.col("avg_charge"))}
-    )
+    levels = {f"{name}_level": log_scale(F.col(f"avg_{name}")) for name in ("calls", "charge")}
+    return usage.dropna(subset=["avg_calls", "avg_charge"]).withColumns(levels)
 
 
 def train_usage_model(
@@ -142,16 +146,13 @@ def train_usage_model(
 ) -> None:
     """Learn a customer's status from their mean calls and charge before the cut; save the model."""
     usage = mean_usage(stamped_before(calls, cut), stamped_before(charges, cut))
-    examples = (
-        _with_levels(usage)
-        .join(customer_status(stamped_before(churn, cut)), "customer")
-        .withColumn("label", F.col("churned").cast("double"))
-    )
+    statuses = customer_status(stamped_before(churn, cut))
+    examples = _labelled(_with_levels(usage).join(statuses, "customer"))
     fit_linear(LogisticRegression(regParam=RIDGE), examples, _USAGE_FEATURES).save(path)
 
 
 def score_usage(model: PipelineModel, usage: DataFrame) -> DataFrame:
-    """Add ``churn_probability`` to the customers that have both ``avg_calls`` and ``avg_charge``."""
+    """Add ``churn_probability`` to the customers with both ``avg_calls`` and ``avg_charge``."""
     return with_probability(model, _with_levels(usage)).drop(*_USAGE_FEATURES)
 
 

@@ -48,11 +48,12 @@ class Scale(NamedTuple):
 
 def fit_scales(rows: DataFrame, features: Sequence[Column]) -> list[Scale]:
     """The scale of each feature, in one pass."""
-    moments = (
-        F.struct(F.zeroifnull(F.avg(x)), F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0.0))
-        for x in features
-    )
-    return [Scale(*pair) for pair in rows.agg(*moments).first()]
+
+    def moments(x: Column) -> Column:
+        deviation = F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0.0)
+        return F.struct(F.zeroifnull(F.avg(x)), deviation)
+
+    return [Scale(*pair) for pair in rows.agg(*map(moments, features)).first()]
 
 
 def fit_linear(
@@ -64,15 +65,16 @@ def fit_linear(
 ) -> PipelineModel:
     """Fit a linear model to ``label``, together with the steps that prepare its input.
 
-    A missing number is replaced by its mean over the examples. The ``prior_labels`` join the
-    examples as average cases with the weight of one in all, so there is always a model, even from
-    no examples or from a single outcome.
+    The examples may have a ``weight``. A missing number is replaced by its mean over them. The
+    ``prior_labels`` join them as average cases that together weigh as much as one example, so
+    there is always a model, even from no examples or from a single outcome.
     """
     prior = examples.sparkSession.range(0, 1, 1, 1).select(
         F.explode(F.lit(list(prior_labels))).alias("label"),
         F.lit(1 / len(prior_labels)).alias("weight"),
     )
-    with cached(examples.select("label", *numbers, *categories)) as known:
+    weight = F.col("weight").cast("double") if "weight" in examples.columns else F.lit(1.0)
+    with cached(examples.select("label", weight.alias("weight"), *numbers, *categories)) as known:
         means = known.agg(*(F.zeroifnull(F.avg(name)) for name in numbers)).first()
         filled = (f"coalesce({n}, double('{m!r}')) AS _{n}" for n, m in zip(numbers, means))
         stages = [SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")]
@@ -83,4 +85,4 @@ def fit_linear(
             inputs.append("_categories")
         stages += [VectorAssembler(inputCols=inputs, outputCol="features"), estimator]
         estimator.setWeightCol("weight")
-        return Pipeline(stages=stages).fit(stack(known.withColumn("weight", F.lit(1.0)), prior))
+        return Pipeline(stages=stages).fit(stack(known, prior))

@@ -62,7 +62,8 @@ def forecast_calls(
         F.zeroifnull(F.expm1(F.avg(F.log1p("reports")))), F.zeroifnull(F.max("oldest_days"))
     ).first()
     # The length of the history, with each day weighted like a report of that day.
-    observed_days = max(half_life_days / math.log(2) * (1 - 0.5 ** (history_days / half_life_days)), 1)
+    faded = 0.5 ** (history_days / half_life_days)
+    observed_days = max((1 - faded) * half_life_days / math.log(2), 1)
     prior_reports = prior_days * typical_reports / observed_days
     daily_reports = (F.col("reports") + prior_reports) / (observed_days + prior_days)
     days = calendar.monthrange(month_start.year, month_start.month)[1]

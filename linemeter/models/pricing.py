@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from linemeter.models.features import fit_linear, is_held_out, log_scale
 from linemeter.operators.customers import subscriber_details
-from linemeter.operators.records import POSITION, envelopes, finite_charges, keyed, readable_calls
+from linemeter.operators.records import (
+    POSITION,
+    REPORT,
+    envelopes,
+    finite_charges,
+    keyed,
+    readable_calls,
+)
 from linemeter.operators.skew import lookup
 from linemeter.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_REPORT = ("customer", "msg_ts")
-
 # The logarithm of the largest double, give or take; keeps any estimate finite.
 _MAX_LOG_CHARGE = 709.0
 
@@ -40,14 +45,14 @@ def estimate_charges(
     """
     billed = (
         finite_charges(keyed(charges))
-        .groupBy(*_REPORT)
+        .groupBy(*REPORT)
         .agg(F.avg("total_day_charge").alias("actual_charge"))
     )
     like = envelopes(keyed(calls))
     plans = subscriber_details(subscribers, "plan_code")
     planned = lookup(readable_calls(keyed(calls)), plans, ["customer"], POSITION, like=like)
     reports = materialize(
-        lookup(planned, billed, _REPORT, POSITION, like=like).select(
+        lookup(planned, billed, REPORT, POSITION, like=like).select(
             *POSITION,
             "total_day_calls",
             is_held_out().alias("held_out"),
@@ -57,14 +62,14 @@ def estimate_charges(
         )
     )
     actual = F.col("actual_charge")
-    training = reports.where(~F.col("held_out") & actual.isNotNull())
-    model = fit_linear(
-        LinearRegression(solver="normal", regParam=1e-6),
-        training.withColumn("label", log_scale(actual)),
-        ["calls_level"],
-        ["plan_code"],
-        prior_labels=[0.0],
+    # Reports with the same features make one weighted example, which gives the same fit.
+    training = (
+        reports.where(~F.col("held_out") & actual.isNotNull())
+        .groupBy("calls_level", "plan_code")
+        .agg(F.avg(log_scale(actual)).alias("label"), F.count("*").alias("weight"))
     )
+    regression = LinearRegression(solver="normal", regParam=1e-6)
+    model = fit_linear(regression, training, ["calls_level"], ["plan_code"], prior_labels=[0.0])
     model.save(model_path)
     estimates = _apply(model, reports)
     error = F.percentile_approx(F.abs(F.col("estimated_charge") - actual), 0.5)

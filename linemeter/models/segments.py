@@ -1,6 +1,6 @@
 """Segments of customers with similar mean calls and mean charge, found by k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from linemeter.storage.workspace import cached, materialize
 # One row per segment. Each array has an entry for calls and one for the charge.
 MODEL_SCHEMA = "segment_no INT, centre ARRAY<DOUBLE>, means ARRAY<DOUBLE>, deviations ARRAY<DOUBLE>"
 
+_MAX_STARTS = 6
+
 
 def _levels() -> list[Column]:
     return [log_scale(F.col("avg_calls")), log_scale(F.col("avg_charge"))]
@@ -34,35 +36,59 @@ def _nearest(point: list[Column], centres: dict[int, list[float]]) -> Column:
 
 
 def segment_customers(
-    calls: DataFrame, charges: DataFrame, model_path: str, segments: int = 4, starts: int = 3
+    calls: DataFrame, charges: DataFrame, model_path: str, segments: int = 4
 ) -> DataFrame:
     """Find the segments, save them, and give each customer with both means their ``segment_no``.
 
-    Segments are numbered by ascending mean charge. k-means can settle on a poor split, so it is
-    started several times and the tightest result is kept.
+    Segments are numbered by ascending mean charge.
     """
     usage = materialize(mean_usage(calls, charges).dropna())
-    model = ParquetTable(usage.sparkSession, model_path, MODEL_SCHEMA)
     if not usage.isEmpty():
         scales = fit_scales(usage, _levels())
-        with cached(usage.select(array_to_vector(F.array(*_point(scales))).alias("features"))) as points:
-            fits = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points) for seed in range(starts)]
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        centres = {index: centre.tolist() for index, centre in enumerate(best.clusterCenters())}
+        centres = _find_centres(usage.select(F.array(*_point(scales)).alias("point")), segments)
         by_charge = (
-            usage.groupBy(_nearest(_point(scales), centres).alias("index"))
+            usage.groupBy(_nearest(_point(scales), dict(enumerate(centres))).alias("index"))
             .agg(F.avg("avg_charge").alias("charge"))
             .select(
                 F.row_number().over(Window.orderBy("charge", "index")).alias("segment_no"),
-                F.get(F.lit(list(centres.values())), F.col("index")).alias("centre"),
+                F.get(F.lit(centres), F.col("index")).alias("centre"),
                 F.lit([scale.mean for scale in scales]).alias("means"),
                 F.lit([scale.deviation for scale in scales]).alias("deviations"),
             )
         )
-        model.replace(by_charge)
+        ParquetTable(usage.sparkSession, model_path, MODEL_SCHEMA).replace(by_charge)
     return assign_segments(usage, model_path)
 
 
+def _find_centres(points: DataFrame, segments: int) -> list[list[float]]:
+    """Run k-means, and start it again while it settles on something worse than a plain cut."""
+    fits = []
+    with cached(points):
+        vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+        plain_cost = _cost_of_plain_cut(points, segments)
+        for seed in range(_MAX_STARTS):
+            # The default solver fails on fewer distinct points than segments.
+            kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=0.002, solver="row")
+            fits.append(kmeans.fit(vectors))
+            if len(fits[-1].clusterCenters()) == segments and _cost(fits[-1]) <= plain_cost:
+                break
+    return [centre.tolist() for centre in min(fits, key=_cost).clusterCenters()]
+
+
+def _cost(fit: KMeansModel) -> float:
+    return fit.summary.trainingCost
+
+
+def _cost_of_plain_cut(points: DataFrame, segments: int) -> float:
+    """The summed squared distance within equal-sized groups along the sum of the coordinates."""
+    x, y = F.col("point")[0], F.col("point")[1]
+    shares = [part / segments for part in range(1, segments)]
+    borders = points.agg(F.percentile_approx(x + y, shares)).first()[0]
+    groups = points.groupBy(sum((x + y > border).cast("int") for border in borders))
+    costs = groups.agg((F.count("*") * (F.var_pop(x) + F.var_pop(y))).alias("cost"))
+    return costs.agg(F.sum("cost")).first()[0]
+
+
 def assign_segments(usage: DataFrame, model_path: str) -> DataFrame:
     """Add the nearest saved segment to rows with ``avg_calls`` and ``avg_charge``; null if none."""
     saved = ParquetTable(usage.sparkSession, model_path, MODEL_SCHEMA).read().collect()

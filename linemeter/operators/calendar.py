@@ -1,8 +1,8 @@
-"""Closing the gaps in daily and monthly results."""
+"""Working with columns of days, weeks or months, which have few distinct values."""
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,7 +16,10 @@ def fill_calendar(periods: DataFrame, column: str, step: Literal["day", "month"]
     dates = F.sequence(column, "_until", F.expr(f"INTERVAL 1 {step}"))
     filled = periods.withColumn("_until", until).withColumn("_date", F.explode(dates))
     is_given = F.col("_date") == F.col(column)
-    others = [name for name in periods.columns if name != column]
-    return filled.select(
-        F.col("_date").alias(column), *(F.when(is_given, F.col(name)).alias(name) for name in others)
-    )
+    figures = (F.when(is_given, F.col(c)).alias(c) for c in periods.columns if c != column)
+    return filled.select(F.col("_date").alias(column), *figures)
+
+
+def same_periods(rows: DataFrame, column: str) -> Column:
+    """A filter for the dates that occur in ``rows``, in a form that prunes table partitions."""
+    return F.col(column).isin([row[0] for row in rows.select(column).distinct().collect()])

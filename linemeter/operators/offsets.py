@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from linemeter.functions.periods import instant
 from linemeter.operators.ordered import OrderedGroups, Running
+from linemeter.storage.workspace import materialize
 
 START_SCHEMA = "msg_partition INT, start_offset BIGINT"
 
 
 def offset_gaps(messages: DataFrame, keys: Sequence[str] = ("msg_partition",)) -> DataFrame:
     """Each run of absent offsets between two present ones, as ``first_lost`` and ``last_lost``."""
-    runs = _offset_runs(messages, keys)
+    runs = materialize(_offset_runs(messages, keys))
     linked = OrderedGroups.by_offset(keys, "first").scan(
         runs, previous=Running.max(F.col("last"), "before")
     )
@@ -54,7 +55,7 @@ def _set_bits(word: Column) -> Column:
 
 
 def start_offsets(messages: DataFrame, moment: datetime) -> DataFrame:
-    """Per partition, the first offset stamped at or after the moment, or else the partition's end."""
+    """Per partition, the first offset stamped at or after the moment, or else its end."""
     reached = F.min(F.when(F.col("msg_ts") >= instant(moment), F.col("msg_offset")))
     return messages.groupBy("msg_partition").agg(
         F.coalesce(reached, F.max("msg_offset") + 1).alias("start_offset")

@@ -5,7 +5,6 @@ partition. Here a large group is cut into consecutive slices. The window runs in
 and a one-row summary per slice carries the figures across. The rows are shuffled once.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal, Self
@@ -13,21 +12,18 @@ from typing import Literal, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linemeter.operators.records import POSITION
+from linemeter.operators.search import Landmarks
 from linemeter.operators.skew import SAMPLES_PER_SLICE, key_hash, slice_sample
-from linemeter.storage.workspace import materialize
 
 # The rows that a running figure covers: earlier ones and this one, earlier ones, or later ones.
 Reach = Literal["through", "before", "after"]
 
-# Offsets are unique within a partition, so a block of 2**18 offsets holds at most that many rows.
-OFFSET_BLOCK_BITS = 18
+SLICE = "_slice"
 
-# The most positions that are sent to every task as a literal.
-MAX_LANDMARKS = 20_000
 
-_SLICE = "_slice"
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+def offset_block(offset: Column) -> Column:
+    """A block of 2**18 offsets. Offsets are unique, so it holds at most that many messages."""
+    return F.shiftright(offset, 18)
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,21 +60,24 @@ class Running:
 class OrderedGroups:
     """How rows are grouped, ordered and sliced. Keys and order columns must not be null.
 
-    ``slice_of`` must never fall along the order. It is null in groups that are left whole, and
-    is itself ``None`` if all are. ``few_slices`` promises that slices do not grow with the data.
+    ``with_slice`` adds the column ``SLICE``, which never falls along a group's order; it is
+    ``None`` if no group is sliced. ``is_hot`` is given if only a bounded number of groups are.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_of: Column | None
-    is_sliced: Column
-    few_slices: bool
+    with_slice: Callable[[DataFrame], DataFrame] | None
+    is_hot: Column | None = None
 
     @classmethod
-    def by_offset(cls, keys: Sequence[str] = ("msg_partition",), offset: str = "msg_offset") -> Self:
-        """Topic partitions in offset order, sliced into fixed blocks of offsets."""
-        block = F.shiftright(F.col(offset), OFFSET_BLOCK_BITS)
-        return cls(keys, [offset], block, F.lit(True), few_slices=False)
+    def in_slices(cls, keys: Sequence[str], order: Sequence[str], slice_of: Column) -> Self:
+        """Groups whose order comes with a natural division into slices of bounded size."""
+        return cls(keys, order, lambda rows: rows.withColumn(SLICE, slice_of))
+
+    @classmethod
+    def by_offset(cls, keys: Sequence[str], offset: str = "msg_offset") -> Self:
+        """Topic partitions in offset order, sliced into blocks of offsets."""
+        return cls.in_slices(keys, [offset], offset_block(F.col(offset)))
 
     @classmethod
     def sampled(cls, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -88,99 +87,43 @@ class OrderedGroups:
         never the result, so the messages before parsing and filtering will do.
         """
         place = F.struct(key_hash(keys).alias("hash"), *order)
-        places = like.select(place.alias("place"))
-        in_group = Window.partitionBy("place.hash").orderBy("place")
-        literal, cuts = _as_literal(
-            slice_sample(places)
-            .withColumn("is_cut", F.row_number().over(in_group) % SAMPLES_PER_SLICE == 0)
-            .agg(F.collect_list(F.when(F.col("is_cut"), F.col("place"))))
-        )
-        if not cuts:
-            return cls(keys, order, None, F.lit(False), few_slices=True)
-        is_hot = key_hash(keys).isin(sorted({cut["hash"] for cut in cuts}))
-        slice_of = F.when(is_hot, count_up_to(literal, len(cuts), place))
-        return cls(keys, order, slice_of, is_hot, few_slices=True)
+        sample = slice_sample(like.select(*keys, *order)).select(place.alias("place"))
+        rank = F.row_number().over(Window.partitionBy("place.hash").orderBy("place"))
+        cut = F.when(rank % SAMPLES_PER_SLICE == 0, F.col("place"))
+        cuts = Landmarks.collect(sample.select(cut.alias("cut")), F.col("cut"))
+        if not cuts.values:
+            return cls(keys, order, None)
+        is_hot = key_hash(keys).isin(sorted({value["hash"] for value in cuts.values}))
+        sought = F.when(is_hot, place)
+        return cls(keys, order, lambda rows: cuts.count_up_to(rows, sought, SLICE), is_hot)
 
     def scan(self, rows: DataFrame, **figures: Running) -> DataFrame:
         """Add each named running figure to the rows."""
-        if self.slice_of is None:
+        if self.with_slice is None:
             return rows.withColumns(_over_rows(figures, self.keys, self.order))
-        slice_key = [*self.keys, _SLICE]
-        sliced = rows.withColumn(_SLICE, self.slice_of)
-        local = sliced.withColumns(_over_rows(figures, slice_key, self.order))
-        carried = self._carried(sliced, figures)
-        joined = local.join(F.broadcast(carried) if self.few_slices else carried, slice_key, "left")
+        slice_key = [*self.keys, SLICE]
+        local = self.with_slice(rows).withColumns(_over_rows(figures, slice_key, self.order))
+        if self.is_hot is None:
+            carried = self._carried(rows, figures)
+        else:
+            # At most two rows per cut, and the cuts come from a sample of a fixed size.
+            carried = F.broadcast(self._carried(rows.where(self.is_hot), figures))
         merged = (f.merge(F.col(f"_carried_{n}"), F.col(n)).alias(n) for n, f in figures.items())
-        return joined.select(*rows.columns, *merged)
+        return local.join(carried, slice_key, "left").select(*rows.columns, *merged)
 
-    def _carried(self, sliced: DataFrame, figures: dict[str, Running]) -> DataFrame:
+    def _carried(self, rows: DataFrame, figures: dict[str, Running]) -> DataFrame:
         """For each slice, the figures of all slices before it (or after it) in its group."""
         summaries = (
-            sliced.where(self.is_sliced)
-            .groupBy(*self.keys, _SLICE)
+            self.with_slice(rows)
+            .groupBy(*self.keys, SLICE)
             .agg(*(f.aggregate(f.value).alias(f"_own_{name}") for name, f in figures.items()))
         )
         carried = []
         for name, figure in figures.items():
-            others = _window(self.keys, [_SLICE], "after" if figure.reach == "after" else "before")
+            others = _window(self.keys, [SLICE], "after" if figure.reach == "after" else "before")
             total = figure.aggregate(F.col(f"_own_{name}")).over(others)
             carried.append(total.alias(f"_carried_{name}"))
-        return summaries.select(*self.keys, _SLICE, *carried)
-
-
-def count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(length, 1).bit_length()))))
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
-def with_ordinal(messages: DataFrame, name: str = "customer_id") -> DataFrame:
-    """Number the messages from 1 without gaps, by partition and then by offset."""
-    block = F.struct("msg_partition", F.shiftright("msg_offset", OFFSET_BLOCK_BITS))
-    whole_topic = OrderedGroups((), ["msg_offset"], block, F.lit(True), few_slices=False)
-    return whole_topic.scan(messages, **{name: Running.count()})
-
-
-def with_file_ordinal(rows: DataFrame, name: str = "customer_id") -> DataFrame:
-    """Number rows straight from a file scan: by the files' age and name, then line by line."""
-    split = ("file_modification_time", "file_path", "file_block_start")
-    located = rows.select(
-        "*",
-        F.struct(*(f"_metadata.{part}" for part in split)).alias("_split"),
-        F.monotonically_increasing_id().alias("_line"),
-    )
-    all_files = OrderedGroups((), ["_line"], F.col("_split"), F.lit(True), few_slices=False)
-    return all_files.scan(located, **{name: Running.count()}).drop("_split", "_line")
-
-
-def ordinals_of(chosen: DataFrame, messages: DataFrame, name: str = "customer_id") -> DataFrame:
-    """Give some of the messages the numbers that ``with_ordinal`` would give them among all.
-
-    A few chosen messages cut the topic into stretches, and counting the stretches is enough.
-    More than ``MAX_LANDMARKS`` are looked up among all the numbered messages instead.
-    """
-    chosen = materialize(chosen)
-    count = chosen.count()
-    if count > MAX_LANDMARKS:
-        return chosen.join(with_ordinal(messages.select(*POSITION), name), list(POSITION))
-    position = F.struct(*POSITION)
-    landmarks = _as_literal(chosen.agg(F.collect_list(position)))[0]
-    stretch = count_up_to(landmarks, count, position).alias("_stretch")
-    sizes = messages.groupBy(stretch).agg(F.count("*").alias("_size"))
-    earlier = F.sum("_size").over(_window((), ["_stretch"], "before"))
-    numbers = sizes.select("_stretch", (F.coalesce(earlier, F.lit(0)) + 1).alias(name))
-    return chosen.select("*", stretch).join(numbers, "_stretch").drop("_stretch")
-
-
-def _as_literal(one_array: DataFrame) -> tuple[Column, list[dict]]:
-    """The small array of structs in a one-cell frame, sorted, as a literal and as Python values."""
-    cell = one_array.schema[0]
-    text = one_array.select(F.to_json(F.array_sort(one_array[0]), _JSON_OPTIONS)).first()[0]
-    return F.from_json(F.lit(text), cell.dataType, _JSON_OPTIONS), json.loads(text)
+        return summaries.select(*self.keys, SLICE, *carried)
 
 
 def _over_rows(

@@ -13,6 +13,8 @@ from linemeter.functions import payload
 POSITION = ("msg_partition", "msg_offset")
 # Orders a customer's messages: by the sender's time, with ties broken by position.
 EVENT_ORDER = ("msg_ts", *POSITION)
+# Shared by the calls message and the charge message of one usage report.
+REPORT = ("customer", "msg_ts")
 
 CALLS_RECORD = "total_day_calls INT"
 CHARGE_RECORD = "total_day_charge DOUBLE"
@@ -37,7 +39,7 @@ def customer() -> Column:
 
 
 def record_fields(schema: StructType | str, sep: str = FIELD_SEPARATOR) -> list[Column]:
-    """The payload's leading fields, named and typed by ``schema``; null if missing or unreadable."""
+    """The payload's leading fields, as ``schema`` declares them; null if missing or unreadable."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if len(fields) == 1:
         texts = [payload.first_field(message_text(), sep)]

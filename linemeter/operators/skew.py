@@ -48,18 +48,45 @@ def lookup(
     row is copied to each lane. ``how`` is ``left`` or ``inner``. ``like`` may name a frame with
     about the same keys that is cheaper to sample, such as the messages before parsing.
     """
-    lanes = _lane_count(rows if like is None else like, on)
-    facts = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes))
-    copies = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    dealt, copied = _in_lanes(rows, table, on, spread_by, "_lane", like)
     renamed = {name: f"_table_{name}" for name in (*on, "_lane")}
     matches = reduce(and_, (F.col(ours).eqNullSafe(F.col(t)) for ours, t in renamed.items()))
-    joined = facts.join(copies.withColumnsRenamed(renamed), matches, how)
+    joined = dealt.join(copied.withColumnsRenamed(renamed), matches, how)
     return joined.drop("_lane", *renamed.values())
 
 
+def pair_up(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    spread_left_by: Sequence[str],
+    spread_right_by: Sequence[str],
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    lefts, rights = _in_lanes(left, right, on, spread_left_by, "_left_lane", left)
+    rights, lefts = _in_lanes(rights, lefts, on, spread_right_by, "_right_lane", right)
+    return lefts.join(rights, [*on, "_left_lane", "_right_lane"]).drop("_left_lane", "_right_lane")
+
+
+def _in_lanes(
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    lane: str,
+    like: DataFrame | None,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows each in one lane of their key, and the partners in all of them."""
+    lanes = _lane_count(rows if like is None else like, keys)
+    return (
+        rows.withColumn(lane, F.pmod(F.xxhash64(*spread_by), lanes)),
+        partners.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1))),
+    )
+
+
 def _lane_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     """How many lanes a row's key needs. The hot keys are at most as many as the slices."""
-    seen = slice_sample(rows.select(key_hash(keys).alias("hash"))).groupBy("hash").count()
+    seen = slice_sample(rows.select(*keys)).groupBy(key_hash(keys).alias("hash")).count()
     hot = seen.where(F.col("count") > SAMPLES_PER_SLICE).collect()
     if not hot:
         return F.lit(1).cast("bigint")

@@ -106,7 +106,9 @@ def counts_vs_area_mean(
     Keyless messages, unknown customers and customers without an area share the null area.
     """
     areas = subscriber_details(subscribers, "area_code")
-    located = lookup(finite_charges(charges), areas, ["customer"], POSITION, like=envelopes(charges))
+    located = lookup(
+        finite_charges(charges), areas, ["customer"], POSITION, like=envelopes(charges)
+    )
     counts = tally(located, F.col("total_day_charge"), ["area_code"])
     value = F.col("value")
     means = counts.groupBy("area_code").agg(weighted_mean(value).alias("avg_value"))
@@ -187,8 +189,12 @@ def band_migration(
         .agg(F.count("*").alias("customer_count"))
     )
     leaving_band = F.sum("customer_count").over(Window.partitionBy("usage_month", "from_band"))
-    return moves.where(F.col("usage_month") < banded.agg(F.max("usage_month")).scalar()).withColumn(
-        "share", F.col("customer_count") / leaving_band
+    # The moves are at most twelve rows per month.
+    is_latest = F.col("usage_month") == F.max("usage_month").over(Window.partitionBy())
+    return (
+        moves.withColumns({"share": F.col("customer_count") / leaving_band, "is_latest": is_latest})
+        .where(~F.col("is_latest"))
+        .drop("is_latest")
     )
 
 

@@ -4,14 +4,24 @@ A point's ``customer_id`` is the position of its message in the topic, counted f
 and then by offset. It has nothing to do with the message's key.
 """
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemeter.defaults import CALL_QUOTA
+from linemeter.functions.measures import remaining
 from linemeter.functions.periods import floor_to
 from linemeter.operators.distribution import tally, weight_where, with_places
-from linemeter.operators.ordered import ordinals_of, with_file_ordinal, with_ordinal
-from linemeter.operators.records import POSITION, stack
+from linemeter.operators.ordinals import (
+    ordinals_of,
+    position,
+    positions_at,
+    with_file_ordinal,
+    with_ordinal,
+)
+from linemeter.operators.records import POSITION, calls_value, stack, with_parsed
 from linemeter.plans.core import remaining_calls
 from linemeter.storage.csv import read_remaining_calls
 
@@ -40,7 +50,8 @@ def sample(calls: DataFrame, size: int = 2000, seed: int = 0, quota: int = CALL_
     The points with the smallest hashes are taken, and only those are numbered, so the messages
     are neither sorted nor shuffled.
     """
-    points = remaining_calls(calls, quota, keep=POSITION).where(F.col("remaining_calls").isNotNull())
+    parsed = with_parsed(calls, "remaining_calls", remaining(calls_value(), quota))
+    points = parsed.select(*POSITION, "remaining_calls").dropna()
     chosen = points.orderBy(F.xxhash64(F.lit(seed), *POSITION), *POSITION).limit(size)
     return ordinals_of(chosen, calls).select("customer_id", "remaining_calls")
 
@@ -48,17 +59,19 @@ def sample(calls: DataFrame, size: int = 2000, seed: int = 0, quota: int = CALL_
 def density_grid(
     calls: DataFrame, columns: int = 200, row_height: int = 10, quota: int = CALL_QUOTA
 ) -> DataFrame:
-    """The points counted in a grid: equal shares of the messages across, remaining calls up."""
-    message_count = max(calls.count(), 1)
-    points = series(remaining_calls(calls, quota, keep=POSITION))
-    x_cell = F.call_function("div", (F.col("customer_id") - 1) * columns, F.lit(message_count))
+    """The points counted in a grid: equal shares of the messages across, remaining calls up.
+
+    Only the messages at which a column begins are numbered, so the rest need no sorting.
+    """
+    count = calls.count()
+    firsts = [math.ceil(Fraction(cell * count, columns)) + 1 for cell in range(1, columns)]
+    points = remaining_calls(calls, quota, keep=POSITION)
     return (
-        points.where(F.col("remaining_calls").isNotNull())
-        .groupBy(
-            x_cell.cast("int").alias("x_cell"),
-            floor_to(F.col("remaining_calls"), row_height).alias("y_start"),
-        )
-        .agg(F.count("*").alias("point_count"))
+        positions_at(calls, firsts)
+        .count_up_to(points, position(), "x_cell")
+        .groupBy("x_cell", floor_to(F.col("remaining_calls"), row_height).alias("y_start"))
+        .agg(F.count("remaining_calls").alias("point_count"))
+        .where(F.col("point_count") > 0)
     )
 
 

@@ -65,9 +65,10 @@ def daily_health(calls: DataFrame, charges: DataFrame, churn: DataFrame) -> Data
         .groupBy("source_table", "msg_key", "msg_ts", content)
         .agg(F.count("*").alias("copies"), F.count("reason").alias("unreadable"))
     )
+    keyless = F.when(F.col("msg_key").isNull(), F.col("copies")).otherwise(0)
     return distinct.groupBy("source_table", utc_day(F.col("msg_ts")).alias("usage_day")).agg(
         F.sum("copies").alias("message_count"),
-        F.sum(F.when(F.col("msg_key").isNull(), F.col("copies")).otherwise(0)).alias("keyless_count"),
+        F.sum(keyless).alias("keyless_count"),
         F.count_distinct("msg_key").alias("customer_count"),
         F.sum("unreadable").alias("unreadable_count"),
         F.sum(F.col("copies") - 1).alias("resent_count"),
@@ -119,9 +120,8 @@ class StrictRead:
 
 def strict_read(messages: DataFrame) -> StrictRead:
     """Find where each partition breaks, and the messages that come before that."""
-    breaks = offset_gaps(messages).groupBy("msg_partition").agg(
-        F.min("first_lost").alias("missing_offset")
-    )
+    gaps = offset_gaps(messages)
+    breaks = gaps.groupBy("msg_partition").agg(F.min("first_lost").alias("missing_offset"))
     extents = messages.groupBy("msg_partition").agg(
         F.min("msg_offset").alias("first_offset"), F.count("*").alias("total")
     )

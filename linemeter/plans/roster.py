@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linemeter.defaults import FIELD_SEPARATOR
 from linemeter.functions.payload import field, split_fields, trim_padding
-from linemeter.operators.records import stack
+from linemeter.operators.records import stack, with_parsed
 from linemeter.sources.dataset import SUBSCRIBER_SCHEMA
 from linemeter.storage.parquet import ParquetTable
 from linemeter.storage.workspace import materialize
@@ -28,9 +28,9 @@ def checked_lines(lines: DataFrame, sep: str = FIELD_SEPARATOR) -> DataFrame:
     Line 1 is skipped whatever it holds, so a byte-order mark does no harm. Blank lines are too.
     """
     text = F.col("line_text")
-    parts = split_fields(text, sep, limit=len(ROSTER_FIELDS) + 1)
+    parts = F.transform(split_fields(text, sep, limit=len(ROSTER_FIELDS) + 1), trim_padding)
     fields = {
-        name: F.nullif(trim_padding(field(F.col("parts"), index)), F.lit(""))
+        name: F.nullif(field(F.col("parts"), index), F.lit(""))
         for index, name in enumerate(ROSTER_FIELDS)
     }
     status = (
@@ -39,9 +39,10 @@ def checked_lines(lines: DataFrame, sep: str = FIELD_SEPARATOR) -> DataFrame:
         .when(~F.col("age").rlike(_AGE), "bad_age")
         .otherwise("ok")
     )
+    is_blank = (F.size("parts") == 1) & (field(F.col("parts")) == "")
     return (
-        lines.where((F.col("line_no") != 1) & (trim_padding(text) != ""))
-        .withColumn("parts", parts)
+        with_parsed(lines.where((F.col("line_no") != 1) & text.isNotNull()), "parts", parts)
+        .where(~is_blank)
         .withColumns(fields)
         .withColumn("status", status)
         .withColumns({name: F.when(is_ok(), F.col(name)) for name in ROSTER_FIELDS})
@@ -61,11 +62,12 @@ def merged_subscribers(subscribers: DataFrame, lines: DataFrame) -> DataFrame:
     An empty field keeps the stored value and an unknown customer is added. ``change_kind`` says
     whether a row was ``inserted``, ``updated`` or is ``unchanged``.
     """
+    line = F.struct("delivered_at", "file_id", "line_no", "full_name", "age")
     newest = (
         checked_lines(lines)
         .where(is_ok())
         .groupBy(F.col("customer").alias("customer_key"))
-        .agg(F.max(F.struct("delivered_at", "file_id", "line_no", "full_name", "age")).alias("line"))
+        .agg(F.max(line).alias("line"))
     )
     stored = subscribers.dropDuplicates(["customer_key"]).withColumn("known", F.lit(True))
     name, age = F.coalesce("line.full_name", "full_name"), F.coalesce("line.age", "age")

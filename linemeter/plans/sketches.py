@@ -29,7 +29,7 @@ def daily_customer_sketches(calls: DataFrame, precision_bits: int = 14) -> DataF
 
 
 def active_customers(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct customers per day, per month and overall, from the daily sketches alone."""
+    """Estimated distinct customers per day, per month and overall, from the daily sketches."""
     merged = F.hll_union_agg("sketch")
     # A sketch that was never merged estimates in a way that depends on the order of its input.
     estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
@@ -72,6 +72,7 @@ def heavy_senders(calls: DataFrame, share: float = 0.002) -> DataFrame:
     by less than a fifth of ``share``, and the line is drawn at three quarters of it.
     """
     tracked, top = round(20 / share), round(2 / share)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("key"), F.lit(tracked))
     # In hexadecimal, keys stay distinct even where they are not valid text.
     partial = (
         keyed(calls)
@@ -79,7 +80,7 @@ def heavy_senders(calls: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy(F.col("task") % _MERGE_GROUPS)
         .agg(
             F.count("*").alias("messages"),
-            F.call_function("approx_top_k_accumulate", F.col("key"), F.lit(tracked)).alias("sketch"),
+            sketch.alias("sketch"),
             F.lit(0).alias("everything"),
         )
     )

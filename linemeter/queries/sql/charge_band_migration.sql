@@ -1,7 +1,8 @@
 WITH banded AS (
     SELECT customer, usage_month,
            CASE WHEN a > hi THEN 'Above avg' WHEN a < lo THEN 'Under avg' ELSE 'in avg' END AS band
-    FROM (SELECT customer, usage_month, avg(charge) AS a FROM customer_charges GROUP BY ALL), fixed_band
+    FROM (SELECT customer, usage_month, avg(charge) AS a FROM customer_charges GROUP BY ALL),
+         fixed_band
 )
 SELECT this.usage_month, this.band AS from_band, coalesce(later.band, 'none') AS to_band,
        count(*) AS customer_count,

@@ -3,6 +3,7 @@ SELECT CASE WHEN a IS NULL THEN 'no charge' WHEN a > hi THEN 'Above avg'
        count(*) AS customer_count, count(*) FILTER (churned) AS churned_count,
        avg(churned::INT) AS churn_rate
 FROM statuses
-LEFT JOIN (SELECT customer, avg(charge) AS a FROM customer_charges GROUP BY customer) USING (customer),
+LEFT JOIN (SELECT customer, avg(charge) AS a FROM customer_charges GROUP BY customer)
+     USING (customer),
      fixed_band
 GROUP BY 1

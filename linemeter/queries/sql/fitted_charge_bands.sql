@@ -15,5 +15,6 @@ SELECT band_no::INT AS band_no, [c1, c2, c3][band_no] AS centre, count(charge) A
        min(charge) AS min_charge, max(charge) AS max_charge
 FROM (SELECT * FROM fit, range(1, 4) AS bands(band_no) WHERE done = 25)
 LEFT JOIN finite_charges
-       ON band_no = CASE WHEN charge <= (c1 + c2) / 2 THEN 1 WHEN charge <= (c2 + c3) / 2 THEN 2 ELSE 3 END
+       ON band_no = CASE WHEN charge <= (c1 + c2) / 2 THEN 1
+                         WHEN charge <= (c2 + c3) / 2 THEN 2 ELSE 3 END
 GROUP BY 1, 2

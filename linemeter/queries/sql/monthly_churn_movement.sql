@@ -1,6 +1,7 @@
 WITH states AS (
     SELECT month_start, customer,
-           arg_max(churned, (ts, msg_partition, msg_offset)) FILTER (usage_month < month_start) AS was,
+           arg_max(churned, (ts, msg_partition, msg_offset)) FILTER (usage_month < month_start)
+               AS was,
            arg_max(churned, (ts, msg_partition, msg_offset)) AS now
     FROM (SELECT unnest(generate_series(min(usage_month), max(usage_month), INTERVAL 1 MONTH))::DATE
                      AS month_start

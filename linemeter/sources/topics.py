@@ -118,7 +118,7 @@ class ArchivedTopic:
     def stream(
         self, fail_on_data_loss: bool = True, start: Mapping[int, int] | None = None
     ) -> DataFrame:
-        """The files as a stream. Partitions missing from ``start`` are read from their beginning."""
+        """The files as a stream. Partitions missing from ``start`` are read in full."""
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(
             recursiveFileLookup=True, ignoreMissingFiles=not fail_on_data_loss
         )

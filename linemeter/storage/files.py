@@ -25,6 +25,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a disk of this machine, or on one mounted like it."""
+    return qualified(spark, path).startswith("file:")
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path or glob pattern."""
     return len(_glob(spark, pattern)) > 0

@@ -1,4 +1,4 @@
-"""Database tables over JDBC (MySQL, PostgreSQL, Derby and the like).
+"""Database tables over JDBC (MySQL, PostgreSQL or Derby).
 
 Executors write and read the rows through Spark's JDBC source. A few plain SQL statements around
 that make the writes safe to repeat, which Spark's own ``overwrite`` and ``append`` are not.
@@ -7,9 +7,10 @@ that make the writes safe to repeat, which Spark's own ``overwrite`` and ``appen
 import logging
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,45 +22,21 @@ from linemeter.storage.workspace import cached
 log = logging.getLogger(__name__)
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
-_BATCH_COLUMN = "batch_id"
 _LOAD_ATTEMPTS = 3
 
+# The SQLSTATEs for an unknown table in MySQL, in PostgreSQL, and in Derby (table and schema).
+_NO_SUCH_TABLE = ("42S02", "42P01", "42X05", "42Y07")
+
+# An appended row carries its batch id times 64 plus a chunk number below 64. One index on that
+# column finds a batch's rows again, and lets even a single large batch be read in parallel.
+_CHUNK_COLUMN = "batch_chunk"
+_CHUNKS_PER_BATCH = 64
+
 # MySQL and Derby reject NaN and the infinities. A double column therefore has a text column with
 # this suffix beside it, which holds such a value while the number itself is null.
 _NON_FINITE_SUFFIX = "_non_finite"
 
 
-class _Connection:
-    """An open connection that runs single statements."""
-
-    def __init__(self, java_connection):
-        self._java = java_connection
-
-    def quote(self, column: str) -> str:
-        mark = self._java.getMetaData().getIdentifierQuoteString()
-        return f"{mark}{column}{mark}"
-
-    def execute(self, sql: str) -> None:
-        self._java.createStatement().executeUpdate(sql)
-
-    def number(self, sql: str) -> int | None:
-        result = self._java.createStatement().executeQuery(sql)
-        result.next()
-        value = result.getObject(1)
-        result.close()
-        return value
-
-    def transaction(self, *statements: str) -> None:
-        self._java.setAutoCommit(False)
-        try:
-            for sql in statements:
-                self.execute(sql)
-            self._java.commit()
-        except Py4JJavaError:
-            self._java.rollback()
-            raise
-
-
 @dataclass(frozen=True)
 class Database:
     """A JDBC address and its connection properties, such as ``user`` and ``password``.
@@ -78,20 +55,55 @@ class Database:
             raise ValueError(f"not a plain table name: {name!r}")
         return JdbcTable(self, name, schema)
 
+    def quote(self, column: str) -> str:
+        """A column name in this database's quotes, as Spark writes it when creating a table."""
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(column)
+
+    def execute(self, *statements: str) -> None:
+        """Run the statements in one transaction."""
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for sql in statements:
+                    connection.createStatement().executeUpdate(sql)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+
+    def number(self, sql: str) -> int | None:
+        """The one number that a query returns."""
+        with self._connect() as connection:
+            result = connection.createStatement().executeQuery(sql)
+            result.next()
+            value = result.getObject(1)
+            result.close()
+            return value
+
+    def has_table(self, name: str) -> bool:
+        """Whether the table is there. A database that cannot be reached raises instead."""
+        try:
+            self.number(f"SELECT COUNT(*) FROM {name} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+                return False
+            raise
+        return True
+
     @contextmanager
-    def connect(self) -> Iterator[_Connection]:
-        """A connection from this process, closed when the block ends."""
+    def _connect(self) -> Iterator[JavaObject]:
         jvm = self.spark._jvm
         if "driver" in self.properties:
             # Makes a class that came with --jars or --packages visible to JDBC.
             registry = jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
             registry.register(self.properties["driver"])
-        settings = jvm.java.util.Properties()
+        settings = getattr(jvm, "java.util.Properties")()
         for name, value in self.properties.items():
             settings.setProperty(name, value)
-        connection = jvm.java.sql.DriverManager.getConnection(self.url, settings)
+        connection = getattr(jvm, "java.sql.DriverManager").getConnection(self.url, settings)
         try:
-            yield _Connection(connection)
+            yield connection
         finally:
             connection.close()
 
@@ -110,28 +122,25 @@ class JdbcTable:
         return f"{re.split('[?;]', self.database.url)[0]}#{self.name.lower()}"
 
     def exists(self) -> bool:
-        """Whether the table is there. An unreachable database raises instead."""
-        return self._exists(self.name)
+        """Whether the table is there."""
+        return self.database.has_table(self.name)
 
     def last_batch(self) -> int | None:
         """The highest batch appended, if any."""
-        if not self.exists():
-            return None
-        with self.database.connect() as connection:
-            batch_column = connection.quote(_BATCH_COLUMN)
-            return connection.number(f"SELECT MAX({batch_column}) FROM {self.name}")
+        last_chunk = self._last_chunk() if self.exists() else None
+        return None if last_chunk is None else last_chunk // _CHUNKS_PER_BATCH
 
     def read(self) -> DataFrame:
-        """The table's rows. An appended table is read in parallel by ranges of batches."""
+        """The table's rows. An appended table is read over several connections."""
         stored = self._scan()
-        if _BATCH_COLUMN in stored.columns and (last := self.last_batch()):
+        present = {column.lower() for column in stored.columns}
+        if _CHUNK_COLUMN in present and (last_chunk := self._last_chunk()):
             stored = self._scan(
-                partitionColumn=_BATCH_COLUMN,
+                partitionColumn=_CHUNK_COLUMN,
                 lowerBound=0,
-                upperBound=last + 1,
-                numPartitions=min(last + 1, self.database.max_connections),
+                upperBound=last_chunk + 1,
+                numPartitions=min(last_chunk + 1, self.database.max_connections),
             )
-        present = {column.lower() for column in stored.columns}
         return stored.select(*(_restored(f, present) for f in StructType.fromDDL(self.schema)))
 
     def replace(self, rows: DataFrame) -> None:
@@ -141,24 +150,29 @@ class JdbcTable:
         self._create(stored, self.name)
         self._create(stored, staging)
         self._load(stored, staging, "1 = 1")
-        with self.database.connect() as connection:
-            columns = ", ".join(map(connection.quote, stored.columns))
-            connection.transaction(
-                f"DELETE FROM {self.name}",
-                f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}",
-                f"DELETE FROM {staging}",
-            )
+        columns = ", ".join(map(self.database.quote, stored.columns))
+        self.database.execute(
+            f"DELETE FROM {self.name}",
+            f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}",
+            f"DELETE FROM {staging}",
+        )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append the rows under their batch id, in place of any earlier attempt at that batch."""
-        stored = self._storable(rows).withColumn(_BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        created = self._create(stored, self.name)
-        with self.database.connect() as connection:
-            batch_column = connection.quote(_BATCH_COLUMN)
-            if created:
-                index = f"{self.name.rpartition('.')[2]}_by_batch"
-                connection.execute(f"CREATE INDEX {index} ON {self.name} ({batch_column})")
-        self._load(stored, self.name, f"{batch_column} = {batch_id}")
+        first = batch_id * _CHUNKS_PER_BATCH
+        chunk = first + F.shiftright(F.monotonically_increasing_id(), 10) % _CHUNKS_PER_BATCH
+        stored = self._storable(rows).withColumn(_CHUNK_COLUMN, chunk)
+        self._create(stored, self.name)
+        column = self.database.quote(_CHUNK_COLUMN)
+        last = first + _CHUNKS_PER_BATCH - 1
+        self._load(stored, self.name, f"{column} BETWEEN {first} AND {last}")
+        if batch_id == 0:
+            # The first batch is often a large backlog, which loads faster before it is indexed.
+            index = f"{self.name.rpartition('.')[2]}_by_batch"
+            try:
+                self.database.execute(f"CREATE INDEX {index} ON {self.name} ({column})")
+            except Py4JJavaError as error:
+                log.warning("%s was not created: %s", index, error.java_exception.getMessage())
 
     def _load(self, rows: DataFrame, table: str, condition: str) -> None:
         """Make ``rows`` the only rows of ``table`` that meet ``condition``.
@@ -166,40 +180,35 @@ class JdbcTable:
         Each task commits on its own, so one that is run again after its executor was lost can
         store its rows twice. Counting finds that, and the load is then repeated.
         """
+        clear = f"DELETE FROM {table} WHERE {condition}"
         with cached(rows):
             expected = rows.count()
-            for _ in range(_LOAD_ATTEMPTS):
-                with self.database.connect() as connection:
-                    connection.execute(f"DELETE FROM {table} WHERE {condition}")
-                self._insert(rows, table)
-                with self.database.connect() as connection:
-                    stored = connection.number(f"SELECT COUNT(*) FROM {table} WHERE {condition}")
-                if stored == expected:
-                    return
-                log.warning("%s received %d rows instead of %d", table, stored, expected)
-        raise RuntimeError(f"could not store exactly {expected} rows in {table}")
+            try:
+                for _ in range(_LOAD_ATTEMPTS):
+                    self.database.execute(clear)
+                    self._insert(rows, table)
+                    stored = self.database.number(f"SELECT COUNT(*) FROM {table} WHERE {condition}")
+                    if stored == expected:
+                        return
+                    log.warning("%s received %d rows instead of %d", table, stored, expected)
+                raise RuntimeError(f"could not store exactly {expected} rows in {table}")
+            except Exception:
+                # If the database is out of reach, the next attempt removes these rows instead.
+                with suppress(Py4JJavaError):
+                    self.database.execute(clear)
+                raise
+
+    def _last_chunk(self) -> int | None:
+        column = self.database.quote(_CHUNK_COLUMN)
+        return self.database.number(f"SELECT MAX({column}) FROM {self.name}")
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.options(numPartitions=self.database.max_connections, batchsize=10_000)
         writer.jdbc(self.database.url, table, "append", dict(self.database.properties))
 
-    def _create(self, like: DataFrame, table: str) -> bool:
-        """Create the table if it is missing, and say whether it was."""
-        if self._exists(table):
-            return False
-        self._insert(like.limit(0), table)
-        return True
-
-    def _exists(self, table: str) -> bool:
-        with self.database.connect() as connection:
-            try:
-                connection.number(f"SELECT COUNT(*) FROM {table} WHERE 1 = 0")
-            except Py4JJavaError as error:
-                # SQLSTATE class 42 covers unknown tables and schemas.
-                if (error.java_exception.getSQLState() or "").startswith("42"):
-                    return False
-                raise
-        return True
+    def _create(self, like: DataFrame, table: str) -> None:
+        if not self.database.has_table(table):
+            self._insert(like.limit(0), table)
 
     def _scan(self, **options) -> DataFrame:
         # Derby keeps text in CLOB columns, which it cannot compare, so Spark does the filtering.

@@ -27,8 +27,8 @@ class _Write(NamedTuple):
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+    nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))
+    return spark.range(1).select(*nulls).limit(0)
 
 
 @dataclass(frozen=True)
@@ -91,6 +91,16 @@ class ParquetTable:
         else:
             self._commit(rows, batch_id, "part")
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a new reader nor a replayed batch needs any more.
+
+        They may be removed. The table does not do so, as it cannot know who is still reading.
+        """
+        needed = self._current_writes(before=self.last_batch()) + self._current_writes()
+        first_needed = min((write.batch_id for write in needed), default=None)
+        batches = files.matching(self.spark, f"{self.path}/batch=*") if needed else []
+        return [folder for folder in batches if int(folder.rpartition("=")[2]) < first_needed]
+
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         (
             rows.select(*self.columns)
@@ -110,8 +120,9 @@ class ParquetTable:
         return writes[start:]
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, batch BIGINT").option("basePath", self.path)
-        return reader.parquet(*(write.folder for write in writes)).select(*self.columns, "batch")
+        reader = self.spark.read.schema(f"{self.schema}, batch BIGINT")
+        rows = reader.option("basePath", self.path).parquet(*(write.folder for write in writes))
+        return rows.select(*self.columns, "batch")
 
     def _combine(self, writes: list[_Write]) -> DataFrame:
         if not writes:

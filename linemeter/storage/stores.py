@@ -25,8 +25,9 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
         system.setProperty(_DERBY_LOG_PROPERTY, f"{local_path}/derby.log")
     properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     database = Database(spark, f"jdbc:derby:{local_path}/db;create=true", properties)
-    with database.connect():
-        return database
+    # The first connection creates it, which jobs that start together must not race to do.
+    database.execute()
+    return database
 
 
 def private_store(spark: SparkSession, folder: str) -> TableStore:
@@ -35,8 +36,8 @@ def private_store(spark: SparkSession, folder: str) -> TableStore:
     Only its own process can open an embedded database. Where executors are separate processes,
     the tables are kept as Parquet in the folder instead.
     """
-    on_local_disk = files.qualified(spark, folder).startswith("file:")
-    if on_local_disk and _SINGLE_PROCESS_MASTER.fullmatch(spark.sparkContext.master):
+    is_one_process = _SINGLE_PROCESS_MASTER.fullmatch(spark.sparkContext.master)
+    if is_one_process and files.is_local(spark, folder):
         return embedded_database(spark, folder)
     log.warning("no database is given and executors cannot share an embedded one; using %s", folder)
     return ParquetStore(spark, folder)

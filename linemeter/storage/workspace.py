@@ -19,12 +19,17 @@ def shared_folder(spark: SparkSession) -> str:
     setting is an error, because executors could not read each other's files.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="linemeter-"))
-    return folder or context.getCheckpointDir()
+    folder, current = spark.conf.get(CHECKPOINT_DIR_SETTING, None), context.getCheckpointDir()
+    if folder:
+        # The setting may have been given after the context was started.
+        if not (current or "").startswith(files.qualified(spark, folder)):
+            context.setCheckpointDir(folder)
+        return folder
+    if current is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="linemeter-"))
+    return context.getCheckpointDir()
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:

@@ -35,8 +35,8 @@ CHARGE_COUNTS_SCHEMA = "above_count BIGINT, below_count BIGINT, within_count BIG
 class RemainingCallsToCsv:
     """Appends each message's calls and remaining quota to a CSV folder.
 
-    ``extras`` adds columns from ``csv.EXTRA_COLUMNS``: the position lets the rows be put in order again,
-    and the day lets them be compacted.
+    ``extras`` adds columns from ``csv.EXTRA_COLUMNS``: the position lets the rows be put in order
+    again, and the day lets them be compacted.
     """
 
     calls: Topic

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linemeter.defaults import CALL_QUOTA
 from linemeter.functions.periods import WEEK, micros, micros_between, period_number
+from linemeter.operators.calendar import same_periods
 from linemeter.operators.customers import customer_status
 from linemeter.operators.records import POSITION, keyed, readable_calls
 from linemeter.operators.skew import lookup
@@ -150,9 +151,7 @@ class QuotaAlerts:
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         self.reports.write_batch(batch, batch_id)
         arrived = self.reports.read_last_batch()
-        in_batch = F.col("usage_month").isin(
-            [row.usage_month for row in arrived.select("usage_month").distinct().collect()]
-        )
+        in_batch = same_periods(arrived, "usage_month")
         stored = self.months.read(before=batch_id).where(in_batch)
         with cached(self._touched_months(arrived, stored)) as touched:
             open_months = touched.where("is_open").select(*CUSTOMER_MONTH)

@@ -37,7 +37,7 @@ def saved_start(topic: Topic, moment: datetime, folder: str) -> dict[int, int]:
 
 @dataclass(frozen=True)
 class RemainingCallsFrom:
-    """Appends the remaining calls of every message from a chosen moment on, skipping the backlog."""
+    """Appends the remaining calls of all messages from a chosen moment on, skipping the backlog."""
 
     calls: Topic
     folder: str
@@ -59,7 +59,7 @@ class RemainingCallsFrom:
 
 @dataclass(frozen=True)
 class BackfilledDailyCharges:
-    """Loads the charges before a moment in one batch run, then streams the rest into the same table."""
+    """Loads the charges before a moment in one batch, then streams the rest into the same table."""
 
     charges: Topic
     folder: str
@@ -90,9 +90,10 @@ class BackfilledDailyCharges:
 
 def _daily_sums(messages: DataFrame, side: str) -> DataFrame:
     zero = F.lit(0).cast("bigint")
+    total = F.sum("total_day_charge").alias("total")
     counts = {"history_count": zero, "live_count": zero} | {side: F.count("*")}
     return (
         finite_charges(messages)
         .groupBy(utc_day(F.col("msg_ts")).alias("usage_day"))
-        .agg(*(c.alias(name) for name, c in counts.items()), F.sum("total_day_charge").alias("total"))
+        .agg(*(count.alias(name) for name, count in counts.items()), total)
     )

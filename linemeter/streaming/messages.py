@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linemeter.defaults import CALL_QUOTA, TOLERANCE
 from linemeter.functions.measures import Band, remaining
 from linemeter.functions.payload import fingerprint
+from linemeter.functions.periods import utc_week
 from linemeter.operators.bands import (
     above_band,
     attach_baseline,
@@ -16,23 +17,24 @@ from linemeter.operators.bands import (
     read_baselines,
     within_band,
 )
+from linemeter.operators.calendar import same_periods
 from linemeter.operators.records import (
     CHARGE_RECORD,
     POSITION,
+    REPORT,
     calls_value,
     customer,
-    finite_charges,
-    keyed,
+    customer_usage,
     parse_records,
-    readable_calls,
     stack,
 )
+from linemeter.operators.skew import lookup, pair_up
 from linemeter.plans.quality import with_reason
 from linemeter.plans.quota import remaining_of_own_quota
 from linemeter.sources.topics import MESSAGE_SCHEMA, Topic
-from linemeter.storage.parquet import ParquetTable
+from linemeter.storage.parquet import ParquetStore, ParquetTable
 from linemeter.storage.workspace import cached
-from linemeter.streaming.runner import LARGE_STATE, Run, write_batches, write_files
+from linemeter.streaming.runner import LARGE_STATE, Run, write_batches
 
 _POSITION_SCHEMA = "msg_partition INT, msg_offset BIGINT"
 _BAND_FILTERS = {"above": above_band, "below": below_band, "within": within_band}
@@ -54,8 +56,8 @@ class RouteByBand:
     def outputs(self) -> dict[str, ParquetTable]:
         """The three outputs by band."""
         schema = f"{_POSITION_SCHEMA}, avg_value DOUBLE, total_day_charge DOUBLE"
-        spark = self.charges.spark
-        return {band: ParquetTable(spark, f"{self.folder}/{band}", schema) for band in _BAND_FILTERS}
+        store = ParquetStore(self.charges.spark, self.folder)
+        return {band: store.table(band, schema) for band in _BAND_FILTERS}
 
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
@@ -71,8 +73,8 @@ class RouteByBand:
 
     def result(self) -> DataFrame:
         """The three outputs together, told apart by ``band``."""
-        rows = stack(*(t.read().withColumn("band", F.lit(band)) for band, t in self.outputs.items()))
-        return rows.select(*POSITION, "avg_value", "band", "total_day_charge")
+        bands = (t.read().withColumn("band", F.lit(band)) for band, t in self.outputs.items())
+        return stack(*bands).select(*POSITION, "avg_value", "band", "total_day_charge")
 
 
 @dataclass(frozen=True)
@@ -189,47 +191,72 @@ class SubscriberQuota:
 
 @dataclass(frozen=True)
 class CallsChargePairs:
-    """Joins the calls and charge streams on customer and timestamp, giving the price per call.
+    """Pairs calls and charges of the same customer and timestamp, giving the price per call.
 
-    The timestamp in the key spreads a busy customer over all tasks. By default a partner is found
-    however late it comes, so the state keeps every message. ``retention``, such as ``"30 days"``,
-    bounds the state; any message stamped further than that behind the newest is then dropped.
+    A partner may come any time later, so every message has to be kept. A stream-stream join would
+    hold them all in its state store and send all copies of a message to one task. They are kept
+    in a table instead, of which a batch reads only the weeks that it touches.
     """
 
     calls: Topic
     charges: Topic
     folder: str
-    retention: str | None = None
+
+    @property
+    def seen(self) -> ParquetTable:
+        """The usable messages of both topics so far, laid out by week."""
+        values = "total_day_calls INT, total_day_charge DOUBLE"
+        schema = f"customer STRING, msg_ts TIMESTAMP, {_POSITION_SCHEMA}, {values}, week DATE"
+        return ParquetTable(self.calls.spark, f"{self.folder}/seen", schema, partition_by=("week",))
+
+    @property
+    def pairs(self) -> ParquetTable:
+        """The pairs so far."""
+        schema = (
+            "calls_partition INT, calls_offset BIGINT, charge_partition INT, charge_offset BIGINT, "
+            "customer STRING, msg_ts TIMESTAMP, total_day_calls INT, total_day_charge DOUBLE, "
+            "charge_per_call DOUBLE"
+        )
+        return ParquetTable(self.calls.spark, f"{self.folder}/pairs", schema)
 
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
-        pairs = self._pairs(self.calls.stream(), self.charges.stream())
-        return write_files(pairs, self.folder, run, settings=LARGE_STATE)
-
-    def _pairs(self, calls: DataFrame, charges: DataFrame) -> DataFrame:
-        def side(rows: DataFrame, name: str) -> DataFrame:
-            rows = rows.withWatermark("msg_ts", self.retention) if self.retention else rows
-            return rows.withColumnsRenamed(
-                {"msg_partition": f"{name}_partition", "msg_offset": f"{name}_offset"}
-            )
-
-        reported = side(readable_calls(keyed(calls)), "calls")
-        billed = side(finite_charges(keyed(charges)), "charge")
-        return reported.join(billed, ["customer", "msg_ts"]).select(
-            "calls_partition",
-            "calls_offset",
-            "charge_partition",
-            "charge_offset",
-            "customer",
-            "msg_ts",
-            "total_day_calls",
-            "total_day_charge",
-            F.try_divide("total_day_charge", "total_day_calls").alias("charge_per_call"),
-        )
+        usage = customer_usage(self.calls.stream(), self.charges.stream())
+        dated = usage.withColumn("week", utc_week(F.col("msg_ts")))
+        return write_batches(dated, self._pair, run, [self.seen, self.pairs])
+
+    def _pair(self, batch: DataFrame, batch_id: int) -> None:
+        self.seen.write_batch(batch, batch_id)
+        arrived = self.seen.read_last_batch()
+        candidates = arrived.withColumn("is_new", F.lit(True))
+        if batch_id == 0:
+            self.pairs.write_batch(_new_pairs(candidates), batch_id)
+            return
+        earlier = self.seen.read(before=batch_id).where(same_periods(arrived, "week"))
+        waiting = lookup(earlier, arrived.select(*REPORT).distinct(), REPORT, POSITION, "inner")
+        with cached(waiting):
+            self.pairs.write_batch(_new_pairs(stack(candidates, waiting)), batch_id)
 
     def result(self) -> DataFrame:
         """One row per pair of a calls message and a charge message of the same report."""
-        positions = "calls_partition INT, calls_offset BIGINT, charge_partition INT, charge_offset BIGINT"
-        values = "total_day_calls INT, total_day_charge DOUBLE, charge_per_call DOUBLE"
-        schema = f"{positions}, customer STRING, msg_ts TIMESTAMP, {values}"
-        return self.calls.spark.read.schema(schema).parquet(self.folder)
+        return self.pairs.read()
+
+
+def _new_pairs(messages: DataFrame) -> DataFrame:
+    """The pairs in which at least one of the two messages ``is_new``."""
+
+    def side(name: str, value: str) -> DataFrame:
+        return messages.where(F.col(value).isNotNull()).select(
+            *REPORT,
+            value,
+            F.col("msg_partition").alias(f"{name}_partition"),
+            F.col("msg_offset").alias(f"{name}_offset"),
+            F.col("is_new").alias(f"{name}_is_new"),
+        )
+
+    calls, charges = side("calls", "total_day_calls"), side("charge", "total_day_charge")
+    return (
+        pair_up(calls, charges, REPORT, ["calls_offset"], ["charge_offset"])
+        .where(F.col("calls_is_new") | F.col("charge_is_new"))
+        .withColumn("charge_per_call", F.try_divide("total_day_charge", "total_day_calls"))
+    )

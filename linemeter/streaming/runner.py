@@ -17,20 +17,25 @@ log = logging.getLogger(__name__)
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # For state of a few rows, or of one row per hour or day. Each state partition costs a task and a
 # checkpoint file in every batch, and their number is fixed when a checkpoint is first written.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "1"}
 
 # For state that grows with customers or messages: off the heap, and checkpointed as changes.
 LARGE_STATE = {
-    _STATE_PROVIDER: _ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk Spark's default way to rename a checkpoint file starts several processes.
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 class WriteFailure(NamedTuple):
     """A batch that could not be stored."""
@@ -109,7 +114,7 @@ def write_batches(
     """
     spark = stream.sparkSession
     _require_stop_on_error(run)
-    if not files.exists(spark, f"{run.checkpoint}/offsets/*"):
+    if _is_new(spark, run):
         for table in tables:
             # A new checkpoint counts from 0 again, and its batches would pass for replays.
             if (last := table.last_batch()) is not None and last >= 0:
@@ -139,13 +144,16 @@ def write_files(
             "the checkpoint": files.qualified(spark, run.checkpoint),
         }
     )
-    is_new = not files.exists(spark, f"{run.checkpoint}/offsets/*")
-    if is_new and files.exists(spark, f"{folder}/_spark_metadata/*"):
+    if _is_new(spark, run) and files.exists(spark, f"{folder}/_spark_metadata/[0-9]*"):
         raise ValueError(f"{folder} was written under another checkpoint")
     writer = stream.writeStream.format(file_format).options(path=folder, **(options or {}))
     return _start(spark, writer, run, settings)
 
 
+def _is_new(spark: SparkSession, run: Run) -> bool:
+    return not files.exists(spark, f"{run.checkpoint}/offsets/[0-9]*")
+
+
 def _require_stop_on_error(run: Run) -> None:
     if run.on_error != "stop":
         raise ValueError(f"{run.name} would lose a batch by continuing after a failed write")
@@ -167,13 +175,22 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, run: Run, settings: Mapping[str, str] | None
 ) -> StreamingQuery:
     """Start the query with settings of its own; it copies the session's at that moment."""
+    settings = dict(settings or {})
+    if files.is_local(spark, run.checkpoint):
+        settings[_FILE_MANAGER] = spark.conf.get(_FILE_MANAGER, _PLAIN_RENAMES)
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
     writer = writer.queryName(run.name).trigger(**trigger)
-    previous = {name: spark.conf.get(name, None) for name in settings or {}}
+    with _configured(spark, settings):
+        return writer.start(checkpointLocation=run.checkpoint)
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    previous = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name, value in (settings or {}).items():
+        for name, value in settings.items():
             spark.conf.set(name, value)
-        return writer.start(checkpointLocation=run.checkpoint)
+        yield
     finally:
         for name, value in previous.items():
             if value is None:

@@ -98,7 +98,9 @@ class CoreJobs:
         """The jobs by name."""
         return {
             "remaining_calls_csv": RemainingCallsToCsv(self.calls, self.csv_folder, self.quota),
-            "remaining_calls_table": RemainingCallsToTable(self.calls, self.store, quota=self.quota),
+            "remaining_calls_table": RemainingCallsToTable(
+                self.calls, self.store, quota=self.quota
+            ),
             "churn_totals": ChurnTotals(self.churn, self.store),
             "average_charge": AverageCharge(self.charges, self.store),
             "charge_bands": ChargeBands(

@@ -58,7 +58,8 @@ class HourlyChargeBands:
                 F.count_if(~band.above(charge) & ~band.within(charge)).alias("band_under"),
             )
         )
-        return write_batches(hours, self.table.write_batch, run, [self.table], "update", SMALL_STATE)
+        table = self.table
+        return write_batches(hours, table.write_batch, run, [table], "update", SMALL_STATE)
 
     def result(self) -> DataFrame:
         """One row per hour with a finite charge."""
@@ -100,7 +101,7 @@ class SlidingChurnRate:
 
 
 def add_to_totals(table: ParquetTable, increments: DataFrame, batch_id: int) -> None:
-    """Upsert a table of sums with a batch's increments added; a replay starts from the same sums."""
+    """Add a batch's increments to a keyed table of sums. A replay starts from the same sums."""
     sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
     rows = stack(table.read(before=batch_id), increments.withColumn("_changed", F.lit(True)))
     totals = rows.groupBy(*table.key).agg(*sums, F.bool_or("_changed").alias("_changed"))

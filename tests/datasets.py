@@ -132,8 +132,9 @@ UNREADABLE = [
     b"inf",
     b"nan",
 ]
-ODD_CALLS = [b" 42 ", b"42\r", b"\x0042\n", b"42.9", b"-7.5", b"+42", b"42.", b"-900", b"0", b"1000"]
-ODD_CALLS += [b"1e2", b".5", b"2147483647", b"2147483648", b"-2147483648", b"0" * 30 + b"9"]
+ODD_CALLS = [b" 42 ", b"42\r", b"\x0042\n", b"42.9", b"-7.5", b"+42", b"42.", b"-900", b"0"]
+ODD_CALLS += [b"1000", b"1e2", b".5", b"2147483647", b"2147483648", b"-2147483648"]
+ODD_CALLS += [b"0" * 30 + b"9"]
 ODD_CHARGES = [b" 27.5 ", b"27,5", b"$27.5", b"2.75e+01", b".30", b"27.", b"-26.37", b"0", b"-0"]
 ODD_CHARGES += [b"2750", b"1e6", b"24.41272440944885", b"36.61908661417328", b"37.5", b"25"]
 ODD_FLAGS = [b"true", b"FALSE", b"True ", b"True;1", b"1", b"True\xff", b"\xef\xbb\xbfTrue"]

@@ -12,7 +12,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("calls_topic", "charge_topic", "churn_topic", "stored_average", "subscribers", "roster_lines")
+TABLES = (
+    "calls_topic",
+    "charge_topic",
+    "churn_topic",
+    "stored_average",
+    "subscribers",
+    "roster_lines",
+)
 
 
 def local_session(**settings: str) -> SparkSession:

@@ -42,7 +42,9 @@ def test_chained_jobs_write_to_a_database(spark, topic, tmp_path):
     properties = tmp_path / "jdbc.properties"
     properties.write_text(f"# connection\ndriver = {database.properties['driver']}\n")
     connection = [f"--store={database.url}", f"--jdbc-properties={properties}"]
-    cli.main(["average-then-counts", f"--charges={topic}", f"--checkpoint={tmp_path}/c", *connection])
+    cli.main(
+        ["average-then-counts", f"--charges={topic}", f"--checkpoint={tmp_path}/c", *connection]
+    )
     assert_rows(database.table("average", AVERAGE_SCHEMA).read(), [(20.0,)])
     assert_rows(database.table("percentage_data", "above_count BIGINT").read(), [(1,)])
 
@@ -58,7 +60,13 @@ def test_a_kafka_address(spark, tmp_path):
     properties.write_text("startingOffsets=earliest\n")
     address = "kafka://a:9092,b:9092/chargedata"
     args = cli.build_parser().parse_args(
-        ["average-charge", f"--topic={address}", "--store=s", "--checkpoint=c", f"--kafka-properties={properties}"]
+        [
+            "average-charge",
+            f"--topic={address}",
+            "--store=s",
+            "--checkpoint=c",
+            f"--kafka-properties={properties}",
+        ]
     )
     options = cli.open_topic(spark, args.topic, args).stream_options()
     assert options["kafka.bootstrap.servers"] == "a:9092,b:9092"

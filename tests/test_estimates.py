@@ -32,7 +32,9 @@ def test_active_customers_are_within_five_percent(spark, data_dir):
         f"SELECT 'month', usage_month, {counts} GROUP BY 2 UNION ALL SELECT 'all', NULL, {counts}",
         data_dir,
     )
-    estimates = {row[:3]: row[3] for row in rows_of(customers.approx_active_customers(spark, data_dir))}
+    estimates = {
+        row[:3]: row[3] for row in rows_of(customers.approx_active_customers(spark, data_dir))
+    }
     assert set(estimates) == {row[:3] for row in periods}
     for *period, distinct in periods:
         assert abs(estimates[tuple(period)] - distinct) <= max(0.05 * distinct, 3)
@@ -49,7 +51,8 @@ def test_resends_and_order_do_not_move_the_estimate(spark):
 
 
 def test_quantiles_are_charges_of_about_the_right_rank(spark, data_dir):
-    weeks = dict(exact("SELECT week_start, list(charge ORDER BY charge) FROM finite_charges GROUP BY 1", data_dir))
+    by_week = "SELECT week_start, list(charge ORDER BY charge) FROM finite_charges GROUP BY 1"
+    weeks = dict(exact(by_week, data_dir))
     rows = rows_of(charges.approx_charge_quantiles(spark, data_dir))
     assert {row[:2] for row in rows} == {(w, p) for w in weeks for p in (1, 25, 50, 75, 95, 99)}
     for week, percent, count, charge in rows:
@@ -70,7 +73,9 @@ def assert_heavy_senders(result, counts: dict[str, int]) -> None:
 
 
 def test_heavy_senders(spark, data_dir):
-    counts = exact("SELECT customer, count(*) FROM calls WHERE customer IS NOT NULL GROUP BY 1", data_dir)
+    counts = exact(
+        "SELECT customer, count(*) FROM calls WHERE customer IS NOT NULL GROUP BY 1", data_dir
+    )
     assert_heavy_senders(customers.approx_heavy_senders(spark, data_dir), dict(counts))
 
 

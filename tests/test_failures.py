@@ -74,13 +74,18 @@ def test_by_default_a_failed_snapshot_stops_the_job(topic, database, run, monkey
     assert_rows(drain(job, run), [(15.0,)])
 
 
-def test_a_half_written_batch_is_replayed_and_stored_once(topic, database, run, tmp_path, monkeypatch):
+def test_a_half_written_batch_is_replayed_and_stored_once(
+    topic, database, run, tmp_path, monkeypatch
+):
     job = core.RemainingCallsToTable(topic, database)
     drain(job, run)
     deliver(tmp_path / "topic", payloads("30", "40", start=3))
-    fail_once(monkeypatch, "_insert", lambda insert, table, rows, name: insert(table, rows.limit(1), name))
+    fail_once(
+        monkeypatch, "_insert", lambda insert, table, rows, name: insert(table, rows.limit(1), name)
+    )
     with pytest.raises(StreamingQueryException, match="outage"):
         drain(job, run)
+    assert job.result().count() == 3
     stored = drain(job, run).select("msg_offset", "total_day_calls")
     assert_rows(stored, enumerate([None, 10, 20, 30, 40]))
 
@@ -106,8 +111,12 @@ def test_the_output_must_lie_outside_the_checkpoint(topic, run):
         core.RemainingCallsToCsv(topic, f"{run.checkpoint}/rows").start(run)
 
 
-@pytest.mark.parametrize("job_class, carries_on", [(core.ChargeBands, True), (core.AverageCharge, False)])
-def test_input_that_vanishes_before_it_is_read(topic, database, run, tmp_path, monkeypatch, job_class, carries_on):
+@pytest.mark.parametrize(
+    "job_class, carries_on", [(core.ChargeBands, True), (core.AverageCharge, False)]
+)
+def test_input_that_vanishes_before_it_is_read(
+    topic, database, run, tmp_path, monkeypatch, job_class, carries_on
+):
     deliver(tmp_path / "topic", payloads("99", start=3))
     job = job_class(topic, database)
     fail_once(monkeypatch, "replace")
@@ -123,9 +132,13 @@ def test_input_that_vanishes_before_it_is_read(topic, database, run, tmp_path, m
 
 def test_a_strict_read_stops_at_each_first_gap(spark, caplog):
     offsets = {0: [5, 6, 8, 9, 20], 1: [3, 4]}
-    messages = [message("", offset, partition=p) for p, found in offsets.items() for offset in found]
+    messages = [
+        message("", offset, partition=p) for p, found in offsets.items() for offset in found
+    ]
     read = strict_read(frame(spark, messages))
-    assert_rows(read.accepted.select("msg_partition", "msg_offset"), [(0, 5), (0, 6), (1, 3), (1, 4)])
+    assert_rows(
+        read.accepted.select("msg_partition", "msg_offset"), [(0, 5), (0, 6), (1, 3), (1, 4)]
+    )
     assert read.report_breaks() == ["partition 0 has lost offset 7; 3 later messages are refused"]
     assert "lost offset 7" in caplog.text
 
@@ -141,9 +154,13 @@ def test_jobs_that_share_anything_are_not_started(spark, topic, store, run, shar
     assert not spark.streams.active
 
 
-def test_one_failed_job_stops_no_other_and_all_resume(spark, topic, database, run, tmp_path, monkeypatch):
+def test_one_failed_job_stops_no_other_and_all_resume(
+    spark, topic, database, run, tmp_path, monkeypatch
+):
     jobs = CoreJobs(topic, topic, topic, database, str(tmp_path / "csv"))
-    database.table("stored_average", "avg_value DOUBLE").replace(frame(spark, [(10.0,)], "stored_average"))
+    database.table("stored_average", "avg_value DOUBLE").replace(
+        frame(spark, [(10.0,)], "stored_average")
+    )
     fail_once(monkeypatch, "write_batch")
     with pytest.raises(JobsFailed) as failure:
         jobs.run(run)

@@ -68,7 +68,8 @@ def test_charges(any_mode):
 
 def test_random_text_is_read_as_plain_python_reads_it(spark):
     rng = random.Random(1)
-    texts = ["".join(rng.choices("0123456789" * 2 + ".+-eE ;\r\0x", k=rng.randrange(13))) for _ in range(4000)]
+    alphabet = "0123456789" * 2 + ".+-eE ;\r\0x"
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(13))) for _ in range(4000)]
 
     def read(text: str) -> tuple[int | None, float | None]:
         first = text.split(";")[0].strip(PADDING)
@@ -93,7 +94,13 @@ def test_records_take_schema_and_separator_from_the_caller(spark):
     decoded = decoded_records(messages, "name STRING, n BIGINT", "||")
     assert_rows(
         decoded.drop("msg_partition", "customer"),
-        [(0, 4, "a", 9999999999), (1, 1, "a;b", None), (2, 1, "", None), (3, None, None, None), (4, 2, None, 1)],
+        [
+            (0, 4, "a", 9999999999),
+            (1, 1, "a;b", None),
+            (2, 1, "", None),
+            (3, None, None, None),
+            (4, 2, None, 1),
+        ],
     )
 
 
@@ -106,7 +113,8 @@ def test_missing_fields_are_null_and_unknown_types_are_refused(spark):
 
 def test_fingerprints_are_short_and_tell_payloads_apart(spark):
     values = [None, b"", b"x" * 31, b"x" * 32, b"x" * 9000, b"x" * 8999 + b"y"]
-    prints = [row[0] for row in frame(spark, payloads(*values)).select(fingerprint(F.col("msg_value"))).collect()]
+    messages = frame(spark, payloads(*values))
+    prints = [row[0] for row in messages.select(fingerprint(F.col("msg_value"))).collect()]
     assert len(set(prints)) == len(values)
     assert max(len(p) for p in prints if p) == 32
 
@@ -194,6 +202,8 @@ def test_a_moment_needs_a_time_zone():
 @pytest.mark.parametrize("limits", [{0: 5, 1: 2}, {1: 2, 7: 3}, {}])
 def test_offset_limits_apply_only_to_the_partitions_they_name(spark, limits):
     places = [(partition, offset) for partition in (0, 1, 7) for offset in range(6)]
-    messages = frame(spark, [message("", offset, partition=partition) for partition, offset in places])
+    messages = frame(
+        spark, [message("", offset, partition=partition) for partition, offset in places]
+    )
     below = messages.where(below_offsets(limits)).select("msg_partition", "msg_offset")
     assert_rows(below, [(p, offset) for p, offset in places if offset < limits.get(p, 0)])

@@ -67,7 +67,9 @@ def awkward(spark, awkward_dir):
 
 def test_churn_prediction_ranks_held_out_leavers(spark, sample_dir, tmp_path):
     data = Dataset(spark, sample_dir)
-    prediction = churn.predict_churn(churn.risk_examples(*data.messages(), data.subscribers), str(tmp_path))
+    prediction = churn.predict_churn(
+        churn.risk_examples(*data.messages(), data.subscribers), str(tmp_path)
+    )
     scores = prediction.scores.toArrow().to_pandas()
     assert auc(scores[scores.held_out]) >= 0.75
     assert prediction.held_out_auc == pytest.approx(auc(scores[scores.held_out]), abs=0.005)
@@ -95,7 +97,9 @@ def test_churn_prediction_covers_the_active_and_ignores_what_it_must_not_know(
 
 def test_live_scores_rank_the_final_status(spark, sample_dir):
     scores = models.stream_churn_scoring(spark, sample_dir)
-    assert_rows(scores.drop("churn_probability"), rows_of(exact(means_sql(f"ts >= {CUT}"), sample_dir)))
+    assert_rows(
+        scores.drop("churn_probability"), rows_of(exact(means_sql(f"ts >= {CUT}"), sample_dir))
+    )
     statuses = exact("FROM statuses", sample_dir).to_pandas()
     assert auc(scores.toArrow().to_pandas().merge(statuses, on="customer")) >= 0.6
 
@@ -103,7 +107,9 @@ def test_live_scores_rank_the_final_status(spark, sample_dir):
 def test_live_scores_equal_batch_scores_across_restarts(spark, awkward, tmp_path):
     model_path, tables = str(tmp_path / "model"), datasets.awkward_tables()
     churn.train_usage_model(*awkward.messages(), model_path)
-    topics = [ArchivedTopic(spark, str(tmp_path / name)) for name in ("calls_topic", "charge_topic")]
+    topics = [
+        ArchivedTopic(spark, str(tmp_path / name)) for name in ("calls_topic", "charge_topic")
+    ]
     job = ChurnScoring(*topics, model_path, str(tmp_path / "scores"))
     for half in (0, 1):
         for name in ("calls_topic", "charge_topic"):
@@ -118,7 +124,9 @@ def test_coefficients_minimise_the_penalised_log_loss(spark, request, data_fixtu
     data_dir = request.getfixturevalue(data_fixture)
     used = f"FROM ({means_sql()}) JOIN statuses USING (customer) JOIN members USING (customer)"
     rows = exact(f"{used} WHERE age BETWEEN 0 AND 119", data_dir).to_pandas()
-    x = np.column_stack([standardised(np.column_stack([levels(rows), rows.age])), np.ones(len(rows))])
+    x = np.column_stack(
+        [standardised(np.column_stack([levels(rows), rows.age])), np.ones(len(rows))]
+    )
     penalty, weights = np.diag([0.01, 0.01, 0.01, 0]), np.zeros(4)
     for _ in range(25):
         p = 1 / (1 + np.exp(-x @ weights))
@@ -156,7 +164,11 @@ def test_segments_are_tight_and_can_be_assigned_again(spark, tmp_path, scale):
 
 @pytest.mark.parametrize(
     "charges, expected",
-    [(["1", "1", "1.001", "9", "500"], [1, 1, 2, 3, 4]), (["5", "5", "8"], [1, 1, 2]), (["5"], [1])],
+    [
+        (["1", "1", "1.001", "9", "500"], [1, 1, 2, 3, 4]),
+        (["5", "5", "8"], [1, 1, 2]),
+        (["5"], [1]),
+    ],
 )
 def test_segments_of_few_points(spark, tmp_path, charges, expected):
     billed = [message(charge, n, key=f"C{n}") for n, charge in enumerate(charges)]
@@ -177,7 +189,9 @@ def test_estimated_charges_beat_the_median(spark, sample_dir, tmp_path):
     assert result.held_out_error == pytest.approx(error, rel=0.01)
 
 
-def test_estimates_cover_every_report_and_ignore_held_out_charges(spark, awkward, awkward_dir, tmp_path):
+def test_estimates_cover_every_report_and_ignore_held_out_charges(
+    spark, awkward, awkward_dir, tmp_path
+):
     estimates = models.estimate_missing_charges(spark, awkward_dir)
     reports = f"""
         SELECT msg_partition, msg_offset, calls, {HELD_OUT}, billed FROM customer_calls
@@ -187,7 +201,9 @@ def test_estimates_cover_every_report_and_ignore_held_out_charges(spark, awkward
     assert all(math.isfinite(row[-1]) for row in rows_of(estimates))
 
     fewer = awkward.charges.read().where(~is_held_out_key())
-    again = pricing.estimate_charges(awkward.calls.read(), fewer, awkward.subscribers, str(tmp_path / "model"))
+    again = pricing.estimate_charges(
+        awkward.calls.read(), fewer, awkward.subscribers, str(tmp_path / "model")
+    )
     assert_rows(again.estimates.drop("actual_charge"), rows_of(estimates.drop("actual_charge")))
 
 
@@ -195,7 +211,9 @@ def test_estimates_cover_every_report_and_ignore_held_out_charges(spark, awkward
 def test_the_forecast_beats_repeating_the_last_month(spark, scale):
     result = forecast.forecast_calls(Dataset(spark, sample_data(scale)).calls.read())
     rows = result.forecasts.toArrow().to_pandas()
-    error, naive = ((rows[c] - rows.actual_calls).abs().median() for c in ("forecast_calls", "previous_calls"))
+    error, naive = (
+        (rows[c] - rows.actual_calls).abs().median() for c in ("forecast_calls", "previous_calls")
+    )
     assert error < naive
     assert (result.error, result.naive_error) == pytest.approx((error, naive), rel=0.02)
 

@@ -8,10 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from linemeter.operators import ordered
+from linemeter.operators import ordinals
 from linemeter.operators.offsets import offset_gaps, start_offsets
-from linemeter.operators.ordered import OrderedGroups, Running
-from linemeter.operators.skew import lookup
+from linemeter.operators.ordered import SLICE, OrderedGroups, Running
+from linemeter.operators.skew import lookup, pair_up
 from tests.datasets import at, frame, message
 from tests.support import assert_rows, rows_of
 
@@ -32,7 +32,9 @@ def skewed(spark):
 
 def so_far(values: list, combine) -> list:
     """The running figure through each value, skipping nulls."""
-    return list(accumulate(values, lambda a, b: a if b is None else b if a is None else combine(a, b)))
+    return list(
+        accumulate(values, lambda a, b: a if b is None else b if a is None else combine(a, b))
+    )
 
 
 @pytest.mark.parametrize("sample_from", ["the rows", "other rows", "no rows"])
@@ -64,17 +66,21 @@ def test_running_figures_equal_brute_force(skewed, sample_from):
 
 def test_a_hot_group_is_sliced_evenly_even_within_one_instant(skewed):
     groups = OrderedGroups.sampled(skewed, ["key"], ["time", "id"])
-    sizes = skewed.groupBy("key", groups.slice_of.alias("slice")).count().collect()
+    sizes = groups.with_slice(skewed).groupBy("key", SLICE).count().collect()
     assert max(row["count"] for row in sizes) < skewed.count() / 16
-    assert {row.key for row in sizes if row.slice is not None} == {"hot"}
+    assert {row.key for row in sizes if row[SLICE] > 0} == {"hot"}
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_equals_a_plain_join(spark, skewed, how):
     rows = skewed.withColumn("key", F.nullif("key", F.lit("k1")))
-    table = spark.createDataFrame(pa.table({"key": ["hot", "k2", None, "unused"], "label": list("abcd")}))
+    table = spark.createDataFrame(
+        pa.table({"key": ["hot", "k2", None, "unused"], "label": list("abcd")})
+    )
     labels = dict(rows_of(table))
-    expected = [(*row, labels.get(row[0])) for row in rows_of(rows) if how == "left" or row[0] in labels]
+    expected = [
+        (*row, labels.get(row[0])) for row in rows_of(rows) if how == "left" or row[0] in labels
+    ]
     assert_rows(lookup(rows, table, ["key"], ["id"], how), expected)
 
 
@@ -88,13 +94,26 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed):
     assert max(Counter(tasks).values()) < len(tasks) / 3
 
 
+def test_pairs_of_keys_that_are_hot_on_one_side_or_both(spark):
+    def side(name: str, sizes: dict[str, int]):
+        keys = [key for key, size in sizes.items() for _ in range(size)]
+        return spark.createDataFrame(pa.table({"key": keys, name: range(len(keys))}))
+
+    left = side("l", {"both": 600, "left": 900, "right": 2, "plain": 3, "lonely": 1})
+    right = side("r", {"both": 500, "left": 1, "right": 900, "plain": 2})
+    pairs, plain = pair_up(left, right, ["key"], ["l"], ["r"]), left.join(right, "key")
+    assert pairs.count() == plain.count() and plain.exceptAll(pairs).isEmpty()
+
+
 @pytest.fixture(scope="module")
 def positions():
     """Offsets with gaps of all sizes, around word and block borders and beyond 32 bits."""
     rng = random.Random(5)
     steps = [1] * 60 + [2, 3, 63, 64, 65, 2**18]
     starts = {0: 0, 3: 2**18 - 200, 4: 2**40}
-    spread = [(p, o) for p, s in starts.items() for o in accumulate(rng.choices(steps, k=900), initial=s)]
+    spread = [
+        (p, o) for p, s in starts.items() for o in accumulate(rng.choices(steps, k=900), initial=s)
+    ]
     return sorted([*spread, (9, 63), *((8, offset) for offset in range(64, 320))])
 
 
@@ -105,15 +124,21 @@ def positioned(spark, positions):
 
 
 def test_ordinals_have_no_gaps_where_offsets_have(positioned, positions):
-    assert_rows(ordered.with_ordinal(positioned), [(*p, n) for n, p in enumerate(positions, 1)])
+    assert_rows(ordinals.with_ordinal(positioned), [(*p, n) for n, p in enumerate(positions, 1)])
 
 
-@pytest.mark.parametrize("max_landmarks", [ordered.MAX_LANDMARKS, 10])
+@pytest.mark.parametrize("max_landmarks", [ordinals.MAX_LANDMARKS, 10])
 def test_ordinals_of_some_messages(positioned, positions, monkeypatch, max_landmarks):
-    monkeypatch.setattr(ordered, "MAX_LANDMARKS", max_landmarks)
+    monkeypatch.setattr(ordinals, "MAX_LANDMARKS", max_landmarks)
     chosen = positioned.where(F.col("msg_offset") % 7 == 0)
     expected = [(*p, n) for n, p in enumerate(positions, 1) if p[1] % 7 == 0]
-    assert_rows(ordered.ordinals_of(chosen, positioned), expected)
+    assert_rows(ordinals.ordinals_of(chosen, positioned), expected)
+
+
+def test_positions_at_given_numbers(positioned, positions):
+    asked = [1, 2, 2, 901, 902, len(positions), len(positions) + 1]
+    found = [tuple(value.values()) for value in ordinals.positions_at(positioned, asked).values]
+    assert found == [positions[number - 1] for number in asked[:-1]]
 
 
 def test_gaps_equal_brute_force(positioned, positions):

@@ -54,6 +54,9 @@ def test_a_replay_delivers_whole_weeks_in_order(spark, tmp_path):
     days = ["2024-01-08", "1969-12-25", "2024-01-07T23:59:59", "2024-01-01", "2024-01-14"]
     messages = frame(spark, [message("", offset, ts=day) for offset, day in enumerate(days)])
     replay = Replay.weekly(messages.repartition(3), str(tmp_path))
-    seen = [replay.topic.read().agg(F.sum(F.pow(2, "msg_offset"))).first()[0] for _ in replay.deliveries()]
+    seen = [
+        replay.topic.read().agg(F.sum(F.pow(2, "msg_offset"))).first()[0]
+        for _ in replay.deliveries()
+    ]
     assert seen == [0b00010, 0b01110, 0b11111]
     assert_rows(replay.topic.read().exceptAll(messages), [])

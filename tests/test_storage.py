@@ -11,7 +11,7 @@ from linemeter.storage import files, workspace
 from linemeter.storage.csv import read_csv, read_remaining_calls
 from linemeter.storage.jdbc import Database, JdbcTable
 from linemeter.storage.parquet import ParquetStore, ParquetTable
-from linemeter.storage.stores import embedded_database
+from linemeter.storage.stores import embedded_database, private_store
 from tests.support import assert_rows
 
 SCHEMA = "name STRING, amount DOUBLE"
@@ -36,7 +36,7 @@ def rows(spark):
 def breaks_halfway(spark):
     """Rows in two tasks, of which the second fails."""
     amount = F.when(F.col("id") < 50, F.col("id")).otherwise(F.raise_error("task lost"))
-    return spark.range(0, 100, 1, 2).select(F.lit("x").alias("name"), amount.cast("double").alias("amount"))
+    return spark.range(0, 100, 1, 2).withColumns({"name": F.lit("x"), "amount": amount * 1.0})
 
 
 def test_replace_keeps_nulls_and_non_finite_numbers(table, rows):
@@ -88,10 +88,16 @@ def test_rows_stored_twice_by_a_rerun_task_are_repaired(database, rows, monkeypa
     assert_rows(table.read(), [("a", 1.0), ("b", 2.0)])
 
 
+def test_one_large_batch_is_read_in_parallel(spark, database):
+    table = database.table("large", "id BIGINT")
+    table.write_batch(spark.range(0, 20_000, 1, 2), 0)
+    tasks = table.read().groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == 20_000 and len(tasks) > 4
+
+
 def test_a_table_made_by_someone_else_can_be_read(database):
-    with database.connect() as connection:
-        connection.execute("CREATE TABLE foreign_average (avg_value DOUBLE)")
-        connection.execute("INSERT INTO foreign_average VALUES (31.25)")
+    database.execute("CREATE TABLE foreign_average (avg_value DOUBLE)")
+    database.execute("INSERT INTO foreign_average VALUES (31.25)")
     assert_rows(database.table("foreign_average", "avg_value DOUBLE").read(), [(31.25,)])
 
 
@@ -119,6 +125,7 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, r
     assert_rows(table.read(), [("a", 3.0), ("b", 4.0), ("b", 5.0), ("c", 1.0)])
     assert_rows(table.read(before=2), [("a", 1.0), ("a", 2.0), ("b", 1.0), ("c", 1.0)])
     assert not any("batch=0" in path or "batch=1" in path for path in table.read().inputFiles())
+    assert sorted(Path(folder).name for folder in table.superseded()) == ["batch=0", "batch=1"]
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path, rows):
@@ -132,7 +139,9 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path,
 
 def test_csv_with_a_byte_order_mark_and_semicolons(spark, tmp_path):
     (tmp_path / "people.csv").write_text("\ufeffName;Age\r\nAda;21\r\n;\r\n", encoding="utf-8")
-    assert_rows(read_csv(spark, str(tmp_path), "Name STRING, Age INT", ";"), [("Ada", 21), (None, None)])
+    assert_rows(
+        read_csv(spark, str(tmp_path), "Name STRING, Age INT", ";"), [("Ada", 21), (None, None)]
+    )
 
 
 def test_a_foreign_csv_file_fails_the_read(spark, tmp_path):
@@ -155,6 +164,11 @@ def test_runs_and_checkpoints_go_to_the_shared_folder(spark):
     assert set(shared.glob("*/rdd-*")) > before
 
 
+def test_executors_in_other_processes_get_no_embedded_database(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://host:7077")
+    assert private_store(spark, str(tmp_path)) == ParquetStore(spark, str(tmp_path))
+
+
 def test_a_cluster_never_gets_a_local_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

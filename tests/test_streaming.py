@@ -33,7 +33,9 @@ class Setup:
         for name in TOPICS:
             (self.folder / name).mkdir()
         spark = self.data.spark
-        self.calls, self.charges, self.churn = (ArchivedTopic(spark, str(self.folder / n)) for n in TOPICS)
+        self.calls, self.charges, self.churn = (
+            ArchivedTopic(spark, str(self.folder / n)) for n in TOPICS
+        )
         self.output = str(self.folder / "output")
         self.run = Run(self.folder.name, str(self.folder / "checkpoint"))
 
@@ -77,14 +79,20 @@ JOBS = {
     "average_charge_to_table": lambda s: core.AverageCharge(s.charges, s.database()),
     "charge_bands_to_table": lambda s: core.ChargeBands(s.charges, s.database()),
     "charge_counts_vs_stored_average": lambda s: core.ChargeCounts(s.charges, s.database(True)),
-    "route_charges_by_band": lambda s: messages.RouteByBand(s.charges, s.data.stored_average, s.output),
+    "route_charges_by_band": lambda s: messages.RouteByBand(
+        s.charges, s.data.stored_average, s.output
+    ),
     "quarantine_bad_messages": lambda s: messages.Quarantine(s.calls, s.charges, s.churn, s.output),
     "stream_drop_resends": lambda s: messages.RemainingCallsOnce(s.calls, s.output),
-    "stream_subscriber_quota": lambda s: messages.SubscriberQuota(s.calls, s.data.subscribers, s.output),
+    "stream_subscriber_quota": lambda s: messages.SubscriberQuota(
+        s.calls, s.data.subscribers, s.output
+    ),
     "stream_calls_charge_pairs": lambda s: messages.CallsChargePairs(s.calls, s.charges, s.output),
     "stream_hourly_charge_bands": lambda s: windows.HourlyChargeBands(s.charges, s.output),
     "stream_sliding_churn_rate": lambda s: windows.SlidingChurnRate(s.churn, s.output),
-    "stream_daily_charge_late_cutoff": lambda s: windows.DailyChargesWithCutoff(s.charges, s.output),
+    "stream_daily_charge_late_cutoff": lambda s: windows.DailyChargesWithCutoff(
+        s.charges, s.output
+    ),
     "stream_customer_status_upsert": lambda s: customers.CustomerStatus(s.churn, s.output),
     "stream_activity_spells": lambda s: customers.ActivitySpells(s.calls, s.output),
     "stream_quota_alerts": lambda s: customers.QuotaAlerts(s.calls, s.output),
@@ -164,7 +172,9 @@ def test_the_start_is_chosen_once(setup):
 
 def test_backfill_and_stream_count_each_charge_once(setup):
     job = cutover.BackfilledDailyCharges(setup.charges, setup.output, at("2024-03-01"))
-    setup.send("charge_topic", [message("10", 0), message("7", 1, ts="2024-03-01"), message("20", 2)])
+    setup.send(
+        "charge_topic", [message("10", 0), message("7", 1, ts="2024-03-01"), message("20", 2)]
+    )
     setup.drain_twice(job)
     setup.send("charge_topic", [message("60", 3)])
     assert_rows(setup.drain_twice(job).drop("usage_day"), [(1, 2, 30.0), (0, 1, 7.0)])
@@ -176,7 +186,9 @@ def test_late_charges_go_to_the_side_output_once(setup):
     drain(job, setup.run)
     exactly_a_day = message("10", 1, ts="2024-01-15")
     too_late = message("20", 2, ts=exactly_a_day.msg_ts - timedelta(microseconds=1))
-    setup.send("charge_topic", [exactly_a_day, too_late, message("30", 0, ts="2024-01-01", partition=1)])
+    setup.send(
+        "charge_topic", [exactly_a_day, too_late, message("30", 0, ts="2024-01-01", partition=1)]
+    )
     setup.drain_twice(job)
     assert_rows(job.late.read().select("msg_offset", "total_day_charge"), [(2, 20.0)])
 
@@ -225,18 +237,21 @@ def test_retention_bounds_the_state_of_deduplication(setup):
     assert_rows(drain(job, setup.run).select("total_day_calls"), [(1,), (2,)])
 
 
-def test_retention_bounds_the_wait_for_a_partner(setup):
-    job = messages.CallsChargePairs(setup.calls, setup.charges, setup.output, retention="2 days")
-    setup.send("calls_topic", [message("1", 0, ts="2024-01-01"), message("2", 1, ts="2024-01-10")])
-    setup.send("charge_topic", [message("9", 0, key="C2", ts="2024-01-10")])
+def test_a_partner_is_found_however_late_and_only_once(setup):
+    job = messages.CallsChargePairs(setup.calls, setup.charges, setup.output)
+    setup.send("calls_topic", [message("2", 0, ts="2020-01-01"), message("0", 1)])
+    setup.send("charge_topic", [message("9", 0)])
     drain(job, setup.run)
-    setup.send("charge_topic", [message("5", 1, ts="2024-01-01"), message("6", 2, ts="2024-01-10")])
-    assert_rows(drain(job, setup.run).select("charge_per_call"), [(3.0,)])
+    setup.send("charge_topic", [message("5", 1, ts="2020-01-01"), message("9", 2)])
+    pairs = drain(job, setup.run).select("calls_offset", "charge_offset", "charge_per_call")
+    assert_rows(pairs, [(0, 1, 2.5), (1, 0, None), (1, 2, None)])
 
 
 def test_starting_a_job_leaves_the_session_as_it_was(spark, setup):
     before = spark.conf.getAll
     setup.send("churn_topic", payloads("True"))
     drain(customers.CustomerStatus(setup.churn, setup.output), setup.run)
-    drain(core.ChurnTotals(setup.churn, ParquetStore(spark, setup.output)), setup.run.part("totals"))
+    drain(
+        core.ChurnTotals(setup.churn, ParquetStore(spark, setup.output)), setup.run.part("totals")
+    )
     assert spark.conf.getAll == before

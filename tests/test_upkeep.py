@@ -51,7 +51,8 @@ def test_a_series_follows_the_positions_not_the_files(spark, csv_folder):
 
 
 def test_a_series_without_positions_follows_the_files(spark, tmp_path):
-    for age, (name, lines) in enumerate({"b.csv": '"",""\n5,995\n', "c.csv": "", "a.csv": "1,999\n"}.items()):
+    oldest_first = {"b.csv": '"",""\n5,995\n', "c.csv": "", "a.csv": "1,999\n"}
+    for age, (name, lines) in enumerate(oldest_first.items()):
         (tmp_path / name).write_text(f"Total_day_calls,Remaining_Calls\n{lines}")
         os.utime(tmp_path / name, (age, age))
     assert_rows(plotting.series_from_folder(spark, str(tmp_path)), [(1, None), (2, 995), (3, 999)])
