@@ -147,7 +147,7 @@ def train_usage_model(
     """Learn a customer's status from their mean calls and charge before the cut; save the model."""
     usage = mean_usage(stamped_before(calls, cut), stamped_before(charges, cut))
     statuses = customer_status(stamped_before(churn, cut))
-    examples = _labelled(_with_levels(usage).join(statuses, "customer"))
+    examples = materialize(_labelled(_with_levels(usage).join(statuses, "customer")))
     fit_linear(LogisticRegression(regParam=RIDGE), examples, _USAGE_FEATURES).save(path)
 
 
@@ -166,7 +166,7 @@ def churn_coefficients(
     """
     terms = {"calls": F.col("calls_level"), "charge": F.col("charge_level"), "age": F.col("age")}
     ages = subscriber_details(subscribers, plausible_age().alias("age")).dropna()
-    examples = (
+    examples = materialize(
         _with_levels(mean_usage(calls, charges))
         .join(customer_status(churn), "customer")
         .join(ages, "customer")

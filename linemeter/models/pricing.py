@@ -63,7 +63,7 @@ def estimate_charges(
     )
     actual = F.col("actual_charge")
     # Reports with the same features make one weighted example, which gives the same fit.
-    training = (
+    training = materialize(
         reports.where(~F.col("held_out") & actual.isNotNull())
         .groupBy("calls_level", "plan_code")
         .agg(F.avg(log_scale(actual)).alias("label"), F.count("*").alias("weight"))

@@ -18,10 +18,13 @@ def tally(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> DataFrame
     return materialize(rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight")))
 
 
-def with_places(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``first_place`` and ``last_place``: where a value's rows stand in ascending order."""
+def with_places(counts: DataFrame, keys: Sequence[str] = (), **figures: Running) -> DataFrame:
+    """Add ``first_place`` and ``last_place``: where a value's rows stand in ascending order.
+
+    Further running ``figures`` over the same order come at no extra cost.
+    """
     groups = OrderedGroups.sampled(counts, keys, ["value"])
-    placed = groups.scan(counts, last_place=Running.sum(F.col("weight")))
+    placed = groups.scan(counts, last_place=Running.sum(F.col("weight")), **figures)
     return placed.withColumn("first_place", F.col("last_place") - F.col("weight") + 1)
 
 

@@ -9,7 +9,6 @@ from linemeter.functions.literals import long_array
 from linemeter.operators.ordered import OrderedGroups, Running, offset_block
 from linemeter.operators.records import POSITION
 from linemeter.operators.search import Landmarks
-from linemeter.storage.workspace import materialize
 
 # The most positions that are sent along with every task.
 MAX_LANDMARKS = 20_000
@@ -53,8 +52,8 @@ def ordinals_of(chosen: DataFrame, messages: DataFrame, name: str = "customer_id
 
     A few chosen messages cut the topic into stretches, and counting the stretches is enough.
     More than ``MAX_LANDMARKS`` are looked up among all the numbered messages instead.
+    ``chosen`` is read several times.
     """
-    chosen = materialize(chosen)
     if chosen.count() > MAX_LANDMARKS:
         return chosen.join(with_ordinal(messages.select(*POSITION), name), list(POSITION))
     landmarks = Landmarks.collect(chosen, position())

@@ -4,10 +4,14 @@ The messages are read once into a tally of distinct charges. Each iteration is a
 on that tally and brings back a handful of numbers.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from linemeter.defaults import MEAN_CHARGE
@@ -18,6 +22,7 @@ from linemeter.operators.distribution import (
     weighted_mean,
     with_places,
 )
+from linemeter.operators.ordered import Running
 from linemeter.operators.records import finite_charges
 from linemeter.storage.workspace import cached, materialize
 
@@ -86,9 +91,11 @@ def fitted_bands(
     """
     counts = tally(finite_charges(charges), F.col("total_day_charge"))
     centres = list(centres)
-    with cached(materialize(with_places(counts))) as places:
+    placed = with_places(counts, previous=Running.max(F.col("value"), "before"))
+    with cached(materialize(placed)) as places:
+        total = places.agg(F.zeroifnull(F.max("last_place"))).first()[0]
         for _ in range(max_iterations):
-            previous, centres = centres, _band_medians(places, centres)
+            previous, centres = centres, _band_medians(places, total, centres)
             if centres == previous:
                 break
     value = F.col("value")
@@ -105,17 +112,30 @@ def fitted_bands(
     return counts.agg(F.array(*rows).alias("bands")).select(F.inline("bands"))
 
 
+def _borders(centres: Sequence[float]) -> list[float]:
+    return [(low + high) / 2 for low, high in pairwise(centres)]
+
+
 def _memberships(centres: Sequence[float]) -> list[Column]:
-    borders = [(low + high) / 2 for low, high in zip(centres, centres[1:])]
-    lows, highs = [float("-inf"), *borders], [*borders, float("inf")]
-    return [(F.col("value") > low) & (F.col("value") <= high) for low, high in zip(lows, highs)]
-
-
-def _band_medians(places: DataFrame, centres: Sequence[float]) -> list[float]:
-    sizes = places.agg(*map(weight_where, _memberships(centres))).first()
-    medians, passed = [], 0
-    for centre, size in zip(centres, sizes):
-        middle = F.min(F.when(holds_place(passed + (size + 1) // 2), F.col("value")))
-        medians.append(middle if size else F.lit(centre))
-        passed += size
-    return list(places.agg(*medians).first())
+    limits = [-math.inf, *_borders(centres), math.inf]
+    return [(F.col("value") > low) & (F.col("value") <= high) for low, high in pairwise(limits)]
+
+
+def _band_medians(places: DataFrame, total: int, centres: Sequence[float]) -> list[float]:
+    """Two lookups of single rows in the tally: where each band ends, and what is in its middle."""
+    value, previous = F.col("value"), F.coalesce("previous", F.lit(-math.inf))
+    first_beyond = [(previous <= border) & (value > border) for border in _borders(centres)]
+    ends = [row.first_place - 1 if row else total for row in _find(places, first_beyond)]
+    spans = list(pairwise([0, *ends, total]))
+    middles = _find(places, [holds_place(start + (end - start + 1) // 2) for start, end in spans])
+    return [
+        middle.value if end > start else centre
+        for centre, middle, (start, end) in zip(centres, middles, spans)
+    ]
+
+
+def _find(rows: DataFrame, conditions: Sequence[Column]) -> list[Row | None]:
+    """For each condition the one row that meets it, if there is any."""
+    met = rows.where(reduce(or_, conditions, F.lit(False))).withColumn("met", F.array(*conditions))
+    found = met.collect()
+    return [next((row for row in found if row.met[i]), None) for i in range(len(conditions))]

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemeter.defaults import CALL_QUOTA
-from linemeter.functions.measures import remaining
 from linemeter.functions.periods import floor_to
 from linemeter.operators.distribution import tally, weight_where, with_places
 from linemeter.operators.ordinals import (
@@ -21,9 +20,10 @@ from linemeter.operators.ordinals import (
     with_file_ordinal,
     with_ordinal,
 )
-from linemeter.operators.records import POSITION, calls_value, stack, with_parsed
+from linemeter.operators.records import POSITION, stack
 from linemeter.plans.core import remaining_calls
 from linemeter.storage.csv import read_remaining_calls
+from linemeter.storage.workspace import materialize
 
 
 def series(results: DataFrame) -> DataFrame:
@@ -47,12 +47,19 @@ def series_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 def sample(calls: DataFrame, size: int = 2000, seed: int = 0, quota: int = CALL_QUOTA) -> DataFrame:
     """A uniform sample of the points that is the same however the input is split or ordered.
 
-    The points with the smallest hashes are taken, and only those are numbered, so the messages
-    are neither sorted nor shuffled.
+    The points with the smallest hashes are taken. Only the low end of the hash range is looked at,
+    and it is widened until it holds enough of them. Only the chosen points are numbered, so the
+    messages are neither sorted nor shuffled.
     """
-    parsed = with_parsed(calls, "remaining_calls", remaining(calls_value(), quota))
-    points = parsed.select(*POSITION, "remaining_calls").dropna()
-    chosen = points.orderBy(F.xxhash64(F.lit(seed), *POSITION), *POSITION).limit(size)
+    draw = F.xxhash64(F.lit(seed), *POSITION)
+    share = 2 * size / max(calls.count(), 1)
+    while True:
+        in_reach = calls if share >= 1 else calls.where(draw < int((share - 0.5) * 2**64))
+        points = remaining_calls(in_reach, quota, keep=POSITION).dropna(subset="remaining_calls")
+        chosen = materialize(points.orderBy(draw, *POSITION).limit(size))
+        if share >= 1 or chosen.count() == size:
+            break
+        share *= 8
     return ordinals_of(chosen, calls).select("customer_id", "remaining_calls")
 
 

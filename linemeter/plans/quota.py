@@ -8,16 +8,7 @@ from linemeter.functions.measures import remaining
 from linemeter.functions.periods import utc_month
 from linemeter.operators.customers import subscriber_details
 from linemeter.operators.ordered import OrderedGroups, Running
-from linemeter.operators.records import (
-    CALLS_RECORD,
-    EVENT_ORDER,
-    POSITION,
-    customer,
-    envelopes,
-    keyed,
-    parse_records,
-    readable_calls,
-)
+from linemeter.operators.records import EVENT_ORDER, POSITION, envelopes, keyed, readable_calls
 from linemeter.operators.skew import lookup
 
 CUSTOMER_MONTH = ("customer", "usage_month")
@@ -90,11 +81,13 @@ def use_by_plan(
 
 
 def remaining_of_own_quota(
-    calls: DataFrame, subscribers: DataFrame, default_quota: int = CALL_QUOTA
+    reports: DataFrame, subscribers: DataFrame, default_quota: int = CALL_QUOTA
 ) -> DataFrame:
-    """Each message's calls against its customer's own quota, or the default if there is none."""
+    """Each report's calls against its customer's own quota, or the default if there is none.
+
+    ``reports`` are parsed calls messages: a position, ``customer`` and ``total_day_calls``.
+    """
     contracts = subscriber_details(subscribers, "call_quota", F.lit(True).alias("listed"))
-    reports = parse_records(calls, CALLS_RECORD, keep=[*POSITION, customer()])
     quota = F.coalesce("call_quota", F.lit(default_quota))
     return lookup(reports, contracts, ["customer"], spread_by=POSITION).select(
         *POSITION,

@@ -21,7 +21,7 @@ from linemeter.plans.quota import CUSTOMER_MONTH, quota_crossings, with_month
 from linemeter.sources.topics import Topic
 from linemeter.storage.parquet import ParquetTable
 from linemeter.storage.workspace import cached
-from linemeter.streaming.runner import LARGE_STATE, Run, write_batches
+from linemeter.streaming.runner import LARGE_STATE, Run, write_batches, write_changes
 
 _EVENT = "msg_ts TIMESTAMP, msg_partition INT, msg_offset BIGINT"
 
@@ -41,8 +41,7 @@ class CustomerStatus:
 
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
-        statuses, table = customer_status(self.churn.stream()), self.table
-        return write_batches(statuses, table.write_batch, run, [table], "update", LARGE_STATE)
+        return write_changes(customer_status(self.churn.stream()), self.table, run, LARGE_STATE)
 
     def result(self) -> DataFrame:
         """One row per customer with a flag."""
@@ -170,7 +169,9 @@ class QuotaAlerts:
         )
         positive_calls = F.zeroifnull("positive_calls") + F.col("new_calls")
         is_settled = F.coalesce(F.col("earliest_ts") > F.col("crossing.msg_ts"), F.lit(False))
-        return news.join(stored, list(CUSTOMER_MONTH), "left").select(
+        # Narrowed down first, so that a small batch does not shuffle every stored month.
+        affected = stored.join(news, list(CUSTOMER_MONTH), "left_semi")
+        return news.join(affected, list(CUSTOMER_MONTH), "left").select(
             *CUSTOMER_MONTH,
             positive_calls.alias("positive_calls"),
             "crossing",

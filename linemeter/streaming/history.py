@@ -20,7 +20,7 @@ from linemeter.sources.dataset import AVERAGE_SCHEMA
 from linemeter.sources.topics import Topic
 from linemeter.storage.parquet import ParquetTable
 from linemeter.storage.table import Table, TableStore
-from linemeter.streaming.runner import SMALL_STATE, Run, write_batches
+from linemeter.streaming.runner import TINY_STATE, Run, write_batches
 
 # Kept in each row of a log, so that the next batch needs only the row before it.
 _RUNNING_TOTALS = "charge_total DOUBLE, charge_count BIGINT"
@@ -67,7 +67,7 @@ class ChurnTotalsHistory:
         totals = self.churn.stream(fail_on_data_loss=False).agg(
             _latest_week(), F.count("*").alias("message_count"), *flag_totals()
         )
-        return write_batches(totals, self.log.write_batch, run, [self.log], "complete", SMALL_STATE)
+        return write_batches(totals, self.log.write_batch, run, [self.log], "complete", TINY_STATE)
 
     def result(self) -> DataFrame:
         """One row per batch that brought a message."""

@@ -19,6 +19,7 @@ from linemeter.operators.bands import (
 )
 from linemeter.operators.calendar import same_periods
 from linemeter.operators.records import (
+    CALLS_RECORD,
     CHARGE_RECORD,
     POSITION,
     REPORT,
@@ -34,7 +35,7 @@ from linemeter.plans.quota import remaining_of_own_quota
 from linemeter.sources.topics import MESSAGE_SCHEMA, Topic
 from linemeter.storage.parquet import ParquetStore, ParquetTable
 from linemeter.storage.workspace import cached
-from linemeter.streaming.runner import LARGE_STATE, Run, write_batches
+from linemeter.streaming.runner import LARGE_STATE, Run, write_batches, write_changes
 
 _POSITION_SCHEMA = "msg_partition INT, msg_offset BIGINT"
 _BAND_FILTERS = {"above": above_band, "below": below_band, "within": within_band}
@@ -151,8 +152,7 @@ class RemainingCallsOnce:
             .where(F.col("first_batch_ts") == F.current_timestamp())
             .withColumn("remaining_calls", remaining(F.col("total_day_calls"), self.quota))
         )
-        table = self.table
-        return write_batches(distinct, table.write_batch, run, [table], "update", LARGE_STATE)
+        return write_changes(distinct, self.table, run, LARGE_STATE)
 
     def result(self) -> DataFrame:
         """One row per set of copies."""
@@ -177,12 +177,17 @@ class SubscriberQuota:
 
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
-        return write_batches(self.calls.stream(), self._append, run, [self.table])
+        reports = parse_records(self.calls.stream(), CALLS_RECORD, keep=[*POSITION, customer()])
+        return write_batches(reports, self._append, run, [self.table])
 
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
+    def _append(self, reports: DataFrame, batch_id: int) -> None:
         # Joined batch by batch, because only then can the batch's hot keys be found and spread.
-        rows = remaining_of_own_quota(batch, self.subscribers, self.default_quota)
-        self.table.write_batch(rows, batch_id)
+        # The subscribers are narrowed down first, so that a small batch does not shuffle them all.
+        with cached(reports):
+            senders = reports.select(F.col("customer").alias("customer_key")).distinct()
+            subscribers = self.subscribers.join(senders, "customer_key", "left_semi")
+            rows = remaining_of_own_quota(reports, subscribers, self.default_quota)
+            self.table.write_batch(rows, batch_id)
 
     def result(self) -> DataFrame:
         """One row per message."""

@@ -17,9 +17,10 @@ log = logging.getLogger(__name__)
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-# For state of a few rows, or of one row per hour or day. Each state partition costs a task and a
-# checkpoint file in every batch, and their number is fixed when a checkpoint is first written.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "1"}
+# For state of a few rows. Each state partition costs a task and a checkpoint file in every batch,
+# and their number is fixed when a checkpoint is first written.
+_PARTITIONS = "spark.sql.shuffle.partitions"
+TINY_STATE = {_PARTITIONS: "1"}
 
 # For state that grows with customers or messages: off the heap, and checkpointed as changes.
 LARGE_STATE = {
@@ -37,6 +38,11 @@ _PLAIN_RENAMES = (
 )
 
 
+def period_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state of one row per hour or day, which a few partitions hold at any scale."""
+    return {_PARTITIONS: str(min(int(spark.conf.get(_PARTITIONS)), 16))}
+
+
 class WriteFailure(NamedTuple):
     """A batch that could not be stored."""
 
@@ -97,7 +103,7 @@ def write_snapshots(aggregate: DataFrame, table: Table, run: Run) -> StreamingQu
                 table.replace(snapshot)
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(aggregate.sparkSession, writer, run, SMALL_STATE)
+    return _start(aggregate.sparkSession, writer, run, TINY_STATE)
 
 
 def write_batches(
@@ -127,13 +133,19 @@ def write_batches(
     return _start(spark, stream.writeStream.outputMode(mode).foreachBatch(guarded), run, settings)
 
 
+def write_changes(
+    aggregate: DataFrame, table: Table, run: Run, settings: Mapping[str, str]
+) -> StreamingQuery:
+    """After each batch, store the rows of a streaming aggregate that the batch has changed."""
+    return write_batches(aggregate, table.write_batch, run, [table], "update", settings)
+
+
 def write_files(
     stream: DataFrame,
     folder: str,
     run: Run,
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Append the stream to a folder through Spark's file sink, which commits each batch once."""
     spark = stream.sparkSession
@@ -147,7 +159,7 @@ def write_files(
     if _is_new(spark, run) and files.exists(spark, f"{folder}/_spark_metadata/[0-9]*"):
         raise ValueError(f"{folder} was written under another checkpoint")
     writer = stream.writeStream.format(file_format).options(path=folder, **(options or {}))
-    return _start(spark, writer, run, settings)
+    return _start(spark, writer, run, settings=None)
 
 
 def _is_new(spark: SparkSession, run: Run) -> bool:

@@ -26,7 +26,7 @@ from linemeter.operators.records import (
 from linemeter.sources.topics import Topic
 from linemeter.storage.parquet import ParquetTable
 from linemeter.storage.workspace import cached
-from linemeter.streaming.runner import SMALL_STATE, Run, write_batches
+from linemeter.streaming.runner import Run, period_state, write_batches, write_changes
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,7 @@ class HourlyChargeBands:
                 F.count_if(~band.above(charge) & ~band.within(charge)).alias("band_under"),
             )
         )
-        table = self.table
-        return write_batches(hours, table.write_batch, run, [table], "update", SMALL_STATE)
+        return write_changes(hours, self.table, run, period_state(self.charges.spark))
 
     def result(self) -> DataFrame:
         """One row per hour with a finite charge."""
@@ -92,8 +91,7 @@ class SlidingChurnRate:
                 "true_share", F.col("true_count") / (F.col("true_count") + F.col("false_count"))
             )
         )
-        table = self.table
-        return write_batches(windows, table.write_batch, run, [table], "update", SMALL_STATE)
+        return write_changes(windows, self.table, run, period_state(self.churn.spark))
 
     def result(self) -> DataFrame:
         """One row per window with a flag."""

@@ -99,6 +99,12 @@ def test_the_plot_sample_is_uniform_over_the_true_points(spark, data_dir):
             assert abs(bisect_right(drawn, value) / len(drawn) - share) < 0.05
 
 
+def test_the_plot_sample_is_full_even_if_most_messages_are_unreadable(spark):
+    calls = frame(spark, [message("7" if n % 100 == 0 else "junk", n) for n in range(3000)])
+    sample = rows_of(plotting.sample(calls, size=25))
+    assert len(set(sample)) == 25 and all(place % 100 == 1 for place, _ in sample)
+
+
 def test_the_plot_sample_depends_on_the_seed_alone(spark):
     calls = frame(spark, [message(str(n), 3 * n, partition=n % 2) for n in range(300)])
     sample = rows_of(plotting.sample(calls, size=20, seed=1))

@@ -8,13 +8,14 @@ import pytest
 
 from linemeter.operators.records import POSITION
 from linemeter.plans import core as measures
+from linemeter.plans.charges import decoded_records
 from linemeter.queries.expected import expected_sql
 from linemeter.sources.dataset import AVERAGE_SCHEMA, Dataset
 from linemeter.sources.topics import ArchivedTopic
 from linemeter.storage.parquet import ParquetStore
 from linemeter.storage.stores import embedded_database
 from linemeter.streaming import core, customers, cutover, history, messages, windows
-from linemeter.streaming.runner import Job, Run, drain
+from linemeter.streaming.runner import Job, Run, drain, write_files
 from tests import datasets
 from tests.datasets import at, deliver, message, payloads
 from tests.support import assert_matches_sql, assert_rows
@@ -126,6 +127,13 @@ def test_csv_files_have_the_header_and_quoted_nulls(setup):
     assert part.read_text() == 'Total_day_calls,Remaining_Calls\n"",""\n42,958\n1200,-200\n'
 
 
+def test_a_stream_is_decoded_like_a_batch(setup, tables, awkward_dir):
+    setup.send("charge_topic", tables["charge_topic"])
+    write_files(decoded_records(setup.charges.stream()), setup.output, setup.run).awaitTermination()
+    decoded = setup.data.spark.read.parquet(setup.output)
+    assert_matches_sql(decoded, expected_sql("decode_charge_records"), awkward_dir)
+
+
 def test_a_sorted_aggregate_of_a_stream(setup):
     setup.send("charge_topic", payloads("30", "99", "1", "junk"))
     snapshots = []
