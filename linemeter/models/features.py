@@ -1,5 +1,6 @@
 """What the models share: scaling, the held-out split, and the steps from columns to a vector."""
 
+import sys
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -31,8 +32,12 @@ def stamped_before(messages: DataFrame, moment: datetime) -> DataFrame:
 
 
 def log_scale(amount: Column) -> Column:
-    """``ln(1 + amount)`` with negative amounts taken as 0, which tames mistyped values."""
-    return F.log1p(F.when(amount < 0, 0).otherwise(amount))
+    """``ln(1 + amount)`` with negative amounts taken as 0, which tames mistyped values.
+
+    It is finite even for a mean that has overflowed.
+    """
+    largest = sys.float_info.max
+    return F.log1p(F.when(amount < 0, 0).when(amount > largest, largest).otherwise(amount))
 
 
 class Scale(NamedTuple):

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemeter.storage import files
-from linemeter.storage.csv import read_remaining_calls
+from linemeter.storage.csv import HEADER, read_remaining_calls, remaining_calls_schema
+from linemeter.storage.parquet import ParquetTable
 from linemeter.storage.workspace import materialize
 
+_DAY = ("usage_day",)
+
 
 def folder_summary(results: DataFrame) -> DataFrame:
     """One row to check a folder by: its rows, its unreadable rows, and the range and sums."""
@@ -23,37 +26,38 @@ def folder_summary(results: DataFrame) -> DataFrame:
     )
 
 
+def daily_table(spark: SparkSession, folder: str, extras: Sequence[str] = _DAY) -> ParquetTable:
+    """The table that ``compact_by_day`` writes: laid out by day, and replaced day by day."""
+    if "usage_day" not in extras:
+        raise ValueError("only rows that were written with their usage_day can be laid out by day")
+    return ParquetTable(spark, folder, remaining_calls_schema(extras), key=_DAY, partition_by=_DAY)
+
+
 def compact_by_day(
     spark: SparkSession, csv_folder: str, table_folder: str, extras: Sequence[str] | None = None
 ) -> DataFrame:
-    """Rewrite a CSV folder that has ``usage_day`` as Parquet laid out by day; describe those days.
+    """Rewrite a CSV folder that has ``usage_day`` as a ``daily_table``, and describe those days.
 
     The days in the folder replace the same days of the table and other days stay, so a rerun
-    changes nothing. Raises if any day ends up with another number of rows than it had.
+    changes no row. Raises if any day ends up with another number of rows than it had.
     """
+    rows = read_remaining_calls(spark, csv_folder, extras)
+    table = daily_table(spark, table_folder, rows.columns[len(HEADER) :])
     files.require_apart(
-        {
-            "the CSV folder": files.qualified(spark, csv_folder),
-            "the table": files.qualified(spark, table_folder),
-        }
+        {"the CSV folder": files.qualified(spark, csv_folder), "the table": table.location}
     )
-    rows = read_remaining_calls(spark, csv_folder, extras)
     # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-    (
-        rows.hint("rebalance", "usage_day")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(table_folder, mode="overwrite", partitionBy="usage_day")
-    )
+    table.upsert(rows.hint("rebalance", "usage_day"))
     before = rows.groupBy("usage_day").agg(F.count("*").alias("rows_before"))
     after = (
-        spark.read.schema(rows.schema)
-        .parquet(table_folder)
+        table.read()
+        .withColumn("file", F.input_file_name())
         .groupBy("usage_day")
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.col("total_day_calls").isNull()).alias("null_rows"),
             F.sum("remaining_calls").alias("remaining_sum"),
-            F.count_distinct("_metadata.file_path").alias("file_count"),
+            F.count_distinct("file").alias("file_count"),
         )
     )
     days = materialize(before.join(after, "usage_day", "left"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemeter.functions.literals import below_offsets
+from linemeter.storage import files
 
 MESSAGE_SCHEMA = (
     "msg_key BINARY, msg_value BINARY, topic STRING, msg_partition INT, msg_offset BIGINT, "
@@ -124,7 +125,13 @@ class ArchivedTopic:
         )
         if self.max_bytes_per_trigger:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_trigger)
-        # The file source refuses a plain path to a single file, but takes a glob that matches it.
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        messages = reader.parquet(f"{parent}{slash}{{{name}}}")
+        messages = reader.parquet(self._stream_path())
         return messages.where(~below_offsets(start)) if start else messages
+
+    def _stream_path(self) -> str:
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"there is no archive at {self.path}")
+        if not files.is_file(self.spark, self.path):
+            return self.path
+        # The file source refuses a plain path to a single file, but takes a glob that matches it.
+        return f"{self.path[:-1]}[{self.path[-1]}]"

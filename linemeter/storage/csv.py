@@ -25,6 +25,14 @@ def read_csv(spark: SparkSession, folder: str, schema: str, sep: str = ",") -> D
     )
 
 
+def remaining_calls_schema(extras: Sequence[str]) -> str:
+    """The columns of a remaining-calls folder that was written with these ``extras``."""
+    if unknown := set(extras) - set(EXTRA_COLUMNS):
+        raise ValueError(f"not columns of a remaining-calls folder: {sorted(unknown)}")
+    columns = [f"{name.lower()} INT" for name in HEADER]
+    return ", ".join(columns + [f"{name} {EXTRA_COLUMNS[name]}" for name in extras])
+
+
 def read_remaining_calls(
     spark: SparkSession, folder: str, extras: Sequence[str] | None = None
 ) -> DataFrame:
@@ -32,8 +40,4 @@ def read_remaining_calls(
     if extras is None:
         has_files = files.exists(spark, f"{folder}/*.csv")
         extras = spark.read.csv(folder, header=True).columns[len(HEADER) :] if has_files else ()
-    if unknown := set(extras) - set(EXTRA_COLUMNS):
-        raise ValueError(f"not columns of a remaining-calls folder: {sorted(unknown)}")
-    columns = [f"{name.lower()} INT" for name in HEADER]
-    columns += [f"{name} {EXTRA_COLUMNS[name]}" for name in extras]
-    return read_csv(spark, folder, ", ".join(columns))
+    return read_csv(spark, folder, remaining_calls_schema(extras))

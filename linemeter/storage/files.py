@@ -35,6 +35,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_glob(spark, pattern)) > 0
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is that of a file rather than a folder or a pattern."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     return [status.getPath().toString() for status in _glob(spark, pattern)]

@@ -37,7 +37,8 @@ class ParquetTable:
 
     Without ``key`` batches pile up. With it a batch is an upsert: its rows for a key take the
     place of all earlier rows for that key. An upsert writes only the changed rows, and every
-    ``compact_every`` batches the whole table is written out so that reads stay short.
+    ``compact_every`` batches the whole table is written out so that reads stay short. If the key
+    is also ``partition_by``, there is no need for that: a read just skips the replaced folders.
     """
 
     spark: SparkSession
@@ -76,8 +77,11 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        last = self.last_batch()
-        self._commit(rows, 0 if last is None else last + 1, "whole")
+        self._commit(rows, self._next_batch(), "whole")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Write ``rows`` as the next batch, for a table that no stream writes."""
+        self.write_batch(rows, self._next_batch())
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append or upsert one batch of a stream, unless it is already stored."""
@@ -85,9 +89,10 @@ class ParquetTable:
         if writes and batch_id <= writes[-1].batch_id:
             # A stateful query saves its state only while the batch is being computed.
             rows.write.format("noop").mode("append").save()
-        elif self.key and len(writes) >= self.compact_every:
+        elif self.key not in ((), self.partition_by) and len(writes) >= self.compact_every:
             changes = rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch"))
-            self._commit(self._newest(self._scan(writes).unionByName(changes)), batch_id, "whole")
+            stored = self._scan([write.folder for write in writes])
+            self._commit(self._newest(stored.unionByName(changes)), batch_id, "whole")
         else:
             self._commit(rows, batch_id, "part")
 
@@ -101,6 +106,10 @@ class ParquetTable:
         batches = files.matching(self.spark, f"{self.path}/batch=*") if needed else []
         return [folder for folder in batches if int(folder.rpartition("=")[2]) < first_needed]
 
+    def _next_batch(self) -> int:
+        last = self.last_batch()
+        return 0 if last is None else last + 1
+
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         (
             rows.select(*self.columns)
@@ -119,16 +128,28 @@ class ParquetTable:
         start = max((i for i, write in enumerate(writes) if write.is_whole_table), default=0)
         return writes[start:]
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, batch BIGINT")
-        rows = reader.option("basePath", self.path).parquet(*(write.folder for write in writes))
-        return rows.select(*self.columns, "batch")
+        return reader.option("basePath", self.path).parquet(*folders).select(*self.columns, "batch")
 
     def _combine(self, writes: list[_Write]) -> DataFrame:
-        if not writes:
+        folders = [write.folder for write in writes]
+        may_repeat_keys = self.key and len(writes) > 1
+        if may_repeat_keys and self.key == self.partition_by:
+            folders, may_repeat_keys = self._newest_partitions(folders), False
+        if not folders:
             return empty_frame(self.spark, self.schema)
-        rows = self._scan(writes)
-        return self._newest(rows) if self.key and len(writes) > 1 else rows.drop("batch")
+        rows = self._scan(folders)
+        return self._newest(rows) if may_repeat_keys else rows.drop("batch")
+
+    def _newest_partitions(self, oldest_first: list[str]) -> list[str]:
+        pattern = "/".join(f"{column}=*" for column in self.partition_by)
+        newest = {
+            partition.removeprefix(folder): partition
+            for folder in oldest_first
+            for partition in files.matching(self.spark, f"{folder}/{pattern}")
+        }
+        return list(newest.values())
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))

@@ -3,6 +3,7 @@
 import pytest
 
 from linemeter import cli
+from linemeter.plans.compaction import daily_table
 from linemeter.queries.expected import expected_sql
 from linemeter.sources.dataset import AVERAGE_SCHEMA
 from linemeter.storage.stores import embedded_database
@@ -32,7 +33,7 @@ def test_a_csv_job_and_the_commands_that_read_its_folder(spark, topic, tmp_path,
     cli.main(["series", folder, f"--output={tmp_path}/series"])
     assert_rows(spark.read.parquet(f"{tmp_path}/series"), [(1, 90), (2, None), (3, 70)])
     cli.main(["compact", folder, f"--table={tmp_path}/table"])
-    assert spark.read.parquet(f"{tmp_path}/table").count() == 3
+    assert daily_table(spark, f"{tmp_path}/table").read().count() == 3
     cli.main(["summary", folder])
     assert "remaining_sum" in capsys.readouterr().out
 

@@ -177,6 +177,14 @@ def test_segments_of_few_points(spark, tmp_path, charges, expected):
     assert [row.segment_no for row in result.orderBy("customer").collect()] == expected
 
 
+def test_a_mean_that_overflows_still_gets_a_segment(spark, tmp_path):
+    charges = {"C1": "1.7e308", "C2": "5"}
+    billed = [message(charge, n, key) for n, (key, charge) in enumerate([*charges.items()] * 2)]
+    calls = [report._replace(msg_value=b"10") for report in billed]
+    result = segments.segment_customers(frame(spark, calls), frame(spark, billed), str(tmp_path))
+    assert_rows(result.select("customer", "segment_no"), [("C1", 2), ("C2", 1)])
+
+
 def test_estimated_charges_beat_the_median(spark, sample_dir, tmp_path):
     data = Dataset(spark, sample_dir)
     result = pricing.estimate_charges(

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,6 +51,11 @@ def test_an_archive_can_be_read_in_bounded_batches_from_given_offsets(spark, tmp
     assert sorted(batches) == [1, 3, 3]
 
 
+def test_a_mistyped_archive_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no archive"):
+        ArchivedTopic(spark, str(tmp_path / "absent")).stream()
+
+
 def test_a_replay_delivers_whole_weeks_in_order(spark, tmp_path):
     days = ["2024-01-08", "1969-12-25", "2024-01-07T23:59:59", "2024-01-01", "2024-01-14"]
     messages = frame(spark, [message("", offset, ts=day) for offset, day in enumerate(days)])

@@ -9,7 +9,7 @@ import pytest
 
 from linemeter.operators.records import POSITION
 from linemeter.plans import plotting, roster
-from linemeter.plans.compaction import compact_by_day, folder_summary
+from linemeter.plans.compaction import compact_by_day, daily_table, folder_summary
 from linemeter.sources.dataset import Dataset
 from linemeter.sources.topics import ArchivedTopic
 from linemeter.storage.csv import read_remaining_calls
@@ -68,14 +68,19 @@ def test_compaction_keeps_equal_rows_and_replaces_only_its_days(spark, csv_folde
     newer = csv_folder([message("1", 0, ts="2024-01-16")], extras=("usage_day",), name="newer")
     assert_rows(compact_by_day(spark, newer, table), [(tuesday, 1, 0, 999, 1)])
     assert_rows(
-        spark.read.parquet(table),
+        daily_table(spark, table).read(),
         [(7, 993, monday), (7, 993, monday), (None, None, monday), (1, 999, tuesday)],
     )
 
 
 def test_compaction_does_not_write_into_its_input(spark, tmp_path):
     with pytest.raises(ValueError, match="overlap"):
-        compact_by_day(spark, str(tmp_path), str(tmp_path / "table"))
+        compact_by_day(spark, str(tmp_path), str(tmp_path / "table"), extras=["usage_day"])
+
+
+def test_compaction_needs_the_day(spark, csv_folder, tmp_path):
+    with pytest.raises(ValueError, match="usage_day"):
+        compact_by_day(spark, csv_folder(payloads("7")), str(tmp_path / "table"))
 
 
 def test_rejected_roster_lines_keep_their_text(spark, tmp_path):
