@@ -9,7 +9,10 @@ from linemeter.sources.dataset import AVERAGE_SCHEMA, Dataset
 
 
 def decode_charge_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every charge message as typed, named columns, however bad its payload."""
+    """Every charge message as typed, named columns, however bad its payload.
+
+    It is the starting point for work that needs the switch or the ticket.
+    """
     return charges.decoded_records(Dataset(spark, data_dir).charges.read())
 
 
@@ -20,12 +23,18 @@ def charge_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charge_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three band counts as the tolerance around the mean goes from 5% to 50%."""
+    """The three band counts as the tolerance around the mean goes from 5% to 50%.
+
+    It shows how much the counts owe to the choice of 20%.
+    """
     return charges.tolerance_sweep(Dataset(spark, data_dir).charges.read())
 
 
 def charge_counts_vs_area_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The band counts per area, around the area's own mean."""
+    """The band counts per area, around the area's own mean.
+
+    A charge that is usual in one area can be unusual in another.
+    """
     data = Dataset(spark, data_dir)
     return charges.counts_vs_area_mean(data.charges.read(), data.subscribers)
 
@@ -46,12 +55,18 @@ def charge_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact monthly percentiles of the charge."""
+    """Exact monthly percentiles of the charge.
+
+    Unlike the mean, they are not dragged along by a few extreme charges.
+    """
     return charges.monthly_percentiles(Dataset(spark, data_dir).charges.read())
 
 
 def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated weekly percentiles of the charge."""
+    """Estimated weekly percentiles of the charge.
+
+    A cheap way to watch the spread around the mean.
+    """
     return sketches.weekly_quantiles(Dataset(spark, data_dir).charges.read())
 
 

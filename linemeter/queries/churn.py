@@ -29,7 +29,10 @@ def monthly_churn_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charges_after_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charges made to customers who had already left."""
+    """Charges made to customers who had already left.
+
+    Each is a candidate for a refund, or a sign of a wrong flag.
+    """
     data = Dataset(spark, data_dir)
     return churn.charges_after_leaving(data.charges.read(), data.churn.read())
 
@@ -41,6 +44,9 @@ def usage_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per plan, the share of customers still there after each number of days."""
+    """Per plan, the share of customers still there after each number of days.
+
+    Unlike a plain churn rate it allows for customers who have not been watched for long.
+    """
     data = Dataset(spark, data_dir)
     return churn.survival_curve(data.churn.read(), data.subscribers)

@@ -37,7 +37,10 @@ def churn_totals_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_charge_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the running mean charge in a one-row database table."""
+    """Keep the running mean charge in a one-row database table.
+
+    Other jobs read that table as their baseline.
+    """
     once = OneOffRun(spark, data_dir, "average_charge_to_table")
     return once.drain(AverageCharge(once.data.charges, once.store))
 
@@ -63,7 +66,10 @@ def remaining_calls_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_then_charge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mean charge with one job, then count the charges around it with another."""
+    """Store the mean charge with one job, then count the charges around it with another.
+
+    Running them in order keeps the second from judging against a mean that is still moving.
+    """
     once = OneOffRun(spark, data_dir, "average_then_charge_counts")
     jobs = AverageThenCounts(once.data.charges, once.store)
     jobs.run(once.run)

@@ -17,13 +17,19 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that send messages but are missing from the subscriber table."""
+    """Keys that send messages but are missing from the subscriber table.
+
+    Their usage cannot be billed to a plan; often the key is merely padded or in lower case.
+    """
     data = Dataset(spark, data_dir)
     return customers.unknown_senders(*data.messages(), data.subscribers)
 
 
 def silent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribers who have not churned but have sent no usage for 30 days."""
+    """Subscribers who have not churned but have sent no usage for 30 days.
+
+    They are likely leavers whom the churn topic has missed.
+    """
     data = Dataset(spark, data_dir)
     return customers.silent_subscribers(data.calls.read(), data.churn.read(), data.subscribers)
 
@@ -37,7 +43,10 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few customers that send at least 0.2% of all calls messages."""
+    """The few customers that send at least 0.2% of all calls messages.
+
+    Such accounts distort every figure that counts messages rather than customers.
+    """
     return sketches.heavy_senders(Dataset(spark, data_dir).calls.read())
 
 

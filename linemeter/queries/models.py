@@ -36,7 +36,10 @@ def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_missing_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated charge for every report, beside the actual one where there is any."""
+    """An estimated charge for every report, beside the actual one where there is any.
+
+    It puts a value on usage whose charge message was lost or unreadable.
+    """
     once = OneOffRun(spark, data_dir, "estimate_missing_charges")
     data = once.data
     return pricing.estimate_charges(

@@ -15,12 +15,18 @@ def topic_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far out of order messages arrive in each partition."""
+    """How far out of order messages arrive in each partition.
+
+    It tells how long the jobs that work on event time should wait.
+    """
     return quality.lateness_by_partition(*Dataset(spark, data_dir).messages())
 
 
 def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that loss-tolerant reading passes over."""
+    """The ranges of offsets that loss-tolerant reading passes over.
+
+    They tell how much the totals are missing.
+    """
     return quality.lost_ranges(*Dataset(spark, data_dir).messages())
 
 
@@ -34,6 +40,9 @@ def strict_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_calls_with_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer days on which the calls and charge topics disagree."""
+    """Customer days on which the calls and charge topics disagree.
+
+    It finds usage that was never charged, and charges without usage.
+    """
     data = Dataset(spark, data_dir)
     return quality.unmatched_days(data.calls.read(), data.charges.read())

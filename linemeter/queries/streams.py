@@ -33,7 +33,10 @@ def skip_backlog_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_and_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each weekly batch's own mean charge beside the cumulative mean."""
+    """Each weekly batch's own mean charge beside the cumulative mean.
+
+    The batch mean shows a drift that the cumulative figure hides.
+    """
     once = OneOffRun(spark, data_dir, "batch_and_running_average")
     weeks = once.weekly(once.data.charges)
     return once.drain_in_instalments(BatchAndRunningAverage(weeks.topic, once.output), weeks)
@@ -62,13 +65,19 @@ def route_charges_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that the jobs cannot use, set aside with a reason while the rest pass on."""
+    """The messages that the jobs cannot use, set aside with a reason while the rest pass on.
+
+    The other jobs would turn them into nulls without a word.
+    """
     once = OneOffRun(spark, data_dir, "quarantine_bad_messages")
     return once.drain(Quarantine(*once.data.topics, once.output))
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remaining calls with resent messages removed."""
+    """Remaining calls with resent messages removed.
+
+    A report that was sent twice then counts once.
+    """
     once = OneOffRun(spark, data_dir, "stream_drop_resends")
     return once.drain(RemainingCallsOnce(once.data.calls, once.output))
 
@@ -104,7 +113,10 @@ def stream_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_customer_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table of each customer's current churn status."""
+    """A table of each customer's current churn status.
+
+    With it customers can be counted, where the churn totals count messages.
+    """
     once = OneOffRun(spark, data_dir, "stream_customer_status_upsert")
     return once.drain(CustomerStatus(once.data.churn, once.output))
 

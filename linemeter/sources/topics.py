@@ -27,6 +27,9 @@ _KAFKA_COLUMNS = {
     "timestampType": "ts_type",
 }
 
+# In a list of starting offsets, the connector's code for the beginning of a partition.
+_KAFKA_EARLIEST = -2
+
 
 class Topic(Protocol):
     """A log of messages in which partition and offset identify each one."""
@@ -75,7 +78,7 @@ class KafkaTopic:
     def stream(
         self, fail_on_data_loss: bool = True, start: Mapping[int, int] | None = None
     ) -> DataFrame:
-        """The messages as a stream. Kafka wants ``start`` to name every partition."""
+        """The messages as a stream. Kafka wants ``start`` to name the highest partition."""
         options = self.stream_options(fail_on_data_loss, start)
         return from_kafka_columns(self.spark.readStream.load(format="kafka", **options))
 
@@ -90,10 +93,10 @@ class KafkaTopic:
         self, fail_on_data_loss: bool = True, start: Mapping[int, int] | None = None
     ) -> dict[str, str]:
         """The connector options of a streaming read."""
-        if start is None:
-            starting = self.starting
-        else:
-            starting = json.dumps({self.name: dict(start)}) if start else "earliest"
+        starting = self.starting if start is None else "earliest"
+        if start:
+            offsets = {p: start.get(p, _KAFKA_EARLIEST) for p in range(max(start) + 1)}
+            starting = json.dumps({self.name: offsets})
         options = {"startingOffsets": starting, "failOnDataLoss": str(fail_on_data_loss).lower()}
         if self.max_offsets_per_trigger:
             options["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)

@@ -25,10 +25,15 @@ def read_csv(spark: SparkSession, folder: str, schema: str, sep: str = ",") -> D
     )
 
 
-def remaining_calls_schema(extras: Sequence[str]) -> str:
-    """The columns of a remaining-calls folder that was written with these ``extras``."""
+def require_known(extras: Sequence[str]) -> None:
+    """Raise unless all are ``EXTRA_COLUMNS``, as no other column could be read back."""
     if unknown := set(extras) - set(EXTRA_COLUMNS):
         raise ValueError(f"not columns of a remaining-calls folder: {sorted(unknown)}")
+
+
+def remaining_calls_schema(extras: Sequence[str]) -> str:
+    """The columns of a remaining-calls folder that was written with these ``extras``."""
+    require_known(extras)
     columns = [f"{name.lower()} INT" for name in HEADER]
     return ", ".join(columns + [f"{name} {EXTRA_COLUMNS[name]}" for name in extras])
 

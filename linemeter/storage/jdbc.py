@@ -41,13 +41,15 @@ _NON_FINITE_SUFFIX = "_non_finite"
 class Database:
     """A JDBC address and its connection properties, such as ``user`` and ``password``.
 
-    At most ``max_connections`` tasks write at once, however large the cluster is.
+    At most ``max_connections`` tasks use a table at once, however large the cluster is.
+    ``after_create`` is a statement to run on each new table, with ``{table}`` for its name.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
+    after_create: str | None = None
 
     def table(self, name: str, schema: str) -> "JdbcTable":
         """The table of that name; it is created on the first write."""
@@ -147,9 +149,9 @@ class JdbcTable:
         """Load the rows into a staging table, then swap them in with one transaction."""
         staging = f"{self.name}_staging"
         stored = self._storable(rows)
-        self._create(stored, self.name)
         self._create(stored, staging)
         self._load(stored, staging, "1 = 1")
+        self._create(stored, self.name)
         columns = ", ".join(map(self.database.quote, stored.columns))
         self.database.execute(
             f"DELETE FROM {self.name}",
@@ -209,6 +211,8 @@ class JdbcTable:
     def _create(self, like: DataFrame, table: str) -> None:
         if not self.database.has_table(table):
             self._insert(like.limit(0), table)
+            if self.database.after_create:
+                self.database.execute(self.database.after_create.format(table=table))
 
     def _scan(self, **options) -> DataFrame:
         # Derby keeps text in CLOB columns, which it cannot compare, so Spark does the filtering.

@@ -2,12 +2,15 @@
 
 Each write goes to a new folder, ``batch=<id>/write=<kind>-<random>``, and counts from the moment
 Spark puts its ``_SUCCESS`` marker there. Nothing is overwritten, so readers never see part of a
-write, a failed write leaves no rows, and a replayed batch is recognised by its folder.
+write, a failed write leaves no rows, and a replayed batch is recognised by its folder. This takes
+the place of a table format such as Delta Lake or Iceberg, which plain Spark does not include.
 """
 
-import re
+import math
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,8 +19,6 @@ from pyspark.sql.types import StructType
 
 from linemeter.storage import files
 
-_COMMITTED = re.compile(r"(.*/batch=(-?\d+)/write=(whole|part)-\w+)/_SUCCESS")
-
 
 class _Write(NamedTuple):
     batch_id: int
@@ -64,8 +65,7 @@ class ParquetTable:
 
     def last_batch(self) -> int | None:
         """The highest committed batch, if any."""
-        writes = self._current_writes()
-        return writes[-1].batch_id if writes else None
+        return next((write.batch_id for write in self._writes_newest_first()), None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a batch; empty if never written."""
@@ -73,7 +73,7 @@ class ParquetTable:
 
     def read_last_batch(self, before: int | None = None) -> DataFrame:
         """Only the rows of the latest write, which for a log is its latest entry."""
-        return self._combine(self._current_writes(before)[-1:])
+        return self._combine(list(islice(self._writes_newest_first(before), 1)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -85,11 +85,11 @@ class ParquetTable:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append or upsert one batch of a stream, unless it is already stored."""
-        writes = self._current_writes()
-        if writes and batch_id <= writes[-1].batch_id:
+        needs_compacting = self.key not in ((), self.partition_by)
+        if (last := self.last_batch()) is not None and batch_id <= last:
             # A stateful query saves its state only while the batch is being computed.
             rows.write.format("noop").mode("append").save()
-        elif self.key not in ((), self.partition_by) and len(writes) >= self.compact_every:
+        elif needs_compacting and len(writes := self._current_writes()) >= self.compact_every:
             changes = rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch"))
             stored = self._scan([write.folder for write in writes])
             self._commit(self._newest(stored.unionByName(changes)), batch_id, "whole")
@@ -102,9 +102,8 @@ class ParquetTable:
         They may be removed. The table does not do so, as it cannot know who is still reading.
         """
         needed = self._current_writes(before=self.last_batch()) + self._current_writes()
-        first_needed = min((write.batch_id for write in needed), default=None)
-        batches = files.matching(self.spark, f"{self.path}/batch=*") if needed else []
-        return [folder for folder in batches if int(folder.rpartition("=")[2]) < first_needed]
+        first_needed = min((write.batch_id for write in needed), default=-math.inf)
+        return [folder for batch_id, folder in self._batch_folders() if batch_id < first_needed]
 
     def _next_batch(self) -> int:
         last = self.last_batch()
@@ -118,15 +117,27 @@ class ParquetTable:
             .parquet(f"{self.path}/batch={batch_id}/write={kind}-{uuid.uuid4().hex}")
         )
 
+    def _batch_folders(self) -> list[tuple[int, str]]:
+        folders = files.matching(self.spark, f"{self.path}/batch=*")
+        return sorted((int(folder.rpartition("=")[2]), folder) for folder in folders)
+
+    def _writes_newest_first(self, before: int | None = None) -> Iterator[_Write]:
+        """One committed write per batch. Older folders are opened only when they are asked for."""
+        for batch_id, batch_folder in reversed(self._batch_folders()):
+            if before is not None and batch_id >= before:
+                continue
+            if markers := files.matching(self.spark, f"{batch_folder}/write=*/_SUCCESS"):
+                folder = min(markers).removesuffix("/_SUCCESS")
+                yield _Write(batch_id, folder, folder.startswith(f"{batch_folder}/write=whole"))
+
     def _current_writes(self, before: int | None = None) -> list[_Write]:
-        """The committed writes that make up the table, oldest first and one per batch."""
-        by_batch = {}
-        for marker in sorted(files.matching(self.spark, f"{self.path}/batch=*/write=*/_SUCCESS")):
-            folder, batch_id, kind = _COMMITTED.fullmatch(marker).groups()
-            by_batch.setdefault(int(batch_id), _Write(int(batch_id), folder, kind == "whole"))
-        writes = sorted(w for w in by_batch.values() if before is None or w.batch_id < before)
-        start = max((i for i, write in enumerate(writes) if write.is_whole_table), default=0)
-        return writes[start:]
+        """The writes that make up the table, oldest first."""
+        writes = []
+        for write in self._writes_newest_first(before):
+            writes.append(write)
+            if write.is_whole_table:
+                break
+        return writes[::-1]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, batch BIGINT")

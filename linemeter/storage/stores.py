@@ -23,10 +23,15 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     system = spark._jvm.java.lang.System
     if system.getProperty(_DERBY_LOG_PROPERTY) is None:
         system.setProperty(_DERBY_LOG_PROPERTY, f"{local_path}/derby.log")
-    properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    database = Database(spark, f"jdbc:derby:{local_path}/db;create=true", properties)
-    # The first connection creates it, which jobs that start together must not race to do.
-    database.execute()
+    # Derby keeps a lock in memory for every row that concurrent tasks insert. Letting them take
+    # turns at a whole table is several times faster.
+    database = Database(
+        spark,
+        f"jdbc:derby:{local_path}/db;create=true",
+        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+        after_create="ALTER TABLE {table} LOCKSIZE TABLE",
+    )
+    database.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')")
     return database
 
 

@@ -4,6 +4,7 @@ The jobs that produce or use the baseline stop when unread input has vanished, a
 baseline would spread to others. The rest carry on past expired input.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -44,6 +45,9 @@ class RemainingCallsToCsv:
     quota: int = CALL_QUOTA
     extras: tuple[str, ...] = ()
 
+    def __post_init__(self):
+        csv.require_known(self.extras)
+
     @property
     def output(self) -> str:
         """Where the job writes."""
@@ -96,7 +100,7 @@ class RemainingCallsToTable:
 
 
 @dataclass(frozen=True)
-class _SnapshotJob:
+class SnapshotJob(ABC):
     """Keeps a cumulative aggregate of a topic in a table that is replaced after each batch."""
 
     topic: Topic
@@ -106,9 +110,9 @@ class _SnapshotJob:
     schema: ClassVar[str]
     fail_on_data_loss: ClassVar[bool]
 
+    @abstractmethod
     def aggregate(self, messages: DataFrame) -> DataFrame:
         """The job's measure over a batch or a stream of messages."""
-        raise NotImplementedError
 
     @property
     def table(self) -> Table:
@@ -135,7 +139,7 @@ class _SnapshotJob:
 
 
 @dataclass(frozen=True)
-class ChurnTotals(_SnapshotJob):
+class ChurnTotals(SnapshotJob):
     """Keeps the number of churn messages that say ``True`` and that say ``False``."""
 
     table_name: str = "churn_counts"
@@ -148,7 +152,7 @@ class ChurnTotals(_SnapshotJob):
 
 
 @dataclass(frozen=True)
-class AverageCharge(_SnapshotJob):
+class AverageCharge(SnapshotJob):
     """Keeps the mean of all charges so far, the baseline for other jobs."""
 
     table_name: str = "average"
@@ -161,7 +165,7 @@ class AverageCharge(_SnapshotJob):
 
 
 @dataclass(frozen=True)
-class ChargeBands(_SnapshotJob):
+class ChargeBands(SnapshotJob):
     """Keeps the number of messages in each band around a fixed mean."""
 
     table_name: str = "charge"
@@ -180,7 +184,7 @@ class ChargeBands(_SnapshotJob):
 
 
 @dataclass(frozen=True)
-class ChargeCounts(_SnapshotJob):
+class ChargeCounts(SnapshotJob):
     """Keeps the number of charges above, below and within the band around a stored mean.
 
     The mean is read when the job starts and holds until it is started again.

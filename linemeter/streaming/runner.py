@@ -1,6 +1,7 @@
 """Starting streaming queries: names, checkpoints, triggers and what to do when a write fails."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -17,6 +18,9 @@ log = logging.getLogger(__name__)
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# Jobs started from several threads must not pick up, or restore, each other's settings.
+_START_LOCK = threading.Lock()
+
 # For state of a few rows. Each state partition costs a task and a checkpoint file in every batch,
 # and their number is fixed when a checkpoint is first written.
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -192,7 +196,7 @@ def _start(
         settings[_FILE_MANAGER] = spark.conf.get(_FILE_MANAGER, _PLAIN_RENAMES)
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
     writer = writer.queryName(run.name).trigger(**trigger)
-    with _configured(spark, settings):
+    with _START_LOCK, _configured(spark, settings):
         return writer.start(checkpointLocation=run.checkpoint)
 
 

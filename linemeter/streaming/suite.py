@@ -1,7 +1,7 @@
 """Running several core jobs from one process: side by side, or one after the other."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.errors import StreamingQueryException
@@ -27,6 +27,7 @@ from linemeter.streaming.core import (
     ChurnTotals,
     RemainingCallsToCsv,
     RemainingCallsToTable,
+    SnapshotJob,
 )
 from linemeter.streaming.runner import Job, Run
 
@@ -115,8 +116,16 @@ class CoreJobs:
         }
 
     def run(self, run: Run) -> None:
-        """Run all jobs, each under its own name and in its own part of the checkpoint folder."""
-        run_together(self.calls.spark, [(job, run.part(name)) for name, job in self.jobs().items()])
+        """Run all jobs, each under its own name and in its own part of the checkpoint folder.
+
+        The two jobs that append stop on a failed write, whatever ``run`` allows the others.
+        """
+        strict = replace(run, on_error="stop")
+        planned = [
+            (job, (run if isinstance(job, SnapshotJob) else strict).part(name))
+            for name, job in self.jobs().items()
+        ]
+        run_together(self.calls.spark, planned)
 
     def result(self) -> DataFrame:
         """One row with the headline figures of all six outputs."""

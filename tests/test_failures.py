@@ -106,6 +106,11 @@ def test_an_output_belongs_to_one_checkpoint(topic, store, run, tmp_path, sink):
         jobs[sink].start(replace(run, checkpoint=str(tmp_path / "new")))
 
 
+def test_a_column_that_could_not_be_read_back_is_refused(topic, tmp_path):
+    with pytest.raises(ValueError, match="msg_key"):
+        core.RemainingCallsToCsv(topic, str(tmp_path / "csv"), extras=("msg_key",))
+
+
 def test_the_output_must_lie_outside_the_checkpoint(topic, run):
     with pytest.raises(ValueError, match="overlap"):
         core.RemainingCallsToCsv(topic, f"{run.checkpoint}/rows").start(run)
@@ -163,7 +168,7 @@ def test_one_failed_job_stops_no_other_and_all_resume(
     )
     fail_once(monkeypatch, "write_batch")
     with pytest.raises(JobsFailed) as failure:
-        jobs.run(run)
+        jobs.run(replace(run, on_error="continue"))
     assert list(failure.value.errors) == [f"{run.name}_remaining_calls_table"]
     assert_rows(jobs.result(), [(3, 0, 1, 0, 15.0, 0, 0, 3, 1, 0, 1)])
     deliver(tmp_path / "topic", payloads("False", "60", start=3))

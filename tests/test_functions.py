@@ -1,4 +1,7 @@
-"""Column expressions: payload parsing, UTC periods, quota and bands."""
+"""Column expressions: payload parsing, UTC periods, quota and bands.
+
+The payloads, corrupted ones included, are made up for the tests.
+"""
 
 import math
 import random

@@ -24,8 +24,8 @@ def test_a_new_kafka_reader_is_strict_and_skips_the_backlog(spark):
 
 def test_kafka_options_for_loss_start_and_pace(spark):
     topic = KafkaTopic(spark, "broker:9092", "calls", min_partitions=64, max_offsets_per_trigger=9)
-    options = topic.stream_options(fail_on_data_loss=False, start={0: 2**33, 1: 7})
-    assert json.loads(options["startingOffsets"]) == {"calls": {"0": 2**33, "1": 7}}
+    options = topic.stream_options(fail_on_data_loss=False, start={0: 2**33, 2: 7})
+    assert json.loads(options["startingOffsets"]) == {"calls": {"0": 2**33, "1": -2, "2": 7}}
     assert options["failOnDataLoss"] == "false"
     assert (options["minPartitions"], options["maxOffsetsPerTrigger"]) == ("64", "9")
 

@@ -1,4 +1,4 @@
-"""CSV folders after a crash, their compaction, and the roster files."""
+"""CSV folders after a crash, their compaction, and the roster files. All names are made up."""
 
 import os
 import shutil
