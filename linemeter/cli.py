@@ -56,7 +56,7 @@ _KAFKA_PREFIX = "kafka://"
 def open_topic(spark: SparkSession, address: str, args: argparse.Namespace) -> Topic:
     """``kafka://host:port[,host:port]/topic``, or else the path of a Parquet archive."""
     if not address.startswith(_KAFKA_PREFIX):
-        return ArchivedTopic(spark, address)
+        return ArchivedTopic(spark, address, args.max_batch_bytes)
     servers, _, name = address.removeprefix(_KAFKA_PREFIX).rpartition("/")
     return KafkaTopic(spark, servers, name, options=_read_properties(args.kafka_properties))
 
@@ -119,6 +119,7 @@ def _add_job(commands, name: str, job_class: type) -> None:
     parser.add_argument("--name", default=name.replace("-", "_"), help="the query's name")
     parser.add_argument("--every", help="keep running, with batches this far apart: '10 seconds'")
     parser.add_argument("--on-error", choices=("stop", "continue"), default="stop")
+    parser.add_argument("--max-batch-bytes", type=int, help="take an archive in bounded batches")
     parser.add_argument("--jdbc-properties", metavar="FILE", help="user, password and so on")
     parser.add_argument("--kafka-properties", metavar="FILE", help="options of the Kafka source")
     parser.set_defaults(action=_run_job, job_class=job_class)

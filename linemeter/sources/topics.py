@@ -107,6 +107,7 @@ class KafkaTopic:
 class ArchivedTopic:
     """Messages kept in a Parquet file or folder, to which more files may be added.
 
+    Sub-folders are searched too, but every column must be in the files and not in a folder name.
     A batch takes all new files unless ``max_bytes_per_trigger`` bounds it.
     """
 

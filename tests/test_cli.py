@@ -50,6 +50,13 @@ def test_chained_jobs_write_to_a_database(spark, topic, tmp_path):
     assert_rows(database.table("percentage_data", "above_count BIGINT").read(), [(1,)])
 
 
+def test_an_archive_can_be_taken_in_steps(topic, tmp_path):
+    deliver(tmp_path / "topic", payloads("True", start=3))
+    options = [f"--churn={topic}", f"--folder={tmp_path}/log", f"--checkpoint={tmp_path}/c"]
+    cli.main(["churn-totals-history", *options, "--max-batch-bytes=1"])
+    assert sorted(path.name for path in (tmp_path / "log").iterdir()) == ["batch=0", "batch=1"]
+
+
 def test_a_query_by_name(spark, awkward_dir, tmp_path):
     cli.main(["query", "top_quota_overage", f"--data={awkward_dir}", f"--output={tmp_path}/out"])
     result = spark.read.parquet(f"{tmp_path}/out")

@@ -1,6 +1,7 @@
 """Tables in a database and in folders: atomic replacement, replayed batches and failed writes."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -55,6 +56,21 @@ def test_a_failed_replace_leaves_the_old_rows(spark, table, rows):
     assert_rows(table.read(), [("old", 1.0)])
 
 
+def test_a_reader_never_meets_a_half_replaced_table(spark, table):
+    def version(number: int):
+        return spark.range(0, 6, 1, 3).withColumns(
+            {"name": F.lit("x"), "amount": F.lit(number * 1.0)}
+        )
+
+    table.replace(version(0))
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(lambda: [table.replace(version(number)) for number in range(1, 5)])
+        while not writing.done():
+            amounts = [row.amount for row in table.read().collect()]
+            assert len(amounts) == 6 and len(set(amounts)) == 1
+        writing.result()
+
+
 def test_a_replayed_batch_adds_nothing(table, rows):
     assert table.last_batch() is None
     table.write_batch(rows(("a", 1.0), ("a", 1.0)), 0)
