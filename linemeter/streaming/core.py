@@ -198,5 +198,7 @@ class ChargeCounts(SnapshotJob):
     fail_on_data_loss = True
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        stored = self.store.table(self.baseline_table_name, AVERAGE_SCHEMA).read()
-        return core.charge_counts(messages, read_baselines(stored), self.tolerance)
+        stored = self.store.table(self.baseline_table_name, AVERAGE_SCHEMA)
+        if not stored.exists():
+            raise ValueError(f"there is no baseline table at {stored.location}")
+        return core.charge_counts(messages, read_baselines(stored.read()), self.tolerance)

@@ -113,8 +113,8 @@ class BatchAndRunningAverage:
 class LiveBaselineCounts:
     """Judges each batch once against the stored mean, then refreshes that mean.
 
-    The baseline table starts with any earlier figure. From the first charge on it holds the mean
-    of all finite charges that the job has seen.
+    The baseline table may start with an earlier figure. From the first charge on it holds the
+    mean of all finite charges that the job has seen.
     """
 
     charges: Topic
@@ -141,7 +141,8 @@ class LiveBaselineCounts:
 
     def _judge(self, batch: DataFrame, batch_id: int) -> None:
         charge = F.col("total_day_charge")
-        baseline = F.lit(single_baseline(self.baseline.read())).cast("double")
+        stored = single_baseline(self.baseline.read()) if self.baseline.exists() else None
+        baseline = F.lit(stored).cast("double")
         row = batch.agg(
             _latest_week(),
             baseline.alias("baseline"),

@@ -156,7 +156,7 @@ class AverageThenCounts:
     store: TableStore
     tolerance: float = TOLERANCE
 
-    def jobs(self) -> dict[str, Job]:
+    def jobs(self) -> dict[str, SnapshotJob]:
         """The two jobs by name, in order."""
         return {
             "average_charge": AverageCharge(self.charges, self.store),
@@ -169,6 +169,9 @@ class AverageThenCounts:
             raise ValueError("the first job has to end, so it cannot follow its topic")
         for name, job in self.jobs().items():
             job.start(run.part(name)).awaitTermination()
+            if not job.table.exists():
+                # A topic that is still empty gives no batch, and so no table for the next job.
+                job.table.replace(job.result())
 
     def result(self) -> DataFrame:
         """One row with the mean and the three counts."""

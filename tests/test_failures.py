@@ -14,7 +14,7 @@ from linemeter.storage.parquet import ParquetStore
 from linemeter.storage.stores import embedded_database
 from linemeter.streaming import core
 from linemeter.streaming.runner import Run, drain
-from linemeter.streaming.suite import CoreJobs, JobsFailed, run_together
+from linemeter.streaming.suite import AverageThenCounts, CoreJobs, JobsFailed, run_together
 from tests.datasets import deliver, frame, message, payloads
 from tests.support import assert_rows
 
@@ -106,6 +106,18 @@ def test_an_output_belongs_to_one_checkpoint(topic, store, run, tmp_path, sink):
         jobs[sink].start(replace(run, checkpoint=str(tmp_path / "new")))
 
 
+def test_a_missing_baseline_table_is_not_taken_for_an_empty_one(topic, store, run):
+    with pytest.raises(ValueError, match="no baseline table"):
+        core.ChargeCounts(topic, store).start(run)
+
+
+def test_chained_jobs_on_a_topic_that_is_still_empty(spark, database, run, tmp_path):
+    (tmp_path / "empty").mkdir()
+    jobs = AverageThenCounts(ArchivedTopic(spark, str(tmp_path / "empty")), database)
+    jobs.run(run)
+    assert_rows(jobs.result(), [(None, 0, 0, 0)])
+
+
 def test_a_column_that_could_not_be_read_back_is_refused(topic, tmp_path):
     with pytest.raises(ValueError, match="msg_key"):
         core.RemainingCallsToCsv(topic, str(tmp_path / "csv"), extras=("msg_key",))
