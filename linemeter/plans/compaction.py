@@ -12,6 +12,9 @@ from linemeter.storage.workspace import materialize
 
 _DAY = ("usage_day",)
 
+# A day with at most this many rows is always written by one task.
+MIN_ROWS_TO_SPLIT = 1_000_000
+
 
 def folder_summary(results: DataFrame) -> DataFrame:
     """One row to check a folder by: its rows, its unreadable rows, and the range and sums."""
@@ -46,9 +49,8 @@ def compact_by_day(
     files.require_apart(
         {"the CSV folder": files.qualified(spark, csv_folder), "the table": table.location}
     )
-    # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-    table.upsert(rows.hint("rebalance", "usage_day"))
-    before = rows.groupBy("usage_day").agg(F.count("*").alias("rows_before"))
+    before = materialize(rows.groupBy("usage_day").agg(F.count("*").alias("rows_before")))
+    table.upsert(_spread_by_day(rows, before))
     after = (
         table.read()
         .withColumn("file", F.input_file_name())
@@ -65,3 +67,22 @@ def compact_by_day(
     if differing:
         raise RuntimeError(f"compaction changed the number of rows: {differing[0]}")
     return days.drop("rows_before")
+
+
+def _spread_by_day(rows: DataFrame, day_sizes: DataFrame) -> DataFrame:
+    """Bring a quiet day's rows together, and share a busy day among several tasks.
+
+    Spark's rebalancing alone goes by compressed bytes, of which a flood of equal rows has few.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = day_sizes.agg(F.sum("rows_before")).scalar() / partitions
+    lanes = F.ceil(F.col("rows_before") / F.greatest(fair_share, F.lit(MIN_ROWS_TO_SPLIT)))
+    # One row per calendar day: no range of dates makes that too large to broadcast.
+    day_lanes = F.broadcast(day_sizes.select("usage_day", lanes.alias("lanes")))
+    return (
+        rows.withColumn("task", F.spark_partition_id())
+        .join(day_lanes, "usage_day", "left")
+        .withColumn("lane", F.col("task") % F.col("lanes"))
+        .select(*rows.columns, "lane")
+        .hint("rebalance", "usage_day", "lane")
+    )

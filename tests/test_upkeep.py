@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from linemeter.operators.records import POSITION
-from linemeter.plans import plotting, roster
+from linemeter.plans import compaction, plotting, roster
 from linemeter.plans.compaction import compact_by_day, daily_table, folder_summary
 from linemeter.sources.dataset import Dataset
 from linemeter.sources.topics import ArchivedTopic
@@ -73,6 +73,18 @@ def test_compaction_keeps_equal_rows_and_replaces_only_its_days(spark, csv_folde
     )
 
 
+def test_a_busy_day_is_compacted_by_several_tasks(spark, csv_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "MIN_ROWS_TO_SPLIT", 10)
+    batches = [payloads(*["7"] * 50, start=50 * number) for number in range(4)]
+    folder = csv_folder(*batches, extras=("usage_day",))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        (day,) = compact_by_day(spark, folder, str(tmp_path / "table")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert day.row_count == 200 and day.file_count > 1
+
+
 def test_compaction_does_not_write_into_its_input(spark, tmp_path):
     with pytest.raises(ValueError, match="overlap"):
         compact_by_day(spark, str(tmp_path), str(tmp_path / "table"), extras=["usage_day"])
