@@ -59,6 +59,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application has just made removed when it ends."""
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def require_apart(locations: dict[str, str]) -> None:
     """Raise if two of the labelled locations are the same or one lies inside the other."""
     folders = {label: location.rstrip("/") + "/" for label, location in locations.items()}

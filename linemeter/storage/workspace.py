@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linemeter.storage import files
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+# Parquet options under which rows of a megabyte each still give small, splittable row groups.
+BULKY_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +45,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Compute the rows once into a scratch table, which is removed when the application ends.
+
+    Unlike ``materialize`` this gives compressed columns that can be pruned, and a true size by
+    which Spark can choose a join.
+    """
+    spark = rows.sparkSession
+    path = new_run_folder(spark, name)
+    rows.write.options(**BULKY_ROWS).parquet(path, compression="zstd")
+    files.remove_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of the block; lost parts are recomputed."""
