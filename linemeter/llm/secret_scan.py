@@ -153,11 +153,11 @@ def scan(
         found = (verified(text, number, rule) for number, rule in enumerate(rules))
         return F.array_sort(F.concat(F.array().cast(_SPANS), *found))
 
-    others = (name for name in documents.columns if name.lower() != "secrets")
-    return rows.join(chosen, "doc_id", "left").select(
-        *(F.col("row")[name].alias(name) for name in others),
-        let(whole_text(f"row.`{text_col}`"), secrets).alias("secrets"),
+    scanned = rows.join(chosen, "doc_id", "left").select(
+        "row", let(whole_text(f"row.`{text_col}`"), secrets).alias("found")
     )
+    others = (F.col("row")[n].alias(n) for n in documents.columns if n.lower() != "secrets")
+    return scanned.select(*others, F.col("found").alias("secrets"))
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
