@@ -214,9 +214,10 @@ def _scan(shared: Broadcast, batch: pa.RecordBatch) -> tasks.Columns:
     hashes, best = words.hashes(), {}
     for row, span, terms in benchmark.queries(words, hashes):
         for item, score in benchmark.index.search(terms, benchmark.settings.min_score):
-            if score > best.get((row, item), (0,))[0]:
-                if overlaps := benchmark.verify(item, hashes[span]):
-                    best[row, item] = (score, *overlaps)
+            if overlaps := benchmark.verify(item, hashes[span]):
+                # Rounded, so that passages with the same terms tie and their overlaps decide.
+                finding = (round(score, 9), *overlaps)
+                best[row, item] = max(best.get((row, item), finding), finding)
     scores, questions, answers = zip(*best.values()) if best else ((), (), ())
     return {
         "doc_id": batch["doc_id"].take(pa.array([row for row, _ in best], pa.int64())),
