@@ -29,7 +29,9 @@ from linemeter.storage.workspace import stored
 
 CORPUS_PASSES = 2
 GRADIENT_STEPS = 300
-WEIGHT_DECAY = 2e-3
+WEIGHT_DECAY = 0.01
+# How far outside its usual range, in widths of it, a feature may lie without counting at all.
+LEEWAY = 0.25
 PRIOR_RANGE = (0.02, 0.98)
 
 
@@ -53,7 +55,8 @@ class QualityModel:
         """The distances from the ranges, in units of their widths and damped, and a constant."""
         width = np.maximum(self.high - self.low, 0.01)
         beyond = np.hstack([self.low - features, features - self.high]) / np.tile(width, 2)
-        return np.column_stack([np.log1p(2 * np.maximum(beyond, 0)), np.ones(len(features))])
+        damped = np.log1p(2 * np.maximum(beyond - LEEWAY, 0))
+        return np.column_stack([damped, np.ones(len(features))])
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The probability that each text is good."""
@@ -154,8 +157,12 @@ def _separate(good: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
 
 
 def _estimate_prior(features: DataFrame, first: QualityModel, positives: np.ndarray) -> float:
-    """Nearly only good text scores high, so a top bin's share of the corpus over its share of
-    the positives is the prior. The bin with the lowest upper confidence bound is used."""
+    """The share of good text in the corpus, from the top bin with the lowest confidence bound.
+
+    Nearly only good text scores high, so the bin's share of the corpus over its share of the
+    positives is the prior. It is lowered by its standard error: too high a prior leaves no room for
+    a rare kind of junk, while too low a one merely makes all good text score a little less.
+    """
     if not len(positives):
         return PRIOR_RANGE[1]
     cuts = np.quantile(positives, np.linspace(0, 0.8, 41), method="lower") - 1e-9
@@ -164,14 +171,18 @@ def _estimate_prior(features: DataFrame, first: QualityModel, positives: np.ndar
     of_positives = (positives[:, None] >= cuts).mean(axis=0)
     ratios = np.array(above) / count / of_positives
     margin = np.sqrt(np.log(40) / (2 * len(positives))) + np.sqrt(np.log(40) / (2 * count))
-    return float(np.clip(ratios[np.argmin(ratios + margin / of_positives)], *PRIOR_RANGE))
+    best = np.argmin(ratios + margin / of_positives)
+    error = np.sqrt((1 / of_positives[best] - 1) / len(positives) + 1 / len(positives) ** 2)
+    return float(np.clip(ratios[best] * (1 - error), *PRIOR_RANGE))
 
 
 def _minimise_risk(
     model: QualityModel, good: np.ndarray, unlabelled: np.ndarray, gap: np.ndarray
 ) -> np.ndarray:
-    """Minimise the non-negative risk. ``gap`` is the corpus's loss and gradient less the sample's,
-    at the model's weights."""
+    """Minimise the non-negative risk; where its bad part is negative, step to raise that again.
+
+    ``gap`` is the corpus's loss and gradient less the sample's, at the model's weights.
+    """
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         bad = _loss_as_bad(unlabelled, weights) + gap - model.prior * _loss_as_bad(good, weights)
