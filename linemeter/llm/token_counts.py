@@ -107,7 +107,7 @@ def _count_pieces(tokenizer: TokenizerFile, parcels: pa.Table) -> tasks.Columns:
     """Answer each parcel of a bucket with the number of pieces in each of its pre-tokens."""
     asked = pc.split_pattern(arrays.flat(parcels["pre_tokens"]), _SEPARATOR)
     coded = asked.flatten().dictionary_encode()
-    pieces = tokenizer.load().count(coded.dictionary.cast(pa.string()).to_pylist())
+    pieces = tokenizer.load().count(coded.dictionary.cast(pa.string()))
     answers = pieces.astype(np.uint32)[coded.indices.to_numpy()]
     return {
         "block": parcels["block"],

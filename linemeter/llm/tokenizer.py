@@ -7,23 +7,24 @@ are therefore those of its pre-tokens, and natural text repeats most of these ma
 import json
 import os
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
 from linemeter.llm import arrays
+from linemeter.llm.words import hash_strings
 
-# What a Python worker remembers between batches: about 100 MB.
-REMEMBERED_PRE_TOKENS = 600_000
-LONGEST_REMEMBERED = 48
+# What a Python worker remembers between batches, of pre-tokens and their ids.
+REMEMBERED_BYTES = 32 << 20
 
 # How tokenizers with word-end marks split a text; white space is dropped.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -48,13 +49,40 @@ class PreTokens:
     bounds: np.ndarray
 
 
+class _Memory:
+    """The packed ids of the pre-tokens met lately: a direct-mapped cache over two flat arrays."""
+
+    def __init__(self):
+        self._places = np.zeros(1 << 22, np.int32)
+        self._pre_tokens, self._ids = pa.array([None], pa.string()), pa.array([b""])
+
+    @property
+    def is_full(self) -> bool:
+        return self._pre_tokens.nbytes + self._ids.nbytes > REMEMBERED_BYTES
+
+    def recall(
+        self, pre_tokens: pa.StringArray, encode: Callable[[pa.StringArray], pa.BinaryArray]
+    ) -> pa.BinaryArray:
+        """The ids of distinct pre-tokens; ``encode`` is asked only about those not remembered."""
+        cells = hash_strings(pre_tokens) % np.uint64(len(self._places))
+        places = self._places[cells]
+        is_known = pc.equal(self._pre_tokens.take(places), pre_tokens).fill_null(False)
+        missing = np.flatnonzero(~is_known.to_numpy(zero_copy_only=False))
+        new = pre_tokens.take(missing)
+        places[missing] = len(self._ids) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, encode(new)])
+        self._pre_tokens = pa.concat_arrays([self._pre_tokens, new])
+        self._places[cells[missing]] = places[missing]
+        return self._ids.take(places)
+
+
 class Tokenizer:
     """Gives the ids of the underlying library, without added tokens, truncation or padding."""
 
     def __init__(self, vocabulary_size: int, cuts: np.ndarray):
         self.id_type = np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
         self._cuts = cuts.ravel()
-        self._remembered: dict[str, bytes] = {}
+        self._memory = _Memory()
 
     def pre_tokenize(self, texts: pa.StringArray) -> PreTokens:
         """Cut the texts between all pairs of bytes that no token spans."""
@@ -68,44 +96,36 @@ class Tokenizer:
         coded = arrays.to_binary(content, starts).view(pa.string()).dictionary_encode()
         return PreTokens(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, edges))
 
-    def count(self, pre_tokens: Sequence[str]) -> np.ndarray:
+    def count(self, pre_tokens: pa.StringArray) -> np.ndarray:
         """The number of tokens in each pre-token."""
-        return np.fromiter(map(len, self._ids_of(pre_tokens)), np.int64, len(pre_tokens))
+        counts = [self._library_ids(part)[1] for part in _parts(pre_tokens)]
+        return np.concatenate(counts)
 
     def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the texts' bounds among them."""
+        if self._memory.is_full:
+            self._memory = _Memory()
         parts = self.pre_tokenize(texts)
-        packed = self._recall(parts.distinct.to_numpy(zero_copy_only=False).tolist())
-        table = pa.array([*packed, np.array(end_id, self.id_type).tobytes()], pa.large_binary())
+        spellings = self._respell(parts.distinct).dictionary_encode()
+        packed = self._memory.recall(spellings.dictionary, self._packed_ids).take(spellings.indices)
+        table = pa.concat_arrays([packed, pa.array([np.array(end_id, self.id_type).tobytes()])])
         slots = np.insert(parts.slots, parts.bounds[1:], len(packed))
         ids, edges = arrays.from_binary(table.take(slots), self.id_type)
         return ids, edges[parts.bounds + np.arange(len(parts.bounds))]
 
-    def _recall(self, pre_tokens: list[str]) -> list[bytes]:
-        """The packed ids of each pre-token, asking the library only about new ones."""
-        known = self._remembered
-        # Frequent pre-tokens are met early, so the latest entries are the least useful.
-        while len(known) > REMEMBERED_PRE_TOKENS:
-            known.popitem()
-        packed = list(map(known.get, pre_tokens))
-        missing = [slot for slot, ids in enumerate(packed) if ids is None]
-        new = [pre_tokens[slot] for slot in missing]
-        lists = pa.array(self._ids_of(new), pa.list_(pa.from_numpy_dtype(self.id_type)))
-        encoded = arrays.to_binary(*arrays.from_list(lists)).to_numpy(zero_copy_only=False)
-        for slot, pre_token, ids in zip(missing, new, encoded):
-            packed[slot] = ids
-            if len(pre_token) <= LONGEST_REMEMBERED:
-                known[pre_token] = ids
-        return packed
-
-    def _ids_of(self, pre_tokens: Sequence[str]) -> Iterator[list[int]]:
-        for at in range(0, len(pre_tokens), 2000):
-            yield from self._library_ids(pre_tokens[at : at + 2000])
+    def _packed_ids(self, pre_tokens: pa.StringArray) -> pa.BinaryArray:
+        ids, counts = map(np.concatenate, zip(*map(self._library_ids, _parts(pre_tokens))))
+        return arrays.to_binary(ids, arrays.bounds_of(counts))
 
     def _normalize(self, texts: pa.StringArray) -> pa.StringArray:
         return texts
 
-    def _library_ids(self, pre_tokens: Sequence[str]) -> list[list[int]]:
+    def _respell(self, pre_tokens: pa.StringArray) -> pa.StringArray:
+        """One spelling for pre-tokens that are sure to have the same ids."""
+        return pre_tokens
+
+    def _library_ids(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the pre-tokens, and how many each has."""
         raise NotImplementedError
 
 
@@ -118,7 +138,15 @@ class _JsonTokenizer(Tokenizer):
         self._library = tokenizers.Tokenizer.from_buffer(content)
         self._library.no_truncation()
         self._library.no_padding()
-        super().__init__(self._library.get_vocab_size(), self._safe_cuts(json.loads(content)))
+        settings = json.loads(content)
+        cuts = self._safe_cuts(settings)
+        drops_spaces = cuts[ord("\n"), ord("a")]
+        self._ignores_case_and_spaces = (
+            drops_spaces
+            and {"type": "Lowercase"} in _steps(settings["normalizer"], "normalizers")
+            and not any(token["content"].strip().isalpha() for token in settings["added_tokens"])
+        )
+        super().__init__(self._library.get_vocab_size(), cuts)
 
     @staticmethod
     def _safe_cuts(settings: dict) -> np.ndarray:
@@ -149,9 +177,16 @@ class _JsonTokenizer(Tokenizer):
                 cuts[pair] = False
         return cuts
 
-    def _library_ids(self, pre_tokens: Sequence[str]) -> list[list[int]]:
-        encodings = self._library.encode_batch_fast(pre_tokens, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def _respell(self, pre_tokens: pa.StringArray) -> pa.StringArray:
+        if not self._ignores_case_and_spaces:
+            return pre_tokens
+        trimmed = pc.ascii_ltrim_whitespace(pre_tokens)
+        return pc.if_else(pc.utf8_is_alpha(trimmed), pc.ascii_lower(trimmed), pre_tokens)
+
+    def _library_ids(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._library.encode(pre_tokens, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pre_tokens))
+        return np.array(encoding.ids, self.id_type), counts
 
 
 class _PieceTokenizer(Tokenizer):
@@ -179,10 +214,11 @@ class _PieceTokenizer(Tokenizer):
         normalize = self._library.normalize
         return pa.array([_plain_spaces(normalize(text)) for text in texts.to_pylist()], pa.string())
 
-    def _library_ids(self, pre_tokens: Sequence[str]) -> list[list[int]]:
+    def _library_ids(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
         fenced = [f"{self._FENCE}{pre_token}{self._FENCE}" for pre_token in pre_tokens]
         encoded = self._library.encode(fenced, num_threads=1)
-        return [ids[self._lead : -self._trail] for ids in encoded]
+        own = [ids[self._lead : -self._trail] for ids in encoded]
+        return np.fromiter(chain(*own), self.id_type), np.fromiter(map(len, own), np.int64)
 
 
 @dataclass(frozen=True)
@@ -210,6 +246,12 @@ def _load(file: TokenizerFile) -> Tokenizer:
     return (_JsonTokenizer if file.suffix == ".json" else _PieceTokenizer)(file.content)
 
 
+def _parts(pre_tokens: pa.StringArray) -> Iterator[list[str]]:
+    """At least one list, none so long that the library's objects for it take much memory."""
+    strings = pre_tokens.to_numpy(zero_copy_only=False)
+    return (strings[at : at + 500].tolist() for at in range(0, len(strings) or 1, 500))
+
+
 def _steps(setting: dict | None, sequence_key: str) -> list[dict]:
     return setting.get(sequence_key, [setting]) if setting else []
 
