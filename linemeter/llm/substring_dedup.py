@@ -16,7 +16,6 @@ once. The texts are shuffled once, into their groups, and all three steps read t
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,13 +29,15 @@ from linemeter.llm import arrays, tasks
 from linemeter.llm.corpus import text_bytes, texts
 from linemeter.llm.words import Words, covered, rolling_hashes
 
+GROUP_BYTES = 4 << 20
 GROUPS_PER_BUCKET = 4
 
 # A probe is 30 bits of its hash and two flags. A chance hit costs an extension and nothing more.
 _IS_ANCHOR, _IN_TWO_DOCUMENTS, _FLAGS = 1, 2, 3
 _PROBES = "group long, bucket long, probes binary"
 _DIGEST = np.dtype([("high", "<u8"), ("low", "<u4"), ("unused", "<u4")])
-_MATCH = {"row": np.int32, "start": np.int32, "source": np.int64, "source_start": np.int32}
+# A window at ``start`` of a group's ``row`` is also ``shift`` words further on in ``source``.
+_MATCH = {"row": np.int32, "start": np.int32, "source": np.int64, "shift": np.int32}
 _MATCH_COLUMNS = ", ".join(f"{name} binary" for name in _MATCH)
 
 
@@ -45,7 +46,7 @@ def remove_repeats(
     window: int = 13,
     id_col: str = "doc_id",
     text_col: str = "text",
-    group_bytes: int = tasks.BATCH_BYTES,
+    group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
     """Remove each word in a ``window`` of words that also occurs in a document with a smaller id.
 
@@ -62,25 +63,28 @@ def remove_repeats(
     groups = tasks.partition_count(spark, text_bytes(rows), group_bytes)
     buckets = tasks.partition_count(spark, groups, GROUPS_PER_BUCKET)
     search = _Search(window, buckets)
-    grouped = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
-    grouped = grouped.repartition(buckets, "group")
+    group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))
 
-    def by_bucket(parcels: DataFrame, answer: Callable, schema: str) -> DataFrame:
-        return tasks.map_groups(parcels.repartition(buckets, "bucket"), ["bucket"], answer, schema)
+    def dealt(rows: DataFrame, key: str) -> DataFrame:
+        """Evenly: hashing these few, large keys would give some tasks several times their share."""
+        return rows.withColumn(key, F.col(key).cast("int")).repartitionById(buckets, key)
 
+    grouped = dealt(rows.withColumn("group", group), "group")
     probes = tasks.map_groups(grouped, ["group"], search.probe, _PROBES)
-    hits = by_bucket(probes, _find_hits, _PROBES)
+    hits = tasks.map_groups(dealt(probes, "bucket"), ["bucket"], _find_hits, _PROBES)
     extensions = tasks.map_group_pairs(
         grouped,
-        hits,
+        dealt(hits, "group"),
         "group",
         search.extend,
         f"group long, bucket long, settled boolean, high binary, low binary, {_MATCH_COLUMNS}",
     )
-    matches = by_bucket(extensions, _match_extensions, f"group long, {_MATCH_COLUMNS}")
+    matches = tasks.map_groups(
+        dealt(extensions, "bucket"), ["bucket"], _match_extensions, f"group long, {_MATCH_COLUMNS}"
+    )
     return tasks.map_group_pairs(
         grouped,
-        matches,
+        dealt(matches, "group"),
         "group",
         search.cut,
         "doc_id long, n_words long, n_removed long, text string, "
@@ -148,7 +152,7 @@ class _Search:
             "row": group.owners[places].astype(np.int32),
             "start": start,
             "source": rank[first],
-            "source_start": start[first],
+            "shift": start[first] - start,
         }
         # Settled extensions only pass through a bucket, and need no digest to find it.
         buckets = np.where(settled, group.number, digests["low"].astype(np.int64)) % self.buckets
@@ -164,13 +168,12 @@ class _Search:
         group = _Group(rows)
         words, found = group.words, _unpack(matches, _MATCH)
         order = np.argsort(words.bounds[found["row"]] + found["start"])
-        row, start, source, source_start = (found[name][order].astype(np.int64) for name in _MATCH)
+        row, start, source, shift = (found[name][order].astype(np.int64) for name in _MATCH)
         removed = covered(words.bounds[row] + start, self.window, len(group.owners))
-        steps = np.arange(len(row))
-        firsts = arrays.run_starts(row, start - steps, source, source_start - steps)
+        firsts = arrays.run_starts(row, start - np.arange(len(row)), source, shift)
         ends = start[firsts] + np.diff(firsts, append=len(row)) + self.window - 1
         repeats = pa.StructArray.from_arrays(
-            [start[firsts], ends, source[firsts], source_start[firsts]],
+            [start[firsts], ends, source[firsts], (start + shift)[firsts]],
             ["start", "end", "source_doc_id", "source_start"],
         )
         return {
@@ -202,7 +205,7 @@ def _find_hits(parcels: pa.Table) -> tasks.Columns:
     is_hit = pc.is_in(pa.array(asked), pa.array(hits)).to_numpy(zero_copy_only=False)
     return {
         "group": parcels["group"],
-        "bucket": parcels["bucket"],
+        "bucket": parcels["bucket"].cast(pa.int64()),
         "probes": arrays.to_binary(asked[is_hit], arrays.bounds_of(is_hit)[bounds]),
     }
 
@@ -212,7 +215,7 @@ def _match_extensions(parcels: pa.Table) -> tasks.Columns:
     found = _unpack(parcels, {"high": np.uint64, "low": np.uint32, **_MATCH})
     sizes = pc.binary_length(parcels["row"]).to_numpy() // 4
     settled = np.repeat(parcels["settled"].to_numpy(), sizes)
-    source, source_start = found["source"], found["source_start"]
+    source, source_start = found["source"], found["start"] + found["shift"]
     first = np.arange(len(settled))
     open_ = np.flatnonzero(~settled)
     keys = (found["high"], found["low"], source, source_start)
@@ -224,7 +227,7 @@ def _match_extensions(parcels: pa.Table) -> tasks.Columns:
         row=found["row"][repeated],
         start=found["start"][repeated],
         source=source[first][repeated],
-        source_start=source_start[first][repeated],
+        shift=(source_start[first] - found["start"])[repeated],
     )
 
 
