@@ -59,16 +59,48 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file."""
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes in each file that matches a glob pattern."""
+    return {status.getPath().toString(): status.getLen() for status in _glob(spark, pattern)}
+
+
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files in a folder and below it, and their bytes."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return 0, 0
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or ``None`` if there is no such file."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, False)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Write a small file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, overwrite)
     try:
         stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this application has made itself."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch folder that this application has just made removed when it ends."""
     file_system, location = _resolve(spark, path)

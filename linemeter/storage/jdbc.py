@@ -6,7 +6,7 @@ that make the writes safe to repeat, which Spark's own ``overwrite`` and ``appen
 
 import logging
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
@@ -136,7 +136,7 @@ class JdbcTable:
         """The table's rows. An appended table is read over several connections."""
         stored = self._scan()
         present = {column.lower() for column in stored.columns}
-        if _CHUNK_COLUMN in present and (last_chunk := self._last_chunk()):
+        if _CHUNK_COLUMN in present and (last_chunk := self._last_chunk() or 0) > 0:
             stored = self._scan(
                 partitionColumn=_CHUNK_COLUMN,
                 lowerBound=0,
@@ -176,6 +176,27 @@ class JdbcTable:
             except Py4JJavaError as error:
                 log.warning("%s was not created: %s", index, error.java_exception.getMessage())
 
+    def patch(self, rows: DataFrame, on: Sequence[str]) -> None:
+        """Load the rows into a staging table, then put them in place with one transaction.
+
+        They belong to no batch, so replaying one does not remove them.
+        """
+        staging, stored, quote = f"{self.name}_patch", self._storable(rows), self.database.quote
+        if not self.database.has_table(staging):
+            self._create(stored, staging)
+            index, keys = f"{staging.rpartition('.')[2]}_by_key", ", ".join(map(quote, on))
+            self.database.execute(f"CREATE INDEX {index} ON {staging} ({keys})")
+        self._load(stored, staging, "1 = 1")
+        same = " AND ".join(f"{staging}.{key} = {self.name}.{key}" for key in map(quote, on))
+        columns = values = ", ".join(map(quote, stored.columns))
+        if _CHUNK_COLUMN in map(str.lower, self._scan().columns):
+            columns, values = f"{columns}, {quote(_CHUNK_COLUMN)}", f"{values}, -1"
+        self.database.execute(
+            f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same})",
+            f"INSERT INTO {self.name} ({columns}) SELECT {values} FROM {staging}",
+            f"DELETE FROM {staging}",
+        )
+
     def _load(self, rows: DataFrame, table: str, condition: str) -> None:
         """Make ``rows`` the only rows of ``table`` that meet ``condition``.
 

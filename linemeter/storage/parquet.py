@@ -1,29 +1,36 @@
 """Parquet tables that streaming jobs can add to, update and replace safely.
 
-Each write goes to a new folder, ``batch=<id>/write=<kind>-<random>``, and counts from the moment
-Spark puts its ``_SUCCESS`` marker there. Nothing is overwritten, so readers never see part of a
-write, a failed write leaves no rows, and a replayed batch is recognised by its folder. This takes
-the place of a table format such as Delta Lake or Iceberg, which plain Spark does not include.
+Each write goes to a new folder, a segment, and counts once a manifest version lists it. Nothing is
+overwritten, so readers never see part of a write, a failed write leaves no rows, and a replayed
+batch is recognised by its number. This takes the place of a table format such as Delta Lake or
+Iceberg, which plain Spark does not include.
+
+Segments are merged in tiers, so a row is rewritten, and a read opens, a number of them that grows
+only with the logarithm of the number of batches.
 """
 
 import math
+import time
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import islice
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linemeter.storage import files
+from linemeter.storage.manifest import Manifest, Segment, Version
 
+FILE_BYTES = 128 << 20
+MAX_BUCKETS = 1 << 14
 
-class _Write(NamedTuple):
-    batch_id: int
-    folder: str
-    is_whole_table: bool
+_BATCH, _BUCKET = "_batch", "key_bucket"
+
+# When this process made each segment and version. It removes no others.
+_made_here: dict[str, float] = {}
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -37,9 +44,12 @@ class ParquetTable:
     """A table in a folder, with one writer at a time.
 
     Without ``key`` batches pile up. With it a batch is an upsert: its rows for a key take the
-    place of all earlier rows for that key. An upsert writes only the changed rows, and every
-    ``compact_every`` batches the whole table is written out so that reads stay short. If the key
-    is also ``partition_by``, there is no need for that: a read just skips the replaced folders.
+    place of all earlier rows for that key, and only they are written. If the key is also
+    ``partition_by``, a read just skips the replaced folders.
+
+    Whenever ``compact_every`` segments of one tier have gathered they are merged. With
+    ``bucket_by``, a merged segment is cut by the hash of those columns into buckets of about
+    ``bucket_bytes``, so that ``read_matching`` opens little however large the table grows.
     """
 
     spark: SparkSession
@@ -47,7 +57,9 @@ class ParquetTable:
     schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
     compact_every: int = 16
+    bucket_bytes: int = 8 << 20
 
     @property
     def location(self) -> str:
@@ -61,110 +73,258 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return self.last_batch() is not None
+        return self._version() is not None
 
     def last_batch(self) -> int | None:
         """The highest committed batch, if any."""
-        return next((write.batch_id for write in self._writes_newest_first()), None)
+        return version.batch if (version := self._version()) else None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a batch; empty if never written."""
-        return self._combine(self._current_writes(before))
+        return self._combine(self._segments(before)).drop(_BATCH)
 
     def read_last_batch(self, before: int | None = None) -> DataFrame:
         """Only the rows of the latest write, which for a log is its latest entry."""
-        return self._combine(list(islice(self._writes_newest_first(before), 1)))
+        if (version := self._version(before)) is None:
+            return empty_frame(self.spark, self.schema)
+        holding = [segment for segment in version.segments if segment.last_batch == version.batch]
+        return self._scan(holding).where(F.col(_BATCH) == version.batch).drop(_BATCH)
+
+    def read_matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows in the partitions and key buckets of ``rows``, and perhaps a few more.
+
+        The partition columns must be dates or whole numbers, and not null.
+        """
+        segments = self._segments(before)
+        most = max((segment.buckets for segment in segments), default=1)
+        if not segments or (most == 1 and not self.partition_by):
+            return self._combine(segments).drop(_BATCH)
+        # At most one row for each bucket of each partition.
+        wanted = rows.select(*self.partition_by, self._bucket(most)).distinct().collect()
+
+        def narrowed(segment: Segment) -> Segment:
+            places = ((*row[:-1], row[-1] % segment.buckets) for row in wanted)
+            leaves = {"/".join(map("{}={}".format, self._folder_columns, p)) for p in places}
+            return replace(segment, leaves=[leaf for leaf in segment.leaves if leaf in leaves])
+
+        return self._combine([narrowed(segment) for segment in segments]).drop(_BATCH)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._commit(rows, self._next_batch(), "whole")
+        version = self._version()
+        batch_id = version.batch + 1 if version else 0
+        self._publish(version, batch_id, [self._write_rows(rows, batch_id)])
 
     def upsert(self, rows: DataFrame) -> None:
         """Write ``rows`` as the next batch, for a table that no stream writes."""
-        self.write_batch(rows, self._next_batch())
+        last = self.last_batch()
+        self.write_batch(rows, 0 if last is None else last + 1)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append or upsert one batch of a stream, unless it is already stored."""
-        needs_compacting = self.key not in ((), self.partition_by)
-        if (last := self.last_batch()) is not None and batch_id <= last:
+        version = self._version()
+        if version and batch_id <= version.batch:
             # A stateful query saves its state only while the batch is being computed.
             rows.write.format("noop").mode("append").save()
-        elif needs_compacting and len(writes := self._current_writes()) >= self.compact_every:
-            changes = rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch"))
-            stored = self._scan([write.folder for write in writes])
-            self._commit(self._newest(stored.unionByName(changes)), batch_id, "whole")
-        else:
-            self._commit(rows, batch_id, "part")
+            return
+        while version and (due := self._due_for_merging(version.segments)):
+            version = self._merge(version, due, FILE_BYTES)
+        earlier, added = version.segments if version else [], self._write_rows(rows, batch_id)
+        if self._is_keyed_by_folder:
+            taken = set(added.leaves)
+            earlier = [replace(s, leaves=sorted(set(s.leaves) - taken)) for s in earlier]
+        self._publish(version, batch_id, [*earlier, added])
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Correct the rows in one step. ``change`` must keep the columns that it is given.
+
+        Unlike ``replace`` this takes no batch number, so the table's job can go on afterwards.
+        """
+        if version := self._version():
+            self._swap(version, version.segments, change(self._combine(version.segments)))
 
-    def superseded(self) -> list[str]:
-        """The folders that neither a new reader nor a replayed batch needs any more.
+    def patch(self, rows: DataFrame, on: Sequence[str]) -> None:
+        """Put ``rows`` in the place of all that equal them in the columns ``on``, in one step.
 
-        They may be removed. The table does not do so, as it cannot know who is still reading.
+        Only the segments that hold such rows are written again.
+        """
+        if (version := self._version()) is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        located = self._scan(version.segments).withColumn("_file", F.input_file_name())
+        folder = F.regexp_extract("_file", "segment=s[0-9a-f]{32}", 0)
+        holding = located.join(rows, list(on), "left_semi").select(folder).distinct().collect()
+        chosen = [segment for segment in version.segments if (segment.folder,) in holding]
+        kept = self._combine(chosen).join(rows, list(on), "left_anti")
+        self._swap(version, chosen, kept.unionByName(self._numbered(rows, version.batch)))
+
+    def merge_small_files(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge the segments whose files are under half the size; no row changes.
+
+        A keyed table is merged whole, which drops its replaced rows, once those segments are a
+        quarter of it.
+        """
+        if (version := self._version()) is None:
+            return
+        small = [s for s in version.segments if 2 * s.size < file_bytes * s.file_count]
+        if self.key and 4 * _size(small) >= _size(version.segments):
+            small = version.segments
+        if len(small) > 1 or any(s.level == 0 and s.file_count > len(s.leaves) for s in small):
+            self._merge(version, small, file_bytes)
+
+    def settle(self) -> None:
+        """Declare that nothing will be computed again from the state before the last batch.
+
+        That holds once every table of the job has the batch, as a replay then stores nothing.
         """
-        needed = self._current_writes(before=self.last_batch()) + self._current_writes()
-        first_needed = min((write.batch_id for write in needed), default=-math.inf)
-        return [folder for batch_id, folder in self._batch_folders() if batch_id < first_needed]
+        if (version := self._version()) and not version.is_settled:
+            self._publish(version, version.batch, version.segments, is_settled=True)
 
-    def _next_batch(self) -> int:
-        last = self.last_batch()
-        return 0 if last is None else last + 1
-
-    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        (
-            rows.select(*self.columns)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .parquet(f"{self.path}/batch={batch_id}/write={kind}-{uuid.uuid4().hex}")
-        )
-
-    def _batch_folders(self) -> list[tuple[int, str]]:
-        folders = files.matching(self.spark, f"{self.path}/batch=*")
-        return sorted((int(folder.rpartition("=")[2]), folder) for folder in folders)
-
-    def _writes_newest_first(self, before: int | None = None) -> Iterator[_Write]:
-        """One committed write per batch. Older folders are opened only when they are asked for."""
-        for batch_id, batch_folder in reversed(self._batch_folders()):
-            if before is not None and batch_id >= before:
-                continue
-            if markers := files.matching(self.spark, f"{batch_folder}/write=*/_SUCCESS"):
-                folder = min(markers).removesuffix("/_SUCCESS")
-                yield _Write(batch_id, folder, folder.startswith(f"{batch_folder}/write=whole"))
-
-    def _current_writes(self, before: int | None = None) -> list[_Write]:
-        """The writes that make up the table, oldest first."""
-        writes = []
-        for write in self._writes_newest_first(before):
-            writes.append(write)
-            if write.is_whole_table:
+    def superseded(self, grace: timedelta = timedelta(0)) -> list[str]:
+        """The segments and versions that no replay needs, nor a reader of the last ``grace``.
+
+        Abandoned writes are among them, and so is a write that is under way.
+        """
+        oldest_reader, needed, current = time.time() - grace.total_seconds(), set(), None
+        can_replay = can_read = False
+        for version in self._manifest.newest_first():
+            current = current or version
+            needed |= {f"{version.number}.json", *(segment.folder for segment in version.segments)}
+            can_replay |= version.is_settled or version.batch < current.batch
+            can_read |= version.created <= oldest_reader
+            if can_replay and can_read:
                 break
-        return writes[::-1]
+        found = files.matching(self.spark, f"{self.path}/segment=*")
+        found += files.matching(self.spark, f"{self._manifest.folder}/*.json")
+        unneeded = (path for path in found if path.rpartition("/")[2] not in needed)
+        return [path for path in unneeded if _made_here.get(path, 0) <= oldest_reader]
+
+    def remove_superseded(self, grace: timedelta = timedelta(0)) -> list[str]:
+        """Remove what is ``superseded`` and was written by this process; return the rest of it.
+
+        Call it between writes. What an earlier run left is for the operator to remove.
+        """
+        superseded = set(self.superseded(grace))
+        for path in [path for path in _made_here.copy() if path in superseded]:
+            files.remove(self.spark, path)
+            superseded.remove(path)
+            del _made_here[path]
+        return sorted(superseded)
+
+    @property
+    def _manifest(self) -> Manifest:
+        return Manifest(self.spark, f"{self.path}/_versions")
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, batch BIGINT")
-        return reader.option("basePath", self.path).parquet(*folders).select(*self.columns, "batch")
+    @property
+    def _is_keyed_by_folder(self) -> bool:
+        return bool(self.key) and self.key == self.partition_by
+
+    def _version(self, before: int | None = None) -> Version | None:
+        version = None
+        for version in self._manifest.newest_first():
+            if before is None or version.batch < before:
+                return version
+            if version.is_settled and version.batch == before:
+                return version
+        if version and version.number > 0:
+            raise LookupError(f"{self.path} no longer has its state before batch {before}")
+        return None
+
+    def _segments(self, before: int | None) -> list[Segment]:
+        return version.segments if (version := self._version(before)) else []
+
+    def _publish(
+        self, last: Version | None, batch: int, segments: list[Segment], is_settled: bool = False
+    ) -> Version:
+        filled = [segment for segment in segments if segment.leaves]
+        version = Version(last.number + 1 if last else 0, batch, filled, is_settled)
+        self._manifest.publish(version)
+        path = self._manifest.path_of(version.number)
+        _made_here[files.qualified(self.spark, path)] = version.created
+        return version
+
+    def _due_for_merging(self, segments: list[Segment]) -> list[Segment]:
+        """A full tier, or else a batch so large that lookups need it in buckets."""
+        if self._is_keyed_by_folder:
+            return []
+        tiers = defaultdict(list)
+        for segment in segments:
+            if self.key or self.bucket_by or 2 * segment.size < FILE_BYTES * segment.file_count:
+                tiers[segment.level].append(segment)
+        bulky = [s for s in tiers[0] if self.bucket_by and s.size > 2 * self.bucket_bytes]
+        return next((t for t in tiers.values() if len(t) >= max(self.compact_every, 2)), bulky)
+
+    def _merge(self, version: Version, chosen: list[Segment], file_bytes: int) -> Version:
+        rows, size = self._combine(chosen), _size(chosen)
+        partitions = len({leaf.rpartition("/")[0] for segment in chosen for leaf in segment.leaves})
+        needed = size / partitions / self.bucket_bytes if self.bucket_by else 1
+        buckets = min(2 ** math.ceil(math.log2(max(needed, 1))), MAX_BUCKETS)
+
+        def arranged(rows: DataFrame) -> DataFrame:
+            if self._folder_columns:
+                return rows.hint("rebalance", *self._folder_columns)
+            return rows.coalesce(math.ceil(size / file_bytes))
+
+        merged = self._write(rows, max(segment.last_batch for segment in chosen), buckets, arranged)
+        merged = replace(merged, level=max(segment.level for segment in chosen) + 1)
+        others = [segment for segment in version.segments if segment not in chosen]
+        return self._publish(version, version.batch, [*others, merged], version.is_settled)
 
-    def _combine(self, writes: list[_Write]) -> DataFrame:
-        folders = [write.folder for write in writes]
-        may_repeat_keys = self.key and len(writes) > 1
-        if may_repeat_keys and self.key == self.partition_by:
-            folders, may_repeat_keys = self._newest_partitions(folders), False
+    @property
+    def _folder_columns(self) -> list[str]:
+        return [*self.partition_by, _BUCKET] if self.bucket_by else list(self.partition_by)
+
+    def _bucket(self, buckets: int) -> Column:
+        """Bucket counts are powers of two, so a bucket of many lies within one of fewer."""
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)) if buckets > 1 else F.lit(0)
+
+    def _swap(self, version: Version, chosen: list[Segment], rows: DataFrame) -> None:
+        written = self._write(rows.select(*self.columns, _BATCH), version.batch)
+        others = [segment for segment in version.segments if segment not in chosen]
+        self._publish(version, version.batch, [*others, written], version.is_settled)
+
+    def _numbered(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias(_BATCH))
+
+    def _write_rows(self, rows: DataFrame, batch_id: int) -> Segment:
+        return self._write(self._numbered(rows, batch_id), batch_id)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        batch: int,
+        buckets: int = 1,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Segment:
+        folder = f"segment=s{uuid.uuid4().hex}"
+        path = f"{self.location}/{folder}"
+        _made_here[path] = time.time()
+        if self.bucket_by:
+            rows = rows.withColumn(_BUCKET, self._bucket(buckets))
+        arrange(rows).write.partitionBy(*self._folder_columns).parquet(path)
+        pattern = "/".join([path, *(f"{name}=*" for name in self._folder_columns), "part-*"])
+        sizes = files.sizes(self.spark, pattern)
+        leaves = {name.removeprefix(f"{path}/").rpartition("/")[0] for name in sizes}
+        return Segment(folder, sorted(leaves), len(sizes), sum(sizes.values()), batch, 0, buckets)
+
+    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
+        schema = f"{self.schema}, {_BATCH} BIGINT"
+        folders = [f"{self.path}/{s.folder}/{leaf}" for s in segments for leaf in s.leaves]
         if not folders:
-            return empty_frame(self.spark, self.schema)
-        rows = self._scan(folders)
-        return self._newest(rows) if may_repeat_keys else rows.drop("batch")
-
-    def _newest_partitions(self, oldest_first: list[str]) -> list[str]:
-        pattern = "/".join(f"{column}=*" for column in self.partition_by)
-        newest = {
-            partition.removeprefix(folder): partition
-            for folder in oldest_first
-            for partition in files.matching(self.spark, f"{folder}/{pattern}")
-        }
-        return list(newest.values())
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).select(*self.columns)
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.columns, _BATCH)
+
+    def _combine(self, segments: Sequence[Segment]) -> DataFrame:
+        """The segments' rows, of each key only those of its newest batch."""
+        rows = self._scan(segments)
+        if not self.key or self._is_keyed_by_folder or sum(bool(s.leaves) for s in segments) < 2:
+            return rows
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_BATCH)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def _size(segments: Sequence[Segment]) -> int:
+    return sum(segment.size for segment in segments)
 
 
 @dataclass(frozen=True)

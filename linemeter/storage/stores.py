@@ -12,6 +12,9 @@ from linemeter.storage.table import TableStore
 
 log = logging.getLogger(__name__)
 
+# Long enough for a task to wait its turn behind a large load, yet a stuck lock ends in an error.
+LOCK_WAIT_SECONDS = 3600
+
 _SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*\])?")
 _DERBY_LOG_PROPERTY = "derby.stream.error.file"
 
@@ -31,7 +34,8 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
         {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
         after_create="ALTER TABLE {table} LOCKSIZE TABLE",
     )
-    database.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')")
+    wait = f"'derby.locks.waitTimeout', '{LOCK_WAIT_SECONDS}'"
+    database.execute(f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY({wait})")
     return database
 
 

@@ -1,5 +1,6 @@
 """What the jobs need from a table, whether it is in a database or in a folder."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,9 @@ class Table(Protocol):
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch of a stream. Writing a batch again adds nothing."""
 
+    def patch(self, rows: DataFrame, on: Sequence[str]) -> None:
+        """Put ``rows`` in the place of all that equal them in the columns ``on``, in one step."""
+
     def last_batch(self) -> int | None:
         """The highest batch stored, if any."""
 
