@@ -1,44 +1,51 @@
 """Judging charges against a baseline mean. Everything here works on batches and on streams."""
 
 import logging
-from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemeter.functions.measures import Band
+from linemeter.storage.workspace import stored
 
 log = logging.getLogger(__name__)
 
-MAX_BASELINES = 1000
 
+@dataclass(frozen=True)
+class Baselines:
+    """A snapshot of a baseline table, so that rewriting the table leaves a running job alone.
 
-def read_baselines(stored: DataFrame) -> list[float | None]:
-    """The ``avg_value`` rows of a baseline table, which should hold exactly one.
-
-    Any other number is reported. A table too large to be a baseline table is refused.
+    Each ``avg_value`` is there once for each of ``lanes``. Spark knows the snapshot's true size: it
+    broadcasts the usual single row, and spreads a large table's join over the lanes.
     """
-    baselines = [row.avg_value for row in stored.select("avg_value").take(MAX_BASELINES + 1)]
-    if len(baselines) > MAX_BASELINES:
-        raise ValueError(f"the baseline table holds more than {MAX_BASELINES} rows instead of one")
-    if len(baselines) != 1:
-        log.warning("the baseline table holds %d rows instead of one", len(baselines))
-    return baselines
 
+    rows: DataFrame
+    lanes: int
 
-def single_baseline(stored: DataFrame) -> float | None:
-    """The one baseline that a table stands for: the mean of its non-null values."""
-    return stored.agg(F.avg("avg_value")).first()[0]
+    @classmethod
+    def pin(cls, table: DataFrame) -> Self:
+        """Take the snapshot. A table that does not hold exactly one row is reported, and used."""
+        lanes = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("_lane")
+        rows = stored(table.select(F.col("avg_value").cast("double"), every_lane), "baselines")
+        if (count := rows.count() // lanes) != 1:
+            log.warning("the baseline table holds %d rows instead of one", count)
+        return cls(rows, lanes)
 
 
-def attach_baseline(charges: DataFrame, baselines: Sequence[float | None]) -> DataFrame:
-    """Each row once per baseline, which is added as ``avg_value``.
+def single_baseline(table: DataFrame) -> float | None:
+    """The one baseline that a table stands for: the mean of its non-null values."""
+    return table.agg(F.avg("avg_value")).first()[0]
 
-    The baselines become literals. No join is needed, and a running stream is not affected when
-    the table they came from is rewritten.
-    """
-    values = F.array(*map(F.lit, baselines)).cast("array<double>")
-    return charges.withColumn("avg_value", F.explode(values))
+
+def attach_baseline(charges: DataFrame, baselines: Baselines) -> DataFrame:
+    """Each row once per baseline, which is added as ``avg_value``."""
+    lane = F.pmod(F.hash(*charges.columns), F.lit(baselines.lanes))
+    # Declared as never null, or Spark would parse each payload again just to test for that.
+    dealt = charges.withColumn("_lane", F.coalesce(lane, F.lit(0)))
+    return dealt.join(baselines.rows, "_lane").drop("_lane")
 
 
 def above_band(charges: DataFrame, charge: Column, band: Band) -> DataFrame:

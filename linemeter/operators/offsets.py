@@ -26,16 +26,24 @@ def offset_gaps(messages: DataFrame, keys: Sequence[str] = ("msg_partition",)) -
     )
 
 
-def _offset_runs(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Runs of present offsets, cut at every multiple of 64.
+def word_base() -> Column:
+    """The first of the 64 offsets that share a word with a message's."""
+    return F.col("msg_offset").bitwiseAND(~63)
+
 
-    Offsets are packed into 64-bit words before the shuffle, which makes it up to 64 times smaller.
+def offset_words(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The offsets as bitmaps: bit i of ``present`` stands for offset ``base + i``.
+
+    They are packed before the shuffle, which makes it up to 64 times smaller.
     """
-    offset = F.col("msg_offset")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset.bitwiseAND(63).cast("int"))
-    words = messages.groupBy(*keys, offset.bitwiseAND(~63).alias("base")).agg(
-        F.bit_or(bit).alias("present")
-    )
+    place = F.col("msg_offset").bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    return messages.groupBy(*keys, word_base().alias("base")).agg(F.bit_or(bit).alias("present"))
+
+
+def _offset_runs(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Runs of present offsets, cut at every multiple of 64."""
+    words = offset_words(messages, keys)
     present = F.col("present")
     starts = _set_bits(present.bitwiseAND(F.bitwise_not(F.shiftleft(present, 1))))
     ends = _set_bits(present.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(present, 1))))

@@ -6,7 +6,7 @@ and a one-row summary per slice carries the figures across. The rows are shuffle
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,6 +19,8 @@ from linemeter.operators.skew import SAMPLES_PER_SLICE, key_hash, slice_sample
 Reach = Literal["through", "before", "after"]
 
 SLICE = "_slice"
+# In the summary of the slices, the column that says which slice a row stands for.
+PART = "_part"
 
 
 def offset_block(offset: Column) -> Column:
@@ -26,6 +28,11 @@ def offset_block(offset: Column) -> Column:
     return F.shiftright(offset, 18)
 
 
+def block_range(block: Column) -> Column:
+    """A range of 2**20 blocks: its summary fits a task, and a trillion offsets make four."""
+    return F.shiftright(block, 20)
+
+
 @dataclass(frozen=True, eq=False)
 class Running:
     """An aggregate of the rows around each row. Nulls are skipped, and no values give null."""
@@ -62,22 +69,33 @@ class OrderedGroups:
 
     ``with_slice`` adds the column ``SLICE``, which never falls along a group's order; it is
     ``None`` if no group is sliced. ``is_hot`` is given if only a bounded number of groups are.
+    Where the slices grow in number with the data, ``coarser`` slices their summary in turn.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     with_slice: Callable[[DataFrame], DataFrame] | None
     is_hot: Column | None = None
+    coarser: Column | None = None
 
     @classmethod
-    def in_slices(cls, keys: Sequence[str], order: Sequence[str], slice_of: Column) -> Self:
-        """Groups whose order comes with a natural division into slices of bounded size."""
-        return cls(keys, order, lambda rows: rows.withColumn(SLICE, slice_of))
+    def in_slices(
+        cls,
+        keys: Sequence[str],
+        order: Sequence[str],
+        slice_of: Column,
+        coarser: Column | None = None,
+    ) -> Self:
+        """Groups whose order comes with a natural division into slices of bounded size.
+
+        ``coarser`` puts consecutive slices together, given each one as the column ``PART``.
+        """
+        return cls(keys, order, lambda rows: rows.withColumn(SLICE, slice_of), coarser=coarser)
 
     @classmethod
     def by_offset(cls, keys: Sequence[str], offset: str = "msg_offset") -> Self:
         """Topic partitions in offset order, sliced into blocks of offsets."""
-        return cls.in_slices(keys, [offset], offset_block(F.col(offset)))
+        return cls.in_slices(keys, [offset], offset_block(F.col(offset)), block_range(F.col(PART)))
 
     @classmethod
     def sampled(cls, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -117,13 +135,19 @@ class OrderedGroups:
             self.with_slice(rows)
             .groupBy(*self.keys, SLICE)
             .agg(*(f.aggregate(f.value).alias(f"_own_{name}") for name, f in figures.items()))
+            .withColumnRenamed(SLICE, PART)
         )
-        carried = []
-        for name, figure in figures.items():
-            others = _window(self.keys, [SLICE], "after" if figure.reach == "after" else "before")
-            total = figure.aggregate(F.col(f"_own_{name}")).over(others)
-            carried.append(total.alias(f"_carried_{name}"))
-        return summaries.select(*self.keys, SLICE, *carried)
+        across = {
+            f"_carried_{name}": replace(
+                f, value=F.col(f"_own_{name}"), reach="after" if f.reach == "after" else "before"
+            )
+            for name, f in figures.items()
+        }
+        if self.coarser is None:
+            parts = OrderedGroups(self.keys, [PART], None)
+        else:
+            parts = OrderedGroups.in_slices(self.keys, [PART], self.coarser)
+        return parts.scan(summaries, **across).select(*self.keys, F.col(PART).alias(SLICE), *across)
 
 
 def _over_rows(

@@ -1,32 +1,22 @@
 """Numbering messages from 1 without gaps, by partition and then by offset."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemeter.functions.literals import long_array
-from linemeter.operators.ordered import OrderedGroups, Running, offset_block
-from linemeter.operators.records import POSITION
-from linemeter.operators.search import Landmarks
-
-# The most positions that are sent along with every task.
-MAX_LANDMARKS = 20_000
-
+from linemeter.operators.offsets import offset_words, word_base
+from linemeter.operators.ordered import PART, OrderedGroups, Running, block_range, offset_block
 
-def position() -> Column:
-    """A message's partition and offset as one value that sorts."""
-    return F.struct(*POSITION)
 
-
-def _block() -> Column:
-    return F.struct("msg_partition", offset_block(F.col("msg_offset")).alias("number"))
+def topic_order(offset: str = "msg_offset") -> OrderedGroups:
+    """A whole topic as one group, sliced into blocks of offsets and those into ranges."""
+    block = F.struct("msg_partition", offset_block(F.col(offset)).alias("number"))
+    blocks = F.struct(f"{PART}.msg_partition", block_range(F.col(f"{PART}.number")).alias("number"))
+    return OrderedGroups.in_slices((), [offset], block, blocks)
 
 
 def with_ordinal(messages: DataFrame, name: str = "customer_id") -> DataFrame:
     """Add each message's number."""
-    whole_topic = OrderedGroups.in_slices((), ["msg_offset"], _block())
-    return whole_topic.scan(messages, **{name: Running.count()})
+    return topic_order().scan(messages, **{name: Running.count()})
 
 
 def with_file_ordinal(rows: DataFrame, name: str = "customer_id") -> DataFrame:
@@ -37,47 +27,21 @@ def with_file_ordinal(rows: DataFrame, name: str = "customer_id") -> DataFrame:
         F.struct(*(f"_metadata.{part}" for part in split)).alias("_split"),
         F.monotonically_increasing_id().alias("_line"),
     )
-    all_files = OrderedGroups.in_slices((), ["_line"], F.col("_split"))
+    hour = F.floor(F.unix_seconds(f"{PART}.file_modification_time") / 3600)
+    all_files = OrderedGroups.in_slices((), ["_line"], F.col("_split"), hour)
     return all_files.scan(located, **{name: Running.count()}).drop("_split", "_line")
 
 
-def _sizes_and_starts(rows: DataFrame, part: str) -> DataFrame:
-    """Per value of ``part``: its ``_size`` in rows, and how many rows come ``_before`` it."""
-    sizes = rows.groupBy(part).agg(F.count("*").alias("_size"))
-    return sizes.withColumn("_before", F.sum("_size").over(Window.orderBy(part)) - F.col("_size"))
-
-
 def ordinals_of(chosen: DataFrame, messages: DataFrame, name: str = "customer_id") -> DataFrame:
-    """Give some of the messages the numbers that they have among all.
-
-    A few chosen messages cut the topic into stretches, and counting the stretches is enough.
-    More than ``MAX_LANDMARKS`` are looked up among all the numbered messages instead.
-    ``chosen`` is read several times.
-    """
-    if chosen.count() > MAX_LANDMARKS:
-        return chosen.join(with_ordinal(messages.select(*POSITION), name), list(POSITION))
-    landmarks = Landmarks.collect(chosen, position())
-    placed = landmarks.count_up_to(messages, position(), "_stretch")
-    stretches = _sizes_and_starts(placed, "_stretch")
-    numbered = landmarks.count_up_to(chosen, position(), "_stretch").join(stretches, "_stretch")
-    return numbered.select(*chosen.columns, (F.col("_before") + 1).alias(name))
-
-
-def positions_at(messages: DataFrame, ordinals: Sequence[int]) -> Landmarks:
-    """The positions of the messages with the given numbers, which may repeat.
+    """Give any number of the messages the numbers that they have among all.
 
-    Blocks of offsets are counted, and only those that hold a wanted message are sorted.
+    The others are counted in words of 64 offsets, so they are neither sorted nor shuffled singly.
     """
-    if len(ordinals) > MAX_LANDMARKS:
-        raise ValueError(f"at most {MAX_LANDMARKS} positions can be asked for")
-    in_blocks = messages.select(*POSITION, _block().alias("_block"))
-    before = F.col("_before")
-    wanted, last = long_array(ordinals), before + F.col("_size")
-    # There are no more of these blocks than ordinals, so both sides below are safe to broadcast.
-    holding = _sizes_and_starts(in_blocks, "_block").where(
-        F.exists(wanted, lambda n: n.between(before + 1, last))
+    present = F.col("present")
+    words = topic_order("base").scan(
+        offset_words(messages, ["msg_partition"]), _through=Running.sum(F.bit_count(present))
     )
-    ordinal = before + F.row_number().over(Window.partitionBy("_block").orderBy("msg_offset"))
-    numbered = in_blocks.join(F.broadcast(holding), "_block").withColumn("_ordinal", ordinal)
-    asked = messages.sparkSession.range(1).select(F.explode(wanted).alias("_ordinal"))
-    return Landmarks.collect(numbered.join(F.broadcast(asked), "_ordinal"), position())
+    placed = chosen.withColumn("base", word_base()).join(words, ["msg_partition", "base"])
+    place = F.col("msg_offset").bitwiseAND(63).cast("int")
+    from_here_on = F.bit_count(F.call_function("shiftrightunsigned", present, place))
+    return placed.select(*chosen.columns, (F.col("_through") - from_here_on + 1).alias(name))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linemeter.defaults import CALL_QUOTA, CHURNED_FLAG, MEAN_CHARGE, STAYING_FLAG, TOLERANCE
 from linemeter.functions.measures import Band, indicator, remaining
-from linemeter.operators.bands import attach_baseline, band_counts
+from linemeter.operators.bands import Baselines, attach_baseline, band_counts
 from linemeter.operators.records import (
     CALLS_RECORD,
     CHARGE_RECORD,
@@ -60,7 +60,7 @@ def charge_bands(
 
 
 def charge_counts(
-    messages: DataFrame, baselines: Sequence[float | None], tolerance: float = TOLERANCE
+    messages: DataFrame, baselines: Baselines, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """One row: the charges above, below and within the band, judged once per baseline."""
     judged = attach_baseline(parse_records(messages, CHARGE_RECORD), baselines)

@@ -4,22 +4,13 @@ A point's ``customer_id`` is the position of its message in the topic, counted f
 and then by offset. It has nothing to do with the message's key.
 """
 
-import math
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemeter.defaults import CALL_QUOTA
 from linemeter.functions.periods import floor_to
 from linemeter.operators.distribution import tally, weight_where, with_places
-from linemeter.operators.ordinals import (
-    ordinals_of,
-    position,
-    positions_at,
-    with_file_ordinal,
-    with_ordinal,
-)
+from linemeter.operators.ordinals import ordinals_of, with_file_ordinal, with_ordinal
 from linemeter.operators.records import POSITION, stack
 from linemeter.plans.core import remaining_calls
 from linemeter.storage.csv import read_remaining_calls
@@ -66,17 +57,13 @@ def sample(calls: DataFrame, size: int = 2000, seed: int = 0, quota: int = CALL_
 def density_grid(
     calls: DataFrame, columns: int = 200, row_height: int = 10, quota: int = CALL_QUOTA
 ) -> DataFrame:
-    """The points counted in a grid: equal shares of the messages across, remaining calls up.
-
-    Only the messages at which a column begins are numbered, so the rest need no sorting.
-    """
-    count = calls.count()
-    firsts = [math.ceil(Fraction(cell * count, columns)) + 1 for cell in range(1, columns)]
-    points = remaining_calls(calls, quota, keep=POSITION)
+    """The points counted in a grid: equal shares of the messages across, remaining calls up."""
+    scaled = (F.col("customer_id") - 1).cast("decimal(20, 0)") * columns
+    x_cell = F.call_function("div", scaled, F.lit(max(calls.count(), 1))).cast("int")
+    y_start = floor_to(F.col("remaining_calls"), row_height)
     return (
-        positions_at(calls, firsts)
-        .count_up_to(points, position(), "x_cell")
-        .groupBy("x_cell", floor_to(F.col("remaining_calls"), row_height).alias("y_start"))
+        series(remaining_calls(calls, quota, keep=POSITION))
+        .groupBy(x_cell.alias("x_cell"), y_start.alias("y_start"))
         .agg(F.count("remaining_calls").alias("point_count"))
         .where(F.col("point_count") > 0)
     )

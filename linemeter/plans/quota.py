@@ -102,12 +102,19 @@ def remaining_of_own_quota(
 def quota_crossings(reports: DataFrame, quota: int = CALL_QUOTA) -> DataFrame:
     """Per customer and month, the first report at which the running sum reaches the quota.
 
-    ``reports`` are readable calls with their month. ``crossing`` is a struct of that report's
-    time and position, the sum there (``used_calls``) and its place in the month (``report_no``).
+    ``reports`` are readable calls with their month, and with the ``calls_before`` and
+    ``reports_before`` that the month had ahead of the first of them. ``crossing`` is a struct of
+    the report's time and position, the sum there (``used_calls``) and its place (``report_no``).
     """
     balances = OrderedGroups.sampled(reports, CUSTOMER_MONTH, EVENT_ORDER).scan(
         reports, used_calls=Running.sum(F.col("total_day_calls")), report_no=Running.count()
     )
+    balances = balances.withColumns(
+        {
+            "used_calls": F.col("used_calls") + F.col("calls_before"),
+            "report_no": F.col("report_no") + F.col("reports_before"),
+        }
+    )
     return (
         balances.where(F.col("used_calls") >= quota)
         .groupBy(*CUSTOMER_MONTH)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linemeter.operators.bands import read_baselines
+from linemeter.operators.bands import Baselines
 from linemeter.operators.records import POSITION
 from linemeter.plans import core, plotting
 from linemeter.queries.one_off import OneOffRun
@@ -108,4 +108,4 @@ def charge_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def charge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charges above, below and within 20% of the stored mean, recomputed in one batch."""
     data = Dataset(spark, data_dir)
-    return core.charge_counts(data.charges.read(), read_baselines(data.stored_average))
+    return core.charge_counts(data.charges.read(), Baselines.pin(data.stored_average))
