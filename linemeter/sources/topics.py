@@ -48,6 +48,9 @@ class Topic(Protocol):
         first offset wanted from each partition.
         """
 
+    def require_offsets(self, next_offsets: Mapping[int, int]) -> None:
+        """Raise if a partition now begins after the offset from which a job has to go on."""
+
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to those of ``MESSAGE_SCHEMA``."""
@@ -82,6 +85,9 @@ class KafkaTopic:
         options = self.stream_options(fail_on_data_loss, start)
         return from_kafka_columns(self.spark.readStream.load(format="kafka", **options))
 
+    def require_offsets(self, next_offsets: Mapping[int, int]) -> None:
+        """Nothing to do: the connector of a strict stream makes this check itself."""
+
     def read_options(self) -> dict[str, str]:
         """The connector options of a batch read."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
@@ -132,6 +138,16 @@ class ArchivedTopic:
         messages = reader.parquet(self._stream_path())
         return messages.where(~below_offsets(start)) if start else messages
 
+    def require_offsets(self, next_offsets: Mapping[int, int]) -> None:
+        """Raise if a partition's oldest files have expired past its next offset.
+
+        As with a broker, only the beginning of a partition counts, and not gaps further on.
+        """
+        for partition, first in self.read().groupBy("msg_partition").min("msg_offset").collect():
+            if first > (wanted := next_offsets.get(partition, first)):
+                lost = f"offsets {wanted} to {first - 1} of partition {partition}"
+                raise FileNotFoundError(f"{lost} vanished from {self.path} before they were read")
+
     def _stream_path(self) -> str:
         if not files.exists(self.spark, self.path):
             raise FileNotFoundError(f"there is no archive at {self.path}")

@@ -4,18 +4,21 @@ The jobs that produce or use the baseline stop when unread input has vanished, a
 baseline would spread to others. The rest carry on past expired input.
 """
 
+import json
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linemeter.defaults import CALL_QUOTA, MEAN_CHARGE, TOLERANCE
+from linemeter.functions.measures import Band
 from linemeter.functions.periods import utc_day
-from linemeter.operators.bands import read_baselines
-from linemeter.operators.records import POSITION
+from linemeter.operators.bands import Baselines, attach_baseline, band_counts
+from linemeter.operators.offsets import offsets_by_partition
+from linemeter.operators.records import CHARGE_RECORD, POSITION, parse_records
 from linemeter.plans import core
 from linemeter.sources.dataset import AVERAGE_SCHEMA
 from linemeter.sources.pending import require_pending_files
@@ -108,7 +111,6 @@ class SnapshotJob(ABC):
     table_name: str
 
     schema: ClassVar[str]
-    fail_on_data_loss: ClassVar[bool]
 
     @abstractmethod
     def aggregate(self, messages: DataFrame) -> DataFrame:
@@ -126,9 +128,7 @@ class SnapshotJob(ABC):
 
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
-        if self.fail_on_data_loss:
-            require_pending_files(self.topic.spark, run.checkpoint)
-        messages = self.topic.stream(self.fail_on_data_loss)
+        messages = self.topic.stream(fail_on_data_loss=False)
         return write_snapshots(self.aggregate(messages), self.table, run)
 
     def result(self) -> DataFrame:
@@ -138,6 +138,41 @@ class SnapshotJob(ABC):
         return self.aggregate(empty_frame(self.topic.spark, MESSAGE_SCHEMA))
 
 
+@dataclass(frozen=True)
+class StrictSnapshotJob(SnapshotJob):
+    """A snapshot job that refuses to go on when input has vanished before it was read.
+
+    Its figures are kept per topic partition, together with the last offset that they cover. Those
+    offsets are noted after each batch, and the topic must still reach back to them on a restart.
+    """
+
+    @abstractmethod
+    def by_partition(self, messages: DataFrame) -> DataFrame:
+        """Per ``msg_partition``: its ``last_offset`` and its part of the measure."""
+
+    @abstractmethod
+    def total(self, partitions: DataFrame) -> DataFrame:
+        """The measure from those parts."""
+
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        return self.total(self.by_partition(messages))
+
+    def start(self, run: Run) -> StreamingQuery:
+        """Start or resume the job."""
+        spark, note = self.topic.spark, f"{run.checkpoint}/next_offsets.json"
+        require_pending_files(spark, run.checkpoint)
+        if noted := files.read_text(spark, note):
+            self.topic.require_offsets(dict(json.loads(noted)))
+
+        def finish(partitions: DataFrame) -> DataFrame:
+            offsets = offsets_by_partition(partitions, F.col("last_offset") + 1)
+            files.write_bytes(spark, note, json.dumps([*offsets.items()]).encode(), overwrite=True)
+            return self.total(partitions)
+
+        parts = self.by_partition(self.topic.stream(fail_on_data_loss=True))
+        return write_snapshots(parts, self.table, run, finish)
+
+
 @dataclass(frozen=True)
 class ChurnTotals(SnapshotJob):
     """Keeps the number of churn messages that say ``True`` and that say ``False``."""
@@ -145,23 +180,26 @@ class ChurnTotals(SnapshotJob):
     table_name: str = "churn_counts"
 
     schema = CHURN_TOTALS_SCHEMA
-    fail_on_data_loss = False
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
         return core.churn_totals(messages)
 
 
 @dataclass(frozen=True)
-class AverageCharge(SnapshotJob):
+class AverageCharge(StrictSnapshotJob):
     """Keeps the mean of all charges so far, the baseline for other jobs."""
 
     table_name: str = "average"
 
     schema = AVERAGE_SCHEMA
-    fail_on_data_loss = True
 
-    def aggregate(self, messages: DataFrame) -> DataFrame:
-        return core.average_charge(messages)
+    def by_partition(self, messages: DataFrame) -> DataFrame:
+        charges = parse_records(messages, CHARGE_RECORD, keep=POSITION)
+        sums = F.sum("total_day_charge").alias("total"), F.count("total_day_charge").alias("count")
+        return _by_partition(charges, *sums)
+
+    def total(self, partitions: DataFrame) -> DataFrame:
+        return partitions.agg(F.try_divide(F.sum("total"), F.sum("count")).alias("avg_value"))
 
 
 @dataclass(frozen=True)
@@ -173,7 +211,6 @@ class ChargeBands(SnapshotJob):
     tolerance: float = TOLERANCE
 
     schema = CHARGE_BANDS_SCHEMA
-    fail_on_data_loss = False
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
         return core.charge_bands(messages, self.mean, self.tolerance, ordered=False)
@@ -184,7 +221,7 @@ class ChargeBands(SnapshotJob):
 
 
 @dataclass(frozen=True)
-class ChargeCounts(SnapshotJob):
+class ChargeCounts(StrictSnapshotJob):
     """Keeps the number of charges above, below and within the band around a stored mean.
 
     The mean is read when the job starts and holds until it is started again.
@@ -195,10 +232,20 @@ class ChargeCounts(SnapshotJob):
     tolerance: float = TOLERANCE
 
     schema = CHARGE_COUNTS_SCHEMA
-    fail_on_data_loss = True
 
-    def aggregate(self, messages: DataFrame) -> DataFrame:
+    def by_partition(self, messages: DataFrame) -> DataFrame:
         stored = self.store.table(self.baseline_table_name, AVERAGE_SCHEMA)
         if not stored.exists():
             raise ValueError(f"there is no baseline table at {stored.location}")
-        return core.charge_counts(messages, read_baselines(stored.read()), self.tolerance)
+        charges = parse_records(messages, CHARGE_RECORD, keep=POSITION)
+        judged = attach_baseline(charges, Baselines.pin(stored.read()))
+        band = Band.scaled(F.col("avg_value"), self.tolerance)
+        return _by_partition(judged, *band_counts(F.col("total_day_charge"), band))
+
+    def total(self, partitions: DataFrame) -> DataFrame:
+        counts = partitions.drop("msg_partition", "last_offset")
+        return counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns))
+
+
+def _by_partition(rows: DataFrame, *figures: Column) -> DataFrame:
+    return rows.groupBy("msg_partition").agg(F.max("msg_offset").alias("last_offset"), *figures)

@@ -1,7 +1,7 @@
 """Jobs that keep a table per customer current, whatever order the messages arrive in.
 
-Each batch is reduced to a few rows per customer before it is shuffled, and only the customers
-that it touches are written.
+Each batch is reduced to a few rows per customer before it is shuffled. Only the key buckets of the
+customers that it touches are read, and only those customers are written.
 """
 
 from dataclasses import dataclass
@@ -13,15 +13,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linemeter.defaults import CALL_QUOTA
 from linemeter.functions.periods import WEEK, micros, micros_between, period_number
-from linemeter.operators.calendar import same_periods
 from linemeter.operators.customers import customer_status
-from linemeter.operators.records import POSITION, keyed, readable_calls
+from linemeter.operators.records import (
+    EVENT_ORDER,
+    POSITION,
+    customer,
+    keyed,
+    readable_calls,
+    stack,
+)
 from linemeter.operators.skew import lookup
+from linemeter.plans.core import remaining_calls
 from linemeter.plans.quota import CUSTOMER_MONTH, quota_crossings, with_month
 from linemeter.sources.topics import Topic
 from linemeter.storage.parquet import ParquetTable
 from linemeter.storage.workspace import cached
+from linemeter.streaming.core import POSITIONED_REMAINING_SCHEMA
 from linemeter.streaming.runner import LARGE_STATE, Run, write_batches, write_changes
+from linemeter.streaming.windows import add_to_totals
 
 _EVENT = "msg_ts TIMESTAMP, msg_partition INT, msg_offset BIGINT"
 
@@ -48,6 +57,59 @@ class CustomerStatus:
         return self.table.read()
 
 
+@dataclass(frozen=True)
+class CallsLedger:
+    """Appends each message's remaining calls, and keeps each customer's total calls beside them.
+
+    Keyless messages share the null customer.
+    """
+
+    calls: Topic
+    folder: str
+    quota: int = CALL_QUOTA
+
+    @property
+    def entries(self) -> ParquetTable:
+        """One row per message."""
+        schema = f"customer STRING, {POSITIONED_REMAINING_SCHEMA}"
+        return ParquetTable(self.calls.spark, f"{self.folder}/entries", schema)
+
+    @property
+    def totals(self) -> ParquetTable:
+        """The sum of each customer's readable calls; null if there are none."""
+        schema, key = "customer STRING, total_calls BIGINT", ("customer",)
+        return ParquetTable(self.calls.spark, f"{self.folder}/totals", schema, key, bucket_by=key)
+
+    @property
+    def tables(self) -> list[ParquetTable]:
+        """Both tables."""
+        return [self.entries, self.totals]
+
+    def start(self, run: Run) -> StreamingQuery:
+        """Start or resume the job."""
+        messages = self.calls.stream(fail_on_data_loss=False)
+        rows = remaining_calls(messages, self.quota, keep=[customer(), *POSITION])
+        return write_batches(rows, self._enter, run, self.tables)
+
+    def _enter(self, batch: DataFrame, batch_id: int) -> None:
+        self.entries.write_batch(batch, batch_id)
+        by_customer = self.entries.read_last_batch().groupBy("customer")
+        increments = by_customer.agg(F.sum("total_day_calls").alias("total_calls"))
+        add_to_totals(self.totals, increments, batch_id)
+
+    def result(self) -> DataFrame:
+        """Per customer: the entries, the sum of their remaining calls, and the total calls."""
+        return (
+            stack(self.entries.read(), self.totals.read())
+            .groupBy("customer")
+            .agg(
+                F.count("msg_offset").alias("message_count"),
+                F.sum("remaining_calls").alias("remaining_sum"),
+                F.sum("total_calls").alias("total_calls"),
+            )
+        )
+
+
 @dataclass(frozen=True)
 class ActivitySpells:
     """Keeps each customer's spells of reports, separated by more than ``gap`` of silence.
@@ -65,7 +127,8 @@ class ActivitySpells:
         """The spells. A customer's new spells take the place of all their old ones."""
         span = "first_ts TIMESTAMP, last_ts TIMESTAMP"
         schema = f"customer STRING, {span}, report_count BIGINT, total_calls BIGINT"
-        return ParquetTable(self.calls.spark, self.folder, schema, key=("customer",))
+        key = ("customer",)
+        return ParquetTable(self.calls.spark, self.folder, schema, key=key, bucket_by=key)
 
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
@@ -86,7 +149,8 @@ class ActivitySpells:
             .select(*self.table.columns)
         )
         with cached(pieces):
-            stored = self.table.read(before=batch_id).join(pieces, "customer", "left_semi")
+            stored = self.table.read_matching(pieces, before=batch_id)
+            stored = stored.join(pieces, "customer", "left_semi")
             self.table.write_batch(_join_spells(pieces.unionByName(stored), self.gap), batch_id)
 
     def result(self) -> DataFrame:
@@ -116,9 +180,10 @@ def _join_spells(pieces: DataFrame, gap: timedelta) -> DataFrame:
 class QuotaAlerts:
     """Keeps one alert per customer and month, at the report that uses up the quota.
 
-    A late report can move an alert or, with negative calls, withdraw it, so all reports are kept.
-    They are consulted only for a month whose positive calls reach the quota, and only if the month
-    has no alert yet or a new report belongs before it.
+    Each month carries its running sum and its last report, from which a batch of later reports
+    simply goes on. A late report can move an alert or, with negative calls, withdraw it, so all
+    reports are kept as well. They are consulted only for such a month, and only if its positive
+    calls reach the quota and the late report belongs before any alert that it has.
     """
 
     calls: Topic
@@ -127,20 +192,21 @@ class QuotaAlerts:
 
     @property
     def reports(self) -> ParquetTable:
-        """Every readable report so far, laid out by month."""
-        schema = f"customer STRING, {_EVENT}, total_day_calls INT, usage_month DATE"
-        folder = f"{self.folder}/reports"
-        return ParquetTable(self.calls.spark, folder, schema, partition_by=("usage_month",))
+        """Every readable report so far."""
+        return self._by_month("reports", f"{_EVENT}, total_day_calls INT", key=())
 
     @property
     def months(self) -> ParquetTable:
-        """Per customer and month: the sum of positive calls, and the alert if there is one."""
+        """Per customer and month: its sums, its last report, and the alert if there is one."""
+        sums = "used_calls BIGINT, report_count BIGINT, positive_calls BIGINT"
         crossing = f"crossing STRUCT<{_EVENT}, used_calls BIGINT, report_no BIGINT>"
-        schema = f"customer STRING, positive_calls BIGINT, {crossing}, usage_month DATE"
-        folder = f"{self.folder}/months"
-        return ParquetTable(
-            self.calls.spark, folder, schema, key=CUSTOMER_MONTH, partition_by=("usage_month",)
-        )
+        columns = f"{sums}, last_report STRUCT<{_EVENT}>, {crossing}"
+        return self._by_month("months", columns, key=CUSTOMER_MONTH)
+
+    def _by_month(self, name: str, columns: str, key: tuple[str, ...]) -> ParquetTable:
+        schema = f"customer STRING, {columns}, usage_month DATE"
+        layout = {"partition_by": ("usage_month",), "bucket_by": ("customer",)}
+        return ParquetTable(self.calls.spark, f"{self.folder}/{name}", schema, key, **layout)
 
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
@@ -150,34 +216,54 @@ class QuotaAlerts:
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         self.reports.write_batch(batch, batch_id)
         arrived = self.reports.read_last_batch()
-        in_batch = same_periods(arrived, "usage_month")
-        stored = self.months.read(before=batch_id).where(in_batch)
-        with cached(self._touched_months(arrived, stored)) as touched:
-            open_months = touched.where("is_open").select(*CUSTOMER_MONTH)
-            history = self.reports.read().where(in_batch)
-            with cached(lookup(history, open_months, CUSTOMER_MONTH, POSITION, "inner")) as reports:
+        with cached(self._touched_months(arrived, batch_id)) as touched:
+            open_months = touched.where("is_open")
+            if open_months.isEmpty():
+                self.months.write_batch(touched, batch_id)
+                return
+            with cached(self._reports_to_sum(open_months, arrived, batch_id)) as reports:
                 found = quota_crossings(reports, self.quota).withColumnRenamed("crossing", "found")
                 crossing = F.when(F.col("is_open"), F.col("found")).otherwise(F.col("crossing"))
                 updated = touched.join(found, list(CUSTOMER_MONTH), "left")
                 self.months.write_batch(updated.withColumn("crossing", crossing), batch_id)
 
-    def _touched_months(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        """The stored row of each month in the batch, and whether its alert may now change."""
+    def _touched_months(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The new row of each month in the batch, and whether its alert may now change."""
+        calls, event = F.col("total_day_calls"), F.struct(*EVENT_ORDER)
         news = arrived.groupBy(*CUSTOMER_MONTH).agg(
-            F.sum(F.greatest("total_day_calls", F.lit(0))).alias("new_calls"),
-            F.min("msg_ts").alias("earliest_ts"),
+            F.sum(calls).alias("new_calls"),
+            F.count("*").alias("new_count"),
+            F.sum(F.greatest(calls, F.lit(0))).alias("new_positive"),
+            F.min(event).alias("first_new"),
+            F.max(event).alias("last_new"),
         )
-        positive_calls = F.zeroifnull("positive_calls") + F.col("new_calls")
-        is_settled = F.coalesce(F.col("earliest_ts") > F.col("crossing.msg_ts"), F.lit(False))
-        # Narrowed down first, so that a small batch does not shuffle every stored month.
-        affected = stored.join(news, list(CUSTOMER_MONTH), "left_semi")
-        return news.join(affected, list(CUSTOMER_MONTH), "left").select(
+        positive_calls = F.zeroifnull("positive_calls") + F.col("new_positive")
+        alert = F.struct(*(f"crossing.{name}" for name in EVENT_ORDER))
+        is_settled = F.col("crossing").isNotNull() & (F.col("first_new") > alert)
+        is_late = F.coalesce(F.col("first_new") < F.col("last_report"), F.lit(False))
+        stored = self.months.read_matching(arrived, before=batch_id)
+        return news.join(stored, list(CUSTOMER_MONTH), "left").select(
             *CUSTOMER_MONTH,
+            (F.zeroifnull("used_calls") + F.col("new_calls")).alias("used_calls"),
+            (F.zeroifnull("report_count") + F.col("new_count")).alias("report_count"),
             positive_calls.alias("positive_calls"),
+            F.greatest("last_report", "last_new").alias("last_report"),
             "crossing",
             ((positive_calls >= self.quota) & ~is_settled).alias("is_open"),
+            is_late.alias("is_late"),
+            F.zeroifnull(F.when(~is_late, F.col("used_calls"))).alias("calls_before"),
+            F.zeroifnull(F.when(~is_late, F.col("report_count"))).alias("reports_before"),
         )
 
+    def _reports_to_sum(self, months: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The months' new reports, and for a month with a late one its earlier reports too."""
+        starts = months.select(*CUSTOMER_MONTH, "calls_before", "reports_before", "is_late")
+        reports = lookup(arrived, starts, CUSTOMER_MONTH, POSITION, "inner")
+        if (late := starts.where("is_late")).isEmpty():
+            return reports
+        history = self.reports.read_matching(late, before=batch_id)
+        return stack(reports, lookup(history, late, CUSTOMER_MONTH, POSITION, "inner"))
+
     def result(self) -> DataFrame:
         """The alerts in force."""
         alerts = self.months.read().where(F.col("crossing").isNotNull())

@@ -11,13 +11,12 @@ from linemeter.functions.measures import Band, remaining
 from linemeter.functions.payload import fingerprint
 from linemeter.functions.periods import utc_week
 from linemeter.operators.bands import (
+    Baselines,
     above_band,
     attach_baseline,
     below_band,
-    read_baselines,
     within_band,
 )
-from linemeter.operators.calendar import same_periods
 from linemeter.operators.records import (
     CALLS_RECORD,
     CHARGE_RECORD,
@@ -35,9 +34,11 @@ from linemeter.plans.quota import remaining_of_own_quota
 from linemeter.sources.topics import MESSAGE_SCHEMA, Topic
 from linemeter.storage.parquet import ParquetStore, ParquetTable
 from linemeter.storage.workspace import cached
-from linemeter.streaming.runner import LARGE_STATE, Run, write_batches, write_changes
+from linemeter.streaming.runner import LARGE_STATE, Run, write_batches
 
 _POSITION_SCHEMA = "msg_partition INT, msg_offset BIGINT"
+# The tasks over which a flood of copies of one message is spread.
+_COPY_LANES = 256
 _BAND_FILTERS = {"above": above_band, "below": below_band, "within": within_band}
 
 
@@ -63,7 +64,7 @@ class RouteByBand:
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
         charges = parse_records(self.charges.stream(), CHARGE_RECORD, keep=POSITION)
-        judged = attach_baseline(charges, read_baselines(self.stored_average))
+        judged = attach_baseline(charges, Baselines.pin(self.stored_average))
         return write_batches(judged, self._route, run, list(self.outputs.values()))
 
     def _route(self, batch: DataFrame, batch_id: int) -> None:
@@ -120,15 +121,13 @@ class Quarantine:
 class RemainingCallsOnce:
     """Appends remaining calls with resent messages removed: equal key, payload and timestamp.
 
-    By default a copy is recognised however late it comes, so the state keeps a small entry for
-    every distinct message. ``retention``, such as ``"30 days"``, bounds the state; any message
-    stamped further than that behind the newest is then dropped.
+    A copy is recognised however late it comes, so the state keeps a small entry for every
+    distinct message.
     """
 
     calls: Topic
     folder: str
     quota: int = CALL_QUOTA
-    retention: str | None = None
 
     @property
     def table(self) -> ParquetTable:
@@ -139,20 +138,15 @@ class RemainingCallsOnce:
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
         content = fingerprint(F.col("msg_value")).alias("content")
-        reports = self.calls.stream().select(customer(), "msg_ts", content, calls_value())
-        if self.retention:
-            reports = reports.withWatermark("msg_ts", self.retention)
-        # Unlike ``dropDuplicates`` on a stream, an aggregate merges copies before the shuffle, so
-        # a flood of one message does not end up in one task. A report is new in the batch whose
-        # timestamp it has kept; a replayed batch has the same timestamp again.
-        distinct = (
-            reports.withColumn("batch_ts", F.current_timestamp())
-            .groupBy(*reports.columns)
-            .agg(F.min("batch_ts").alias("first_batch_ts"))
-            .where(F.col("first_batch_ts") == F.current_timestamp())
-            .withColumn("remaining_calls", remaining(F.col("total_day_calls"), self.quota))
+        lane = F.pmod(F.xxhash64(*POSITION), F.lit(_COPY_LANES)).alias("lane")
+        reports = self.calls.stream().select(customer(), "msg_ts", content, calls_value(), lane)
+        # Copies are first removed within each lane, so that no task receives a whole flood.
+        identity = [*REPORT, "content"]
+        distinct = reports.dropDuplicates([*identity, "lane"]).dropDuplicates(identity)
+        rows = distinct.withColumn(
+            "remaining_calls", remaining(F.col("total_day_calls"), self.quota)
         )
-        return write_changes(distinct, self.table, run, LARGE_STATE)
+        return write_batches(rows, self.table.write_batch, run, [self.table], settings=LARGE_STATE)
 
     def result(self) -> DataFrame:
         """One row per set of copies."""
@@ -200,7 +194,7 @@ class CallsChargePairs:
 
     A partner may come any time later, so every message has to be kept. A stream-stream join would
     hold them all in its state store and send all copies of a message to one task. They are kept
-    in a table instead, of which a batch reads only the weeks that it touches.
+    in a table instead, of which a batch reads only the weeks and key buckets that it touches.
     """
 
     calls: Topic
@@ -209,10 +203,11 @@ class CallsChargePairs:
 
     @property
     def seen(self) -> ParquetTable:
-        """The usable messages of both topics so far, laid out by week."""
+        """The usable messages of both topics so far, laid out by week and report."""
         values = "total_day_calls INT, total_day_charge DOUBLE"
         schema = f"customer STRING, msg_ts TIMESTAMP, {_POSITION_SCHEMA}, {values}, week DATE"
-        return ParquetTable(self.calls.spark, f"{self.folder}/seen", schema, partition_by=("week",))
+        layout = {"partition_by": ("week",), "bucket_by": REPORT}
+        return ParquetTable(self.calls.spark, f"{self.folder}/seen", schema, **layout)
 
     @property
     def pairs(self) -> ParquetTable:
@@ -237,7 +232,7 @@ class CallsChargePairs:
         if batch_id == 0:
             self.pairs.write_batch(_new_pairs(candidates), batch_id)
             return
-        earlier = self.seen.read(before=batch_id).where(same_periods(arrived, "week"))
+        earlier = self.seen.read_matching(arrived, before=batch_id)
         waiting = lookup(earlier, arrived.select(*REPORT).distinct(), REPORT, POSITION, "inner")
         with cached(waiting):
             self.pairs.write_batch(_new_pairs(stack(candidates, waiting)), batch_id)

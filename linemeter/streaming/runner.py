@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linemeter.storage import files
 from linemeter.storage.table import Table
+from linemeter.storage.upkeep import Upkeep
 from linemeter.storage.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,8 @@ class Run:
     With ``every``, such as ``"10 seconds"``, the job keeps following its topic. Without it the job
     takes what has arrived and stops. A failed write is logged and passed to ``report``, and then
     ``on_error`` decides. Only jobs that replace a snapshot may ``continue``, because their next
-    batch repairs the table; any other job would lose the batch.
+    batch repairs the table; any other job would lose the batch. With ``upkeep``, a job that
+    writes Parquet tables also keeps their files in order.
     """
 
     name: str
@@ -70,6 +72,7 @@ class Run:
     every: str | None = None
     on_error: Literal["stop", "continue"] = "stop"
     report: Callable[[WriteFailure], None] | None = None
+    upkeep: Upkeep | None = None
 
     def __post_init__(self):
         if self.on_error not in ("stop", "continue"):
@@ -96,15 +99,23 @@ def drain(job: Job, run: Run) -> DataFrame:
     return job.result()
 
 
-def write_snapshots(aggregate: DataFrame, table: Table, run: Run) -> StreamingQuery:
-    """After each batch, replace the table with the whole result of a small streaming aggregate."""
+def write_snapshots(
+    aggregate: DataFrame,
+    table: Table,
+    run: Run,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StreamingQuery:
+    """After each batch, replace the table with ``finish`` of a small streaming aggregate."""
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
         with cached(snapshot):
             # Computed before the write is tried, so that the state advances even if that fails.
             snapshot.count()
+            rows = finish(snapshot)
             with _reporting(run, batch_id, swallow=run.on_error == "continue"):
-                table.replace(snapshot)
+                table.replace(rows)
+        if run.upkeep and run.upkeep.is_due(batch_id):
+            run.upkeep.tidy([table])
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(aggregate.sparkSession, writer, run, TINY_STATE)
@@ -133,6 +144,8 @@ def write_batches(
     def guarded(batch: DataFrame, batch_id: int) -> None:
         with _reporting(run, batch_id, swallow=False):
             write(batch, batch_id)
+        if run.upkeep and run.upkeep.is_due(batch_id):
+            run.upkeep.tidy(tables)
 
     return _start(spark, stream.writeStream.outputMode(mode).foreachBatch(guarded), run, settings)
 

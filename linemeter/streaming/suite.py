@@ -1,5 +1,7 @@
 """Running several core jobs from one process: side by side, or one after the other."""
 
+import logging
+import struct
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
@@ -31,6 +33,8 @@ from linemeter.streaming.core import (
 )
 from linemeter.streaming.runner import Job, Run
 
+log = logging.getLogger(__name__)
+
 _BAND_COLUMNS = {"band_above": ABOVE_LABEL, "band_in": WITHIN_LABEL, "band_under": UNDER_LABEL}
 
 
@@ -65,7 +69,11 @@ def run_together(spark: SparkSession, jobs: Sequence[tuple[JobWithOutput, Run]])
     queries, errors = {}, {}
     try:
         for job, run in jobs:
-            queries[run.name] = job.start(run)
+            try:
+                queries[run.name] = job.start(run)
+            except Exception as error:
+                log.error("%s could not start: %s", run.name, error)
+                errors[run.name] = error
         for name, query in queries.items():
             try:
                 query.awaitTermination()
@@ -149,7 +157,8 @@ class CoreJobs:
 class AverageThenCounts:
     """Stores the mean of all charges so far, and only then counts the charges around it.
 
-    Run again later, it judges just the new charges against the new mean.
+    Counts hold only for the mean that they were made against, so each mean has a checkpoint of its
+    own: a later run that moves the mean counts all charges again.
     """
 
     charges: Topic
@@ -167,17 +176,24 @@ class AverageThenCounts:
         """Run each job to its end, in its own part of the checkpoint folder."""
         if run.every:
             raise ValueError("the first job has to end, so it cannot follow its topic")
-        for name, job in self.jobs().items():
-            job.start(run.part(name)).awaitTermination()
-            if not job.table.exists():
-                # A topic that is still empty gives no batch, and so no table for the next job.
-                job.table.replace(job.result())
+        average, counts = self.jobs().values()
+        _run_to_end(average, run.part("average_charge"))
+        (mean,) = average.result().first()
+        label = "none" if mean is None else struct.pack(">d", mean).hex()
+        _run_to_end(counts, run.part(f"charge_counts_{label}"))
 
     def result(self) -> DataFrame:
         """One row with the mean and the three counts."""
         return side_by_side(*(job.result() for job in self.jobs().values()))
 
 
+def _run_to_end(job: SnapshotJob, run: Run) -> None:
+    job.start(run).awaitTermination()
+    if not job.table.exists():
+        # A topic that is still empty gives no batch, and so no table for the next job.
+        job.table.replace(job.result())
+
+
 def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames."""
     stacked = stack(*one_row_frames)

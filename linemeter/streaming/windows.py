@@ -101,7 +101,8 @@ class SlidingChurnRate:
 def add_to_totals(table: ParquetTable, increments: DataFrame, batch_id: int) -> None:
     """Add a batch's increments to a keyed table of sums. A replay starts from the same sums."""
     sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
-    rows = stack(table.read(before=batch_id), increments.withColumn("_changed", F.lit(True)))
+    stored = table.read_matching(increments, before=batch_id)
+    rows = stack(stored, increments.withColumn("_changed", F.lit(True)))
     totals = rows.groupBy(*table.key).agg(*sums, F.bool_or("_changed").alias("_changed"))
     table.write_batch(totals.where("_changed"), batch_id)
 
@@ -112,7 +113,8 @@ class DailyChargesWithCutoff:
 
     A message is too late if one before it in its partition is stamped more than ``allowed`` after
     it. Spark's watermark would drop such messages, and would make the verdict depend on batch
-    boundaries and on other partitions. Each partition must arrive in offset order, as from Kafka.
+    boundaries and on other partitions. Each partition must arrive in offset order, as from Kafka;
+    a batch that goes back behind an earlier one stops the job.
     """
 
     charges: Topic
@@ -144,10 +146,15 @@ class DailyChargesWithCutoff:
         return write_batches(messages, self._sort_out, run, [self.days, self.late, self.clocks])
 
     def _sort_out(self, batch: DataFrame, batch_id: int) -> None:
+        if (last := self.clocks.last_batch()) is not None and batch_id <= last:
+            return
         charge, is_late = F.col("total_day_charge"), F.col("is_late")
         lateness = micros_between(F.col("msg_ts"), F.col("newest_before"))
         # A partition's clock takes part as one more message, which stands for all earlier batches.
-        with cached(stack(self.clocks.read_last_batch(before=batch_id), batch)) as arrivals:
+        earlier = self.clocks.read_last_batch().withColumn("is_clock", F.lit(True))
+        with cached(stack(earlier, batch)) as arrivals:
+            if last is not None:
+                _require_offset_order(arrivals)
             judged = (
                 with_newest_before(arrivals)
                 .where(is_finite(charge))
@@ -170,3 +177,13 @@ class DailyChargesWithCutoff:
         """One row per day with a finite charge. The mean covers the charges that were on time."""
         mean = F.try_divide("on_time_total", "on_time_count").alias("avg_value")
         return self.days.read().select("usage_day", "on_time_count", mean, "late_count")
+
+
+def _require_offset_order(arrivals: DataFrame) -> None:
+    offset, is_clock = F.col("msg_offset"), F.col("is_clock").isNotNull()
+    ends = arrivals.groupBy("msg_partition").agg(
+        F.max(F.when(is_clock, offset)).alias("reached"),
+        F.min(F.when(~is_clock, offset)).alias("arrived"),
+    )
+    for partition, reached, arrived in ends.where("arrived <= reached").take(1):
+        raise ValueError(f"partition {partition} delivered offset {arrived} after {reached}")
