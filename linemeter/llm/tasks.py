@@ -19,7 +19,7 @@ from linemeter.storage import files
 from linemeter.storage.workspace import new_run_folder
 
 # Text handled at once. Working arrays take some twenty times as much.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 Columns = dict[str, object]
 
@@ -45,6 +45,8 @@ def map_partitions(
         bounded = (part for batch in batches for part in _slices(batch, batch_bytes))
         for columns in function(bounded):
             yield pa.RecordBatch.from_pydict(columns, output)
+            # A worker outlives its task, and Arrow would keep all that it has ever needed at once.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
