@@ -5,12 +5,14 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linemeter.defaults import CALL_QUOTA, CUTOVER
+from linemeter.plans import audit, erasure, statements
 from linemeter.plans.compaction import compact_by_day, folder_summary
 from linemeter.plans.plotting import series_from_folder
 from linemeter.queries.catalog import QUERIES
@@ -19,6 +21,7 @@ from linemeter.storage.csv import read_remaining_calls
 from linemeter.storage.jdbc import Database
 from linemeter.storage.parquet import ParquetStore
 from linemeter.storage.table import TableStore
+from linemeter.storage.upkeep import Upkeep
 from linemeter.streaming import core, customers, cutover, history, messages, scoring, suite, windows
 from linemeter.streaming.runner import Run
 
@@ -44,6 +47,7 @@ JOBS = {
     "subscriber-quota": messages.SubscriberQuota,
     "calls-charge-pairs": messages.CallsChargePairs,
     "customer-status": customers.CustomerStatus,
+    "calls-ledger": customers.CallsLedger,
     "activity-spells": customers.ActivitySpells,
     "quota-alerts": customers.QuotaAlerts,
     "churn-scoring": scoring.ChurnScoring,
@@ -83,16 +87,19 @@ class _Option(NamedTuple):
     open: Callable[[SparkSession, str, argparse.Namespace], Any] | None = None
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 _OPTIONS = {
     Topic: _Option("KAFKA_URL_OR_PATH", open=open_topic),
     TableStore: _Option("JDBC_URL_OR_PATH", open=open_store),
     DataFrame: _Option("PARQUET_PATH", open=lambda spark, path, _: spark.read.parquet(path)),
     str: _Option("TEXT"),
-    str | None: _Option("TEXT"),
     int: _Option("INTEGER", int),
     float: _Option("NUMBER", float),
     datetime: _Option("TIME_WITH_ZONE", datetime.fromisoformat),
-    timedelta: _Option("HOURS", lambda hours: timedelta(hours=float(hours))),
+    timedelta: _Option("HOURS", _hours),
     tuple[str, ...]: _Option("A,B", lambda names: tuple(names.split(","))),
 }
 
@@ -119,10 +126,17 @@ def _add_job(commands, name: str, job_class: type) -> None:
     parser.add_argument("--name", default=name.replace("-", "_"), help="the query's name")
     parser.add_argument("--every", help="keep running, with batches this far apart: '10 seconds'")
     parser.add_argument("--on-error", choices=("stop", "continue"), default="stop")
+    parser.add_argument("--upkeep-every", type=int, metavar="BATCHES", help="tidy Parquet tables")
+    parser.add_argument("--upkeep-file-bytes", type=int, default=Upkeep.file_bytes)
+    parser.add_argument("--upkeep-grace", type=_hours, metavar="HOURS", default=Upkeep.grace)
+    _add_connection_options(parser)
+    parser.set_defaults(action=_run_job, job_class=job_class)
+
+
+def _add_connection_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--max-batch-bytes", type=int, help="take an archive in bounded batches")
     parser.add_argument("--jdbc-properties", metavar="FILE", help="user, password and so on")
     parser.add_argument("--kafka-properties", metavar="FILE", help="options of the Kafka source")
-    parser.set_defaults(action=_run_job, job_class=job_class)
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,6 +145,9 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         value, opener = getattr(args, field.name), _OPTIONS[field.type].open
         values[field.name] = opener(spark, value, args) if opener else value
     job, run = args.job_class(**values), Run(args.name, args.checkpoint, args.every, args.on_error)
+    if args.upkeep_every:
+        upkeep = Upkeep(args.upkeep_every, args.upkeep_file_bytes, args.upkeep_grace)
+        run = dataclasses.replace(run, upkeep=upkeep)
     if args.command in JOB_GROUPS:
         job.run(run)
     else:
@@ -153,6 +170,45 @@ def _add_report(
     return parser
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare a remaining-calls table with its topic, and repair it if asked to."""
+    store, calls = open_store(spark, args.store, args), open_topic(spark, args.calls, args).read()
+    table = store.table(args.table_name, core.POSITIONED_REMAINING_SCHEMA)
+    findings = store.table(f"{args.table_name}_findings", audit.FINDING_SCHEMA)
+    return audit.audit(calls, table, findings, args.quota, args.repair)
+
+
+def _close_months(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Close the open months into final charge statements."""
+    charges = open_topic(spark, args.charges, args).read()
+    return statements.Books(spark, args.folder).close(charges, args.last_month, args.grace)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Erase the personal data of customers who left before a cut-off from the stored tables."""
+    data = erasure.CustomerData(spark, args.folder)
+    return data.summary(data.erase(args.cutoff))
+
+
+def _add_bookkeeping(commands) -> None:
+    auditing = _add_report(commands, "audit", _summary(_audit), _audit)
+    auditing.add_argument("--calls", required=True, metavar="KAFKA_URL_OR_PATH")
+    auditing.add_argument("--store", required=True, metavar="JDBC_URL_OR_PATH")
+    auditing.add_argument("--table-name", default=core.RemainingCallsToTable.table_name)
+    auditing.add_argument("--quota", type=int, default=CALL_QUOTA)
+    auditing.add_argument("--repair", action="store_true", help="else it is only reported")
+    closing = _add_report(commands, "close-months", _summary(_close_months), _close_months)
+    closing.add_argument("--charges", required=True, metavar="KAFKA_URL_OR_PATH")
+    closing.add_argument("--folder", required=True, help="the statements and their postings")
+    closing.add_argument("--last-month", required=True, type=date.fromisoformat, metavar="DATE")
+    closing.add_argument("--grace", type=_hours, metavar="HOURS", default=statements.GRACE)
+    for reading in (auditing, closing):
+        _add_connection_options(reading)
+    erasing = _add_report(commands, "erase", _summary(_erase), _erase)
+    erasing.add_argument("--folder", required=True, help="the folder of the stored tables")
+    erasing.add_argument("--cutoff", type=datetime.fromisoformat, default=CUTOVER)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="linemeter", description=__doc__)
@@ -192,6 +248,7 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("--table", required=True, help="the folder of the Parquet table")
     for upkeep in (series, summary, compact):
         upkeep.add_argument("--folder", required=True, help="the CSV folder")
+    _add_bookkeeping(commands)
     return parser
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linemeter.operators.bands import single_baseline
 from linemeter.plans import baselines, charges, sketches
+from linemeter.plans.statements import Books
 from linemeter.queries.one_off import OneOffRun
 from linemeter.sources.dataset import AVERAGE_SCHEMA, Dataset
 
@@ -87,3 +88,9 @@ def robust_average_charge(spark: SparkSession, data_dir: str) -> DataFrame:
 def fitted_charge_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three bands placed by the charges themselves, starting from the fixed ones."""
     return baselines.fitted_bands(Dataset(spark, data_dir).charges.read())
+
+
+def close_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's final statement per month, with late and corrected charges as adjustments."""
+    once = OneOffRun(spark, data_dir, "close_monthly_statements")
+    return Books(spark, once.output).close(once.data.charges.read())

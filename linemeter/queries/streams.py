@@ -1,9 +1,13 @@
 """The streaming jobs beyond the core six."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linemeter.queries.one_off import OneOffRun
-from linemeter.streaming.customers import ActivitySpells, CustomerStatus, QuotaAlerts
+from linemeter.storage.upkeep import Upkeep
+from linemeter.streaming.customers import ActivitySpells, CallsLedger, CustomerStatus, QuotaAlerts
 from linemeter.streaming.cutover import BackfilledDailyCharges, RemainingCallsFrom
 from linemeter.streaming.history import (
     BatchAndRunningAverage,
@@ -131,3 +135,16 @@ def stream_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spells of activity, separated by more than seven silent days."""
     once = OneOffRun(spark, data_dir, "stream_activity_spells")
     return once.drain(ActivitySpells(once.data.calls, once.output))
+
+
+def stream_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's calls from two tables whose files are merged and cleared while they grow.
+
+    Upkeep follows every fourth weekly batch and the last, without a grace period.
+    """
+    once = OneOffRun(spark, data_dir, "stream_table_upkeep")
+    upkeep, weeks = Upkeep(every=4, grace=timedelta(0)), once.weekly(once.data.calls)
+    job, once.run = CallsLedger(weeks.topic, once.output), replace(once.run, upkeep=upkeep)
+    once.drain_in_instalments(job, weeks)
+    upkeep.tidy(job.tables)
+    return job.result()

@@ -26,6 +26,8 @@ SCHEMAS = {
     "calls_topic": MESSAGES,
     "charge_topic": MESSAGES,
     "churn_topic": MESSAGES,
+    "partner_calls_topic": MESSAGES,
+    "partner_charge_topic": MESSAGES,
     "stored_average": pa.schema({"avg_value": pa.float64()}),
     "subscribers": pa.schema(
         {

@@ -16,6 +16,8 @@ TABLES = (
     "calls_topic",
     "charge_topic",
     "churn_topic",
+    "partner_calls_topic",
+    "partner_charge_topic",
     "stored_average",
     "subscribers",
     "roster_lines",

@@ -6,6 +6,7 @@ from linemeter import cli
 from linemeter.plans.compaction import daily_table
 from linemeter.queries.expected import expected_sql
 from linemeter.sources.dataset import AVERAGE_SCHEMA
+from linemeter.storage.parquet import ParquetTable
 from linemeter.storage.stores import embedded_database
 from tests.datasets import deliver, payloads
 from tests.support import assert_matches_sql, assert_rows
@@ -19,7 +20,10 @@ def topic(tmp_path) -> str:
     return str(tmp_path / "topic")
 
 
-@pytest.mark.parametrize("command", [*cli.JOBS, *cli.JOB_GROUPS, "query", "series", "compact"])
+REPORTS = ["query", "series", "compact", "audit", "close-months", "erase"]
+
+
+@pytest.mark.parametrize("command", [*cli.JOBS, *cli.JOB_GROUPS, *REPORTS])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main([command, "--help"])
@@ -50,11 +54,30 @@ def test_chained_jobs_write_to_a_database(spark, topic, tmp_path):
     assert_rows(database.table("percentage_data", "above_count BIGINT").read(), [(1,)])
 
 
-def test_an_archive_can_be_taken_in_steps(topic, tmp_path):
+def test_an_archive_can_be_taken_in_steps(spark, topic, tmp_path):
     deliver(tmp_path / "topic", payloads("True", start=3))
     options = [f"--churn={topic}", f"--folder={tmp_path}/log", f"--checkpoint={tmp_path}/c"]
     cli.main(["churn-totals-history", *options, "--max-batch-bytes=1"])
-    assert sorted(path.name for path in (tmp_path / "log").iterdir()) == ["batch=0", "batch=1"]
+    log = ParquetTable(spark, str(tmp_path / "log"), "message_count BIGINT")
+    assert log.last_batch() == 1 and log.read().count() == 2
+
+
+def test_a_job_with_upkeep_and_an_audit_of_its_table(spark, topic, tmp_path):
+    deliver(tmp_path / "topic", payloads("40", start=3))
+    options = [f"--calls={topic}", f"--store={tmp_path}/tables"]
+    upkeep = ["--max-batch-bytes=1", "--upkeep-every=2", "--upkeep-grace=0"]
+    cli.main(["remaining-calls-table", *options, f"--checkpoint={tmp_path}/c", *upkeep])
+    assert len(list((tmp_path / "tables" / "remaining_calls").glob("segment=*"))) == 1
+    cli.main(["audit", *options, "--quota=500", "--repair", f"--output={tmp_path}/found"])
+    found = spark.read.parquet(f"{tmp_path}/found").select("finding", "remaining_calls")
+    assert_rows(found, [("wrong", 490), ("wrong", 470), ("wrong", 460)])
+
+
+def test_closing_a_month(spark, topic, tmp_path):
+    options = [f"--charges={topic}", f"--folder={tmp_path}/books", "--last-month=2024-01-01"]
+    cli.main(["close-months", *options, f"--output={tmp_path}/closed"])
+    closed = spark.read.parquet(f"{tmp_path}/closed").drop("statement_month")
+    assert_rows(closed, [("C1", 1, 30.0, 0.0)])
 
 
 def test_a_query_by_name(spark, awkward_dir, tmp_path):

@@ -147,6 +147,46 @@ def test_input_that_vanishes_before_it_is_read(
             drain(job, run)
 
 
+@pytest.mark.parametrize(("first_kept", "lost"), [(3, False), (6, True)])
+def test_an_archive_that_has_expired_past_the_next_offset(
+    topic, store, run, tmp_path, first_kept, lost
+):
+    job = core.AverageCharge(topic, store)
+    drain(job, run)
+    deliver(tmp_path / "topic", payloads("60", start=first_kept) + payloads("30", start=50))
+    (tmp_path / "topic" / "0.parquet").unlink()
+    if lost:
+        with pytest.raises(FileNotFoundError, match="offsets 3 to 5 of partition 0 vanished"):
+            drain(job, run)
+    else:
+        assert_rows(drain(job, run), [(30.0,)])
+
+
+def test_a_gap_between_two_runs_is_not_an_expired_archive(topic, store, run, tmp_path):
+    job = core.AverageCharge(topic, store)
+    drain(job, run)
+    deliver(tmp_path / "topic", payloads("60", start=9))
+    assert_rows(drain(job, run), [(30.0,)])
+
+
+def test_chained_jobs_count_again_when_the_mean_has_moved(topic, store, run, tmp_path):
+    jobs = AverageThenCounts(topic, store)
+    jobs.run(run)
+    assert_rows(jobs.result(), [(15.0, 1, 1, 0)])
+    deliver(tmp_path / "topic", payloads("60", "30", start=3))
+    for _ in range(2):
+        jobs.run(run)
+        assert_rows(jobs.result(), [(30.0, 1, 2, 1)])
+
+
+def test_a_job_that_cannot_start_stops_no_other(spark, topic, store, run):
+    counts, totals = core.ChargeCounts(topic, store), core.ChurnTotals(topic, store)
+    with pytest.raises(JobsFailed, match="no baseline table") as failure:
+        run_together(spark, [(counts, run.part("counts")), (totals, run.part("totals"))])
+    assert list(failure.value.errors) == [f"{run.name}_counts"]
+    assert_rows(totals.result(), [(1, 0)])
+
+
 def test_a_strict_read_stops_at_each_first_gap(spark, caplog):
     offsets = {0: [5, 6, 8, 9, 20], 1: [3, 4]}
     messages = [

@@ -155,7 +155,8 @@ def test_unreadable_charges_are_under_the_fixed_band(spark):
 )
 def test_unreadable_charges_count_nowhere_around_a_baseline(spark, baselines, expected):
     messages = frame(spark, payloads(*CHARGES_AROUND_100))
-    assert_rows(core.charge_counts(messages, baselines), [expected])
+    stored = frame(spark, [(value,) for value in baselines], "stored_average")
+    assert_rows(core.charge_counts(messages, bands.Baselines.pin(stored)), [expected])
 
 
 def test_band_filters_split_the_readable_charges(spark):
@@ -173,12 +174,14 @@ def test_the_two_band_formulas_keep_their_own_rounding(spark):
 
 
 def test_a_baseline_table_without_exactly_one_row_is_reported(spark, caplog):
-    assert bands.read_baselines(frame(spark, [(1.0,)], "stored_average")) == [1.0]
+    bands.Baselines.pin(frame(spark, [(1.0,)], "stored_average"))
     assert not caplog.records
-    assert bands.read_baselines(frame(spark, [], "stored_average")) == []
+    bands.Baselines.pin(frame(spark, [], "stored_average"))
     assert "holds 0 rows" in caplog.text
-    with pytest.raises(ValueError, match="more than"):
-        bands.read_baselines(spark.range(5000).select(F.col("id").alias("avg_value")))
+    many = bands.Baselines.pin(spark.range(5000).select(F.col("id").alias("avg_value")))
+    assert "holds 5000 rows" in caplog.text
+    judged = bands.attach_baseline(spark.range(3), many)
+    assert_rows(judged, [(row, float(value)) for row in range(3) for value in range(5000)])
 
 
 def test_periods_are_those_of_utc(spark):

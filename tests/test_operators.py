@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from linemeter.operators import ordinals
 from linemeter.operators.offsets import offset_gaps, start_offsets
-from linemeter.operators.ordered import SLICE, OrderedGroups, Running
+from linemeter.operators.ordered import PART, SLICE, OrderedGroups, Running
 from linemeter.operators.skew import lookup, pair_up
+from linemeter.plans.plotting import density_grid
 from tests.datasets import at, frame, message
 from tests.support import assert_rows, rows_of
 
@@ -127,18 +128,28 @@ def test_ordinals_have_no_gaps_where_offsets_have(positioned, positions):
     assert_rows(ordinals.with_ordinal(positioned), [(*p, n) for n, p in enumerate(positions, 1)])
 
 
-@pytest.mark.parametrize("max_landmarks", [ordinals.MAX_LANDMARKS, 10])
-def test_ordinals_of_some_messages(positioned, positions, monkeypatch, max_landmarks):
-    monkeypatch.setattr(ordinals, "MAX_LANDMARKS", max_landmarks)
+def test_ordinals_of_some_messages(positioned, positions):
     chosen = positioned.where(F.col("msg_offset") % 7 == 0)
     expected = [(*p, n) for n, p in enumerate(positions, 1) if p[1] % 7 == 0]
     assert_rows(ordinals.ordinals_of(chosen, positioned), expected)
 
 
-def test_positions_at_given_numbers(positioned, positions):
-    asked = [1, 2, 2, 901, 902, len(positions), len(positions) + 1]
-    found = [tuple(value.values()) for value in ordinals.positions_at(positioned, asked).values]
-    assert found == [positions[number - 1] for number in asked[:-1]]
+@pytest.mark.parametrize("spacing", [2**18, 2**30])
+def test_sparse_offsets_are_numbered_with_a_small_summary(spark, spacing):
+    count = 30_000
+    rows = spark.range(count).selectExpr("0 AS msg_partition", f"id * {spacing} AS msg_offset")
+    expected = [(0, n * spacing, n + 1) for n in range(count)]
+    assert_rows(ordinals.with_ordinal(rows), expected)
+    assert_rows(ordinals.ordinals_of(rows, rows), expected)
+    order = ordinals.topic_order()
+    blocks = order.with_slice(rows).select(F.col(SLICE).alias(PART))
+    assert blocks.select(order.coarser).distinct().count() == 1 + (count * spacing >> 38)
+
+
+def test_a_grid_with_more_columns_than_points(spark):
+    calls = frame(spark, [message("5", offset) for offset in (3, 70, 2**40)])
+    grid = density_grid(calls, columns=3_000_000)
+    assert_rows(grid, [(0, 990, 1), (1_000_000, 990, 1), (2_000_000, 990, 1)])
 
 
 def test_gaps_equal_brute_force(positioned, positions):

@@ -136,12 +136,64 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, r
     assert_rows(table.read(), [])
     table.write_batch(rows(("a", 1.0), ("a", 2.0), ("b", 1.0)), 0)
     table.write_batch(rows(("c", 1.0)), 1)
+    merged_later = {Path(name).parent.name for name in table.read().inputFiles()}
     table.write_batch(rows(("a", 3.0)), 2)
     table.write_batch(rows(("b", 4.0), ("b", 5.0)), 3)
     assert_rows(table.read(), [("a", 3.0), ("b", 4.0), ("b", 5.0), ("c", 1.0)])
     assert_rows(table.read(before=2), [("a", 1.0), ("a", 2.0), ("b", 1.0), ("c", 1.0)])
-    assert not any("batch=0" in path or "batch=1" in path for path in table.read().inputFiles())
-    assert sorted(Path(folder).name for folder in table.superseded()) == ["batch=0", "batch=1"]
+    assert not merged_later & {Path(name).parent.name for name in table.read().inputFiles()}
+    assert {Path(p).name for p in table.superseded() if "segment=" in p} == merged_later
+
+
+def test_a_patch_replaces_all_rows_of_its_keys_and_takes_no_batch(spark, database, tmp_path):
+    for store in (database, ParquetStore(spark, str(tmp_path))):
+        table = store.table("patched", "id INT, amount INT")
+        for batch_id, values in enumerate([[(1, 1), (1, 1), (2, 2)], [(3, 3)]]):
+            table.write_batch(spark.createDataFrame(values, table.schema), batch_id)
+        table.patch(spark.createDataFrame([(1, 10), (4, None)], table.schema), ["id"])
+        assert_rows(table.read(), [(1, 10), (2, 2), (3, 3), (4, None)])
+        assert table.last_batch() == 1
+
+
+def test_file_operations_and_segments_do_not_grow_with_the_batches(spark, tmp_path, monkeypatch):
+    table = ParquetTable(spark, str(tmp_path), "id BIGINT", compact_every=4)
+    resolve, operations = files._resolve, []
+
+    def counted(*args):
+        operations[-1] += 1
+        return resolve(*args)
+
+    monkeypatch.setattr(files, "_resolve", counted)
+    for batch_id in range(36):
+        operations.append(0)
+        table.write_batch(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    assert sum(operations[-16:]) <= sum(operations[4:20])
+    assert operations[-1] == operations[1] and len(table.read().inputFiles()) <= 9
+    assert_rows(table.read(), [(n,) for n in range(36)])
+    assert_rows(table.read_last_batch(before=30), [(29,)])
+
+
+@pytest.mark.parametrize("hint", [None, "", "0"])
+def test_a_lost_or_stale_hint_hides_no_version(spark, tmp_path, rows, hint):
+    table = ParquetTable(spark, str(tmp_path), SCHEMA)
+    for batch_id in range(3):
+        table.write_batch(rows(("a", 1.0)), batch_id)
+    latest = tmp_path / "_versions" / "latest"
+    if hint is None:
+        latest.unlink()
+    else:
+        latest.write_text(hint)
+    assert table.last_batch() == 2 and table.read().count() == 3
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    key = ("id",)
+    table = ParquetTable(spark, str(tmp_path), "id BIGINT, n INT", key, (), key, bucket_bytes=4000)
+    table.write_batch(spark.range(20_000).withColumn("n", F.lit(0)), 0)
+    table.write_batch(spark.range(2).withColumn("n", F.lit(1)), 1)
+    found = table.read_matching(spark.range(1, 3))
+    assert_rows(found.where("id IN (1, 2)"), [(1, 1), (2, 0)])
+    assert found.count() < 20_000 / 8 and table.read().count() == 20_000
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path, rows):

@@ -5,14 +5,16 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from linemeter.operators.records import POSITION
 from linemeter.plans import core as measures
 from linemeter.plans.charges import decoded_records
+from linemeter.queries.catalog import QUERIES
 from linemeter.queries.expected import expected_sql
 from linemeter.sources.dataset import AVERAGE_SCHEMA, Dataset
 from linemeter.sources.topics import ArchivedTopic
-from linemeter.storage.parquet import ParquetStore
+from linemeter.storage.parquet import ParquetStore, ParquetTable
 from linemeter.storage.stores import embedded_database
 from linemeter.streaming import core, customers, cutover, history, messages, windows
 from linemeter.streaming.runner import Job, Run, drain, write_files
@@ -56,6 +58,17 @@ class Setup:
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
+    def plan_next_batch_at_time_of_first(self, job: Job) -> None:
+        """Leave the second batch planned but not stored, by a clock that has stepped back."""
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(ParquetTable, "write_batch", lambda *_: 1 / 0)
+            drain(job, self.run)
+        offsets = self.folder / "checkpoint" / "offsets"
+        first, second = ((offsets / name).read_text().split("\n") for name in "01")
+        (offsets / "1").write_text("\n".join([*first[:2], *second[2:]]))
+        for checksum in offsets.glob("*1.crc"):
+            checksum.unlink()
+
     def drain_twice(self, job: Job):
         """Take what has arrived, and then replay that batch."""
         job.start(self.run).awaitTermination()
@@ -95,6 +108,7 @@ JOBS = {
         s.charges, s.output
     ),
     "stream_customer_status_upsert": lambda s: customers.CustomerStatus(s.churn, s.output),
+    "stream_table_upkeep": lambda s: customers.CallsLedger(s.calls, s.output),
     "stream_activity_spells": lambda s: customers.ActivitySpells(s.calls, s.output),
     "stream_quota_alerts": lambda s: customers.QuotaAlerts(s.calls, s.output),
 }
@@ -237,12 +251,78 @@ def test_clean_and_quarantined_messages_are_all_messages(setup):
     )
 
 
-def test_retention_bounds_the_state_of_deduplication(setup):
-    job = messages.RemainingCallsOnce(setup.calls, setup.output, retention="2 days")
-    setup.send("calls_topic", [message("1", 0, ts="2024-01-01"), message("2", 1, ts="2024-01-10")])
+def test_only_copies_are_dropped_however_late_and_whatever_the_clock_says(setup):
+    job = messages.RemainingCallsOnce(setup.calls, setup.output)
+    setup.send("calls_topic", [message("1", 0, ts="2024-01-01"), message("2", 1, ts="2025-01-10")])
     drain(job, setup.run)
-    setup.send("calls_topic", [message("2", 2, ts="2024-01-10"), message("3", 3, ts="2024-01-02")])
-    assert_rows(drain(job, setup.run).select("total_day_calls"), [(1,), (2,)])
+    setup.send("calls_topic", [message("1", 2, ts="2024-01-01"), message("3", 3, ts="2020-01-02")])
+    setup.plan_next_batch_at_time_of_first(job)
+    assert_rows(drain(job, setup.run).select("total_day_calls"), [(1,), (2,), (3,)])
+
+
+@pytest.mark.parametrize("name", ["charge_counts_vs_stored_average", "route_charges_by_band"])
+def test_a_baseline_table_of_many_rows_is_reported_and_used(spark, tmp_path, caplog, name):
+    tables = {"charge_topic": payloads("100", "700"), "stored_average": [(n,) for n in range(1001)]}
+    data_dir = datasets.write_dataset(tmp_path, **tables)
+    assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
+    assert "holds 1001 rows" in caplog.text
+
+
+def test_the_late_cutoff_refuses_offsets_that_go_back(setup):
+    job = windows.DailyChargesWithCutoff(setup.charges, setup.output)
+    setup.send("charge_topic", [message("1", 5), message("1", 0, partition=1)])
+    drain(job, setup.run)
+    setup.send("charge_topic", [message("1", 4), message("1", 1, partition=1)])
+    with pytest.raises(StreamingQueryException, match="partition 0 delivered offset 4 after 5"):
+        drain(job, setup.run)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_quota_alerts", "stream_activity_spells", "stream_calls_charge_pairs"]
+)
+def test_a_small_batch_reads_little_of_a_large_history(setup, monkeypatch, tmp_path, name):
+    def reports(customers: range, day: int) -> list:
+        ts = at("2024-01-15") + timedelta(minutes=day)
+        return [message("600", 10**6 * day + n, f"C{n}", ts) for n in customers]
+
+    read, original = [], ParquetTable.read_matching
+
+    def counted(table, rows, before=None):
+        found = original(table, rows, before)
+        read[-1] += found.count()
+        return found
+
+    def small_buckets(table, *args, **options):
+        initialize(table, *args, **options | {"bucket_bytes": 3000, "compact_every": 3})
+
+    initialize = ParquetTable.__init__
+    monkeypatch.setattr(ParquetTable, "__init__", small_buckets)
+    monkeypatch.setattr(ParquetTable, "read_matching", counted)
+    history, job, sent = 12_000, JOBS[name](setup), []
+    # Each small batch has one customer's next report and another's late one.
+    small = (reports(range(n, n + 1), 10 + n) + reports(range(50 + n, 51 + n), n) for n in range(6))
+    for batch in (reports(range(history), 9), *small):
+        read.append(0)
+        sent += batch
+        setup.send("calls_topic", batch)
+        setup.send("charge_topic", batch)
+        result = drain(job, setup.run)
+    assert max(read[2:]) < history / 5
+    data_dir = datasets.write_dataset(tmp_path / "all", calls_topic=sent, charge_topic=sent)
+    assert_matches_sql(result, expected_sql(name), data_dir)
+
+
+def test_reports_in_order_need_no_history(setup, monkeypatch):
+    job = customers.QuotaAlerts(setup.calls, setup.output)
+    original, tables = ParquetTable.read_matching, []
+    monkeypatch.setattr(
+        ParquetTable, "read_matching", lambda t, *a, **k: tables.append(t) or original(t, *a, **k)
+    )
+    for offset, calls in enumerate(["600", "-200", "500", "100", "7"]):
+        setup.send("calls_topic", [message(calls, offset)])
+        result = drain(job, setup.run)
+    assert_rows(result.select("used_calls", "report_no"), [(1000, 4)])
+    assert job.reports not in tables
 
 
 def test_a_partner_is_found_however_late_and_only_once(setup):
