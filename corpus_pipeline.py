@@ -7,6 +7,9 @@ A null text counts as empty, and an empty table passes through. Verdicts are giv
 rows that share an id share its verdict, and a row without an id is known by its text.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,13 +71,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents. The result lasts as long as the application."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, args.data).write.parquet(args.output)
+
+
 def _key() -> Column:
     """The id, or for a row without one a hash of its text that is larger than any usual id."""
     stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + 2**62
@@ -94,3 +107,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Stored first, the rejected ids have a known size and are broadcast only if that is small."""
     keys = stored(rejected.select(F.col("doc_id").alias("key")).distinct(), "rejected")
     return _keyed_rows(docs).join(keys, "key", "left_anti").select("row.*")
+
+
+if __name__ == "__main__":
+    main()

@@ -19,7 +19,8 @@ def smallest_ids(members: DataFrame, links: DataFrame) -> DataFrame:
     """
     labelled = stored(_component_labels(links).join(members, "node"), "components")
     smallest = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
-    return labelled.join(smallest, "component").select("node", "component_id")
+    # Spark splits a huge component's part of a join only if both sides come straight from tables.
+    return labelled.join(stored(smallest, "smallest"), "component").select("node", "component_id")
 
 
 def roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from linemeter.llm.multi_index import MultiIndex
 from linemeter.storage.workspace import stored
 
 # The codebooks are fitted on at most so many numbers, and recall is measured for so many queries.
-SAMPLE_VALUES = 4_000_000
+SAMPLE_VALUES = 2_000_000
 RECALL_QUERIES = 500
 CELL_SIZE = 512
 TILE_SIZE = 1024
@@ -49,6 +49,7 @@ def near_duplicates(
     label_col: str | None = "label",
     cell_size: int = CELL_SIZE,
     tile_size: int = TILE_SIZE,
+    sample_values: int = SAMPLE_VALUES,
 ) -> DataFrame:
     """Link vectors of equal label and length whose cosine is at least ``threshold``.
 
@@ -58,6 +59,9 @@ def near_duplicates(
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
     has a null or non-finite component; such a row is kept. Repeated rows are copies of each other.
     Without a ``label_col`` all rows are compared. An empty table gives an empty result.
+
+    The codebooks are fitted on a sample of at most ``sample_values`` numbers, and every row is
+    indexed. ``cell_size`` and ``tile_size`` only divide the work.
     """
     if not 0 < threshold <= 1 or not 0 < target_recall <= 1:
         raise ValueError("the threshold and the target recall must lie above 0 and not above 1")
@@ -80,7 +84,7 @@ def near_duplicates(
     distinct = stored(distinct, "vectors")
 
     classes = distinct.select("digest", "node", "id", "copies")
-    plan = plan_search(distinct, threshold, target_recall, cell_size)
+    plan = plan_search(distinct, threshold, target_recall, cell_size, sample_values)
     if plan is None:
         classes = classes.withColumns({"linked": F.lit(0), "component_id": F.col("id")})
     else:
@@ -102,13 +106,13 @@ def near_duplicates(
 
 
 def plan_search(
-    distinct: DataFrame, threshold: float, target_recall: float, cell_size: int
+    distinct: DataFrame, threshold: float, target_recall: float, cell_size: int, sample_values: int
 ) -> SearchPlan | None:
     """Fit the index on a sample and choose the number of steps; ``None`` without vectors."""
     count, widest = distinct.agg(F.count("*"), F.max("width")).first()
     if not count:
         return None
-    wanted = max(SAMPLE_VALUES // widest, RECALL_QUERIES)
+    wanted = max(sample_values // widest, RECALL_QUERIES)
     # Digests are uniform, so those below a bound are a sample that does not depend on the layout.
     share = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("long") / 2**48
     drawn = distinct.where(share < 1.1 * wanted / count).orderBy("digest").limit(wanted)
@@ -225,12 +229,9 @@ def _search(distinct: DataFrame, plan: SearchPlan, threshold: float, tile_size:
 
     residents = dealt(visits.where(at_home), "resident", "visitor", F.col("route"))
     visitors = dealt(visits, "visitor", "resident", F.lit(None).cast("array<long>"))
-    return tasks.map_groups(
-        residents.unionByName(visitors),
-        [*_CELL, "resident_tile", "visitor_tile"],
-        partial(_verify, threshold),
-        "node long, linked long, root long",
-    )
+    tile = [*_CELL, "resident_tile", "visitor_tile"]
+    tiles, verify = residents.unionByName(visitors).repartition(*tile), partial(_verify, threshold)
+    return tasks.map_groups(tiles, tile, verify, "node long, linked long, root long")
 
 
 def _verify(threshold: float, tile: pa.Table) -> tasks.Columns:

@@ -34,3 +34,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def running_sum(values: Column) -> Column:
     """Element i is the sum of the first i + 1 values."""
     return running(values, lambda earlier, own: earlier + own)
+
+
+def concatenated(parts: Column) -> Column:
+    """An array of binary values as one. Joining them as text copies the bytes unchecked, once."""
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")

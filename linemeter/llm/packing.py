@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from linemeter.llm import arrays, tasks
 from linemeter.llm.corpus import in_shards, texts
+from linemeter.llm.expressions import concatenated
 from linemeter.llm.tokenizer import TokenizerFile
 from linemeter.storage.workspace import stored
 
@@ -121,7 +122,6 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = pieces.repartition("sequence_id").groupBy("sequence_id").agg(parts)
-    content = F.aggregate("parts.ids", F.lit(b""), lambda ids, piece: F.concat(ids, piece))
 
     def padded(batch: pa.RecordBatch) -> tasks.Columns:
         ids, bounds = arrays.from_binary(batch["content"], "<i4")
@@ -134,7 +134,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     return tasks.map_batches(
         sequences.select(
             "sequence_id",
-            content.alias("content"),
+            concatenated(F.col("parts.ids")).alias("content"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         ),

@@ -163,25 +163,24 @@ def scan(
 def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
     """The text with each run of overlapping secrets replaced by ``mask``; unchanged without any."""
 
-    def rebuild(characters: Column, reached: Column) -> Column:
+    def rebuild(wide: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            part = F.slice(characters, (start + 1).cast("int"), (end - start).cast("int"))
-            return F.array_join(part, "")
+            part = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            # The decoder takes away one leading byte-order mark, which must not be the text's own.
+            return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), part), "UTF-32")
 
         def lead_up(secret: Column, i: Column) -> Column:
             last_end = F.when(i > 0, reached[i - 1]).otherwise(0)
             is_new = (i == 0) | (secret["start"] >= last_end)
             return F.when(is_new, F.concat(between(last_end, secret["start"]), F.lit(mask)))
 
-        rest = between(F.element_at(reached, -1), F.size(characters))
+        rest = between(F.element_at(reached, -1), F.length(wide) / 4)
         return F.concat(F.array_join(F.transform(secrets, lead_up), ""), rest)
 
-    # Characters are taken from an array because a substring is found by counting from the start.
+    # With four bytes for each code point, a position is found without counting from the start.
     cleaned = let(
-        F.split(F.make_valid_utf8(text), ""),
-        lambda characters: let(
-            running(secrets["end"], F.greatest), lambda reached: rebuild(characters, reached)
-        ),
+        F.encode(F.make_valid_utf8(text), "UTF-32"),
+        lambda wide: let(running(secrets["end"], F.greatest), lambda ends: rebuild(wide, ends)),
     )
     return F.when(F.size(secrets) > 0, cleaned).otherwise(text)
 

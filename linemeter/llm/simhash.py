@@ -64,11 +64,11 @@ def near_duplicates(
     classes = stored(classes, "classes")
     links = fingerprint_links(classes.select(F.col("node").alias("bits")), radius)
     labelled = classes.join(components.smallest_ids(classes, links), "node", "left")
-    return prints.join(labelled, F.col("bits") == F.col("node")).select(
-        "doc_id",
-        F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-        F.coalesce("component_id", "id").alias("component_id"),
-    )
+    component = F.coalesce("component_id", "id").alias("component_id")
+    # Stored, so that Spark can split the join for a fingerprint that very many documents share.
+    labelled = stored(labelled.select(F.col("node").alias("bits"), component), "labels")
+    fingerprint = F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint")
+    return prints.join(labelled, "bits").select("doc_id", fingerprint, "component_id")
 
 
 def fingerprint_links(
@@ -89,7 +89,9 @@ def fingerprint_links(
     cells = stored(cells, "cells")
     tiles = (
         keyed.join(cells, [*_GROUP, "ones"])
-        .groupBy(*_GROUP, "ones", F.pmod(F.xxhash64("bits"), F.col("tiles")).alias("tile"))
+        .withColumn("tile", F.pmod(F.xxhash64("bits"), F.col("tiles")))
+        .repartition(*_GROUP, "ones", "tile")
+        .groupBy(*_GROUP, "ones", "tile")
         .agg(F.collect_list("bits").alias("members"))
     )
     tiles = stored(tiles, "tiles")

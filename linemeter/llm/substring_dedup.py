@@ -17,6 +17,7 @@ once. The texts are shuffled once, into their groups, and all three steps read t
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -64,11 +65,7 @@ def remove_repeats(
     buckets = tasks.partition_count(spark, groups, GROUPS_PER_BUCKET)
     search = _Search(window, buckets)
     group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))
-
-    def dealt(rows: DataFrame, key: str) -> DataFrame:
-        """Evenly: hashing these few, large keys would give some tasks several times their share."""
-        return rows.withColumn(key, F.col(key).cast("int")).repartitionById(buckets, key)
-
+    dealt = partial(tasks.dealt, partitions=buckets)
     grouped = dealt(rows.withColumn("group", group), "group")
     probes = tasks.map_groups(grouped, ["group"], search.probe, _PROBES)
     hits = tasks.map_groups(dealt(probes, "bucket"), ["bucket"], _find_hits, _PROBES)

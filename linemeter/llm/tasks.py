@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,14 @@ def partition_count(spark: SparkSession, total: int, per_partition: int) -> int:
     return max(usual, math.ceil(total / per_partition))
 
 
+def dealt(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Deal the groups numbered by ``key`` over the partitions in turn.
+
+    Hashing so few, large groups would give some tasks several times their share.
+    """
+    return rows.withColumn(key, F.col(key).cast("int")).repartitionById(partitions, key)
+
+
 def map_partitions(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
@@ -109,7 +118,9 @@ def _supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.write(source, source.relative_to(package.parent))
-    path = f"{new_run_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
+    folder = new_run_folder(spark, "code")
+    path = f"{folder}/{package.name}-{uuid.uuid4().hex}.zip"
     files.write_bytes(spark, path, content.getvalue())
+    files.remove_at_exit(spark, folder)
     spark.sparkContext.addPyFile(path)
     _supplied_contexts.add(spark.sparkContext)

@@ -55,10 +55,10 @@ def count_tokens(
     blocks = stored(blocks, "pre-tokens")
     vocabulary = blocks.select("block", F.inline(F.arrays_zip("buckets", "parcels")))
     counts = tasks.map_groups(
-        vocabulary.toDF("block", "bucket", "pre_tokens").repartition(buckets, "bucket"),
+        tasks.dealt(vocabulary.toDF("block", "bucket", "pre_tokens"), "bucket", buckets),
         ["bucket"],
         partial(_count_pieces, tokenizer),
-        "block long, bucket long, pieces binary",
+        "block long, bucket int, pieces binary",
     )
     return tasks.map_group_pairs(
         blocks.drop("buckets", "parcels"),

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from linemeter.functions.literals import long_array
 from linemeter.llm import arrays, planes, tasks
 from linemeter.llm.corpus import in_shards, texts
+from linemeter.llm.expressions import concatenated
 from linemeter.llm.tokenizer import TokenizerFile
 from linemeter.storage.workspace import BULKY_ROWS
 
@@ -99,8 +100,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         )
 
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))["ids"]
-    joined = F.aggregate(in_order, F.lit(b""), lambda ids, piece: F.concat(ids, piece))
-    crossing = pieces(False).groupBy("doc_id", "start", "n_tokens").agg(joined.alias("ids"))
+    joined = concatenated(in_order).alias("ids")
+    crossing = pieces(False).groupBy("doc_id", "start", "n_tokens").agg(joined)
     return pieces(True).drop("offset").unionByName(crossing)
 
 
