@@ -3,8 +3,9 @@
 Each stage takes what the stage before it kept. All but the last return the columns that they were
 given, whatever those are, and ``run`` stores each result before the next stage reads it.
 
-A null text counts as empty, and an empty table passes through. Verdicts are given by ``doc_id``:
-rows that share an id share its verdict, and a row without an id is known by its text.
+In every stage a text is taken whole however long it is, a null text counts as empty, nulls in other
+columns stay as they are, and an empty table passes through. Verdicts are given by ``doc_id``: rows
+that share an id share its verdict, and a row without an id is known by its text.
 """
 
 import argparse
@@ -18,14 +19,21 @@ from linemeter.storage.workspace import stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects; without trusted documents, none."""
+    """Drop the documents that the classifier rejects.
+
+    Equal texts get the same verdict, and null or empty ones are scored as having no words. Without
+    trusted documents nothing is dropped.
+    """
     features = quality.document_features(_keyed_texts(docs))
     scores = quality.score(features, quality.train(features, queries.trusted_ids(spark, sf_dir)))
     return _without(docs, scores.where(F.col("score") < queries.MIN_QUALITY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, and one row of that id."""
+    """Keep the smallest id of each group of near copies.
+
+    All null, empty and blank texts form one group. Of rows that share an id, one stays.
+    """
     groups = simhash.near_duplicates(
         _keyed_texts(docs), queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE
     )
@@ -36,13 +44,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item's question or answer."""
+    """Drop the documents that hold a benchmark item's question or answer.
+
+    Null and empty texts stay, repeated rows go or stay together, and null items match nothing.
+    """
     items = queries.benchmark_items(spark, sf_dir)
     return _without(docs, decontamination.find_leaks(_keyed_texts(docs), items))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and correct ``n_chars``. All documents stay, the clean ones unchanged."""
+    """Mask every secret and correct ``n_chars``.
+
+    All rows stay, repeated ones too; those without a secret, null texts included, are unchanged.
+    """
     scanned = secret_scan.scan(docs.select("doc_id", "text", F.struct("*").alias("row")))
     masked = secret_scan.redacted(F.col("text"), F.col("secrets"))
     cleaned = scanned.select("row", masked.alias("text"), (F.size("secrets") > 0).alias("changed"))
@@ -57,7 +71,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of all documents as pieces of windows that all have the sources' mixture."""
+    """The token ids of all documents as pieces of windows that all have the sources' mixture.
+
+    A null or empty text is its end id alone, null sources share a queue, and repeats are packed.
+    """
     return queries.packed_pieces(docs)
 
 

@@ -1,6 +1,8 @@
 """Preparing text for language-model training: cleaning, deduplicating, tokenising and packing.
 
 Each operator is a module with functions from DataFrames to DataFrames. They read only the columns
-that they are told about, so other columns may have any name, and they treat a null text as empty.
+that they are told about, so other columns may have any name. They take a text whole however long
+it is, a null text as empty, and bytes that are not UTF-8 as U+FFFD.
+
 Intermediate tables go to the folder in ``spark.checkpoint.dir`` and outlive any executor.
 """

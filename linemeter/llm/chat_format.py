@@ -54,7 +54,8 @@ def rotate_perspectives(
     Turns go by their numbers, nulls last, and equal numbers by a hash of speaker and text. A row
     that is repeated exactly is rendered once. A null text is empty, and rows with a null id form
     one conversation. System turns and turns without a speaker are context only, so a conversation
-    of nothing else gives no row, like an empty table.
+    of nothing else gives no row, like an empty table. Turns of any length are rendered whole, and
+    other columns are ignored.
     """
     if max_turns < 1:
         raise ValueError("max_turns must be positive")

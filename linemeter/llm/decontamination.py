@@ -26,6 +26,7 @@ from linemeter.llm import arrays, tasks
 from linemeter.llm.corpus import texts, whole_text
 from linemeter.llm.wand import BlockMaxIndex
 from linemeter.llm.words import Words, covered, rolling_hashes
+from linemeter.operators.ordered import OrderedGroups, Running
 from linemeter.storage.workspace import stored
 
 # BM25's customary saturation of repeated terms and normalisation by length.
@@ -84,7 +85,8 @@ def find_leaks(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Null texts are empty, and an item of
     fewer than ``run_words`` words is too short to prove a leak. Null and repeated ids on either
-    side are passed through, a row for each. If either table is empty, so is the result.
+    side are passed through, a row for each. If either table is empty, so is the result. Texts of
+    any length are searched whole, and other columns are ignored.
     """
     spark, rows = documents.sparkSession, texts(documents, id_col, text_col)
     parsed = tasks.map_batches(
@@ -98,16 +100,12 @@ def find_leaks(
     )
     parsed = parsed.where(F.size("words") >= max(settings.run_words, settings.term_words))
     parsed = stored(parsed.withColumn("item", F.monotonically_increasing_id()), "test-items")
-    count, mean_terms, words = parsed.agg(
-        F.count("*"), F.avg(F.size("terms")), F.sum(F.size("words"))
-    ).first()
+    count, mean_terms = parsed.agg(F.count("*"), F.avg(F.size("terms"))).first()
     if not count:
         return spark.createDataFrame([], _LEAK)
-    postings = stored(_bm25_postings(parsed, count, mean_terms), "postings")
-
-    scans, leaks = -(-words // settings.words_per_scan), []
-    for scan in range(scans):
-        chosen = F.pmod(F.xxhash64("item"), F.lit(scans)) == scan
+    postings, leaks = stored(_bm25_postings(parsed, count, mean_terms), "postings"), []
+    for first, last in _scans(parsed, settings.words_per_scan):
+        chosen = F.col("item").between(first, last)
         part = _Benchmark(
             parsed.where(chosen).drop("terms").toArrow(), postings.where(chosen).toArrow(), settings
         )
@@ -140,6 +138,15 @@ def contamination_report(
     )
 
 
+def _scans(parsed: DataFrame, words_per_scan: int) -> list[tuple[int, int]]:
+    """Ranges of items that have at most so many words besides those of their last item."""
+    in_order = OrderedGroups.in_slices((), ["item"], F.shiftright("item", 16))
+    sizes = parsed.select("item", F.size("words").alias("size"))
+    placed = in_order.scan(sizes, before=Running.sum(F.col("size"), "before"))
+    scans = placed.groupBy(F.floor(F.zeroifnull("before") / words_per_scan))
+    return [(first, last) for _, first, last in scans.agg(F.min("item"), F.max("item")).collect()]
+
+
 def _bm25_postings(parsed: DataFrame, count: int, mean_terms: float) -> DataFrame:
     """``term``, ``item`` and the term's share of the item's BM25 score against itself."""
     terms = parsed.select("item", F.size("terms").alias("size"), F.explode("terms").alias("term"))

@@ -58,7 +58,8 @@ def near_duplicates(
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
     has a null or non-finite component; such a row is kept. Repeated rows are copies of each other.
-    Without a ``label_col`` all rows are compared. An empty table gives an empty result.
+    Without a ``label_col`` all rows are compared. Other columns are ignored, and an empty table
+    gives an empty result.
 
     The codebooks are fitted on a sample of at most ``sample_values`` numbers, and every row is
     indexed. ``cell_size`` and ``tile_size`` only divide the work.

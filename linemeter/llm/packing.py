@@ -84,6 +84,7 @@ def pack(
 
     A null or empty text is ``end_id`` alone, and a null source belongs to the shared queue. Null
     ids come first in their queue, repeated rows are all packed, and an empty table gives no rows.
+    A long text spans as many windows as it needs, and other columns are ignored.
     """
     if window < 1 or min([other_weight, *(weights or {}).values()]) <= 0:
         raise ValueError("the window and all weights must be positive")

@@ -66,7 +66,11 @@ class QualityModel:
 def document_features(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id`` and ``features`` of every row, from its whole text alone, computed once."""
+    """``doc_id`` and ``features`` of every row, from its whole text alone, computed once.
+
+    Null and repeated ids are passed through, other columns are ignored, and an empty table gives
+    no rows.
+    """
 
     def measure(batch: pa.RecordBatch) -> tasks.Columns:
         values = text_features.measure(batch["text"])

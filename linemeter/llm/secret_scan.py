@@ -136,6 +136,7 @@ def scan(
 
     Every row stays. A null or empty text has no secrets. A row without an id is not in the index
     and is tried against all rules, and rows that share an id are each scanned on their own.
+    Texts of any length are scanned whole, other columns pass through, and so does an empty table.
     """
     if index is None:
         index = build_index(documents, _trigrams(rules), id_col, text_col)

@@ -57,7 +57,8 @@ def near_duplicates(
 
     Documents link if their fingerprints differ in at most ``radius`` bits. Null, empty and blank
     texts all have fingerprint zero and link like any other. Every input row gives one row, also if
-    its id is repeated or null; ``component_id`` is null only for a group without any id.
+    its id is repeated or null; ``component_id`` is null only for a group without any id. Texts of
+    any length are hashed whole, other columns are ignored, and an empty table gives no rows.
     """
     prints = stored(fingerprints(documents, shingle_words, id_col, text_col), "fingerprints")
     classes = prints.groupBy(F.col("bits").alias("node")).agg(F.min("doc_id").alias("id"))

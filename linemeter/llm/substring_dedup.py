@@ -56,7 +56,8 @@ def remove_repeats(
     document ``source_doc_id``. Windows are judged on the input; repeats within a document stay.
 
     Every input row gives one row. A null or empty text has no words. Rows with the same id do not
-    count against each other, and a null id comes after all others.
+    count against each other, and a null id comes after all others. Texts of any length are
+    searched whole, other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -42,7 +42,8 @@ def count_tokens(
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each whole text, as the library would count.
 
     There is one row for each input row, also for null or repeated ids. A null or empty text has
-    no bytes and no tokens, and an empty table gives an empty result.
+    no bytes and no tokens, and an empty table gives an empty result. Nothing is truncated, and
+    other columns are ignored.
     """
     tokenizer, rows = TokenizerFile.read(tokenizer_path), texts(documents, id_col, text_col)
     buckets = tasks.partition_count(rows.sparkSession, text_bytes(rows), BUCKET_BYTES)

@@ -54,6 +54,7 @@ def write_token_files(
     ``plane_bits`` is 8 for byte planes or 1 for bit planes, and ``path`` must be new. A null or
     empty text is stored as ``end_id`` alone. Null ids come first and repeated rows are all stored,
     those of one id in an order that their texts decide. An empty table gives an empty folder.
+    A long text spans as many blocks as it needs, and other columns are ignored.
     """
     if plane_bits not in (1, 8) or block_ids < 1:
         raise ValueError("plane_bits must be 1 or 8, and block_ids positive")
