@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from linemeter.llm.tasks import partition_count
 
-# Text per partition where a corpus is sorted.
-SHARD_BYTES = 64 << 20
-
 
 def whole_text(column: str) -> Column:
     """The column as text: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -36,6 +33,6 @@ def in_shards(rows: DataFrame, *leading: str) -> DataFrame:
     A frequent leading value spans as many shards as it needs. Equal ids go by their texts' hashes.
     """
     order = [*leading, "doc_id", F.xxhash64("text")]
-    shards = partition_count(rows.sparkSession, text_bytes(rows), SHARD_BYTES)
+    shards = partition_count(rows.sparkSession, text_bytes(rows))
     ordered = rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     return ordered.withColumn("shard", F.spark_partition_id())

@@ -9,6 +9,7 @@ placed right at the threshold, which are the hardest to find.
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -190,15 +191,14 @@ def _recall_at_threshold(
 def _search(distinct: DataFrame, plan: SearchPlan, threshold: float, tile_size: int) -> DataFrame:
     """Per tile of a cell, each linked ``node``, to how many rows it is ``linked``, a ``root``."""
 
-    def visit(batch: pa.RecordBatch) -> tasks.Columns:
-        parts = (batch["vector"][at : at + 1024] for at in range(0, batch.num_rows, 1024))
-        points = (_unit_vectors(part, plan.index.width) for part in parts)
-        cells = np.concatenate([plan.index.traverse(part, plan.steps) for part in points])
-        route = arrays.to_list(cells.ravel(), np.arange(batch.num_rows + 1) * plan.steps)
-        return {**dict(zip(batch.schema.names, batch)), "route": route}
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        for part in (b.slice(at, 1024) for b in batches for at in range(0, b.num_rows, 1024)):
+            cells = plan.index.traverse(_unit_vectors(part["vector"], plan.index.width), plan.steps)
+            route = arrays.to_list(cells.ravel(), np.arange(part.num_rows + 1) * plan.steps)
+            yield {**dict(zip(part.schema.names, part)), "route": route}
 
     vector_type = distinct.schema["vector"].dataType.simpleString()
-    routed = tasks.map_batches(
+    routed = tasks.map_partitions(
         distinct.select("node", "label", "width", "copies", "vector"),
         visit,
         f"node long, label string, width int, copies long, vector {vector_type}, route array<long>",

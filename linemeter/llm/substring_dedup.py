@@ -61,12 +61,13 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    rows, spark = texts(documents, id_col, text_col), documents.sparkSession
-    groups = tasks.partition_count(spark, text_bytes(rows), group_bytes)
-    buckets = tasks.partition_count(spark, groups, GROUPS_PER_BUCKET)
-    search = _Search(window, buckets)
+    rows = texts(documents, id_col, text_col)
+    size = text_bytes(rows)
+    partitions = tasks.partition_count(documents.sparkSession, size)
+    groups = tasks.group_count(size, group_bytes, partitions)
+    search = _Search(window, tasks.group_count(size, GROUPS_PER_BUCKET * group_bytes, partitions))
     group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))
-    dealt = partial(tasks.dealt, partitions=buckets)
+    dealt = partial(tasks.dealt, partitions=partitions)
     grouped = dealt(rows.withColumn("group", group), "group")
     probes = tasks.map_groups(grouped, ["group"], search.probe, _PROBES)
     hits = tasks.map_groups(dealt(probes, "bucket"), ["bucket"], _find_hits, _PROBES)

@@ -21,16 +21,23 @@ from linemeter.storage.workspace import new_run_folder
 
 # Text handled at once. Working arrays take some twenty times as much.
 BATCH_BYTES = 2 << 20
+# The most text in a shuffled partition. A task takes it batch by batch or group by group.
+PARTITION_BYTES = 512 << 20
 
 Columns = dict[str, object]
 
 _supplied_contexts = weakref.WeakSet()
 
 
-def partition_count(spark: SparkSession, total: int, per_partition: int) -> int:
-    """Enough partitions for ``total`` units, and no fewer than the session's shuffles use."""
+def partition_count(spark: SparkSession, text_bytes: int) -> int:
+    """Enough partitions for so much text, and no fewer than the session's shuffles use."""
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(usual, math.ceil(total / per_partition))
+    return max(usual, math.ceil(text_bytes / PARTITION_BYTES))
+
+
+def group_count(text_bytes: int, group_bytes: int, partitions: int) -> int:
+    """The number of groups of about ``group_bytes`` that gives each partition equally many."""
+    return partitions * max(1, round(text_bytes / group_bytes / partitions))
 
 
 def dealt(rows: DataFrame, key: str, partitions: int) -> DataFrame:

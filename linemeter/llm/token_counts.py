@@ -25,7 +25,7 @@ from linemeter.llm.words import hash_strings
 from linemeter.storage.workspace import stored
 
 BLOCK_BYTES = 8 << 20
-# The text whose pre-tokens make up one task's share of the counting.
+# The text whose pre-tokens make up one bucket, which is counted in memory.
 BUCKET_BYTES = 32 << 20
 # Separates the pre-tokens of a parcel; UTF-8 never has this byte.
 _SEPARATOR = b"\xff"
@@ -46,7 +46,9 @@ def count_tokens(
     other columns are ignored.
     """
     tokenizer, rows = TokenizerFile.read(tokenizer_path), texts(documents, id_col, text_col)
-    buckets = tasks.partition_count(rows.sparkSession, text_bytes(rows), BUCKET_BYTES)
+    size = text_bytes(rows)
+    partitions = tasks.partition_count(rows.sparkSession, size)
+    buckets = tasks.group_count(size, BUCKET_BYTES, partitions)
     blocks = tasks.map_partitions(
         rows,
         partial(_summarize_blocks, tokenizer, buckets),
@@ -56,7 +58,7 @@ def count_tokens(
     blocks = stored(blocks, "pre-tokens")
     vocabulary = blocks.select("block", F.inline(F.arrays_zip("buckets", "parcels")))
     counts = tasks.map_groups(
-        tasks.dealt(vocabulary.toDF("block", "bucket", "pre_tokens"), "bucket", buckets),
+        tasks.dealt(vocabulary.toDF("block", "bucket", "pre_tokens"), "bucket", partitions),
         ["bucket"],
         partial(_count_pieces, tokenizer),
         "block long, bucket int, pieces binary",
