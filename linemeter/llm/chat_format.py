@@ -71,18 +71,29 @@ def rotate_perspectives(
         template.defused(whole_text(text_col)).alias("text"),
     )
     listed = F.array_sort(F.collect_set(F.struct(*_ORDER, "speaker", "text"))).alias("turns")
-    parts = _in_parts(rows, max_turns).repartition(*_CONVERSATION, "part")
+    # A fixed number of partitions, since Spark would merge them by their size before the rotation.
+    partitions = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = _in_parts(rows, max_turns).repartition(partitions, *_CONVERSATION, "part")
     dialogues = parts.groupBy(*_CONVERSATION, "part").agg(listed)
+    dialogues = dialogues.withColumn("turns", _as_others(template, F.col("turns")))
     speakers = F.array_distinct(F.filter("turns.speaker", lambda s: s != template.system_speaker))
-    views = dialogues.withColumn("speaker", F.explode(speakers))
-    views = views.withColumn("turns", F.transform("turns", lambda t: _as_seen(t, template)))
-    text = F.transform("turns", lambda t: F.concat(t["header"], t["body"], F.lit("\n")))
-    views = views.select(
+    own_header = f"{template.start}assistant\n"
+
+    def as_seen(turn: Column) -> Column:
+        header = F.when(_is_own(turn), own_header).otherwise(turn["header"])
+        return F.concat(header, turn["body"], F.lit("\n"))
+
+    def own_span(turn: Column, earlier: Column) -> Column:
+        # Each own turn so far has another header, which moves everything after it.
+        end = turn["end"] - 1 + (earlier + 1) * (len(own_header) - F.length(turn["header"]))
+        return F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end"))
+
+    views = dialogues.withColumn("viewer", F.explode(speakers)).select(
         F.when(F.col("has_id"), F.col("id")).alias("conv_id"),
         "part",
-        "speaker",
-        F.array_join(text, "").alias("text"),
-        let(F.col("turns"), _mask).alias("mask"),
+        F.col("viewer").alias("speaker"),
+        F.array_join(F.transform("turns", as_seen), "").alias("text"),
+        F.transform(F.filter("turns", _is_own), own_span).alias("mask"),
         F.size("turns").cast("long").alias("n_turns"),
     )
     masked = F.aggregate("mask", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
@@ -100,27 +111,25 @@ def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     return short.unionByName(ranked.withColumn("part", part).drop("rank"))
 
 
-def _as_seen(turn: Column, template: Template) -> Column:
-    """A turn's ``header`` and ``body`` from the point of view of the row's speaker."""
-    is_own = turn["speaker"].eqNullSafe(F.col("speaker"))
-    name = template.defused(F.coalesce(turn["speaker"], F.lit(template.unknown_speaker)))
-    role = (
-        F.when(is_own, "assistant")
-        .when(turn["speaker"] == template.system_speaker, "system")
-        .otherwise(F.concat(F.lit("user name="), F.regexp_replace(name, r"\s", "_")))
-    )
-    return F.struct(
-        is_own.alias("is_own"),
-        F.concat(F.lit(template.start), role, F.lit("\n")).alias("header"),
-        F.concat(turn["text"], F.lit(template.end)).alias("body"),
-    )
+def _as_others(template: Template, turns: Column) -> Column:
+    """Each turn's ``header`` and ``body`` as a bystander sees it, and where it then ends."""
+
+    def rendered(turn: Column) -> Column:
+        name = template.defused(F.coalesce(turn["speaker"], F.lit(template.unknown_speaker)))
+        user = F.concat(F.lit("user name="), F.regexp_replace(name, r"\s", "_"))
+        role = F.when(turn["speaker"] == template.system_speaker, "system").otherwise(user)
+        return F.struct(
+            turn["speaker"].alias("speaker"),
+            F.concat(F.lit(template.start), role, F.lit("\n")).alias("header"),
+            F.concat(turn["text"], F.lit(template.end)).alias("body"),
+        )
 
+    def with_ends(turns: Column) -> Column:
+        sizes = F.transform(turns, lambda t: F.length(t["header"]) + F.length(t["body"]) + 1)
+        return F.zip_with(turns, running_sum(sizes), lambda turn, end: turn.withField("end", end))
 
-def _mask(turns: Column) -> Column:
-    sizes = F.transform(turns, lambda turn: F.length(turn["header"]) + F.length(turn["body"]) + 1)
+    return let(F.transform(turns, rendered), with_ends)
 
-    def own_span(turn: Column, end: Column) -> Column:
-        start = end - 1 - F.length(turn["body"])
-        return F.when(turn["is_own"], F.struct(start.alias("start"), (end - 1).alias("end")))
 
-    return F.filter(F.zip_with(turns, running_sum(sizes), own_span), lambda span: span.isNotNull())
+def _is_own(turn: Column) -> Column:
+    return turn["speaker"].eqNullSafe(F.col("viewer"))
