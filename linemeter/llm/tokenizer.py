@@ -193,7 +193,7 @@ class _PieceTokenizer(Tokenizer):
     """A ``sentencepiece`` model. Texts are cut between characters that no piece joins."""
 
     # A private-use character on both sides keeps the library from adding or trimming spaces.
-    _FENCE = ""
+    _FENCE = "\ue000"
 
     def __init__(self, content: bytes):
         self._library = library = sentencepiece.SentencePieceProcessor(model_proto=content)

@@ -27,10 +27,10 @@ ODD_TEXTS = [
     "Two  WORDS",
     "  leading and trailing \n",
     "it's THEY'RE don't 'quoted' x'll,y",
-    "no break em   space\u0085next line \x1c sep",
-    "ÉCOLE İstanbul ΟΔΟΣ é ́ ≠ ａ① 你好，世界 😀👍🏽 \x00 nul",
+    "no\u00a0break\u2003em \u00a0 space\u0085next\u2028line \x1c sep",
+    "ÉCOLE İstanbul ΟΔΟΣ e\u0301 \u0301 =\u0338 ａ① 你好，世界 😀👍🏽 \x00 nul",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <s> </s> <unk> <0x41>",
-    "▁ a▁b ▁▁  xy\r\n{\r\n  ;\r",
+    "▁ a▁b ▁▁ \ue000 x\ue000y\r\n{\r\n  ;\r",
     " " * 70 + "x" + "\n" * 5 + "1234567890 3.14 a1b2",
     "z" * 3000,
 ]
