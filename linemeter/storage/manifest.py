@@ -32,6 +32,13 @@ class Segment:
     level: int = 0
     buckets: int = 1
 
+    def is_small(self, file_bytes: int) -> bool:
+        """Whether its files are under half that size and merging could make them larger.
+
+        A merged segment counts as one file, as its folders are what keeps its files apart.
+        """
+        return 2 * self.size < file_bytes * (1 if self.level else self.file_count)
+
 
 @dataclass(frozen=True)
 class Version:

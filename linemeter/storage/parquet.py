@@ -160,13 +160,14 @@ class ParquetTable:
     def merge_small_files(self, file_bytes: int = FILE_BYTES) -> None:
         """Merge the segments whose files are under half the size; no row changes.
 
-        A keyed table is merged whole, which drops its replaced rows, once those segments are a
-        quarter of it.
+        A keyed table is merged whole, which drops its replaced rows, once a quarter of it lies
+        outside its largest segment.
         """
         if (version := self._version()) is None:
             return
-        small = [s for s in version.segments if 2 * s.size < file_bytes * s.file_count]
-        if self.key and 4 * _size(small) >= _size(version.segments):
+        small = [segment for segment in version.segments if segment.is_small(file_bytes)]
+        largest = max((segment.size for segment in version.segments), default=0)
+        if self.key and 3 * _size(version.segments) >= 4 * largest:
             small = version.segments
         if len(small) > 1 or any(s.level == 0 and s.file_count > len(s.leaves) for s in small):
             self._merge(version, small, file_bytes)
@@ -248,7 +249,7 @@ class ParquetTable:
             return []
         tiers = defaultdict(list)
         for segment in segments:
-            if self.key or self.bucket_by or 2 * segment.size < FILE_BYTES * segment.file_count:
+            if self.key or self.bucket_by or segment.is_small(FILE_BYTES):
                 tiers[segment.level].append(segment)
         bulky = [s for s in tiers[0] if self.bucket_by and s.size > 2 * self.bucket_bytes]
         return next((t for t in tiers.values() if len(t) >= max(self.compact_every, 2)), bulky)

@@ -194,6 +194,9 @@ def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
     found = table.read_matching(spark.range(1, 3))
     assert_rows(found.where("id IN (1, 2)"), [(1, 1), (2, 0)])
     assert found.count() < 20_000 / 8 and table.read().count() == 20_000
+    in_buckets = set(table.read(before=1).inputFiles())
+    table.merge_small_files(file_bytes=50_000)
+    assert in_buckets <= set(table.read().inputFiles())
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path, rows):
