@@ -179,13 +179,17 @@ def _measured_recall(
 def _recall_at_threshold(
     points: np.ndarray, index: MultiIndex, threshold: float, ladder: np.ndarray
 ) -> np.ndarray:
-    """The recall for neighbours made by turning each point at random, just to the threshold."""
+    """The recall for neighbours made by turning each point at random, just to the threshold.
+
+    A pair is found as soon as either of the two visits the other's cell.
+    """
     aside = np.random.default_rng(0).normal(size=points.shape)
     aside -= points * (aside * points).sum(axis=1, keepdims=True)
     aside /= np.linalg.norm(aside, axis=1, keepdims=True)
     turned = threshold * points + math.sqrt(1 - threshold**2) * aside
-    steps = np.concatenate(list(map(index.steps_to, points, index.traverse(turned, 1))))
-    return (steps[:, None] <= ladder).mean(axis=0)
+    there = list(map(index.steps_to, points, index.traverse(turned, 1)))
+    back = list(map(index.steps_to, turned, index.traverse(points, 1)))
+    return (np.minimum(there, back) <= ladder).mean(axis=0)
 
 
 def _search(distinct: DataFrame, plan: SearchPlan, threshold: float, tile_size: int) -> DataFrame:
