@@ -219,23 +219,30 @@ def _search(distinct: DataFrame, plan: SearchPlan, threshold: float, tile_size:
     )
     crowded = stored(crowded.where("resident_tiles > 1 OR visitor_tiles > 1"), "crowded-cells")
     visits = visits.join(crowded, _CELL, "left").fillna(1, ["resident_tiles", "visitor_tiles"])
-
-    def dealt(rows: DataFrame, own: str, other: str, route: Column) -> DataFrame:
-        return rows.select(
-            *_CELL,
-            "node",
-            "copies",
-            "vector",
-            "home",
-            route.alias("route"),
-            F.pmod(F.xxhash64("node"), F.col(f"{own}_tiles")).alias(f"{own}_tile"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
-        )
-
-    residents = dealt(visits.where(at_home), "resident", "visitor", F.col("route"))
-    visitors = dealt(visits, "visitor", "resident", F.lit(None).cast("array<long>"))
+    for side in ("resident", "visitor"):
+        visits = visits.withColumn(f"own_{side}", F.pmod(F.xxhash64("node"), f"{side}_tiles"))
+
+    def every(side: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(f"{side}_tiles") - 1))
+
+    visiting = visits.withColumn("resident_tile", every("resident"))
+    visiting = visiting.withColumn("visitor_tile", F.col("own_visitor"))
+    # A resident meets its own tile of visitors as one of them, and is sent to the others besides.
+    hosting = visits.where(at_home).withColumn("visitor_tile", every("visitor"))
+    hosting = hosting.where("visitor_tile != own_visitor")
+    hosting = hosting.withColumn("resident_tile", F.col("own_resident"))
+    is_resident = at_home & (F.col("resident_tile") == F.col("own_resident"))
     tile = [*_CELL, "resident_tile", "visitor_tile"]
-    tiles, verify = residents.unionByName(visitors).repartition(*tile), partial(_verify, threshold)
+    tiles = visiting.unionByName(hosting).select(
+        *tile,
+        "node",
+        "copies",
+        "vector",
+        "home",
+        F.when(is_resident, F.col("route")).alias("route"),
+        (F.col("visitor_tile") == F.col("own_visitor")).alias("is_visitor"),
+    )
+    tiles, verify = tiles.repartition(*tile), partial(_verify, threshold)
     return tasks.map_groups(tiles, tile, verify, "node long, linked long, root long")
 
 
@@ -243,7 +250,7 @@ def _verify(threshold: float, tile: pa.Table) -> tasks.Columns:
     """Compare a tile's visitors with its residents, counting each pair in one place only."""
     nodes, copies, homes = (tile[name].to_numpy() for name in ("node", "copies", "home"))
     is_resident = tile["route"].is_valid().to_numpy()
-    residents, visitors = np.flatnonzero(is_resident), np.flatnonzero(~is_resident)
+    residents, visitors = np.flatnonzero(is_resident), np.flatnonzero(tile["is_visitor"].to_numpy())
     points = _unit_vectors(tile["vector"], tile["width"][0].as_py())
     linked = points[visitors] @ points[residents].T >= threshold
 
