@@ -1,16 +1,24 @@
 """Connected components of a graph that fits on no single machine.
 
-In each round every node moves to whichever of itself and its neighbours has the smallest hash, and
-the links are redrawn between the nodes moved to. The hash changes from round to round, so whatever
-the graph's shape a fixed share of its nodes is expected to disappear each time.
+In each pass every task joins up the links that it holds. A node moves to the smallest hash that it
+reaches in any task, and the links are redrawn between the nodes moved to. The hash changes from
+pass to pass, so whatever the graph's shape a fixed share of its nodes is expected to disappear each
+time. The fewer tasks the remaining links fill, the further a node gets, which saves passes.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemeter.llm import tasks
 from linemeter.storage.workspace import stored
 
+# The links that a task joins up in memory at a time.
+LINKS_AT_ONCE = 1 << 19
+
 
 def smallest_ids(members: DataFrame, links: DataFrame) -> DataFrame:
     """``node`` and ``component_id``, the smallest ``id`` that links lead to, for linked nodes.
@@ -38,21 +46,21 @@ def roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _component_labels(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``: the round in which it was merged into one node, and which."""
+    """``node`` and ``component``: the pass in which it was merged into one node, and which."""
     history = []
     links = stored(_simple(links), "links")
     while not history or not links.isEmpty():
         # XXH64 of one long is a bijection, so a node's hash can serve as its next name.
-        lower = F.least(F.xxhash64("a"), F.xxhash64("b")).alias("to")
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower)
-        moves = stored(ends.groupBy("node").agg(F.min("to").alias("to")), "moves")
+        hashed = links.withColumns({f"hash_{end}": F.xxhash64(end) for end in "ab"})
+        reached = tasks.map_partitions(hashed, _smallest_hashes, "node long, to long")
+        moves = stored(reached.groupBy("node").agg(F.min("to").alias("to")), "moves")
         history.append(moves)
         moved = links.join(moves.toDF("a", "to_a"), "a").join(moves.toDF("b", "to_b"), "b")
         links = stored(_simple(moved.select("to_a", "to_b").toDF("a", "b")), "links")
 
     labels = None
     for number, moves in reversed(list(enumerate(history))):
-        label = F.struct(F.lit(number).alias("round"), "to")
+        label = F.struct(F.lit(number).alias("pass"), "to")
         if labels is not None:
             moves = moves.join(labels.toDF("to", "later"), "to", "left")
             label = F.coalesce("later", label)
@@ -60,6 +68,15 @@ def _component_labels(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _smallest_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    """Each node of the links at hand, and the smallest hash that they lead it ``to``."""
+    for links in tasks.gathered(batches, LINKS_AT_ONCE):
+        nodes = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
+        hashes = np.concatenate([links["hash_a"].to_numpy(), links["hash_b"].to_numpy()])
+        hashes, firsts, ends = np.unique(hashes, return_index=True, return_inverse=True)
+        yield {"node": nodes[firsts], "to": hashes[roots(len(hashes), *np.split(ends, 2))]}
+
+
 def _simple(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()

@@ -100,6 +100,19 @@ def map_group_pairs(
     return pairs.applyInArrow(lambda a, b: pa.Table.from_pydict(function(a, b), output), schema)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches put together, so that each table exceeds ``rows`` by at most its last."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _slices(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
     """Consecutive parts that exceed ``batch_bytes`` by at most their last row."""
     sizes = np.ones(batch.num_rows, np.int64)
