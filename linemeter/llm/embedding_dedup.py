@@ -111,7 +111,8 @@ def plan_search(
     distinct: DataFrame, threshold: float, target_recall: float, cell_size: int, sample_values: int
 ) -> SearchPlan | None:
     """Fit the index on a sample and choose the number of steps; ``None`` without vectors."""
-    count, widest = distinct.agg(F.count("*"), F.max("width")).first()
+    kinds = distinct.groupBy("label", "width").agg(F.count("*").alias("n"))
+    count, widest, pairs = kinds.agg(F.sum("n"), F.max("width"), F.sum(F.pow("n", 2))).first()
     if not count:
         return None
     wanted = max(sample_values // widest, RECALL_QUERIES)
@@ -120,7 +121,8 @@ def plan_search(
     drawn = distinct.where(share < 1.1 * wanted / count).orderBy("digest").limit(wanted)
     sample = drawn.select("node", "label", "width", "vector").toArrow()
     points = _unit_vectors(sample["vector"], max(widest, 2))
-    size = int(np.clip(round(math.sqrt(count / cell_size)), *CODEBOOK_SIZES))
+    # A cell holds one label only, and a finer grid than that needs would just mean more visits.
+    size = int(np.clip(round(math.sqrt(pairs / count / cell_size)), *CODEBOOK_SIZES))
     index = MultiIndex.fit(points, size)
 
     ladder = np.unique(np.ceil(np.geomspace(1, index.size**2, 120)).clip(1, index.size**2))

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linemeter.llm import embedding_dedup, queries
 from linemeter.llm.multi_index import MultiIndex
@@ -87,3 +88,15 @@ def test_the_sample(spark):
     rows = queries.read_table(spark, folder, "embeddings").collect()
     found = queries.embedding_near_duplicates(spark, folder).drop("measured_recall")
     assert_rows(found, expected_rows(rows))
+
+
+def test_the_grid_follows_the_vectors_that_share_a_label(spark):
+    points = np.random.default_rng(2).normal(size=(800, 8)).tolist()
+
+    def codebook_size(labels):
+        rows = [(n, str(n % labels), 8, point) for n, point in enumerate(points)]
+        frame = spark.createDataFrame(rows, ["node", "label", "width", "vector"])
+        frame = frame.withColumn("digest", F.unhex(F.md5(F.col("node").cast("string"))))
+        return embedding_dedup.plan_search(frame, 0.93, 0.95, 2, 10_000).index.size
+
+    assert (codebook_size(1), codebook_size(16)) == (20, 5)
