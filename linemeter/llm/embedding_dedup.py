@@ -196,25 +196,10 @@ def _recall_at_threshold(
 
 def _search(distinct: DataFrame, plan: SearchPlan, threshold: float, tile_size: int) -> DataFrame:
     """Per tile of a cell, each linked ``node``, to how many rows it is ``linked``, a ``root``."""
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        for part in (b.slice(at, 1024) for b in batches for at in range(0, b.num_rows, 1024)):
-            cells = plan.index.traverse(_unit_vectors(part["vector"], plan.index.width), plan.steps)
-            route = arrays.to_list(cells.ravel(), np.arange(part.num_rows + 1) * plan.steps)
-            yield {**dict(zip(part.schema.names, part)), "route": route}
-
-    vector_type = distinct.schema["vector"].dataType.simpleString()
-    routed = tasks.map_partitions(
-        distinct.select("node", "label", "width", "copies", "vector"),
-        visit,
-        f"node long, label string, width int, copies long, vector {vector_type}, route array<long>",
-    )
-    home = F.col("route")[0]
-    visits = stored(routed, "routes").select("*", home.alias("home"), F.posexplode("route"))
-    visits = visits.withColumnsRenamed({"pos": "step", "col": "cell"})
+    # Traversing twice, to count and to compare, costs less than storing all vectors again.
+    visits, at_home = _visits(distinct, plan), F.col("step") == 0
 
     # A crowded cell is cut into tiles of residents and of visitors, and each pairing is a group.
-    at_home = F.col("step") == 0
     crowded = visits.groupBy(*_CELL).agg(
         F.greatest(F.ceil(F.count_if(at_home) / tile_size), F.lit(1)).alias("resident_tiles"),
         F.ceil(F.count("*") / (4 * tile_size)).alias("visitor_tiles"),
@@ -223,29 +208,49 @@ def _search(distinct: DataFrame, plan: SearchPlan, threshold: float, tile_size:
     visits = visits.join(crowded, _CELL, "left").fillna(1, ["resident_tiles", "visitor_tiles"])
     for side in ("resident", "visitor"):
         visits = visits.withColumn(f"own_{side}", F.pmod(F.xxhash64("node"), f"{side}_tiles"))
+    own_resident, own_visitor = F.col("own_resident"), F.col("own_visitor")
 
     def every(side: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(f"{side}_tiles") - 1))
+        return F.sequence(F.lit(0), F.col(f"{side}_tiles") - 1)
+
+    def pairing(residents: Column, visitors: Column) -> Column:
+        return F.struct(residents.alias("resident_tile"), visitors.alias("visitor_tile"))
 
-    visiting = visits.withColumn("resident_tile", every("resident"))
-    visiting = visiting.withColumn("visitor_tile", F.col("own_visitor"))
+    visiting = F.transform(every("resident"), lambda tile: pairing(tile, own_visitor))
     # A resident meets its own tile of visitors as one of them, and is sent to the others besides.
-    hosting = visits.where(at_home).withColumn("visitor_tile", every("visitor"))
-    hosting = hosting.where("visitor_tile != own_visitor")
-    hosting = hosting.withColumn("resident_tile", F.col("own_resident"))
-    is_resident = at_home & (F.col("resident_tile") == F.col("own_resident"))
-    tile = [*_CELL, "resident_tile", "visitor_tile"]
-    tiles = visiting.unionByName(hosting).select(
-        *tile,
+    others = F.filter(every("visitor"), lambda tile: at_home & (tile != own_visitor))
+    hosting = F.transform(others, lambda tile: pairing(own_resident, tile))
+    is_resident = at_home & (F.col("resident_tile") == own_resident)
+    group = [*_CELL, "resident_tile", "visitor_tile"]
+    tiles = visits.select("*", F.inline(F.concat(visiting, hosting))).select(
+        *group,
         "node",
         "copies",
         "vector",
-        "home",
+        F.col("route")[0].alias("home"),
         F.when(is_resident, F.col("route")).alias("route"),
-        (F.col("visitor_tile") == F.col("own_visitor")).alias("is_visitor"),
+        (F.col("visitor_tile") == own_visitor).alias("is_visitor"),
+    )
+    tiles, verify = tiles.repartition(*group), partial(_verify, threshold)
+    return tasks.map_groups(tiles, group, verify, "node long, linked long, root long")
+
+
+def _visits(distinct: DataFrame, plan: SearchPlan) -> DataFrame:
+    """One row for each ``step`` and ``cell`` of a vector's ``route``, which begins at its own."""
+
+    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        for part in (b.slice(at, 1024) for b in batches for at in range(0, b.num_rows, 1024)):
+            cells = plan.index.traverse(_unit_vectors(part["vector"], plan.index.width), plan.steps)
+            route = arrays.to_list(cells.ravel(), np.arange(part.num_rows + 1) * plan.steps)
+            yield {**dict(zip(part.schema.names, part)), "route": route}
+
+    vector_type = distinct.schema["vector"].dataType.simpleString()
+    routed = tasks.map_partitions(
+        distinct.select("node", "label", "width", "copies", "vector"),
+        traverse,
+        f"node long, label string, width int, copies long, vector {vector_type}, route array<long>",
     )
-    tiles, verify = tiles.repartition(*tile), partial(_verify, threshold)
-    return tasks.map_groups(tiles, tile, verify, "node long, linked long, root long")
+    return routed.select("*", F.posexplode("route").alias("step", "cell"))
 
 
 def _verify(threshold: float, tile: pa.Table) -> tasks.Columns:
