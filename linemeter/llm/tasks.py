@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linemeter.llm import arrays
 from linemeter.storage import files
 from linemeter.storage.workspace import new_run_folder
 
@@ -113,6 +114,13 @@ def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]
         yield pa.Table.from_batches(held)
 
 
+def runs(batch: pa.RecordBatch, key: str) -> Iterator[pa.RecordBatch]:
+    """The stretches of consecutive rows that agree in a column of numbers."""
+    starts = arrays.run_starts(batch[key].to_numpy())
+    for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, stop - start)
+
+
 def _slices(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
     """Consecutive parts that exceed ``batch_bytes`` by at most their last row."""
     sizes = np.ones(batch.num_rows, np.int64)

@@ -72,11 +72,23 @@ class Words:
         content = spaced.tobytes()
         return (content[a:b] for a, b in zip(edges[starts].data, (edges[stops] - 1).data))
 
+    def windows(self, starts: np.ndarray, size: int) -> pa.StringArray:
+        """The ``size`` words from each start on, joined by single spaces."""
+        columns = (self.values.take(starts + step) for step in range(size))
+        return pc.binary_join_element_wise(*columns, " ")
+
     def joined(self) -> pa.StringArray:
         """Each text as its words with single spaces between them."""
         return pc.binary_join(arrays.to_list(self.values, self.bounds), " ")
 
 
+def translated(strings: pa.Array | pa.ChunkedArray, table: bytes) -> pa.StringArray:
+    """The strings with ASCII characters exchanged, by a table from ``bytes.maketrans``."""
+    content, bounds = arrays.from_binary(strings)
+    exchanged = np.frombuffer(content.tobytes().translate(table), np.uint8)
+    return arrays.to_binary(exchanged, bounds).view(pa.string())
+
+
 def hash_strings(strings: pa.StringArray) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
     contents = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)

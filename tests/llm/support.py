@@ -2,16 +2,19 @@
 
 import random
 import re
+import string
 import struct
 from collections.abc import Iterable
 from functools import cache
 
+import duckdb
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemeter.llm.queries import tokenizer_path
+from tests.support import assert_rows, rows_of
 
 SYLLABLES = (
     "th er on an re he in ed nd ha at en es of or nt ea ti to it st io le is ou é ñ ß"
@@ -38,7 +41,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING = (
     "bits block bucket group shard queue node id key row rules score features secrets part "
-    "digest tie count start ids"
+    "digest tie count start ids lines line lane high position dropped phrase code terms query size"
 ).split()
 
 
@@ -80,6 +83,22 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0d]+", text or "")
 
 
+def ascii_lower(text: str | None) -> str:
+    return (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+
+
+def assert_matches_text_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+    """The same columns and rows as DuckDB gives on the folder's documents and benchmark."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        wanted = connection.sql(sql).to_arrow_table()
+    found = actual.toArrow()
+    assert (found.schema.names, found.schema.types) == (wanted.schema.names, wanted.schema.types)
+    assert wanted.num_rows
+    assert_rows(found, rows_of(wanted))
+
+
 def packed(ids: Iterable[int]) -> bytes:
     return b"".join(struct.pack("<I", number) for number in ids)
 
