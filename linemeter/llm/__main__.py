@@ -21,6 +21,9 @@ COMMANDS = {
         queries.document_token_counts,
         queries.token_file_round_trip,
         queries.mixture_packing,
+        queries.common_lines,
+        queries.phrase_collocations,
+        queries.ranked_search,
     )
 }
 

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from linemeter.llm import (
     chat_format,
+    collocations,
     decontamination,
     embedding_dedup,
+    lexical_search,
+    line_dedup,
     packing,
     quality,
     secret_scan,
@@ -34,6 +37,11 @@ SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 REPEAT_WINDOW = 13
 MIN_QUALITY = 0.3
+MIN_LINE_DOCUMENTS = 10
+MAX_PHRASE_WORDS = 4
+MIN_PHRASE_COUNT = 30
+PHRASES_PER_LANGUAGE = 2000
+RESULTS_PER_QUERY = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -162,3 +170,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when every window has the corpus's source mixture."""
     return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document are boilerplate that many share, and a digest of the rest."""
+    documents = read_table(spark, data_dir, "documents")
+    cleaned = line_dedup.remove_common_lines(documents, MIN_LINE_DOCUMENTS)
+    kept = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", kept)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most strongly."""
+    documents = read_table(spark, data_dir, "documents")
+    counts = collocations.count_phrases(documents, MAX_PHRASE_WORDS, MIN_PHRASE_COUNT)
+    return collocations.rank_collocations(counts, PHRASES_PER_LANGUAGE)
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    index = lexical_search.build_index(read_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), RESULTS_PER_QUERY)
