@@ -20,6 +20,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def window_starts(bounds: np.ndarray, size: int) -> np.ndarray:
+    """The places at which ``size`` consecutive values of one row begin."""
+    ends = np.repeat(bounds[1:], np.diff(bounds))
+    return np.flatnonzero(np.arange(len(ends)) + size <= ends)
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each row of integers or flags; 0 for an empty row."""
     sums, filled = np.zeros(len(bounds) - 1, np.int64), np.diff(bounds) > 0

@@ -1,66 +1,81 @@
 """Finding benchmark items in training text, by BM25 retrieval and a check of the overlap.
 
 The test items form an inverted index whose terms are three consecutive words, so that it is word
-order that scores and not vocabulary. An item's BM25 weights are divided by its own total, which
-lets one threshold serve short and long items. Every document is cut into overlapping passages, each
-long enough to hold any item, and each passage is a query: block-max WAND returns all items above
-the threshold, and their question and answer are then compared with the passage.
+order that scores and not vocabulary. Every document is cut into overlapping passages, and each
+passage is a query: block-max WAND returns all items above their threshold, and their question and
+answer are then compared with the passage.
 
-Words are compared without case, punctuation or differences of Unicode form. The corpus is only
-scanned; a benchmark too large to send to the executors at once is searched in several scans.
+An item's verdict depends on no other item. Its own length sets that of its passages, and its
+threshold is the lowest score that a leak of it can have, so retrieval loses nothing.
+
+The corpus is read once, through a compact filter of all terms, and only the few words that pass are
+stored. A benchmark too large to send to the executors at once is searched in those, shard by shard.
+
+Words are compared without case, punctuation or differences of Unicode form. In scripts that are
+written without spaces, each character is a word.
 """
 
+import math
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial, reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemeter.llm import arrays, tasks
 from linemeter.llm.corpus import texts, whole_text
+from linemeter.llm.selection import bounded_batches
 from linemeter.llm.wand import BlockMaxIndex
-from linemeter.llm.words import Words, covered, rolling_hashes
-from linemeter.operators.ordered import OrderedGroups, Running
+from linemeter.llm.words import Words, covered, rolling_hashes, translated
 from linemeter.storage.workspace import stored
 
 # BM25's customary saturation of repeated terms and normalisation by length.
 K1, B = 1.2, 0.75
 
 _LEAK = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
-_MARKS_TO_SPACES = np.frombuffer(
-    bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)), np.uint8
-)
+_MARKS_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")
+_UNSPACED = "|".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS)
+# The filter has about a thousand bits for each term, up to 16 MB. A fuller one lets more words by.
+_MAX_FILTER_BITS = 27
 
 
 @dataclass(frozen=True)
 class Settings:
-    """What counts as a leak, and how much of the benchmark one scan takes.
+    """What counts as a leak, and how much of the benchmark one shard of the index takes.
 
-    An item is retrieved if a passage reaches ``min_score`` of the item's own score. A word of its
-    question or answer is matched if it lies in ``run_words`` consecutive words that the passage
-    has too. The item has leaked if ``min_overlap`` of its question is matched and ``min_words`` of
-    the item (or all of a shorter one); or if that share and number of the answer alone are.
+    A word of a question or answer is matched if it lies in ``run_words`` consecutive words that the
+    passage has too; a shorter question or answer is matched whole. The item has leaked if
+    ``min_overlap`` of its question is matched and ``min_words`` of the item (or all of a shorter
+    one); or if that share and number of the answer alone are. An item's stride is ``min_stride``,
+    doubled until it is as long as the item. Its passages are two strides long and one apart.
     """
 
     term_words: int = 3
-    min_score: float = 0.1
     run_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 8
     min_stride: int = 64
     words_per_scan: int = 1_000_000
 
+    def __post_init__(self):
+        if min(astuple(self)) <= 0 or self.term_words > self.run_words:
+            raise ValueError("all settings must be positive, and a term must fit in a run")
+
 
 def split_items(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """``item_id``, ``question`` and ``answer`` of items that come as one text.
 
-    The last third of the words is taken as the answer, as in a completion task.
+    The last third of the words is taken as the answer, as in a completion task. Each row gives one
+    row, whatever its id, and an empty table none. A null or empty text gives an empty question and
+    answer, and other columns are ignored.
     """
     words = F.regexp_extract_all(whole_text(text_col), F.lit(r"\S+"), 0)
     items = benchmark.select(F.col(id_col).alias("item_id"), words.alias("words"))
@@ -83,34 +98,27 @@ def find_leaks(
     """One row per document and leaked item: ``doc_id``, ``item_id``, and the best passage's
     ``score``, ``question_overlap`` and ``answer_overlap`` (null for an item without an answer).
 
-    ``items`` has ``item_id``, ``question`` and ``answer``. Null texts are empty, and an item of
-    fewer than ``run_words`` words is too short to prove a leak. Null and repeated ids on either
-    side are passed through, a row for each. If either table is empty, so is the result. Texts of
-    any length are searched whole, and other columns are ignored.
+    ``items`` has ``item_id``, ``question`` and ``answer``. Null texts are empty, and an item
+    without words matches nothing; even a single word is looked for. An answer without a question is
+    taken as the question. Items with the same words count once, under their smallest id. Otherwise
+    null and repeated ids on either side are passed through, a row for each. If either table is
+    empty, so is the result. Texts of any length are searched whole, and other columns are ignored.
     """
-    spark, rows = documents.sparkSession, texts(documents, id_col, text_col)
-    parsed = tasks.map_batches(
-        items.select(
-            F.col("item_id").cast("long"),
-            whole_text("question").alias("question"),
-            whole_text("answer").alias("answer"),
-        ),
-        partial(_parse_items, settings.term_words),
-        "item_id long, words array<long>, n_question long, terms array<long>",
-    )
-    parsed = parsed.where(F.size("words") >= max(settings.run_words, settings.term_words))
-    parsed = stored(parsed.withColumn("item", F.monotonically_increasing_id()), "test-items")
-    count, mean_terms = parsed.agg(F.count("*"), F.avg(F.size("terms"))).first()
+    spark, parsed = documents.sparkSession, _distinct_items(items, settings)
+    count, n_terms, sizes = parsed.agg(
+        F.count("*"), F.sum(F.size("terms")), F.flatten(F.collect_set("term_sizes"))
+    ).first()
     if not count:
         return spark.createDataFrame([], _LEAK)
-    postings, leaks = stored(_bm25_postings(parsed, count, mean_terms), "postings"), []
-    for first, last in _scans(parsed, settings.words_per_scan):
-        chosen = F.col("item").between(first, last)
-        part = _Benchmark(
-            parsed.where(chosen).drop("terms").toArrow(), postings.where(chosen).toArrow(), settings
-        )
-        shared = spark.sparkContext.broadcast(part)
-        leaks.append(stored(tasks.map_batches(rows, partial(_scan, shared), _LEAK), "leaks"))
+    postings, sizes = stored(_bm25_postings(parsed, count, n_terms), "postings"), set(sizes) - {0}
+    rows = texts(documents, id_col, text_col)
+    excerpts, leaks = _excerpts(rows, postings, n_terms, sizes), []
+    for is_chosen in bounded_batches(parsed, "item", F.size("words"), settings.words_per_scan):
+        own, listed = parsed.where(is_chosen).drop("terms").toArrow(), postings.where(is_chosen)
+        indexes = _Benchmark.by_stride(own, listed.toArrow(), settings)
+        shared = spark.sparkContext.broadcast(indexes)
+        found = tasks.map_batches(excerpts, partial(_search, shared, sizes), _LEAK)
+        leaks.append(stored(found, "leaks"))
         shared.unpersist()
     return reduce(DataFrame.unionByName, leaks)
 
@@ -138,74 +146,128 @@ def contamination_report(
     )
 
 
-def _scans(parsed: DataFrame, words_per_scan: int) -> list[tuple[int, int]]:
-    """Ranges of items that have at most so many words besides those of their last item."""
-    in_order = OrderedGroups.in_slices((), ["item"], F.shiftright("item", 16))
-    sizes = parsed.select("item", F.size("words").alias("size"))
-    placed = in_order.scan(sizes, before=Running.sum(F.col("size"), "before"))
-    scans = placed.groupBy(F.floor(F.zeroifnull("before") / words_per_scan))
-    return [(first, last) for _, first, last in scans.agg(F.min("item"), F.max("item")).collect()]
+def _distinct_items(items: DataFrame, settings: Settings) -> DataFrame:
+    """The items that have words, parsed, without copies, and numbered as ``item``."""
+    parts = (whole_text(name).alias(name) for name in ("question", "answer"))
+    parsed = tasks.map_batches(
+        items.select(F.col("item_id").cast("long"), *parts),
+        partial(_parse_items, settings),
+        "item_id long, words array<long>, n_question long, terms array<long>, "
+        "term_sizes array<long>, needed long",
+    )
+    distinct = (
+        parsed.where(F.size("words") > 0)
+        .groupBy(*parsed.drop("item_id").columns)
+        .agg(F.min("item_id").alias("item_id"))
+    )
+    return stored(distinct.withColumn("item", F.monotonically_increasing_id()), "test-items")
 
 
-def _bm25_postings(parsed: DataFrame, count: int, mean_terms: float) -> DataFrame:
-    """``term``, ``item`` and the term's share of the item's BM25 score against itself."""
-    terms = parsed.select("item", F.size("terms").alias("size"), F.explode("terms").alias("term"))
-    frequencies = terms.groupBy("term", "item", "size").agg(F.count("*").alias("tf"))
+def _bm25_postings(parsed: DataFrame, count: int, n_terms: int) -> DataFrame:
+    """``term``, ``item``, the term's ``share`` of the item's own BM25 score, and its ``threshold``.
+
+    A leak has the terms at ``needed`` places of the item, so it scores no less than the lightest.
+    """
+    size = F.size("terms").alias("size")
+    terms = parsed.select("item", "needed", size, F.explode("terms").alias("term"))
+    frequencies = terms.groupBy(*terms.columns).agg(F.count("*").alias("tf"))
     spread = frequencies.groupBy("term").agg(F.count("*").alias("df"))
-    tf, df = F.col("tf"), F.col("df")
+    tf, df, share, item = F.col("tf"), F.col("df"), F.col("share"), Window.partitionBy("item")
     idf = F.log1p((count - df + 0.5) / (df + 0.5))
-    weight = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("size") / mean_terms))
-    share = weight / F.sum(weight).over(Window.partitionBy("item"))
-    return frequencies.join(spread, "term").select("term", "item", share.alias("weight"))
+    weight = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("size") * count / n_terms))
+    lighter = F.sum(tf).over(item.orderBy(share / tf, "term")) - tf
+    taken = F.greatest(F.least(F.col("needed") - lighter, tf), F.lit(0))
+    return (
+        frequencies.join(spread, "term")
+        .withColumn("share", weight / F.sum(weight).over(item))
+        .withColumn("least", taken * share / tf)
+        .select("term", "item", "share", F.sum("least").over(item).alias("threshold"))
+    )
+
+
+def _excerpts(rows: DataFrame, postings: DataFrame, n_terms: int, sizes: set[int]) -> DataFrame:
+    """Of each document, the ``positions`` and hashes of the ``words`` that may belong to a term."""
+    bits = min(n_terms.bit_length() + 10, _MAX_FILTER_BITS)
+    place = F.shiftrightunsigned("term", 64 - bits)
+    cells = postings.groupBy(F.shiftright(place, 6)).agg(F.bit_or(_bit(place))).toArrow()
+    bitmap = np.zeros(1 << bits - 6, np.uint64)
+    bitmap[cells[0].to_numpy()] = cells[1].to_numpy().view(np.uint64)
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def sift(batch: pa.RecordBatch) -> tasks.Columns:
+        words = _plain_words(batch["text"])
+        hashes, in_term = words.hashes(), np.zeros(len(words.values), bool)
+        for size in sizes:
+            starts = words.window_starts(size)
+            places = rolling_hashes(hashes, size)[starts] >> 64 - bits
+            passes = shared.value[places >> 6] >> (places & 63) & 1 == 1
+            for step in range(size):
+                in_term[starts[passes] + step] = True
+        # The word after a stretch stays as a blank, so that nothing matches across the gap.
+        kept = np.flatnonzero(in_term | np.roll(in_term, 1))
+        owners = np.searchsorted(words.bounds, kept, "right") - 1
+        firsts = arrays.run_starts(owners)
+        bounds = np.append(firsts, len(kept))
+        return {
+            "doc_id": batch["doc_id"].take(owners[firsts]),
+            "positions": arrays.to_binary((kept - words.bounds[owners]).astype(np.int32), bounds),
+            "words": arrays.to_binary(hashes[kept] * in_term[kept], bounds),
+        }
+
+    sifted = tasks.map_batches(rows, sift, "doc_id long, positions binary, words binary")
+    excerpts = stored(sifted, "excerpts")
+    shared.unpersist()
+    return excerpts
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
 
 
 class _Benchmark:
-    """The items of one scan: their inverted index, and their words for the check."""
+    """Items with the same stride: their inverted index, and their words for the check."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table, settings: Settings):
-        items, self.settings = items.sort_by("item"), settings
+    def __init__(self, items: pa.Table, postings: pa.Table, stride: int, settings: Settings):
+        items, self.stride, self.settings = items.sort_by("item"), stride, settings
         self.ids, self.n_question = items["item_id"].to_pylist(), items["n_question"].to_numpy()
         words, self.bounds = arrays.from_list(items["words"])
         self.words = words.view(np.uint64)
-        self.stride = int(np.diff(self.bounds).max(initial=settings.min_stride))
-        self.index = BlockMaxIndex(
-            postings["term"].to_numpy().view(np.uint64),
-            np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy()),
-            postings["weight"].to_numpy(),
-        )
-        # Whether any term begins with these 24 bits: this rules out most text at a glance.
-        self.prefixes = np.zeros(1 << 21, np.uint8)
-        tops = self.index.terms >> 40
-        np.bitwise_or.at(self.prefixes, tops >> 3, (1 << (tops & 7)).astype(np.uint8))
-
-    def queries(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
-        """The row, the words and the indexed terms of each passage that has a WAND pivot."""
-        index, places = self.index, words.window_starts(self.settings.term_words)
-        terms = rolling_hashes(hashes, self.settings.term_words)[places]
-        likely = self.prefixes[terms >> 43] >> (terms >> 40 & 7) & 1 == 1
-        places, terms = places[likely], terms[likely]
+        postings = postings.filter(pc.is_in(postings["item"], items["item"]))
+        holders = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
+        # Weights are in units of the item's threshold, which is lowered a little for rounding.
+        self.thresholds = np.empty(items.num_rows)
+        self.thresholds[holders] = postings["threshold"].to_numpy() * (1 - 1e-9)
+        weights = postings["share"].to_numpy() / self.thresholds[holders]
+        self.index = BlockMaxIndex(postings["term"].to_numpy().view(np.uint64), holders, weights)
+
+    @classmethod
+    def by_stride(cls, items: pa.Table, postings: pa.Table, settings: Settings) -> list[Self]:
+        """One index for each stride among the items."""
+        least = -(-pc.list_value_length(items["words"]).to_numpy() // settings.min_stride)
+        strides = settings.min_stride << np.ceil(np.log2(least)).astype(np.int64)
+        return [cls(items.filter(strides == n), postings, n, settings) for n in np.unique(strides)]
+
+    def queries(self, places: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The first place and the indexed terms of each passage that has a WAND pivot."""
+        index = self.index
         numbers = np.minimum(np.searchsorted(index.terms, terms), len(index.terms) - 1)
         known = index.terms[numbers] == terms
         places, numbers = places[known], numbers[known]
         # Passages begin at every stride and are two strides long, so a term lies in two of them.
-        firsts = words.bounds[np.searchsorted(words.bounds, places, "right") - 1]
+        firsts = places >> 32 << 32
         own = places - (places - firsts) % self.stride
-        passages = np.concatenate([own, np.maximum(own - self.stride, firsts)])
-        pairs = np.unique(passages << 32 | np.tile(numbers, 2))
-        passages, numbers = pairs >> 32, pairs & 0xFFFFFFFF
-        starts = arrays.run_starts(passages)
+        both = np.concatenate([own, np.maximum(own - self.stride, firsts)])
+        passages, slots = np.unique(both, return_inverse=True)
+        pairs = np.unique(slots << 32 | np.tile(numbers, 2))
+        numbers, starts = pairs & 0xFFFFFFFF, arrays.run_starts(pairs >> 32)
         stops = np.append(starts[1:], len(pairs))
-        bounds = np.add.reduceat(index.maxima[numbers], starts)
-        for at in np.flatnonzero(bounds >= self.settings.min_score):
-            first = passages[starts[at]]
-            row = np.searchsorted(words.bounds, first, "right") - 1
-            span = slice(first, min(first + 2 * self.stride, words.bounds[row + 1]))
-            yield row, span, numbers[starts[at] : stops[at]]
+        for at in np.flatnonzero(np.add.reduceat(index.maxima[numbers], starts) >= 1):
+            yield passages[at], numbers[starts[at] : stops[at]]
 
     def verify(self, item: int, passage: np.ndarray) -> tuple[float, float | None] | None:
         """The overlap of the question and of the answer, if they amount to a leak."""
         settings, words = self.settings, self.words[self.bounds[item] : self.bounds[item + 1]]
-        question, answer = np.split(words, [self.n_question[item] or len(words)])
+        question, answer = np.split(words, [self.n_question[item]])
         asked = _matched(question, passage, settings.run_words)
         answered = _matched(answer, passage, settings.run_words)
         enough = asked + answered >= min(settings.min_words, len(words))
@@ -216,19 +278,25 @@ class _Benchmark:
         return None
 
 
-def _scan(shared: Broadcast, batch: pa.RecordBatch) -> tasks.Columns:
-    benchmark, words = shared.value, _plain_words(batch["text"])
-    hashes, best = words.hashes(), {}
-    for row, span, terms in benchmark.queries(words, hashes):
-        for item, score in benchmark.index.search(terms, benchmark.settings.min_score):
-            if overlaps := benchmark.verify(item, hashes[span]):
-                # Rounded, so that passages with the same terms tie and their overlaps decide.
-                finding = (round(score, 9), *overlaps)
-                best[row, item] = max(best.get((row, item), finding), finding)
-    scores, questions, answers = zip(*best.values()) if best else ((), (), ())
+def _search(shared: Broadcast, sizes: set[int], batch: pa.RecordBatch) -> tasks.Columns:
+    """The leaks in a batch of excerpts. A word's place is its row times 2**32 plus its position."""
+    words, bounds = arrays.from_binary(batch["words"], np.uint64)
+    places = arrays.owners(bounds) << 32 | arrays.from_binary(batch["positions"], np.int32)[0]
+    starts = {size: arrays.window_starts(bounds, size) for size in sizes}
+    terms = np.concatenate([rolling_hashes(words, size)[own] for size, own in starts.items()])
+    term_places, best = places[np.concatenate(list(starts.values()))], {}
+    for benchmark in shared.value:
+        for first, numbers in benchmark.queries(term_places, terms):
+            passage = words[slice(*np.searchsorted(places, [first, first + 2 * benchmark.stride]))]
+            for item, score in benchmark.index.search(numbers, 1):
+                if overlaps := benchmark.verify(item, passage):
+                    finding = (*overlaps, round(score * benchmark.thresholds[item], 9))
+                    pair = (first >> 32, benchmark, item)
+                    best[pair] = max(best.get(pair, finding), finding)
+    questions, answers, scores = zip(*best.values()) if best else ((), (), ())
     return {
-        "doc_id": batch["doc_id"].take(pa.array([row for row, _ in best], pa.int64())),
-        "item_id": [benchmark.ids[item] for _, item in best],
+        "doc_id": batch["doc_id"].take(pa.array([row for row, *_ in best], pa.int64())),
+        "item_id": [benchmark.ids[item] for _, benchmark, item in best],
         "score": scores,
         "question_overlap": questions,
         "answer_overlap": answers,
@@ -244,25 +312,47 @@ def _matched(part: np.ndarray, passage: np.ndarray, run_words: int) -> int:
     return int(covered(np.flatnonzero(shared), size, len(part)).sum())
 
 
-def _parse_items(term_words: int, batch: pa.RecordBatch) -> tasks.Columns:
-    words = _plain_words(pc.binary_join_element_wise(batch["question"], batch["answer"], " "))
-    hashes, starts = words.hashes(), words.window_starts(term_words)
-    terms = rolling_hashes(hashes, term_words)[starts]
-    return {
-        "item_id": batch["item_id"],
-        "words": arrays.to_list(hashes.view(np.int64), words.bounds),
-        "n_question": _plain_words(batch["question"]).counts,
-        "terms": arrays.to_list(terms.view(np.int64), np.searchsorted(starts, words.bounds)),
-    }
+def _parse_items(settings: Settings, batch: pa.RecordBatch) -> tasks.Columns:
+    def hashed(name: str) -> list[np.ndarray]:
+        words = _plain_words(batch[name])
+        return np.split(words.hashes(), words.bounds[1:-1])
+
+    def parse(*parts: np.ndarray) -> dict[str, object]:
+        question, answer = parts = parts if len(parts[0]) else parts[::-1]
+        sizes = [min(len(part), settings.term_words) for part in parts]
+        return {
+            "words": np.concatenate(parts).view(np.int64),
+            "n_question": len(question),
+            "terms": np.concatenate(list(map(rolling_hashes, parts, sizes))).view(np.int64),
+            "term_sizes": sizes,
+            "needed": _terms_needed(len(question), len(answer), settings),
+        }
+
+    rows = list(map(parse, hashed("question"), hashed("answer")))
+    return {"item_id": batch["item_id"], **{name: [row[name] for row in rows] for name in rows[0]}}
+
+
+def _terms_needed(question: int, answer: int, settings: Settings) -> int:
+    """The fewest terms that a leak of an item has, given the number of words in its parts."""
+
+    def terms(matched: float, words: int) -> int:
+        run, term = min(settings.run_words, words), min(settings.term_words, words)
+        in_runs = max(math.ceil(matched), run)
+        return math.ceil(in_runs * (run - term + 1) / run) if matched > 0 else 0
+
+    total = min(settings.min_words, question + answer)
+    asked = max(settings.min_overlap * question, total - answer)
+    by_question = terms(asked, question) + terms(total - question, answer)
+    answered = max(settings.min_overlap * answer, settings.min_words)
+    return min(by_question, terms(answered, answer)) if answered <= answer else by_question
 
 
 def _plain_words(strings: pa.StringArray) -> Words:
     """Lower-case words of letters and digits. Any punctuation or space ends a word."""
-    content, bounds = arrays.from_binary(strings)
-    rough = Words.split(arrays.to_binary(_MARKS_TO_SPACES[content], bounds).view(pa.string()))
 
     def refine(distinct: pa.StringArray) -> Words:
         folded = pc.utf8_lower(pc.utf8_normalize(distinct, "NFKC"))
-        return Words.split(pc.replace_substring_regex(folded, r"[^\pL\pN\pM]+", " "))
+        pattern = rf"[^\pL\pN\pM]+|({_UNSPACED})"
+        return Words.split(pc.replace_substring_regex(folded, pattern, r" \1 "))
 
-    return rough.refined(refine)
+    return Words.split(translated(strings, _MARKS_TO_SPACES)).refined(refine)

@@ -63,8 +63,7 @@ class Words:
 
     def window_starts(self, size: int) -> np.ndarray:
         """The words at which ``size`` consecutive words of one text begin."""
-        ends = np.repeat(self.bounds[1:], self.counts)
-        return np.flatnonzero(np.arange(len(ends)) + size <= ends)
+        return arrays.window_starts(self.bounds, size)
 
     def phrases(self, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
         """The words of each non-empty range, joined by single spaces."""

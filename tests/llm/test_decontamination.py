@@ -1,6 +1,8 @@
 """Retrieval against scoring every item, and leaks against ones planted in made-up text."""
 
 import math
+import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -79,15 +81,88 @@ def test_what_counts_as_a_leak(spark):
     assert_rows(found, [(number, 3, *overlaps) for number, *overlaps in expected])
 
 
+def brute_force(rows, item_rows):
+    """Every item checked against every one of its passages, without any retrieval."""
+
+    def plain(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    def matched(part, passage):
+        size = min(5, len(part))
+        starts = range(len(part) - size + 1)
+        held = (at for at in starts if f" {' '.join(part[at : at + size])} " in passage)
+        return len({at + step for at in held for step in range(size)})
+
+    split = [(doc_id, plain(text)) for doc_id, text in rows]
+    for item_id, *parts in item_rows:
+        question, answer = map(plain, parts)
+        stride = next(64 << n for n in range(30) if 64 << n >= len(question + answer))
+        for doc_id, words in split:
+            found = []
+            for first in range(0, len(words), stride):
+                passage = f" {' '.join(words[first : first + 2 * stride])} "
+                q, a = matched(question, passage), matched(answer, passage)
+                by_question = 2 * q >= len(question) and q + a >= min(8, len(question + answer))
+                if by_question or a >= max(len(answer) / 2, 8):
+                    found.append((q / len(question), a / len(answer) if answer else None))
+            if found:
+                yield doc_id, item_id, *max(found)
+
+
+@pytest.mark.parametrize("words_per_scan", [1_000_000, 250])
+@pytest.mark.parametrize("long_item", [[], [(99, prose(7, 1000), prose(8, 500))]], ids=["", "long"])
+def test_against_brute_force_whatever_the_other_items_and_shards(spark, words_per_scan, long_item):
+    draw = random.Random(4)
+
+    def words(count):
+        return draw.choices("abcdefgh", k=count)
+
+    sizes = [(1, 2), (2, 2), (3, 1), (4, 0), (5, 3), (6, 9), (2, 20), (12, 6), (30, 16), (70, 9)]
+    parts = [(words(asked), words(answered)) for asked, answered in sizes * 2]
+    rows = [(-1, prose(7, 600))]
+    for number in range(120):
+        text = words(draw.randrange(70))
+        for part in draw.choice(parts):
+            text += [w if draw.random() > 0.1 else "x" for w in part] + words(draw.randrange(110))
+        rows.append((number, " ".join(text)))
+    item_rows = [(n, " ".join(q), " ".join(a)) for n, (q, a) in enumerate(parts)] + long_item
+    found = leaks(spark, rows, item_rows, words_per_scan=words_per_scan)
+    assert_rows(found.drop("score"), brute_force(rows, item_rows))
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    texts = ["Who wrote Hamlet? Shakespeare", "小明有五个苹果他吃了两个还剩下几个苹果呢，答案是三个"]
+    benchmark = spark.createDataFrame(enumerate(texts), "item_id long, text string")
+    rows = [*enumerate(texts), (2, f"今天的练习题{texts[1]}请认真完成"), (3, "Who wrote Hamlet? Guess")]
+    rows += [(4, "Q: who wrote “Hamlet”\nA: William Shakespeare"), (5, "小明有五个朋友")]
+    parted = decontamination.split_items(benchmark)
+    found = decontamination.find_leaks(documents(spark, rows), parted)
+    assert_rows(found.select("doc_id", "item_id"), [(0, 0), (1, 1), (2, 1), (4, 0)])
+
+
+def test_the_corpus_is_read_once_however_many_shards_there_are(spark):
+    read, frame = spark.sparkContext.accumulator(0), documents(spark, [(1, ITEMS[9][1]), (2, "")])
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    corpus, settings = frame.mapInArrow(counted, frame.schema), Settings(words_per_scan=250)
+    assert decontamination.find_leaks(corpus, items(spark, ITEMS), settings).count() == 1
+    assert read.value == 2
+
+
 def test_odd_rows_on_both_sides(spark):
     odd_items = [(1, None, None), (2, "", "one"), (3, "Two words", None), (4, None, prose(3, 30))]
     odd_items += [(None, prose(4, 20), ""), (6, prose(2, 60), None), (6, prose(2, 60), None)]
+    odd_items.append((7, prose(2, 60).replace(".", "!"), ""))
     rows = odd_rows()
     found = leaks(spark, rows, odd_items)
-    pairs = [(None, 4), (-5, None), *[(41, 6)] * 2, *[(42, 6)] * 4]
+    pairs = [(4, 2), (5, 3), (None, 4), (-5, None), (41, 6), (42, 6), (42, 6)]
     assert_rows(found.select("doc_id", "item_id"), pairs)
     report = decontamination.contamination_report(documents(spark, rows), found)
-    flags = [(number, number in (None, -5, 41, 42)) for number, _ in rows]
+    flags = [(number, number in (4, 5, None, -5, 41, 42)) for number, _ in rows]
     assert_rows(report.select("doc_id", "contaminated"), flags)
 
 
