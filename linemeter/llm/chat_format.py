@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linemeter.llm.corpus import whole_text
 from linemeter.llm.expressions import let, running_sum
 from linemeter.operators.ordered import OrderedGroups, Running
+from linemeter.operators.skew import pair_up
 from linemeter.storage.workspace import stored
 
 # Turns are ordered by these columns, none of which is null: a missing turn number comes last.
@@ -49,7 +50,8 @@ def rotate_perspectives(
     ``mask`` lists the ``start`` and ``end``, in code points, of what the assistant says, each with
     its end marker. ``n_turns``, ``n_own_turns`` and ``n_masked`` (code points) sum it up. A
     conversation of more than ``max_turns`` is continued in further parts, numbered from 0, so that
-    no row or task grows with it; each part is rendered for those who speak in it.
+    no row or task grows with it. Every participant gets every part, and their parts joined in order
+    are the whole rendering; a part's mask counts from that part's own beginning.
 
     Turns go by their numbers, nulls last, and equal numbers by a hash of speaker and text. A row
     that is repeated exactly is rendered once. A null text is empty, and rows with a null id form
@@ -70,13 +72,14 @@ def rotate_perspectives(
         speaker.alias("speaker"),
         template.defused(whole_text(text_col)).alias("text"),
     )
-    listed = F.array_sort(F.collect_set(F.struct(*_ORDER, "speaker", "text"))).alias("turns")
-    # A fixed number of partitions, since Spark would merge them by their size before the rotation.
-    partitions = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = _in_parts(rows, max_turns).repartition(partitions, *_CONVERSATION, "part")
-    dialogues = parts.groupBy(*_CONVERSATION, "part").agg(listed)
-    dialogues = dialogues.withColumn("turns", _as_others(template, F.col("turns")))
+    short, long = _in_parts(rows, max_turns)
     speakers = F.array_distinct(F.filter("turns.speaker", lambda s: s != template.system_speaker))
+    seen = _dialogues(template, short).withColumn("viewer", F.explode(speakers))
+    if not long.isEmpty():
+        participants = long.where(F.col("speaker") != template.system_speaker)
+        viewers = participants.select(*_CONVERSATION, F.col("speaker").alias("viewer")).distinct()
+        sides = stored(_dialogues(template, long), "long-parts"), stored(viewers, "viewers")
+        seen = seen.unionByName(pair_up(*sides, _CONVERSATION, ["part"], ["viewer"]))
     own_header = f"{template.start}assistant\n"
 
     def as_seen(turn: Column) -> Column:
@@ -88,7 +91,7 @@ def rotate_perspectives(
         end = turn["end"] - 1 + (earlier + 1) * (len(own_header) - F.length(turn["header"]))
         return F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end"))
 
-    views = dialogues.withColumn("viewer", F.explode(speakers)).select(
+    views = seen.select(
         F.when(F.col("has_id"), F.col("id")).alias("conv_id"),
         "part",
         F.col("viewer").alias("speaker"),
@@ -100,15 +103,24 @@ def rotate_perspectives(
     return views.withColumns({"n_own_turns": F.size("mask").cast("long"), "n_masked": masked})
 
 
-def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add each turn's ``part``. Only the turns of long conversations have to be ranked for it."""
+def _in_parts(rows: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of short and of long conversations, each with its ``part``."""
     sizes = rows.groupBy(*_CONVERSATION).count()
     long_ones = stored(sizes.where(F.col("count") > max_turns).drop("count"), "long-conversations")
-    short = rows.join(long_ones, _CONVERSATION, "left_anti").withColumn("part", F.lit(0))
+    short = rows.join(long_ones, _CONVERSATION, "left_anti")
     long = stored(rows.join(long_ones, _CONVERSATION, "left_semi").distinct(), "long-turns")
     ranked = OrderedGroups.sampled(long, _CONVERSATION, _ORDER).scan(long, rank=Running.count())
     part = F.floor((F.col("rank") - 1) / max_turns)
-    return short.unionByName(ranked.withColumn("part", part).drop("rank"))
+    return short.withColumn("part", F.lit(0).cast("long")), ranked.withColumn("part", part)
+
+
+def _dialogues(template: Template, parts: DataFrame) -> DataFrame:
+    """One row for each part, with its ``turns`` in order and as a bystander sees them."""
+    listed = F.array_sort(F.collect_set(F.struct(*_ORDER, "speaker", "text"))).alias("turns")
+    # A fixed number of partitions, since Spark would merge them by their size before the rotation.
+    partitions = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = parts.repartition(partitions, *_CONVERSATION, "part").groupBy(*_CONVERSATION, "part")
+    return grouped.agg(listed).withColumn("turns", _as_others(template, F.col("turns")))
 
 
 def _as_others(template: Template, turns: Column) -> Column:

@@ -26,7 +26,7 @@ def expected_views(rows, max_turns=512):
     for conversation, turns in conversations.items():
         for part, at in enumerate(range(0, len(turns), max_turns)):
             own = turns[at : at + max_turns]
-            for viewer in {speaker for speaker, _ in own} - {"system"}:
+            for viewer in {speaker for speaker, _ in turns} - {"system"}:
                 roles = {"system": "system", viewer: "assistant"}
                 text = "".join(
                     f"<|im_start|>{roles.get(s, f'user name={s}')}\n{said}<|im_end|>\n"
@@ -70,6 +70,20 @@ def test_a_long_conversation_is_continued_in_parts(spark):
     assert views_of(rotated(spark, rows + rows[:9], max_turns=50)) == expected_views(rows, 50)
 
 
+def test_each_participants_parts_join_up_to_the_uncut_text_and_masks(spark):
+    speakers = ["system", "early", *["a", "b"] * 766, "late", "a", *["system", None] * 232]
+    rows = [(1, n, speaker, f"{prose(n, 2)} 😀") for n, speaker in enumerate(speakers)]
+    whole = rotated(spark, rows, max_turns=2000).collect()
+    uncut = {row["speaker"]: (row["text"], row["mask"]) for row in whole}
+    joined = defaultdict(lambda: ("", []))
+    for row in rotated(spark, rows).orderBy("part").collect():
+        text, mask = joined[row["speaker"]]
+        moved = [(start + len(text), end + len(text)) for start, end in row["mask"]]
+        joined[row["speaker"]] = (text + row["text"], mask + moved)
+    assert joined == uncut and set(uncut) == {"early", "a", "b", "late"}
+    assert uncut["early"][0].count("<|im_end|>") == 2000
+
+
 @pytest.mark.parametrize("max_turns", [512, 5])
 def test_odd_rows(spark, max_turns):
     rows = [
