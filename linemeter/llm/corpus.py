@@ -27,12 +27,12 @@ def text_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
 
 
-def in_shards(rows: DataFrame, *leading: str) -> DataFrame:
-    """Sort by ``leading`` and ``doc_id``, nulls first, and number the partitions as ``shard``.
+def in_shards(rows: DataFrame) -> DataFrame:
+    """Sort by ``doc_id``, nulls first, and number the partitions as ``shard``.
 
-    A frequent leading value spans as many shards as it needs. Equal ids go by their texts' hashes.
+    Equal ids go by their texts' hashes.
     """
-    order = [*leading, "doc_id", F.xxhash64("text")]
+    order = ["doc_id", F.xxhash64("text")]
     shards = partition_count(rows.sparkSession, text_bytes(rows))
     ordered = rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     return ordered.withColumn("shard", F.spark_partition_id())

@@ -6,27 +6,36 @@ tokens as its credit covers; the fraction left is its deficit, which carries int
 The tokens handed over fill one window after another, so only the very last needs padding. A queue
 that runs dry leaves the rounds, and the others share its part in their own proportions.
 
-A queue's credit after any number of rounds can be computed directly. Every partition therefore
-starts from exactly the deficits that a single sequential pass would have reached there, and places
-its documents without a further shuffle.
+A queue's credit after any number of rounds can be computed directly, from its share alone. Every
+partition therefore starts from exactly the deficits that a single sequential pass would have
+reached there, however many queues there are. A running sum over all turns then gives their places.
+Only these figures are sorted; the ids stay in their compressed blocks until they are cut.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemeter.llm import arrays, tasks
-from linemeter.llm.corpus import in_shards, texts
-from linemeter.llm.expressions import concatenated
+from linemeter.llm import arrays, planes, tasks
+from linemeter.llm.corpus import texts
+from linemeter.llm.expressions import concatenated, running_sum
 from linemeter.llm.tokenizer import TokenizerFile
+from linemeter.operators.ordered import PART, OrderedGroups, Running, block_range
 from linemeter.storage.workspace import stored
 
+_BLOCK = (
+    "block long, doc_id array<long>, source array<string>, tie array<long>, n_tokens array<long>, "
+    "ids array<binary>"
+)
+# A turn is ``length`` ids of one document, from ``token`` in its queue and ``slot`` in its block.
+_TURN = "block long, slot long, length int, round long, queue string, token long"
 _PIECE = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "source string, ids binary"
@@ -34,30 +43,38 @@ _PIECE = (
 
 
 class Rounds:
-    """The state of deficit round-robin over queues of known sizes, at any round."""
+    """The state of deficit round-robin at any round.
+
+    A queue's credit is its weight times a common level, which rises by a window's worth per round.
+    ``sizes`` and ``weights`` may add up all queues that run dry at the same level.
+    """
 
     def __init__(self, sizes: Sequence[int], weights: Sequence[float], window: int):
-        self.window, self._sizes = window, np.array(sizes, np.int64)
-        self._shares = np.array(weights, float) / sum(weights)
-        # A queue's credit is its share times a common level; each runs dry at a level of its own.
-        limits = self._sizes + 0.5
-        self._levels = np.unique([0.0, *(limits / self._shares)])
-        self._credited = np.minimum(np.outer(self._levels, self._shares), limits).sum(axis=1)
-
-    def served(self, queue: int, rounds: np.ndarray) -> np.ndarray:
-        """The tokens that a queue has handed over after so many rounds."""
-        credit = self._shares[queue] * np.interp(rounds * self.window, self._credited, self._levels)
-        return np.minimum(credit.astype(np.int64), self._sizes[queue])
-
-    def turns(self, queue: int, first: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where the turns serving tokens ``first`` to ``stop`` begin: in the queue, and in all."""
-        step = max(1, int(self._shares[queue] * self.window))
-        levels = (np.append(np.arange(first, stop, step), stop - 1) + 1) / self._shares[queue]
+        sizes, weights = np.array(sorted(zip(sizes, weights), key=lambda q: q[0] / q[1]), float).T
+        dry_at, still_served = sizes / weights, weights[::-1].cumsum()[::-1] - weights
+        self.window, self._levels = window, np.append(0, dry_at)
+        self._credited = np.maximum.accumulate(np.append(0, sizes.cumsum() + dry_at * still_served))
+
+    def turns(
+        self, weights: np.ndarray, firsts: np.ndarray, stops: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The turns that serve some stretches of queues: their stretch, round, start and stop."""
+        # A turn is at least a step long, so looking around every step's token finds all of them.
+        steps = np.maximum(weights * self._level(1).clip(max=self._levels[1]), 1).astype(np.int64)
+        counts = (stops - firsts - 1) // steps + 2
+        stretch = arrays.owners(arrays.bounds_of(counts))
+        tokens = firsts[stretch] + steps[stretch] * arrays.ranges(np.zeros_like(counts), counts)
+        levels = np.minimum(tokens + 1, stops[stretch]) / weights[stretch]
         near = (np.interp(levels, self._levels, self._credited) // self.window).astype(np.int64)
-        rounds = np.unique(np.maximum(near[:, None] + [-1, 0, 1], 0))
-        rounds = rounds[self.served(queue, rounds + 1) > self.served(queue, rounds)]
-        earlier = sum(self.served(n, rounds + (n < queue)) for n in range(len(self._sizes)))
-        return self.served(queue, rounds), earlier
+        new = np.minimum(np.diff(near, prepend=0), 3)
+        new[arrays.run_starts(stretch)] = 3
+        stretch, rounds = np.repeat(stretch, new), arrays.ranges(near + 2 - new, new)
+        credits = (weights[stretch] * self._level(r) + 1e-6 for r in (rounds, rounds + 1))
+        start, stop = (c.clip(firsts[stretch], stops[stretch]).astype(np.int64) for c in credits)
+        return tuple(values[start < stop] for values in (stretch, rounds, start, stop))
+
+    def _level(self, rounds: int | np.ndarray) -> np.ndarray:
+        return np.interp(rounds * self.window, self._credited, self._levels, right=np.inf)
 
 
 def pack(
@@ -67,7 +84,6 @@ def pack(
     window: int = 2048,
     weights: Mapping[str, float] | None = None,
     other_weight: float = 1.0,
-    max_sources: int = 64,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
@@ -77,51 +93,49 @@ def pack(
     A piece is ``length`` ids from ``start`` of the document's ``doc_tokens``, lying at ``offset``
     of window ``sequence_id``. ``ids`` holds them as little-endian unsigned 32-bit integers.
 
-    ``weights`` are the sources' target proportions, and all other sources share one queue with
-    ``other_weight``. Without them the ``max_sources`` largest sources get a queue each and every
-    queue's target is its share of all tokens, so that all run dry together. A piece is about a
-    source's share of a window long: fewer queues give longer pieces.
+    Every source has its own queue and deficit. ``weights`` are target proportions, and the sources
+    without one divide ``other_weight`` by their sizes, so by default every window has the mixture
+    of the corpus. A piece is about a source's share of a window long, and at least one token: for
+    longer pieces, name a coarser ``source_col``.
 
-    A null or empty text is ``end_id`` alone, and a null source belongs to the shared queue. Null
-    ids come first in their queue, repeated rows are all packed, and an empty table gives no rows.
-    A long text spans as many windows as it needs, and other columns are ignored.
+    A null or empty text is ``end_id`` alone, and null sources form a queue, the first. Null ids
+    come first in their queue, repeated rows are all packed, and an empty table gives no rows. A
+    long text spans as many windows as it needs, and other columns are ignored.
     """
-    if window < 1 or min([other_weight, *(weights or {}).values()]) <= 0:
+    weights = dict(weights or {})
+    if window < 1 or min([other_weight, *weights.values()]) <= 0:
         raise ValueError("the window and all weights must be positive")
-    tokenizer = TokenizerFile.read(tokenizer_path)
-    rows = texts(documents, id_col, text_col, source=F.col(source_col).cast("string"))
-    names = sorted(weights) if weights is not None else _largest_sources(rows, max_sources)
-    queue = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
-    queued = in_shards(rows.withColumn("queue", F.coalesce(queue, F.lit(0))), "queue")
-    encoded = tasks.map_partitions(
-        queued,
-        partial(_encode_shard, tokenizer, end_id),
-        "shard int, queue long, doc_id long, source string, before long, n_tokens long, ids binary",
-    )
-    encoded = stored(encoded, "queues")
-
-    # Shards are ranges of the queues, so there are fewer of these rows than shards plus queues.
-    stretches = encoded.groupBy("queue", "shard").agg(F.sum("n_tokens")).collect()
-    sizes, stretch_starts = defaultdict(int), {}
-    for number, shard, tokens in sorted(stretches):
-        stretch_starts[number, shard] = sizes[number]
-        sizes[number] += tokens
+    source = F.make_valid_utf8(F.col(source_col).cast("string"))
+    rows = texts(documents, id_col, text_col, source=source).withColumn("tie", F.xxhash64("text"))
+    encode = partial(_encode, TokenizerFile.read(tokenizer_path), end_id)
+    blocks = stored(tasks.map_partitions(rows, encode, _BLOCK), "token-blocks")
+    queued = stored(_in_queues(blocks), "queues")
+
+    named = F.when(F.col("source").isin(list(weights)), F.col("source"))
+    sizes = dict(queued.groupBy(named).sum("n_tokens").collect())
     if not sizes:
         return documents.sparkSession.createDataFrame([], _PIECE)
-    targets = sizes if weights is None else [other_weight, *(weights[name] for name in names)]
-    rounds = Rounds(list(sizes.values()), [targets[number] for number in sizes], window)
-    id_type = tokenizer.load().id_type
-    place = partial(_place, rounds, list(sizes), stretch_starts, id_type)
-    return tasks.map_partitions(encoded, place, _PIECE)
+    rounds = Rounds([*sizes.values()], [weights.get(name, other_weight) for name in sizes], window)
+    serve = partial(_serve, rounds, weights, other_weight / sizes.get(None, 1))
+    # A slice has the turns that fill some 256 windows, and at most one more for each queue.
+    in_order = OrderedGroups.in_slices(
+        (), ["round", "queue", "token"], F.shiftright("round", 8), block_range(F.col(PART))
+    )
+    turns = tasks.map_partitions(queued, serve, _TURN)
+    placed = in_order.scan(turns, place=Running.sum(F.col("length"), "before"))
+    placed = placed.select("block", "slot", F.zeroifnull("place").alias("place"))
+    return tasks.map_group_pairs(blocks, placed, "block", partial(_cut, window), _PIECE)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
-    """The training rows: ``sequence_id``, ``input_ids``, and each piece's ``doc_ids``, ``offsets``.
+    """The training rows: ``sequence_id``, ``input_ids``, and where each piece is from and lies.
 
     ``n_tokens`` counts the ids before the padding. A short sequence is padded to ``window`` unless
-    its length is a power of two.
+    its length is a power of two. The pieces are those of ``pack``: null and repeated ids appear in
+    ``doc_ids`` as they are, other columns are ignored, and no pieces give no rows.
     """
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    piece = F.struct("offset", "doc_id", "start", "ids")
+    parts = F.sort_array(F.collect_list(piece)).alias("parts")
     sequences = pieces.repartition("sequence_id").groupBy("sequence_id").agg(parts)
 
     def padded(batch: pa.RecordBatch) -> tasks.Columns:
@@ -137,77 +151,91 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
             "sequence_id",
             concatenated(F.col("parts.ids")).alias("content"),
             F.col("parts.doc_id").alias("doc_ids"),
+            F.col("parts.start").alias("starts"),
             F.col("parts.offset").alias("offsets"),
         ),
         padded,
         "sequence_id long, input_ids array<int>, n_tokens long, "
-        "doc_ids array<long>, offsets array<long>",
+        "doc_ids array<long>, starts array<long>, offsets array<long>",
     )
 
 
-def _largest_sources(rows: DataFrame, count: int) -> list[str]:
-    sizes = rows.where(F.col("source").isNotNull()).groupBy("source").count()
-    return sorted(row["source"] for row in sizes.orderBy(F.desc("count"), "source").take(count))
-
-
-def _encode_shard(
+def _encode(
     tokenizer: TokenizerFile, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tasks.Columns]:
-    """Each document's ids, and how many ids of its queue come ``before`` it in the shard."""
-    filled = defaultdict(int)
-    for batch in batches:
-        for part in _runs(batch, "queue"):
-            queue = part["queue"][0].as_py()
-            ids, bounds = tokenizer.load().encode(part["text"], end_id)
-            yield {
-                **{name: part[name] for name in ("shard", "queue", "doc_id", "source")},
-                "before": filled[queue] + bounds[:-1],
-                "n_tokens": np.diff(bounds),
-                "ids": arrays.to_binary(ids, bounds),
-            }
-            filled[queue] += len(ids)
+    """One row per batch, with a list for each of its documents' columns and all their ids."""
+    for block, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+        ids, bounds = tokenizer.load().encode(batch["text"], end_id)
+        whole = [0, batch.num_rows]
+        yield {
+            "block": [block],
+            **{name: arrays.to_list(batch[name], whole) for name in ("doc_id", "source", "tie")},
+            "n_tokens": [np.diff(bounds)],
+            "ids": [planes.compress(ids, level=1)],
+        }
+
+
+def _in_queues(blocks: DataFrame) -> DataFrame:
+    """Each document's ``slot`` in its block, and its queue's tokens ``before`` and ``after`` it."""
+    listed = F.arrays_zip("doc_id", "source", "tie", "n_tokens", "end")
+    ends = blocks.withColumn("end", running_sum(F.col("n_tokens")))
+    rows = ends.select("block", F.inline(listed)).select(
+        "block",
+        "source",
+        "tie",
+        "n_tokens",
+        (F.col("end") - F.col("n_tokens")).alias("slot"),
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("queue"),
+        F.col("doc_id").isNotNull().alias("has_id"),
+        F.zeroifnull("doc_id").alias("id"),
+    )
+    rows, size = stored(rows, "lengths"), F.col("n_tokens")
+    queues = OrderedGroups.sampled(rows, ["queue"], ["has_id", "id", "tie", "block", "slot"])
+    around = queues.scan(rows, before=Running.sum(size, "before"), after=Running.sum(size, "after"))
+    return around.drop("tie", "has_id", "id").fillna(0, ["before", "after"])
 
 
-def _place(
+def _serve(
     rounds: Rounds,
-    queues: list[int],
-    stretch_starts: dict[tuple[int, int], int],
-    id_type: np.dtype,
+    weights: Mapping[str, float],
+    weight_per_token: float,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tasks.Columns]:
-    """Cut runs of consecutive documents wherever a document, a turn or a window begins."""
+    """Cut the documents into turns, about a million tokens at a time."""
+    names, given = pa.array(list(weights), pa.string()), pa.array(weights.values(), pa.float64())
     for batch in batches:
-        # Along consecutive documents, ``before`` grows by just the ids that lie between them.
-        lengths = batch["n_tokens"].to_numpy()
-        skipped = pa.array(batch["before"].to_numpy() - arrays.bounds_of(lengths)[:-1])
-        for run in _runs(batch.append_column("skipped", skipped), "queue", "shard", "skipped"):
-            queue, shard, before = (run[name][0].as_py() for name in ("queue", "shard", "before"))
-            ids, bounds = arrays.from_binary(run["ids"], id_type)
-            first = stretch_starts[queue, shard] + before
-            turn_starts, positions = rounds.turns(queues.index(queue), first, first + len(ids))
-            turn_starts = turn_starts - first
-            # A turn is at most a window and a carried token long, so two windows may begin in it.
-            openings = (turn_starts + -positions % rounds.window)[:, None] + [0, rounds.window]
-            openings = openings[openings < np.append(turn_starts[1:], len(ids))[:, None]]
-            edges = np.concatenate([bounds, turn_starts, openings])
-            edges = np.unique(edges.clip(0, len(ids)))
-            starts = edges[:-1]
-            turn = np.searchsorted(turn_starts, starts, "right") - 1
-            document = np.searchsorted(bounds, starts, "right") - 1
-            places = positions[turn] + starts - turn_starts[turn]
+        batch = batch.append_column("part", pa.array(batch["n_tokens"].to_numpy().cumsum() >> 20))
+        for part in tasks.runs(batch, "part"):
+            before, size, after = (part[n].to_numpy() for n in ("before", "n_tokens", "after"))
+            by_size = pa.array(weight_per_token * (before + size + after))
+            weight = pc.coalesce(given.take(pc.index_in(part["source"], names)), by_size)
+            row, number, start, stop = rounds.turns(weight.to_numpy(), before, before + size)
             yield {
-                "doc_id": run["doc_id"].take(document),
-                "start": starts - bounds[document],
-                "length": np.diff(edges),
-                "doc_tokens": np.diff(bounds)[document],
-                "sequence_id": places // rounds.window,
-                "offset": places % rounds.window,
-                "source": run["source"].take(document),
-                "ids": arrays.to_binary(ids.astype("<u4"), edges),
+                **{name: part[name].take(row) for name in ("block", "queue")},
+                "slot": part["slot"].to_numpy()[row] + start - before[row],
+                "length": (stop - start).astype(np.int32),
+                "round": number,
+                "token": start,
             }
 
 
-def _runs(batch: pa.RecordBatch, *keys: str) -> Iterator[pa.RecordBatch]:
-    starts = arrays.run_starts(*(batch[key].to_numpy() for key in keys))
-    for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
-        yield batch.slice(start, stop - start)
+def _cut(window: int, block: pa.Table, turns: pa.Table) -> tasks.Columns:
+    """A block's pieces: its turns, cut again wherever a window begins."""
+    doc_ids, sources, sizes = (block[n][0].values for n in ("doc_id", "source", "n_tokens"))
+    bounds, turns = arrays.bounds_of(sizes.to_numpy()), turns.sort_by("slot")
+    slots, firsts = turns["slot"].to_numpy(), turns["place"].to_numpy()
+    spanned = (firsts + np.diff(slots, append=bounds[-1]) - 1) // window - firsts // window + 1
+    sequences = arrays.ranges(firsts // window, spanned)
+    places = np.maximum(np.repeat(firsts, spanned), sequences * window)
+    starts = places + np.repeat(slots - firsts, spanned)
+    document, edges = np.searchsorted(bounds, starts, "right") - 1, np.append(starts, bounds[-1])
+    return {
+        "doc_id": doc_ids.take(document),
+        "start": starts - bounds[document],
+        "length": np.diff(edges),
+        "doc_tokens": sizes.take(document),
+        "sequence_id": sequences,
+        "offset": places % window,
+        "source": sources.take(document),
+        "ids": arrays.to_binary(planes.decompress(block["ids"][0].as_py(), bounds[-1]), edges),
+    }

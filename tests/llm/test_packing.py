@@ -41,10 +41,10 @@ def mixture(pieces) -> Counter:
     return tokens
 
 
-@pytest.mark.parametrize("options", [{}, {"max_sources": 1}, {"weights": {"a": 1, "b": 500}}])
-def test_every_id_lies_in_exactly_one_piece(spark, options):
+@pytest.mark.parametrize("weights", [None, {"absent": 3}, {"a": 1, "b": 500}])
+def test_every_id_lies_in_exactly_one_piece(spark, weights):
     rows = [(*row, ["a", "b", None, "c"][n % 4]) for n, row in enumerate(odd_rows())]
-    pieces = pack(documents(spark, rows), 128, **options).collect()
+    pieces = pack(documents(spark, rows), 128, weights=weights).collect()
     windows_of(pieces, 128)
     placed = Counter(
         (piece["doc_id"], piece["doc_tokens"], piece["start"] + at, number)
@@ -80,6 +80,28 @@ def test_partitions_continue_the_deficits_of_one_sequential_pass(spark):
     assert len(served) > 100 * window and found[: len(served)] == served
 
 
+@pytest.mark.parametrize("window", [2048, 64])
+def test_two_hundred_sources_are_served_as_in_one_sequential_pass(spark, window):
+    rows = [(n, prose(n, 5 + n % 31), f"s{n % 200:03d}" if n % 3 else "s100") for n in range(600)]
+    queues = {source: deque() for source in sorted(row[2] for row in rows)}
+    for number, text, source in rows:
+        queues[source].extend((number, at) for at in range(len(ids_of(text))))
+    total = sum(map(len, queues.values()))
+    quanta = {name: Fraction(window * len(queue), total) for name, queue in queues.items()}
+    deficits, served = dict.fromkeys(queues, 0), []
+    while len(served) < total:
+        for name, queue in queues.items():
+            deficits[name] += quanta[name]
+            while queue and deficits[name] >= 1:
+                served.append(queue.popleft())
+                deficits[name] -= 1
+
+    windows = windows_of(pack(documents(spark, rows), window).collect(), window)
+    pieces = (piece for own in windows for piece in own)
+    found = [(p["doc_id"], p["start"] + at) for p in pieces for at in range(p["length"])]
+    assert len(queues) == 200 and found == served
+
+
 def test_the_others_share_the_part_of_a_source_that_has_run_dry(spark):
     rows = [(0, prose(0, 50), "rare"), (1, prose(1, 3000), "a"), (2, prose(2, 3000), "b")]
     pieces = pack(documents(spark, rows), 200, weights={"rare": 16, "a": 3, "b": 1}).collect()
