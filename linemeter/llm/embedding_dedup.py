@@ -38,7 +38,7 @@ class SearchPlan:
 
     index: MultiIndex
     steps: int
-    recall: float
+    recall: float | None
 
 
 def near_duplicates(
@@ -55,7 +55,8 @@ def near_duplicates(
     """Link vectors of equal label and length whose cosine is at least ``threshold``.
 
     Returns per input row ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id``
-    (the smallest id that links lead to), ``kept`` and the index's ``measured_recall``.
+    (the smallest id that links lead to), ``kept`` and the index's ``measured_recall``, which is
+    null if no sampled query has a neighbour.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
     has a null or non-finite component; such a row is kept. Repeated rows are copies of each other.
@@ -103,7 +104,7 @@ def near_duplicates(
         n_links.cast("long").alias("n_links"),
         component.alias("component_id"),
         F.col("vec_id").eqNullSafe(component).alias("kept"),
-        F.lit(plan.recall if plan else 1.0).alias("measured_recall"),
+        F.lit(plan.recall if plan else None).cast("double").alias("measured_recall"),
     )
 
 
@@ -129,8 +130,10 @@ def plan_search(
     queries = sample.slice(0, RECALL_QUERIES)
     recall = _measured_recall(distinct, queries, index, threshold, ladder)
     hardest = _recall_at_threshold(points[: 4 * RECALL_QUERIES], index, threshold, ladder)
-    rung = np.argmax(np.minimum(recall, hardest) >= target_recall - 1e-9)
-    return SearchPlan(index, int(ladder[rung]), float(min(recall[rung], 1)))
+    worst = hardest if recall is None else np.minimum(recall, hardest)
+    rung = np.argmax(worst >= target_recall - 1e-9)
+    measured = None if recall is None else float(min(recall[rung], 1))
+    return SearchPlan(index, int(ladder[rung]), measured)
 
 
 def _has_direction(vector: Column) -> Column:
@@ -149,7 +152,7 @@ def _unit_vectors(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 def _measured_recall(
     distinct: DataFrame, queries: pa.Table, index: MultiIndex, threshold: float, ladder: np.ndarray
-) -> np.ndarray:
+) -> np.ndarray | None:
     """For each number of steps, the mean share of a query's true neighbours that it reaches."""
     points = _unit_vectors(queries["vector"], index.width)
     nodes, labels, widths = (queries[name].to_numpy() for name in ("node", "label", "width"))
@@ -175,7 +178,7 @@ def _measured_recall(
     for query, rung, pairs in tallies.groupBy("query", "rung").sum("pairs").collect():
         reached[query, rung:] += pairs
     reached = reached[reached[:, -1] > 0]
-    return (reached / reached[:, -1:]).mean(axis=0) if len(reached) else np.ones(len(ladder))
+    return (reached / reached[:, -1:]).mean(axis=0) if len(reached) else None
 
 
 def _recall_at_threshold(

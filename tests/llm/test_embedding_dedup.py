@@ -80,7 +80,7 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, 1)], [(1, [1.0], 1)]])
 def test_tables_without_a_pair(spark, rows):
     found = embedding_dedup.near_duplicates(embeddings(spark, rows))
-    assert_rows(found, [(row[0], 0, row[0], True, 1.0) for row in rows])
+    assert_rows(found, [(row[0], 0, row[0], True, None) for row in rows])
 
 
 def test_the_sample(spark):
