@@ -14,7 +14,7 @@ Spark computes the term's value and gradient on all rows, the steps are correcte
 difference from the sample's, and this is repeated, which leads to the minimum for the whole corpus.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -23,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemeter.llm import arrays, tasks, text_features
+from linemeter.llm import arrays, planes, tasks, text_features
 from linemeter.llm.corpus import texts
 from linemeter.storage.workspace import stored
 
+COUNTING_TASKS = 4
 CORPUS_PASSES = 2
 GRADIENT_STEPS = 300
 WEIGHT_DECAY = 0.01
@@ -64,21 +65,31 @@ class QualityModel:
 
 
 def document_features(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    trusted_ids: DataFrame,
+    wording_sample: int = 5_000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """``doc_id`` and ``features`` of every row, from its whole text alone, computed once.
 
-    Null and repeated ids are passed through, other columns are ignored, and an empty table gives
-    no rows.
+    What wording is usual is learnt from at most ``wording_sample`` of the trusted documents. Null
+    and repeated ids are passed through, other columns are ignored, and an empty table gives no
+    rows.
     """
+    rows = texts(documents, id_col, text_col)
+    wording = text_features.surprisals_of(_gram_counts(rows, trusted_ids, wording_sample))
+    shared = documents.sparkSession.sparkContext.broadcast(wording)
 
     def measure(batch: pa.RecordBatch) -> tasks.Columns:
-        values = text_features.measure(batch["text"])
+        values = text_features.measure(batch["text"], shared.value)
         bounds = np.arange(len(values) + 1) * values.shape[1]
         return {"doc_id": batch["doc_id"], "features": arrays.to_list(values.ravel(), bounds)}
 
-    rows, schema = texts(documents, id_col, text_col), "doc_id long, features array<float>"
-    return stored(tasks.map_batches(rows, measure, schema), "features")
+    measured = tasks.map_batches(rows, measure, "doc_id long, features array<float>")
+    features = stored(measured, "features")
+    shared.unpersist()
+    return features
 
 
 def train(features: DataFrame, trusted_ids: DataFrame, sample_size: int = 20_000) -> QualityModel:
@@ -101,7 +112,7 @@ def train(features: DataFrame, trusted_ids: DataFrame, sample_size: int = 20_000
     model, gap = replace(model, prior=prior), np.zeros(len(model.weights) + 1)
     model = replace(model, weights=_minimise_risk(model, good, unlabelled, gap))
     for _ in range(CORPUS_PASSES):
-        gap = _corpus_loss(features, model) - _loss_as_bad(unlabelled, model.weights)
+        gap = corpus_loss(features, model) - _loss_as_bad(unlabelled, model.weights)
         model = replace(model, weights=_minimise_risk(model, good, unlabelled, gap))
     return model
 
@@ -118,6 +129,36 @@ def score(features: DataFrame, model: QualityModel) -> DataFrame:
     return tasks.map_batches(features, apply, "doc_id long, score double")
 
 
+def non_negative_risk(
+    weights: np.ndarray, prior: float, good: np.ndarray, corpus: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The risk and the slope to descend, given the positives' inputs and the ``corpus_loss``.
+
+    Where the risk's bad part is negative it counts as 0, and the slope is the one that raises it.
+    """
+    as_good = prior * _loss_as_bad(good, -weights)
+    bad = corpus - prior * _loss_as_bad(good, weights)
+    return as_good[0] + max(bad[0], 0), -bad[1:] if bad[0] < 0 else bad[1:] - as_good[1:]
+
+
+def _gram_counts(rows: DataFrame, trusted_ids: DataFrame, size: int) -> np.ndarray:
+    """The hashed n-gram counts of the trusted documents whose ids have the smallest hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        counts = np.zeros(text_features.GRAM_SHAPE, np.int64)
+        for batch in batches:
+            text_features.count_grams(batch["text"], counts)
+        yield {"counts": [planes.compress(counts.ravel(), level=1)]}
+
+    present = rows.select("doc_id").join(trusted_ids.select("doc_id"), "doc_id", "left_semi")
+    chosen = present.distinct().orderBy(F.xxhash64("doc_id")).limit(size)
+    sample = rows.join(F.broadcast(chosen), "doc_id", "left_semi").repartition(COUNTING_TASKS)
+    counts = np.zeros(text_features.GRAM_SHAPE, np.int64)
+    for (packed,) in tasks.map_partitions(sample, count, "counts array<binary>").collect():
+        counts += planes.decompress(packed, counts.size).reshape(counts.shape)
+    return counts
+
+
 def _sample(features: DataFrame, size: int) -> np.ndarray:
     """The rows with the smallest hashes. A cut-off first keeps every task from sending ``size``."""
     draw = F.pmod(F.xxhash64("doc_id", "features"), F.lit(2**40))
@@ -139,8 +180,8 @@ def _loss_as_bad(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.append(np.logaddexp(0, margins).sum(), _sigmoid(margins) @ inputs) / len(inputs)
 
 
-def _corpus_loss(features: DataFrame, model: QualityModel) -> np.ndarray:
-    """``_loss_as_bad`` of all documents."""
+def corpus_loss(features: DataFrame, model: QualityModel) -> np.ndarray:
+    """The mean logistic loss if all documents were bad, followed by its gradient."""
 
     def add_up(batch: pa.RecordBatch) -> tasks.Columns:
         means = _loss_as_bad(model.inputs(_matrix(batch["features"])), model.weights)
@@ -189,10 +230,9 @@ def _minimise_risk(
     """
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        bad = _loss_as_bad(unlabelled, weights) + gap - model.prior * _loss_as_bad(good, weights)
-        if bad[0] + gap[1:] @ (weights - model.weights) < 0:
-            return -bad[1:]
-        return bad[1:] - model.prior * _loss_as_bad(good, -weights)[1:]
+        corpus = _loss_as_bad(unlabelled, weights) + gap
+        corpus[0] += gap[1:] @ (weights - model.weights)
+        return non_negative_risk(weights, model.prior, good, corpus)[1]
 
     return _descend(gradient, model.weights)
 

@@ -31,6 +31,7 @@ ENCODING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_LIMIT = 4096
 FILE_END_ID = 2
 PACKING_END_ID = 1
+PAD_ID = 0
 SEQUENCE_LENGTH = 2048
 MIN_COSINE = 0.93
 SHINGLE_WORDS = 4
@@ -156,8 +157,9 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learnt from the trusted documents alone."""
-    features = quality.document_features(read_table(spark, data_dir, "documents"))
-    model = quality.train(features, trusted_ids(spark, data_dir))
+    trusted = trusted_ids(spark, data_dir)
+    features = quality.document_features(read_table(spark, data_dir, "documents"), trusted)
+    model = quality.train(features, trusted)
     return quality.score(features, model).select(
         "doc_id",
         is_held_out(F.col("doc_id")).alias("held_out"),

@@ -1,6 +1,13 @@
-"""Measures of a text's make-up that tell prose from junk in any language."""
+"""Measures of a text's make-up that tell prose from junk in any language.
+
+Most describe its form. The surprisals look at its content: how rare its letter triples, words and
+word pairs are in good text, by hashed counts. Texts are divided into two folds, and each is
+measured against the counts of the other fold, so a text never looks familiar for having been
+counted itself.
+"""
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +15,13 @@ import pyarrow.compute as pc
 import zstandard
 
 from linemeter.llm import arrays
-from linemeter.llm.words import Words, rolling_hashes
+from linemeter.llm.words import Words, hash_strings, rolling_hashes
+
+# Folds, kinds of n-gram, and hashes of each kind.
+GRAM_BITS = 20
+GRAM_SHAPE = (2, 3, 1 << GRAM_BITS)
 
+_MIXER = np.uint32(0x9E3779B1)
 _BYTE_CLASSES = {
     "lower_case": string.ascii_lowercase.encode(),
     "upper_case": string.ascii_uppercase.encode(),
@@ -32,10 +44,30 @@ NAMES = (
     "repeated_phrases",
     "repeated_lines",
     "compressed_size",
+    "letter_surprisal",
+    "word_surprisal",
+    "pair_surprisal",
 )
 
 
-def measure(texts: pa.StringArray) -> np.ndarray:
+def count_grams(texts: pa.StringArray, counts: np.ndarray) -> None:
+    """Add the texts' n-grams to ``counts``, an array of ``GRAM_SHAPE``."""
+    words, folds = Words.split(texts), _folds(texts)
+    for kind, (cells, bounds) in enumerate(_grams(texts, words, words.hashes())):
+        in_fold = np.repeat(folds << GRAM_BITS, np.diff(bounds)) + cells
+        counts[:, kind] += np.bincount(in_fold, minlength=2 << GRAM_BITS).reshape(2, -1)
+
+
+def surprisals_of(counts: np.ndarray) -> np.ndarray:
+    """Each n-gram's surprisal in eighths of a bit. An unseen one counts as seen half a time."""
+    surprisals = np.empty(GRAM_SHAPE, np.uint8)
+    for table in np.ndindex(GRAM_SHAPE[:2]):
+        bits = np.log2((counts[table].sum() + 1) / (counts[table] + 0.5))
+        surprisals[table] = np.minimum(8 * bits, 255)
+    return surprisals
+
+
+def measure(texts: pa.StringArray, surprisals: np.ndarray) -> np.ndarray:
     """One row of the features in ``NAMES`` for each whole text; nearly all are shares."""
     content, bounds = arrays.from_binary(texts)
     size = np.maximum(np.diff(bounds), 1)
@@ -64,9 +96,35 @@ def measure(texts: pa.StringArray) -> np.ndarray:
     compress = zstandard.ZstdCompressor(level=1).compress
     packed = [len(compress(content[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
     features.append(np.minimum(packed / size, 1))
+
+    others = 1 - _folds(texts)
+    for kind, (cells, edges) in enumerate(_grams(texts, words, hashes)):
+        cells += np.repeat(others << GRAM_BITS, np.diff(edges))
+        bits = arrays.row_sums(surprisals[:, kind].take(cells), edges) / 8
+        features.append(bits / np.maximum(np.diff(edges), 1))
     return np.column_stack(features).astype(np.float32)
 
 
+def _folds(texts: pa.StringArray) -> np.ndarray:
+    return (hash_strings(texts) & 1).astype(np.uint32)
+
+
+def _grams(
+    texts: pa.StringArray, words: Words, hashes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per kind, the hash of the n-gram that ends at each byte or word, and the texts' bounds."""
+    in_words = (hashes, words.bounds)
+    for size, (units, bounds) in ((3, arrays.from_binary(texts)), (1, in_words), (2, in_words)):
+        units = units.astype(np.uint32)
+        cells, firsts = units * _MIXER, bounds[bounds < len(units)]
+        for _ in range(size - 1):
+            cells = np.roll(cells, 1)
+            cells[firsts] = 0
+            cells += units
+            cells *= _MIXER
+        yield cells >> 32 - GRAM_BITS, bounds
+
+
 def _repeats(owners: np.ndarray, hashes: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row: how many of its hashes repeat an earlier one, and how often the commonest comes."""
     keys, times = np.unique(owners << 40 | (hashes >> 24).view(np.int64), return_counts=True)

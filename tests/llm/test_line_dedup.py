@@ -45,7 +45,8 @@ def test_a_worked_example_at_the_threshold(spark):
 @pytest.mark.parametrize("min_documents, min_length", [(1, 1), (2, 0), (10, 2)])
 def test_against_brute_force_with_odd_rows(spark, min_documents, min_length):
     draw = random.Random(3)
-    lines = ["", " ", "É", "é", "😀", "ab", " AB\x0b", "\u00a0ab", "a b", "\x1cab", *map(str, range(30))]
+    lines = ["", " ", "É", "é", "😀", "ab", " AB\x0b", "\u00a0ab", "a b", "\x1cab"]
+    lines += map(str, range(30))
     ids = [*range(100, 160), 100, 100, None, None]
     rows = odd_rows() + [(i, "\n".join(draw.choices(lines, k=draw.randrange(14)))) for i in ids]
     found = remove_common_lines(documents(spark, rows), min_documents, min_length)

@@ -1,6 +1,8 @@
 """The pipeline on a corpus with planted cases. Its junk and its credential are made up."""
 
-import numpy as np
+from collections import Counter
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +25,21 @@ def table(spark, rows):
     return documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def assert_packed(sequences, rows):
+    """Full sequences in which each id of each document lies exactly once."""
+    placed = Counter()
+    *full, last = found = sequences.orderBy("sequence_id").collect()
+    assert {row["n_tokens"] for row in full} == {2048} == {len(row["input_ids"]) for row in found}
+    assert set(last["input_ids"][last["n_tokens"] :]) == {0}
+    for row in found:
+        spans = pairwise([*row["offsets"], row["n_tokens"]])
+        for doc_id, start, (first, stop) in zip(row["doc_ids"], row["starts"], spans):
+            ids = row["input_ids"][first:stop]
+            placed.update((doc_id, *each) for each in enumerate(ids, start))
+    encoded = [(doc_id, library_ids(ENCODING_TOKENIZER, text) + [1]) for doc_id, text in rows]
+    assert placed == Counter((n, *each) for n, ids in encoded for each in enumerate(ids))
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
@@ -73,6 +90,14 @@ def test_every_stage_takes_odd_and_empty_tables(spark, folder, rows, place):
     assert place == 4 or result.dtypes == docs.dtypes
 
 
+def test_odd_rows_are_all_packed_and_are_filtered_by_their_own_scores(spark, folder):
+    assert_packed(corpus_pipeline.pack_windows(spark, table(spark, odd_rows()), folder), odd_rows())
+    good = [(None, prose(77, 200)), CLEAN[3], (2**62, prose(78, 300))]
+    bad = [(None, junk(1)), JUNK[2], (-5, junk(3))]
+    kept = corpus_pipeline.filter_by_quality(spark, table(spark, ROWS + good + bad), folder)
+    assert_rows(kept, rows_of(table(spark, [row for row in ROWS if row not in JUNK] + good)))
+
+
 def test_one_operator_from_the_command_line(spark, folder, tmp_path):
     main(["benchmark_contamination", f"--data={folder}", f"--output={tmp_path}/out"])
     found = spark.read.parquet(f"{tmp_path}/out").where("contaminated")
@@ -81,8 +106,5 @@ def test_one_operator_from_the_command_line(spark, folder, tmp_path):
 
 def test_what_is_packed_is_what_all_stages_kept(spark, folder, tmp_path):
     corpus_pipeline.main([f"--data={folder}", f"--output={tmp_path}/out"])
-    found = {}
-    for piece in spark.read.parquet(f"{tmp_path}/out").orderBy("start").collect():
-        found.setdefault(piece["doc_id"], []).extend(np.frombuffer(piece["ids"], "<u4").tolist())
     kept = [*CLEAN, (5000, SECRET[1].replace("madeup123", "[SECRET]"))]
-    assert found == {n: library_ids(ENCODING_TOKENIZER, text) + [1] for n, text in kept}
+    assert_packed(spark.read.parquet(f"{tmp_path}/out"), kept)

@@ -1,6 +1,9 @@
 """The positive-unlabelled classifier on held-out documents. The junk is made up for the test."""
 
+import math
+import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +16,15 @@ from tests.support import sample_data
 
 
 def trained(spark, rows, trusted, **options):
-    features = quality.document_features(documents(spark, rows))
     ids = spark.createDataFrame([(number,) for number in trusted], "doc_id long")
+    features = quality.document_features(documents(spark, rows), ids)
     model = quality.train(features, ids, **options)
     return model, quality.score(features, model).collect()
 
 
 def test_features_by_hand():
-    values = text_features.measure(pa.array(["", "Go go go!\nGo go go!\n7 a a", " "]))
+    three_bits = np.full(text_features.GRAM_SHAPE, 24, np.uint8)
+    values = text_features.measure(pa.array(["", "Go go go!\nGo go go!\n7 a a", " "]), three_bits)
     found = dict(zip(text_features.NAMES, values[1]))
     expected = {
         "upper_case": 2 / 25,
@@ -32,6 +36,7 @@ def test_features_by_hand():
         "doubled_words": 1 / 9,
         "repeated_phrases": 1 / 9,
         "repeated_lines": 1 / 3,
+        "pair_surprisal": 3,
     }
     assert {name: found[name] for name in expected} == pytest.approx(expected)
     assert np.isfinite(values).all()
@@ -46,6 +51,49 @@ def test_it_learns_the_prior_and_the_junk_from_positives_alone(spark, good, samp
     assert np.mean([(score >= 0.3) == (n < good) for n, score in unseen]) >= 0.99
 
 
+def test_a_text_is_measured_alone_and_never_against_its_own_counts():
+    texts, counts = [prose(n, 30) for n in range(9)], np.zeros(text_features.GRAM_SHAPE, np.int64)
+    text_features.count_grams(pa.array(texts[1:]), counts)
+    alone = text_features.measure(pa.array(texts[:1]), text_features.surprisals_of(counts))
+    text_features.count_grams(pa.array(texts[:1] * 5), counts)
+    together = text_features.measure(pa.array(texts[::-1]), text_features.surprisals_of(counts))
+    assert (alone[0] == together[-1]).all()
+
+
+def test_scrambled_letters_and_shuffled_words_are_rejected(spark):
+    draw = random.Random(0)
+    phrases = [prose(n, 4) for n in range(400)]
+    good = [" ".join(draw.choices(phrases, k=draw.randint(15, 50))) for _ in range(900)]
+    scrambled = [" ".join("".join(draw.sample(w, len(w))) for w in t.split()) for t in good[:80]]
+    shuffled = [" ".join(draw.sample(t.split(), len(t.split()))) for t in good[80:160]]
+    _, scores = trained(spark, list(enumerate(good + scrambled + shuffled)), range(0, 900, 3))
+    assert [score >= 0.3 for _, score in sorted(scores)] == [True] * 900 + [False] * 160
+
+
+def test_the_risk_and_its_slope_against_a_plain_full_batch(spark):
+    rows = [(n, prose(n, 50) if n < 40 else junk(n)) for n in range(60)]
+    features = quality.document_features(documents(spark, rows), spark.range(20).toDF("doc_id"))
+    matrix = np.array([values for _, values in sorted(features.collect())])
+    model = quality.QualityModel.untrained(matrix[:20])
+    inputs, weights = model.inputs(matrix), np.append(np.full(len(model.weights) - 1, -0.3), 2)
+    corpus = quality.corpus_loss(features, replace(model, weights=weights))
+
+    def loss(rows, weights, label):
+        return sum(math.log1p(math.exp(-label * (row @ weights))) for row in rows) / len(rows)
+
+    def parts(weights, prior):
+        bad = loss(inputs, weights, -1) - prior * loss(inputs[:20], weights, -1)
+        return np.array([prior * loss(inputs[:20], weights, 1), bad])
+
+    for prior, signs in [(0.3, [1, 1]), (0.95, [0, -1])]:
+        good, bad = parts(weights, prior)
+        steps = np.eye(len(weights)) * 1e-6
+        slope = [(parts(weights + h, prior) - parts(weights - h, prior)) / 2e-6 for h in steps]
+        risk, found = quality.non_negative_risk(weights, prior, inputs[:20], corpus)
+        assert (bad < 0) == (prior == 0.95) and risk == pytest.approx(good + max(bad, 0))
+        assert found == pytest.approx(np.array(slope) @ signs, abs=1e-6)
+
+
 def test_a_clean_corpus_is_kept(spark):
     _, scores = trained(spark, [(n, prose(n, 40 + n)) for n in range(300)], range(0, 300, 4))
     assert min(score for _, score in scores) >= 0.3
