@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linemeter.llm import decontamination, quality, queries, secret_scan, simhash
+from linemeter.llm import decontamination, packing, quality, queries, secret_scan, simhash
 from linemeter.storage.workspace import stored
 
 
@@ -24,8 +24,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Equal texts get the same verdict, and null or empty ones are scored as having no words. Without
     trusted documents nothing is dropped.
     """
-    features = quality.document_features(_keyed_texts(docs))
-    scores = quality.score(features, quality.train(features, queries.trusted_ids(spark, sf_dir)))
+    trusted = queries.trusted_ids(spark, sf_dir)
+    features = quality.document_features(_keyed_texts(docs), trusted)
+    scores = quality.score(features, quality.train(features, trusted))
     return _without(docs, scores.where(F.col("score") < queries.MIN_QUALITY))
 
 
@@ -37,10 +38,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = simhash.near_duplicates(
         _keyed_texts(docs), queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE
     )
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").toDF("key")
-    rows = _keyed_rows(docs).join(kept, "key", "left_semi")
+    ids = groups.groupBy(F.col("doc_id").alias("key")).agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept"), F.count("*").alias("n")
+    )
+    # Only these ids meet the texts, which need no shuffle as long as the ids can be broadcast.
+    special = stored(ids.where("NOT kept OR n > 1"), "dropped-or-repeated")
+    unique = _keyed_rows(docs).join(special, "key", "left_anti")
+    repeated = _keyed_rows(docs).join(special.where("kept"), "key", "left_semi")
     place = F.row_number().over(Window.partitionBy("key").orderBy("row.text"))
-    return rows.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+    firsts = repeated.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    return unique.unionByName(firsts).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,11 +78,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of all documents as pieces of windows that all have the sources' mixture.
+    """The token ids of all documents as padded sequences that all have the sources' mixture.
 
     A null or empty text is its end id alone, null sources share a queue, and repeats are packed.
     """
-    return queries.packed_pieces(docs)
+    pieces = queries.packed_pieces(docs)
+    return packing.assemble_sequences(pieces, queries.PAD_ID, queries.SEQUENCE_LENGTH)
 
 
 STAGES = [
@@ -99,7 +107,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
-    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
     run(spark, args.data).write.parquet(args.output)
