@@ -6,18 +6,21 @@ inside every repeat, although only one position in seven is indexed.
 
 1. *Probe.* Each group of documents sends its distinct stretches, with the anchors marked, to the
    part of the index that their hash names, and learns which of them are hits.
-2. *Extend.* Each hit is grown to the left and right into the windows around it, on the side of the
-   probe and of the anchor alike. The extensions meet by a 96-bit digest of their words. Pairing the
-   documents instead would make a line that a million documents share meet a million anchors.
-3. *Cut.* Extensions that continue each other are chained into maximal repeats and removed.
+2. *Extend to a window.* Each hit is grown to the left and right into the windows around it, on the
+   side of the probe and of the anchor alike. The extensions meet by a 96-bit digest of their words.
+   Pairing the documents instead would make a line that a million share meet a million anchors.
+3. *Extend to the end.* Windows that continue each other are chained into runs. Each run is then
+   extended along its source in both directions, until the two documents differ.
+4. *Cut.* The words of these maximal repeats are removed.
 
 Whatever repeats within a group is settled there, so even the most common passage leaves a group
-once. The texts are shuffled once, into their groups, and all three steps read that shuffle.
+once, and a group asks about a source once. The texts are shuffled once, into their groups, and all
+steps read that shuffle.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,9 @@ from pyspark.sql import functions as F
 
 from linemeter.llm import arrays, tasks
 from linemeter.llm.corpus import text_bytes, texts
+from linemeter.llm.repeats import RUN, Origins, maximal_repeats, needed_sources
 from linemeter.llm.words import Words, covered, rolling_hashes
+from linemeter.operators.records import stack
 
 GROUP_BYTES = 4 << 20
 GROUPS_PER_BUCKET = 4
@@ -37,7 +42,8 @@ GROUPS_PER_BUCKET = 4
 _IS_ANCHOR, _IN_TWO_DOCUMENTS, _FLAGS = 1, 2, 3
 _PROBES = "group long, bucket long, probes binary"
 _DIGEST = np.dtype([("high", "<u8"), ("low", "<u4"), ("unused", "<u4")])
-# A window at ``start`` of a group's ``row`` is also ``shift`` words further on in ``source``.
+# A window at ``start`` of a group's ``row`` is also ``shift`` words further on in ``source``. For a
+# window that was settled within its group, that is a row of the group instead of an id.
 _MATCH = {"row": np.int32, "start": np.int32, "source": np.int64, "shift": np.int32}
 _MATCH_COLUMNS = ", ".join(f"{name} binary" for name in _MATCH)
 
@@ -53,11 +59,13 @@ def remove_repeats(
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, the kept words joined by spaces as ``text``, and
     ``repeats``: each says that words ``start`` to ``end`` equal those from ``source_start`` in
-    document ``source_doc_id``. Windows are judged on the input; repeats within a document stay.
+    document ``source_doc_id``, and that the words just before and after do not. Together they cover
+    the removed words, and none lies within another. Windows are judged on the input; repeats within
+    a document stay.
 
     Every input row gives one row. A null or empty text has no words. Rows with the same id do not
-    count against each other, and a null id comes after all others. Texts of any length are
-    searched whole, other columns are ignored, and an empty table gives no rows.
+    count against each other and are one source, and a null id comes after all others. Texts of any
+    length are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -79,12 +87,24 @@ def remove_repeats(
         f"group long, bucket long, settled boolean, high binary, low binary, {_MATCH_COLUMNS}",
     )
     matches = tasks.map_groups(
-        dealt(extensions, "bucket"), ["bucket"], _match_extensions, f"group long, {_MATCH_COLUMNS}"
+        dealt(extensions, "bucket"),
+        ["bucket"],
+        _match_extensions,
+        f"group long, settled binary, {_MATCH_COLUMNS}",
     )
-    return tasks.map_group_pairs(
+    runs = tasks.map_group_pairs(
         grouped,
         dealt(matches, "group"),
         "group",
+        _chain,
+        "group long, row long, rank long, runs binary, needs array<long>",
+    )
+    wanted = runs.select("group", F.explode("needs").alias("rank")).distinct()
+    sources = runs.groupBy("rank").agg(F.min("runs").alias("runs"))
+    return tasks.map_group_pairs(
+        grouped,
+        dealt(stack(runs.drop("needs"), wanted.join(sources, "rank")), "group"),
+        "group",
         search.cut,
         "doc_id long, n_words long, n_removed long, text string, "
         "repeats array<struct<start: long, end: long, source_doc_id: long, source_start: long>>",
@@ -98,8 +118,15 @@ class _Group:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number, self.doc_ids = rows["group"][0].as_py(), rows["doc_id"]
         self.ranks = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-        self.words = Words.split(rows["text"])
-        self.owners = arrays.owners(self.words.bounds)
+        self._texts = rows["text"]
+
+    @cached_property
+    def words(self) -> Words:
+        return Words.split(self._texts)
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        return arrays.owners(self.words.bounds)
 
     def positions(self, places: np.ndarray) -> np.ndarray:
         """The words' positions in their own documents."""
@@ -150,7 +177,7 @@ class _Search:
         fields = {
             "row": group.owners[places].astype(np.int32),
             "start": start,
-            "source": rank[first],
+            "source": np.where(settled, group.owners[places[first]], rank),
             "shift": start[first] - start,
         }
         # Settled extensions only pass through a bucket, and need no digest to find it.
@@ -163,16 +190,19 @@ class _Search:
         )
         return {**parcels, "bucket": parcels["bucket"] // 2, "settled": parcels["bucket"] % 2 == 1}
 
-    def cut(self, rows: pa.Table, matches: pa.Table) -> tasks.Columns:
-        group = _Group(rows)
-        words, found = group.words, _unpack(matches, _MATCH)
-        order = np.argsort(words.bounds[found["row"]] + found["start"])
-        row, start, source, shift = (found[name][order].astype(np.int64) for name in _MATCH)
-        removed = covered(words.bounds[row] + start, self.window, len(group.owners))
-        firsts = arrays.run_starts(row, start - np.arange(len(row)), source, shift)
-        ends = start[firsts] + np.diff(firsts, append=len(row)) + self.window - 1
+    def cut(self, rows: pa.Table, known: pa.Table) -> tasks.Columns:
+        """``known`` has the runs of the group's rows, and without a row those of its sources."""
+        group, known = _Group(rows), known.sort_by("row")
+        runs, bounds = arrays.from_binary(known["runs"], RUN)
+        origins = list(map(Origins, known["rank"].to_pylist(), np.split(runs, bounds[1:-1])))
+        by_rank, own_rows = {o.document: o for o in origins}, known["row"].drop_null().to_pylist()
+        found = [(n, *r) for n, o in zip(own_rows, origins) for r in maximal_repeats(o, by_rank)]
+        row, start, stop, source, shift = np.array(found, np.int64).reshape(-1, 5).T
+        words = group.words
+        windows = arrays.ranges(words.bounds[row] + start, stop - start)
+        removed = covered(windows, self.window, words.bounds[-1])
         repeats = pa.StructArray.from_arrays(
-            [start[firsts], ends, source[firsts], (start + shift)[firsts]],
+            [start, stop + self.window - 1, source, start + shift],
             ["start", "end", "source_doc_id", "source_start"],
         )
         return {
@@ -180,7 +210,7 @@ class _Search:
             "n_words": words.counts,
             "n_removed": arrays.row_sums(removed, words.bounds),
             "text": words.where(~removed).joined(),
-            "repeats": arrays.to_list(repeats, np.searchsorted(row[firsts], range(len(rows) + 1))),
+            "repeats": arrays.to_list(repeats, np.searchsorted(row, range(len(rows) + 1))),
         }
 
     def _stretches(self, group: _Group) -> tuple[np.ndarray, np.ndarray]:
@@ -202,15 +232,13 @@ def _find_hits(parcels: pa.Table) -> tasks.Columns:
     hits = keys[starts][shared & (flags & _IS_ANCHOR > 0)]
     asked = probes & ~np.uint32(_FLAGS)
     is_hit = pc.is_in(pa.array(asked), pa.array(hits)).to_numpy(zero_copy_only=False)
-    return {
-        "group": parcels["group"],
-        "bucket": parcels["bucket"].cast(pa.int64()),
-        "probes": arrays.to_binary(asked[is_hit], arrays.bounds_of(is_hit)[bounds]),
-    }
+    groups = np.repeat(parcels["group"].to_numpy(), arrays.row_sums(is_hit, bounds))
+    answers = arrays.parcels("group", groups, probes=asked[is_hit])
+    return {"bucket": np.full(len(answers["group"]), parcels["bucket"][0].as_py()), **answers}
 
 
 def _match_extensions(parcels: pa.Table) -> tasks.Columns:
-    """Return to their groups the extensions that an earlier document has too, with that source."""
+    """Return to their groups the extensions that first occur somewhere else, with that place."""
     found = _unpack(parcels, {"high": np.uint64, "low": np.uint32, **_MATCH})
     sizes = pc.binary_length(parcels["row"]).to_numpy() // 4
     settled = np.repeat(parcels["settled"].to_numpy(), sizes)
@@ -219,10 +247,11 @@ def _match_extensions(parcels: pa.Table) -> tasks.Columns:
     open_ = np.flatnonzero(~settled)
     keys = (found["high"], found["low"], source, source_start)
     first[open_] = open_[_earliest(*(values[open_] for values in keys))]
-    repeated = settled | (source[first] < source)
+    repeated = settled | (source[first] < source) | (source_start[first] != found["start"])
     return arrays.parcels(
         "group",
         np.repeat(parcels["group"].to_numpy(), sizes)[repeated],
+        settled=settled[repeated],
         row=found["row"][repeated],
         start=found["start"][repeated],
         source=source[first][repeated],
@@ -230,6 +259,34 @@ def _match_extensions(parcels: pa.Table) -> tasks.Columns:
     )
 
 
+def _chain(rows: pa.Table, matches: pa.Table) -> tasks.Columns:
+    """Each document's matches as runs, and the sources that it ``needs`` to extend them."""
+    group, found = _Group(rows), _unpack(matches, {"settled": bool, **_MATCH})
+    places = found["row"].astype(np.int64) << 32 | found["start"]
+    order = np.argsort(places)
+    places, settled, row, start, source, shift = (v[order] for v in (places, *found.values()))
+
+    # A settled window first occurs where the group's first window with the same words does.
+    local = np.flatnonzero(settled)
+    theirs = source[local] << 32 | start[local] + shift[local]
+    at = np.minimum(np.searchsorted(places, theirs), len(places) - 1)
+    is_earlier = places[at] == theirs
+    source[local] = np.where(is_earlier, source[at], group.ranks[source[local]])
+    shift[local] += shift[at] * is_earlier
+
+    firsts = arrays.run_starts(row, start - np.arange(len(row)), source, shift)
+    stop = start[firsts] + np.diff(firsts, append=len(row))
+    runs = np.asarray(np.rec.fromarrays([start[firsts], stop, source[firsts], shift[firsts]], RUN))
+    holders, starts = np.unique(row[firsts], return_index=True)
+    return {
+        "group": np.full(len(holders), group.number),
+        "row": holders,
+        "rank": group.ranks[holders],
+        "runs": arrays.to_binary(runs, np.append(starts, len(runs))),
+        "needs": list(map(needed_sources, group.ranks[holders], np.split(runs, starts[1:]))),
+    }
+
+
 def _earliest(high: np.ndarray, low: np.ndarray, rank: np.ndarray, start: np.ndarray) -> np.ndarray:
     """For each extension, the one with the same digest that comes first in the corpus."""
     order = np.lexsort((start, rank, low, high))

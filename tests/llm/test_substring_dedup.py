@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+from itertools import pairwise
 
 import duckdb
 import pytest
@@ -54,9 +55,14 @@ def test_texts_of_few_words_that_overlap_in_many_ways(spark, window, group_bytes
     assert sorted(tuple(row)[:4] for row in result) == sorted(expected_rows(rows, window))
     words = {number: words_of(text) for number, text in rows}
     for row in result:
-        for start, end, source, at in row["repeats"]:
+        own, repeats = words[row["doc_id"]], row["repeats"]
+        assert all(a["start"] < b["start"] and a["end"] < b["end"] for a, b in pairwise(repeats))
+        for start, end, source, at in repeats:
+            theirs, after = words[source], at + end - start
             assert source < row["doc_id"] and end - start >= window
-            assert words[row["doc_id"]][start:end] == words[source][at : at + end - start]
+            assert own[start:end] == theirs[at:after]
+            assert 0 in (start, at) or own[start - 1] != theirs[at - 1]
+            assert end == len(own) or after == len(theirs) or own[end] != theirs[after]
 
 
 def test_hits_are_extended_to_one_maximal_repeat(spark):
@@ -65,6 +71,14 @@ def test_hits_are_extended_to_one_maximal_repeat(spark):
     assert cleaned(spark, rows).where("doc_id = 2").first()["repeats"] == [(1, 91, 1, 3)]
 
 
+@pytest.mark.parametrize("held", [slice(30, 60), slice(40), slice(50, 90)])
+def test_a_copy_is_one_repeat_although_an_earlier_document_has_a_part_of_it(spark, held):
+    words = prose(7, 90).split()
+    rows = [(1, " ".join(words[held])), (2, " ".join(["x", *words])), (3, " ".join(words))]
+    found = cleaned(spark, rows, group_bytes=100).where("doc_id = 3").first()
+    assert found["repeats"] == [(0, 90, 2, 1)]
+
+
 def test_odd_rows(spark):
     looping = "again and " * 40
     rows = [*odd_rows(), (50, looping), (51, looping), (52, prose(3, 30)), (53, prose(1, 500))]
