@@ -2,6 +2,10 @@
 
 import pytest
 
+from linemeter.queries.catalog import QUERIES
+from linemeter.sources.topics import ArchivedTopic
+from linemeter.storage.parquet import ParquetStore
+from linemeter.streaming.runner import Run
 from tests import datasets
 from tests.support import local_session
 
@@ -27,3 +31,30 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return datasets.write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> ParquetStore:
+    return ParquetStore(spark, str(tmp_path / "tables"))
+
+
+@pytest.fixture
+def run(tmp_path) -> Run:
+    return Run(tmp_path.name, str(tmp_path / "checkpoint"))
+
+
+@pytest.fixture
+def archive(spark, tmp_path):
+    """Makes an empty archived topic in the folder of that name."""
+
+    def make(name: str) -> ArchivedTopic:
+        (tmp_path / name).mkdir()
+        return ArchivedTopic(spark, str(tmp_path / name))
+
+    return make
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """Runs a query on a data folder that has just the given tables."""
+    return lambda name, **tables: QUERIES[name](spark, datasets.write_dataset(tmp_path, **tables))

@@ -1,6 +1,8 @@
 """Small data sets. All customers, names and corrupted payloads here are made up for the tests."""
 
+import os
 import random
+import time
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -89,6 +91,11 @@ def payloads(*values: str | bytes | None, start: int = 0) -> list[Message]:
     return [message(value, offset) for offset, value in enumerate(values, start)]
 
 
+def log(*entries: tuple[str | None, str | None, str]) -> list[Message]:
+    """Messages of key, payload and a time in 2024, at rising offsets."""
+    return [message(value, n, key, f"2024-{ts}") for n, (key, value, ts) in enumerate(entries)]
+
+
 def _table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
@@ -98,10 +105,15 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], table: str = "calls_top
     return spark.createDataFrame(_table(rows, SCHEMAS[table]))
 
 
-def deliver(folder: Path, messages: Iterable[Message]) -> None:
-    """Add one file to an archived topic."""
+def deliver(folder: Path, messages: Iterable[Message], age: timedelta | None = None) -> None:
+    """Add one file to an archived topic, in one step. With an ``age`` it is dated so far back."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_table(messages, MESSAGES), folder / f"{len(list(folder.iterdir()))}.parquet")
+    number = max((int(path.stem) for path in folder.glob("*.parquet")), default=-1) + 1
+    draft = folder / "_draft"
+    pq.write_table(_table(messages, MESSAGES), draft)
+    if age is not None:
+        os.utime(draft, (time.time(), time.time() - age.total_seconds()))
+    draft.rename(folder / f"{number}.parquet")
 
 
 def write_dataset(folder: Path, **tables: Iterable[Sequence]) -> str:

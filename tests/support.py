@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 TABLES = (
     "calls_topic",
@@ -79,6 +80,12 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(found, rows_of(wanted))
 
 
+def catch_up(*queries: StreamingQuery) -> None:
+    """Wait until the running queries have taken all that has arrived by now."""
+    for query in queries * 2:
+        query.processAllAvailable()
+
+
 def physical_plan(result: DataFrame) -> str:
     """The formatted physical plan."""
     with contextlib.redirect_stdout(io.StringIO()) as output:

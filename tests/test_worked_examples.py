@@ -6,23 +6,12 @@ from datetime import date, timedelta
 import pytest
 
 from linemeter.defaults import MEAN_CHARGE
-from linemeter.queries.catalog import QUERIES
-from tests.datasets import at, message, payloads, write_dataset
+from tests.datasets import at, log, message, payloads
 from tests.support import assert_rows
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in (1, 2, 3, 4))
 
 
-@pytest.fixture
-def report(spark, tmp_path):
-    return lambda name, **tables: QUERIES[name](spark, write_dataset(tmp_path, **tables))
-
-
-def log(*entries: tuple[str | None, str, str]) -> list:
-    """Messages of key, payload and a time in 2024, at rising offsets."""
-    return [message(value, n, key, f"2024-{ts}") for n, (key, value, ts) in enumerate(entries)]
-
-
 def test_survival_counts_those_who_stay_as_at_risk_through_their_last_flag(report):
     flags = log(
         *(("A", "False", "01-01T23:00"), ("A", "True", "01-03T01:00"), ("A", "True", "01-09")),
