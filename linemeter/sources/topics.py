@@ -2,8 +2,9 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ _KAFKA_COLUMNS = {
 # In a list of starting offsets, the connector's code for the beginning of a partition.
 _KAFKA_EARLIEST = -2
 
+# By default the file source skips files dated a week before the newest, as moved or restored ones
+# may be. It has no switch for that, only a length of time.
+_ANY_FILE_AGE = "10000000d"
+
 
 class Topic(Protocol):
     """A log of messages in which partition and offset identify each one."""
@@ -51,6 +56,9 @@ class Topic(Protocol):
     def require_offsets(self, next_offsets: Mapping[int, int]) -> None:
         """Raise if a partition now begins after the offset from which a job has to go on."""
 
+    def from_beginning(self) -> "Topic":
+        """The same topic, on which a new job reads the backlog too."""
+
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to those of ``MESSAGE_SCHEMA``."""
@@ -88,6 +96,11 @@ class KafkaTopic:
     def require_offsets(self, next_offsets: Mapping[int, int]) -> None:
         """Nothing to do: the connector of a strict stream makes this check itself."""
 
+    def from_beginning(self) -> "KafkaTopic":
+        """The topic with the earliest offsets in place of any other start."""
+        kept = {k: v for k, v in self.options.items() if not k.lower().startswith("starting")}
+        return replace(self, starting="earliest", options=kept)
+
     def read_options(self) -> dict[str, str]:
         """The connector options of a batch read."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
@@ -114,12 +127,17 @@ class ArchivedTopic:
     """Messages kept in a Parquet file or folder, to which more files may be added.
 
     Sub-folders are searched too, but every column must be in the files and not in a folder name.
-    A batch takes all new files unless ``max_bytes_per_trigger`` bounds it.
+    A batch takes all new files unless ``max_bytes_per_trigger`` bounds it. A file is new if a job
+    has not read its path before, whatever its date.
     """
 
     spark: SparkSession
     path: str
     max_bytes_per_trigger: int | None = None
+    # Per partition, an offset that the archive was seen to reach back to, and the file that has it.
+    _witnesses: dict[int, tuple[int, str]] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     def read(self) -> DataFrame:
         """All archived messages."""
@@ -131,7 +149,9 @@ class ArchivedTopic:
     ) -> DataFrame:
         """The files as a stream. Partitions missing from ``start`` are read in full."""
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(
-            recursiveFileLookup=True, ignoreMissingFiles=not fail_on_data_loss
+            recursiveFileLookup=True,
+            ignoreMissingFiles=not fail_on_data_loss,
+            maxFileAge=_ANY_FILE_AGE,
         )
         if self.max_bytes_per_trigger:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_trigger)
@@ -141,12 +161,36 @@ class ArchivedTopic:
     def require_offsets(self, next_offsets: Mapping[int, int]) -> None:
         """Raise if a partition's oldest files have expired past its next offset.
 
-        As with a broker, only the beginning of a partition counts, and not gaps further on.
+        As with a broker, only the beginning of a partition counts, and not gaps further on. This is
+        cheap enough for every batch: the offsets are scanned once, for the last file of each
+        partition that reaches back far enough, and again only when such a file has gone.
         """
-        for partition, first in self.read().groupBy("msg_partition").min("msg_offset").collect():
+        if all(self._is_witnessed(*position) for position in next_offsets.items()):
+            return
+        in_reach = below_offsets({partition: n + 1 for partition, n in next_offsets.items()})
+        witness = F.max(F.when(in_reach, F.col("msg_offset"))).alias("offset")
+        by_file = self.read().groupBy("msg_partition", F.col("_metadata.file_path").alias("file"))
+        partitions = (
+            by_file.agg(F.min("msg_offset").alias("first"), witness)
+            .groupBy("msg_partition")
+            .agg(F.min("first"), F.max(F.struct("offset", "file")))
+        )
+        for partition, first, (offset, file) in sorted(partitions.collect()):
             if first > (wanted := next_offsets.get(partition, first)):
                 lost = f"offsets {wanted} to {first - 1} of partition {partition}"
                 raise FileNotFoundError(f"{lost} vanished from {self.path} before they were read")
+            if offset is not None:
+                self._witnesses[partition] = (offset, unquote(file))
+
+    def from_beginning(self) -> "ArchivedTopic":
+        """An archive is always read from its beginning."""
+        return self
+
+    def _is_witnessed(self, partition: int, next_offset: int) -> bool:
+        if partition not in self._witnesses:
+            return False
+        offset, file = self._witnesses[partition]
+        return offset <= next_offset and files.is_file(self.spark, file)
 
     def _stream_path(self) -> str:
         if not files.exists(self.spark, self.path):

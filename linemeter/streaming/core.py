@@ -143,7 +143,9 @@ class StrictSnapshotJob(SnapshotJob):
     """A snapshot job that refuses to go on when input has vanished before it was read.
 
     Its figures are kept per topic partition, together with the last offset that they cover. Those
-    offsets are noted after each batch, and the topic must still reach back to them on a restart.
+    offsets are noted after each batch, and the topic must still reach back to them on a restart and
+    whenever a batch moves on from them. That is checked before the batch is published, and stops
+    the job whatever its ``on_error`` says.
     """
 
     @abstractmethod
@@ -160,13 +162,15 @@ class StrictSnapshotJob(SnapshotJob):
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
         spark, note = self.topic.spark, f"{run.checkpoint}/next_offsets.json"
+        reached = dict(json.loads(files.read_text(spark, note) or "[]"))
         require_pending_files(spark, run.checkpoint)
-        if noted := files.read_text(spark, note):
-            self.topic.require_offsets(dict(json.loads(noted)))
+        self.topic.require_offsets(reached)
 
         def finish(partitions: DataFrame) -> DataFrame:
             offsets = offsets_by_partition(partitions, F.col("last_offset") + 1)
+            self.topic.require_offsets({p: n for p, n in reached.items() if offsets.get(p) != n})
             files.write_bytes(spark, note, json.dumps([*offsets.items()]).encode(), overwrite=True)
+            reached.update(offsets)
             return self.total(partitions)
 
         parts = self.by_partition(self.topic.stream(fail_on_data_loss=True))
