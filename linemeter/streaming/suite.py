@@ -2,13 +2,15 @@
 
 import logging
 import struct
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from linemeter.defaults import (
     ABOVE_LABEL,
@@ -54,11 +56,8 @@ class JobsFailed(RuntimeError):
         self.errors = errors
 
 
-def run_together(spark: SparkSession, jobs: Sequence[tuple[JobWithOutput, Run]]) -> None:
-    """Start all jobs and wait for all. A job that fails is logged at once and stops no other.
-
-    Nothing is started if two jobs share a name, a checkpoint or an output.
-    """
+def require_separate(spark: SparkSession, jobs: Collection[tuple[JobWithOutput, Run]]) -> None:
+    """Raise if two jobs share a name, a checkpoint or an output."""
     names = [run.name for _, run in jobs]
     if len(set(names)) < len(names):
         raise ValueError(f"each job needs a name of its own: {names}")
@@ -66,26 +65,46 @@ def run_together(spark: SparkSession, jobs: Sequence[tuple[JobWithOutput, Run]])
         {f"the output of {run.name}": job.output for job, run in jobs}
         | {f"the checkpoint of {r.name}": files.qualified(spark, r.checkpoint) for _, r in jobs}
     )
-    queries, errors = {}, {}
+
+
+def run_together(spark: SparkSession, jobs: Collection[tuple[JobWithOutput, Run]]) -> None:
+    """Start all jobs, unless they share anything, and wait for them. A failure is logged at once.
+
+    Jobs that end by themselves are left to finish before it is raised. Jobs that never end are
+    stopped, since waiting for them would hide the failure for good.
+    """
+    require_separate(spark, jobs)
+    running, errors = {}, {}
+    endless = {run.name for _, run in jobs if run.every}
     try:
         for job, run in jobs:
             try:
-                queries[run.name] = job.start(run)
+                running[run.name] = job.start(run)
             except Exception as error:
                 log.error("%s could not start: %s", run.name, error)
                 errors[run.name] = error
-        for name, query in queries.items():
-            try:
-                query.awaitTermination()
-            except StreamingQueryException as error:
-                errors[name] = error
+        while running and not (errors and endless.issuperset(running)):
+            for name in _await_ended(spark, running):
+                if error := running.pop(name).exception():
+                    log.error("%s has died: %s", name, error)
+                    errors[name] = error
     finally:
-        for query in queries.values():
+        for query in running.values():
             query.stop()
     if errors:
         raise JobsFailed(errors)
 
 
+def _await_ended(spark: SparkSession, queries: Mapping[str, StreamingQuery]) -> list[str]:
+    """The names of those queries that have ended, as soon as there is one."""
+    while not (ended := [name for name, query in queries.items() if not query.isActive]):
+        # The signal belongs to the whole session: others may raise it, or reset it too early.
+        with suppress(StreamingQueryException):
+            spark.streams.awaitAnyTermination(timeout=1)
+        spark.streams.resetTerminated()
+    return ended
+
+
 @dataclass(frozen=True)
 class CoreJobs:
     """All six core jobs on one set of topics, writing one CSV folder and five tables.
@@ -123,17 +142,20 @@ class CoreJobs:
             ),
         }
 
-    def run(self, run: Run) -> None:
-        """Run all jobs, each under its own name and in its own part of the checkpoint folder.
+    def planned(self, run: Run) -> dict[str, tuple[JobWithOutput, Run]]:
+        """Each job with a run under its own name and in its own part of the checkpoint folder.
 
         The two jobs that append stop on a failed write, whatever ``run`` allows the others.
         """
         strict = replace(run, on_error="stop")
-        planned = [
-            (job, (run if isinstance(job, SnapshotJob) else strict).part(name))
+        return {
+            name: (job, (run if isinstance(job, SnapshotJob) else strict).part(name))
             for name, job in self.jobs().items()
-        ]
-        run_together(self.calls.spark, planned)
+        }
+
+    def run(self, run: Run) -> None:
+        """Run all jobs side by side."""
+        run_together(self.calls.spark, self.planned(run).values())
 
     def result(self) -> DataFrame:
         """One row with the headline figures of all six outputs."""
@@ -166,10 +188,11 @@ class AverageThenCounts:
     tolerance: float = TOLERANCE
 
     def jobs(self) -> dict[str, SnapshotJob]:
-        """The two jobs by name, in order."""
+        """The two jobs by name, in order. Both read the backlog, so they see the same charges."""
+        charges = self.charges.from_beginning()
         return {
-            "average_charge": AverageCharge(self.charges, self.store),
-            "charge_counts": ChargeCounts(self.charges, self.store, tolerance=self.tolerance),
+            "average_charge": AverageCharge(charges, self.store),
+            "charge_counts": ChargeCounts(charges, self.store, tolerance=self.tolerance),
         }
 
     def run(self, run: Run) -> None:

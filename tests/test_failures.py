@@ -10,10 +10,9 @@ from linemeter.plans.quality import strict_read
 from linemeter.sources.replay import Replay
 from linemeter.sources.topics import ArchivedTopic
 from linemeter.storage.jdbc import JdbcTable
-from linemeter.storage.parquet import ParquetStore
 from linemeter.storage.stores import embedded_database
 from linemeter.streaming import core
-from linemeter.streaming.runner import Run, drain
+from linemeter.streaming.runner import drain
 from linemeter.streaming.suite import AverageThenCounts, CoreJobs, JobsFailed, run_together
 from tests.datasets import deliver, frame, message, payloads
 from tests.support import assert_rows
@@ -30,16 +29,6 @@ def database(spark, tmp_path):
     return embedded_database(spark, str(tmp_path / "database"))
 
 
-@pytest.fixture
-def store(spark, tmp_path):
-    return ParquetStore(spark, str(tmp_path / "tables"))
-
-
-@pytest.fixture
-def run(tmp_path):
-    return Run(tmp_path.name, str(tmp_path / "checkpoint"))
-
-
 def fail_once(monkeypatch, method: str, before_failing=lambda original, *args: None) -> None:
     """Make the next call of a method of database tables raise."""
     original = getattr(JdbcTable, method)
@@ -226,3 +215,14 @@ def test_one_failed_job_stops_no_other_and_all_resume(
     deliver(tmp_path / "topic", payloads("False", "60", start=3))
     jobs.run(run)
     assert_rows(jobs.result(), [(5, 5, 1, 1, 30.0, 1, 0, 4, 2, 0, 1)])
+
+
+def test_a_dead_job_is_raised_although_the_others_never_end(
+    spark, topic, database, run, monkeypatch
+):
+    endless = replace(run, every="1 second")
+    living, dying = core.ChurnTotals(topic, database), core.RemainingCallsToTable(topic, database)
+    fail_once(monkeypatch, "write_batch")
+    with pytest.raises(JobsFailed, match="outage") as failure:
+        run_together(spark, [(living, endless.part("living")), (dying, endless.part("dying"))])
+    assert list(failure.value.errors) == [f"{run.name}_dying"] and not spark.streams.active

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from linemeter.sources.replay import Replay
 from linemeter.sources.topics import MESSAGE_SCHEMA, ArchivedTopic, KafkaTopic, from_kafka_columns
 from linemeter.storage.parquet import empty_frame
+from linemeter.streaming.suite import AverageThenCounts
 from tests.datasets import deliver, frame, message, payloads
 from tests.support import assert_rows
 
@@ -30,6 +31,15 @@ def test_kafka_options_for_loss_start_and_pace(spark):
     assert (options["minPartitions"], options["maxOffsetsPerTrigger"]) == ("64", "9")
 
 
+@pytest.mark.parametrize("options", [{}, {"startingOffsets": "latest"}, {"startingTimestamp": "5"}])
+def test_both_chained_jobs_read_a_kafka_topic_from_its_beginning(spark, store, options):
+    topic = KafkaTopic(spark, "broker:9092", "chargedata", options=options | {"minPartitions": "9"})
+    for job in AverageThenCounts(topic, store).jobs().values():
+        found = job.topic.stream_options()
+        assert (found["startingOffsets"], found["minPartitions"]) == ("earliest", "9")
+        assert "startingTimestamp" not in found
+
+
 def test_kafka_records_become_messages(spark):
     records = empty_frame(
         spark,
