@@ -1,5 +1,6 @@
 """The setting for one run of a query: its data, and a place of its own for what it stores."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,10 @@ class OneOffRun:
         return drain(job, self.run)
 
     def drain_in_instalments(self, job: Job, replay: Replay) -> DataFrame:
-        """Resume the job after each delivery, which makes every instalment one batch."""
-        for _ in replay.deliveries():
-            job.start(self.run).awaitTermination()
+        """Feed the running job one delivery at a time, which makes every instalment one batch."""
+        query = job.start(replace(self.run, every="0 seconds"))
+        try:
+            replay.feed(query)
+        finally:
+            query.stop()
         return job.result()

@@ -1,17 +1,27 @@
 """File operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
+import re
+import weakref
 from itertools import combinations
 
 from pyspark.sql import SparkSession
 
+_SCHEME_AND_HOST = re.compile(r"([^/:]+:)?(//[^/]*)?")
+
+# Per session and host. Looking a file system up means copying all of the session's settings.
+_file_systems = weakref.WeakKeyDictionary()
+
 
 def _path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = _path(spark, path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    location, host = _path(spark, path), _SCHEME_AND_HOST.match(path).group()
+    known = _file_systems.setdefault(spark, {})
+    if host not in known:
+        known[host] = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return known[host], location
 
 
 def _glob(spark: SparkSession, pattern: str):
