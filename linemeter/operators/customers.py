@@ -17,9 +17,14 @@ def last_flag() -> Column:
     return F.max(F.when(F.col("churned").isNotNull(), F.struct(*EVENT_ORDER, "churned")))
 
 
+def last_flags(churn: DataFrame) -> DataFrame:
+    """Each customer's ``last_flag`` as ``flag``. Works on streams."""
+    return churn_flags(keyed(churn)).groupBy("customer").agg(last_flag().alias("flag"))
+
+
 def customer_status(churn: DataFrame) -> DataFrame:
     """``churned`` and ``status_ts`` from each customer's last flag. Works on streams."""
-    latest = churn_flags(keyed(churn)).groupBy("customer").agg(last_flag().alias("flag"))
+    latest = last_flags(churn)
     return latest.select("customer", "flag.churned", F.col("flag.msg_ts").alias("status_ts"))
 
 

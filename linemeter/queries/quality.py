@@ -1,12 +1,18 @@
 """Reports on the health of the topics."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linemeter.operators.records import stack
 from linemeter.plans import quality
 from linemeter.queries.one_off import OneOffRun
 from linemeter.sources.dataset import Dataset
 from linemeter.sources.topics import MESSAGE_SCHEMA
 from linemeter.storage.parquet import ParquetTable
+from linemeter.streaming.core import SnapshotJob
+from linemeter.streaming.customers import CustomerStatus
+from linemeter.streaming.state_audit import audit_statuses, audit_totals
+from linemeter.streaming.suite import CoreJobs, run_together
 
 
 def topic_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +52,24 @@ def reconcile_calls_with_charges(spark: SparkSession, data_dir: str) -> DataFram
     """
     data = Dataset(spark, data_dir)
     return quality.unmatched_days(data.calls.read(), data.charges.read())
+
+
+def audit_checkpoint_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the four snapshot jobs, and compare each total in their checkpoints with the topics."""
+    once = OneOffRun(spark, data_dir, "audit_checkpoint_totals")
+    jobs = CoreJobs(*once.data.topics, once.store, once.output)
+    once.load_baseline(jobs.baseline_table_name)
+    planned = {n: p for n, p in jobs.planned(once.run).items() if isinstance(p[0], SnapshotJob)}
+    run_together(spark, planned.values())
+    audits = (
+        audit_totals(job, run.checkpoint).select(F.lit(name).alias("job_name"), "*")
+        for name, (job, run) in planned.items()
+    )
+    return stack(*audits)
+
+
+def audit_checkpoint_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the status job, and compare each customer's state in its checkpoint with the topic."""
+    once = OneOffRun(spark, data_dir, "audit_checkpoint_statuses")
+    once.drain(CustomerStatus(once.data.churn, once.output))
+    return audit_statuses(once.data.churn.read(), once.run.checkpoint)
