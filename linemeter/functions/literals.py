@@ -22,3 +22,16 @@ def below_offsets(offsets: Mapping[int, int]) -> Column:
     else:
         limit = F.try_element_at(limits, F.col("msg_partition").cast("bigint"))
     return F.coalesce(F.col("msg_offset") < limit, F.lit(False))
+
+
+def from_offsets(offsets: Mapping[int, int]) -> Column:
+    """The opposite of ``below_offsets``, in plain comparisons by which a scan can skip files."""
+    partition, positions = F.col("msg_partition"), sorted(offsets.items())
+    if not positions:
+        return F.lit(True)
+    middle = len(positions) // 2
+    pivot, offset = positions[middle]
+    if not middle:
+        return (partition != pivot) | (F.col("msg_offset") >= offset)
+    lower, upper = (from_offsets(dict(half)) for half in (positions[:middle], positions[middle:]))
+    return ((partition < pivot) & lower) | ((partition >= pivot) & upper)

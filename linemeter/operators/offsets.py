@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from linemeter.functions.periods import instant
 from linemeter.operators.ordered import OrderedGroups, Running
+from linemeter.operators.records import stack
 from linemeter.storage.workspace import materialize
 
 START_SCHEMA = "msg_partition INT, start_offset BIGINT"
+CLOCK_SCHEMA = "msg_partition INT, msg_offset BIGINT, msg_ts TIMESTAMP"
 
 
 def offset_gaps(messages: DataFrame, keys: Sequence[str] = ("msg_partition",)) -> DataFrame:
@@ -79,3 +81,30 @@ def with_newest_before(messages: DataFrame, keys: Sequence[str] = ("msg_partitio
     """Add ``newest_before``, the latest timestamp at any smaller offset of the partition."""
     newest = Running.max(F.col("msg_ts"), "before")
     return OrderedGroups.by_offset(keys).scan(messages, newest_before=newest)
+
+
+def partition_clocks(messages: DataFrame, keys: Sequence[str] = ("msg_partition",)) -> DataFrame:
+    """Each partition's highest offset and latest timestamp: one message that stands for all."""
+    return messages.groupBy(*keys).agg(*(F.max(n).alias(n) for n in ("msg_offset", "msg_ts")))
+
+
+def with_arrival(
+    messages: DataFrame, clocks: DataFrame, keys: Sequence[str] = ("msg_partition",)
+) -> DataFrame:
+    """Add ``arrival``, the latest timestamp up to each message's offset in its partition.
+
+    ``clocks`` are the ``partition_clocks`` of all that came before these messages.
+    """
+    both = stack(messages, clocks.withColumn("_is_clock", F.lit(True)))
+    timed = OrderedGroups.by_offset(keys).scan(both, arrival=Running.max(F.col("msg_ts")))
+    return timed.where(F.col("_is_clock").isNull()).drop("_is_clock")
+
+
+def require_offset_order(
+    messages: DataFrame, clocks: DataFrame, keys: Sequence[str] = ("msg_partition",)
+) -> None:
+    """Raise if a message does not lie after its partition's clock."""
+    firsts = messages.groupBy(*keys).agg(F.min("msg_offset").alias("first"))
+    behind = firsts.join(clocks, list(keys)).where(F.col("first") <= F.col("msg_offset"))
+    for partition, first, reached in behind.select("msg_partition", "first", "msg_offset").take(1):
+        raise ValueError(f"partition {partition} delivered offset {first} after {reached}")

@@ -3,6 +3,9 @@
 A charge is posted in the month of its timestamp, or in a later one if it arrives after that month's
 grace period. A further charge for the same customer and timestamp replaces the one before, and a
 posting's ``amount`` is the change that it makes.
+
+A closing reads the topic only from where the last one left off, and of the books only the days that
+its charges are stamped on.
 """
 
 import math
@@ -12,9 +15,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linemeter.functions.literals import from_offsets
 from linemeter.functions.payload import fingerprint, is_finite
-from linemeter.functions.periods import micros, utc_month
-from linemeter.operators.ordered import OrderedGroups, Running
+from linemeter.functions.periods import micros, utc_day, utc_month
+from linemeter.operators.offsets import (
+    CLOCK_SCHEMA,
+    offsets_by_partition,
+    partition_clocks,
+    with_arrival,
+)
 from linemeter.operators.records import EVENT_ORDER, POSITION, REPORT, charge_value, customer, stack
 from linemeter.storage.parquet import ParquetTable
 from linemeter.storage.workspace import cached
@@ -31,6 +40,18 @@ class Books:
     spark: SparkSession
     folder: str
 
+    @property
+    def counted(self) -> ParquetTable:
+        """Every charge that has counted, by which a later resend of it is recognised."""
+        message = "arrival TIMESTAMP, msg_partition INT, msg_offset BIGINT, charge DOUBLE"
+        figures = f"msg_ts TIMESTAMP, content BINARY, message STRUCT<{message}>"
+        return self._table("counted", figures)
+
+    @property
+    def clocks(self) -> ParquetTable:
+        """Per topic partition, the offset and the time up to which all has been dealt with."""
+        return ParquetTable(self.spark, f"{self.folder}/clocks", CLOCK_SCHEMA)
+
     @property
     def postings(self) -> ParquetTable:
         """Per report and month: the last charge posted, its message, and the change it makes."""
@@ -51,13 +72,13 @@ class Books:
         Returns all statements. Closed ones never change: a charge that turns up for a closed month
         is posted in the first open one. Raises if the new ones do not add up to their postings.
         """
-        posted = self.postings.last_batch()
-        with cached(new_postings(charges, self.postings.read(), _after(posted), grace)) as new:
-            last_month = last_month or new.agg(F.max(_MONTH)).first()[0]
-            if last_month is not None:
-                due = new.where(F.col(_MONTH) <= last_month)
-                self.postings.write_batch(due, last_month.year * 12 + last_month.month - 1)
-        # Taken from the stored postings, so an interrupted closing is finished as it was begun.
+        self._take_in(charges, last_month, grace)
+        # Each step reads what the last has stored, so an interrupted closing ends as it was begun.
+        counted, posted = self.counted.last_batch(), self.postings.last_batch()
+        if _after(counted) > (first_open := _after(posted)):
+            on_its_days = _on_days_of(self.counted.read().where(F.col(_MONTH) >= first_open))
+            touched = (table.read().where(on_its_days) for table in (self.counted, self.postings))
+            self.postings.write_batch(new_postings(*touched, first_open), counted)
         posted, stated = self.postings.last_batch(), self.statements.last_batch()
         if posted != stated:
             is_new = F.col(_MONTH) >= _after(stated)
@@ -67,32 +88,48 @@ class Books:
                 self.statements.write_batch(statements, posted)
         return self.statements.read()
 
+    def _take_in(self, charges: DataFrame, last_month: date | None, grace: timedelta) -> None:
+        """Add the new charges of the months to be closed to those that have counted."""
+        first_open = max(_after(table.last_batch()) for table in (self.counted, self.postings))
+        clocks = self.clocks.read()
+        unread = charges.where(from_offsets(offsets_by_partition(clocks, F.col("msg_offset") + 1)))
+        content = fingerprint(F.col("msg_value")).alias("content")
+        messages = unread.select(customer(), *EVENT_ORDER, content, charge_value().alias("charge"))
+        with cached(with_arrival(messages, clocks)) as timed:
+            new = first_charges(timed, first_open, grace)
+            if self.counted.exists():
+                earlier = self.counted.read().where(_on_days_of(timed))
+                new = new.join(earlier, [*REPORT, "content"], "left_anti")
+            last_month = last_month or new.agg(F.max(_MONTH)).first()[0]
+            if last_month is None or last_month < first_open:
+                return
+            due = new.where(F.col(_MONTH) <= last_month)
+            self.counted.write_batch(due, last_month.year * 12 + last_month.month - 1)
+            # No charge is posted later than it arrives. Those of the grace period are read again.
+            dealt_with = timed.where(utc_month(F.col("arrival")) <= last_month)
+            self.clocks.replace(partition_clocks(stack(clocks, dealt_with)))
+
     def _table(self, name: str, figures: str) -> ParquetTable:
         schema = f"customer STRING, {_MONTH} DATE, {figures}"
         return ParquetTable(self.spark, f"{self.folder}/{name}", schema, partition_by=(_MONTH,))
 
 
-def new_postings(
-    charges: DataFrame, posted: DataFrame, first_open: date, grace: timedelta = GRACE
-) -> DataFrame:
-    """The postings from ``first_open`` on that bring the ``posted`` ones up to date.
-
-    A message arrives at the latest timestamp up to its offset in its partition. Of messages equal
-    in key, payload and timestamp only the first counts.
-    """
-    content = fingerprint(F.col("msg_value")).alias("content")
-    messages = charges.select(customer(), *EVENT_ORDER, content, charge_value().alias("charge"))
-    timed = OrderedGroups.by_offset(["msg_partition"]).scan(
-        messages, arrival=Running.max(F.col("msg_ts"))
-    )
-    firsts = (
+def first_charges(timed: DataFrame, first_open: date, grace: timedelta = GRACE) -> DataFrame:
+    """Of charges equal in key, payload and timestamp, the first ``message`` and its month."""
+    overdue = F.timestamp_micros(F.unix_micros("message.arrival") - micros(grace))
+    month = F.greatest(utc_month(F.col("msg_ts")), utc_month(overdue), F.lit(first_open))
+    return (
         timed.where(F.col("customer").isNotNull() & is_finite(F.col("charge")))
         .groupBy(*REPORT, "content")
         .agg(F.min(F.struct("arrival", *POSITION, "charge")).alias("message"))
+        .withColumn(_MONTH, month)
     )
-    overdue = F.timestamp_micros(F.unix_micros("message.arrival") - micros(grace))
-    month = F.greatest(utc_month(F.col("msg_ts")), utc_month(overdue), F.lit(first_open))
-    lasts = firsts.groupBy(*REPORT, month.alias(_MONTH)).agg(F.max("message").alias("message"))
+
+
+def new_postings(counted: DataFrame, posted: DataFrame, first_open: date) -> DataFrame:
+    """The postings from ``first_open`` on that bring the ``posted`` ones up to the ``counted``."""
+    month = F.greatest(_MONTH, F.lit(first_open)).alias(_MONTH)
+    lasts = counted.groupBy(*REPORT, month).agg(F.max("message").alias("message"))
     candidates = lasts.select(*REPORT, _MONTH, "message.*").drop("arrival")
 
     # A report has one row per month by now, so even a flood of corrections is a small window.
@@ -121,6 +158,14 @@ def statements_of(postings: DataFrame) -> DataFrame:
     )
 
 
+def _on_days_of(rows: DataFrame) -> Column:
+    """Whether an entry of the books is stamped on one of the rows' days, a few per closing."""
+    day = utc_day(F.col("msg_ts"))
+    days = [found for (found,) in rows.select(day).distinct().collect()]
+    # Nothing is posted before it is stamped, so earlier months are not even opened.
+    return day.isin(days) & (F.col(_MONTH) >= min(days).replace(day=1)) if days else F.lit(False)
+
+
 def _after(month_number: int | None) -> date:
     """The first day of the following month; with none, a day before any message."""
     if month_number is None:

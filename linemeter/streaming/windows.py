@@ -14,7 +14,12 @@ from linemeter.defaults import MEAN_CHARGE, TOLERANCE
 from linemeter.functions.measures import Band
 from linemeter.functions.payload import is_finite
 from linemeter.functions.periods import DAY, micros, micros_between, utc_day, utc_hour
-from linemeter.operators.offsets import with_newest_before
+from linemeter.operators.offsets import (
+    CLOCK_SCHEMA,
+    partition_clocks,
+    require_offset_order,
+    with_arrival,
+)
 from linemeter.operators.records import (
     EVENT_ORDER,
     charge_value,
@@ -137,8 +142,7 @@ class DailyChargesWithCutoff:
     @property
     def clocks(self) -> ParquetTable:
         """For each partition, the latest timestamp and the highest offset so far."""
-        schema = "msg_partition INT, msg_offset BIGINT, msg_ts TIMESTAMP"
-        return ParquetTable(self.charges.spark, f"{self.folder}/clocks", schema)
+        return ParquetTable(self.charges.spark, f"{self.folder}/clocks", CLOCK_SCHEMA)
 
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
@@ -149,16 +153,15 @@ class DailyChargesWithCutoff:
         if (last := self.clocks.last_batch()) is not None and batch_id <= last:
             return
         charge, is_late = F.col("total_day_charge"), F.col("is_late")
-        lateness = micros_between(F.col("msg_ts"), F.col("newest_before"))
-        # A partition's clock takes part as one more message, which stands for all earlier batches.
-        earlier = self.clocks.read_last_batch().withColumn("is_clock", F.lit(True))
-        with cached(stack(earlier, batch)) as arrivals:
+        lateness = micros_between(F.col("msg_ts"), F.col("arrival"))
+        earlier = self.clocks.read_last_batch()
+        with cached(batch):
             if last is not None:
-                _require_offset_order(arrivals)
+                require_offset_order(batch, earlier)
             judged = (
-                with_newest_before(arrivals)
+                with_arrival(batch, earlier)
                 .where(is_finite(charge))
-                .withColumn("is_late", F.zeroifnull(lateness) > micros(self.allowed))
+                .withColumn("is_late", lateness > micros(self.allowed))
             )
             with cached(judged):
                 self.late.write_batch(judged.where(is_late), batch_id)
@@ -168,22 +171,9 @@ class DailyChargesWithCutoff:
                     F.count_if(is_late).alias("late_count"),
                 )
                 add_to_totals(self.days, increments, batch_id)
-            clocks = arrivals.groupBy("msg_partition").agg(
-                F.max("msg_offset").alias("msg_offset"), F.max("msg_ts").alias("msg_ts")
-            )
-            self.clocks.write_batch(clocks, batch_id)
+            self.clocks.write_batch(partition_clocks(stack(earlier, batch)), batch_id)
 
     def result(self) -> DataFrame:
         """One row per day with a finite charge. The mean covers the charges that were on time."""
         mean = F.try_divide("on_time_total", "on_time_count").alias("avg_value")
         return self.days.read().select("usage_day", "on_time_count", mean, "late_count")
-
-
-def _require_offset_order(arrivals: DataFrame) -> None:
-    offset, is_clock = F.col("msg_offset"), F.col("is_clock").isNotNull()
-    ends = arrivals.groupBy("msg_partition").agg(
-        F.max(F.when(is_clock, offset)).alias("reached"),
-        F.min(F.when(~is_clock, offset)).alias("arrived"),
-    )
-    for partition, reached, arrived in ends.where("arrived <= reached").take(1):
-        raise ValueError(f"partition {partition} delivered offset {arrived} after {reached}")
