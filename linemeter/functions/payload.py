@@ -25,6 +25,11 @@ def decode_payload(payload: Column) -> Column:
     return payload.cast("string")
 
 
+def bytewise(text: Column) -> Column:
+    """One character per byte, so that text functions leave invalid UTF-8 distinct."""
+    return F.decode(text.cast("binary"), "ISO-8859-1")
+
+
 def split_fields(text: Column, sep: str = FIELD_SEPARATOR, limit: int = -1) -> Column:
     """Cut at every separator, without quoting and keeping empty fields.
 

@@ -6,22 +6,22 @@ after the first. Keys are compared trimmed and ignoring the case of A to Z.
 
 import logging
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemeter.defaults import CUTOVER
-from linemeter.functions.payload import first_field, trim_padding
+from linemeter.functions.payload import bytewise, first_field, trim_padding
 from linemeter.functions.periods import instant
 from linemeter.operators.records import POSITION, flag_value, message_text, stack
 from linemeter.operators.skew import lookup
 from linemeter.sources.dataset import ROSTER_LINE_SCHEMA, SUBSCRIBER_SCHEMA
 from linemeter.sources.topics import MESSAGE_SCHEMA
+from linemeter.storage import files
 from linemeter.storage.parquet import ParquetTable
 from linemeter.storage.workspace import cached
 
@@ -37,11 +37,13 @@ SCHEMAS = {
 }
 
 
-class Erased(NamedTuple):
-    """The rows deleted or changed per table, and earlier versions that are still to be removed."""
+class ErasureIncomplete(RuntimeError):
+    """The tables are clean, but the ``folders`` of their earlier versions are still on disk."""
 
-    counts: dict[str, int]
-    left_over: list[str]
+    def __init__(self, folders: list[str]):
+        listed = "".join(f"\n{folder}" for folder in folders)
+        super().__init__(f"personal data remains until these folders are removed:{listed}")
+        self.folders = folders
 
 
 @dataclass(frozen=True)
@@ -55,11 +57,12 @@ class CustomerData:
         """One of the stored tables."""
         return ParquetTable(self.spark, f"{self.folder}/{name}", SCHEMAS[name])
 
-    def erase(self, cutoff: datetime = CUTOVER) -> Erased:
+    def erase(self, cutoff: datetime = CUTOVER) -> dict[str, int]:
         """Erase everyone who left before the cut-off and has not come back; verify each table.
 
-        The keys are never written anywhere. Earlier versions of the tables are removed at once if
-        this process wrote them; any others are returned, and still hold the data until they go.
+        Returns the rows deleted or changed per table; the keys are never written anywhere. Earlier
+        versions of the tables are removed at once if this process wrote them. The library removes
+        nothing else, so any others raise ``ErasureIncomplete``, in every run until they are gone.
         """
         counts, left_over = {}, []
         with cached(due_keys(self.table(CHURN_TOPIC).read(), cutoff)) as due:
@@ -74,11 +77,12 @@ class CustomerData:
         for table in map(self.table, SCHEMAS):
             table.settle()
             left_over += table.remove_superseded()
-        if left_over:
-            log.error("the erasure is complete only once these are removed: %s", left_over)
-        return Erased(counts, left_over)
+        # The versions' own files only list folders, and hold no rows.
+        if folders := [path for path in left_over if not files.is_file(self.spark, path)]:
+            raise ErasureIncomplete(folders)
+        return counts
 
-    def summary(self, erased: Erased) -> DataFrame:
+    def summary(self, erased: Mapping[str, int]) -> DataFrame:
         """Per table: the rows erased, and its rows, keyless messages and payload bytes now."""
 
         def figures(name: str) -> DataFrame:
@@ -88,7 +92,7 @@ class CustomerData:
             )
             return self.table(name).read().agg(
                 F.lit(name).alias("source_table"),
-                F.lit(erased.counts[name]).cast("bigint").alias("erased_count"),
+                F.lit(erased[name]).cast("bigint").alias("erased_count"),
                 F.count("*").alias("row_count"),
                 *(of_messages if SCHEMAS[name] == MESSAGE_SCHEMA else ()),
             )
@@ -105,18 +109,13 @@ def due_keys(churn: DataFrame, cutoff: datetime) -> DataFrame:
     return customers.where(F.col("is_due") & (F.col("plain_key") != ""))
 
 
-def _bytewise(text: Column) -> Column:
-    """One character per byte, so that text functions leave invalid UTF-8 distinct."""
-    return F.decode(text.cast("binary"), "ISO-8859-1")
-
-
-def _fold(bytewise: Column) -> Column:
-    folded = F.translate(trim_padding(bytewise), string.ascii_uppercase, string.ascii_lowercase)
+def _fold(key: Column) -> Column:
+    folded = F.translate(trim_padding(key), string.ascii_uppercase, string.ascii_lowercase)
     return folded.alias("plain_key")
 
 
 def _plain(key: Column) -> Column:
-    return _fold(_bytewise(key))
+    return _fold(bytewise(key))
 
 
 def _mark_messages(messages: DataFrame, due: DataFrame) -> DataFrame:
@@ -129,7 +128,7 @@ def _mark_subscribers(subscribers: DataFrame, due: DataFrame) -> DataFrame:
 
 def _mark_roster(lines: DataFrame, due: DataFrame) -> DataFrame:
     line = ["file_id", "line_no"]
-    fields = F.explode(F.split(_bytewise(F.col("line_text")), "[;,]")).alias("field")
+    fields = F.explode(F.split(bytewise(F.col("line_text")), "[;,]")).alias("field")
     keys = lines.select(*line, fields).select(*line, _fold(F.col("field")))
     naming = lookup(keys, due, ["plain_key"], line, "inner").select(*line, "is_due").distinct()
     return lines.join(naming, line, "left")

@@ -7,8 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from linemeter import cli
+from linemeter.functions.literals import below_offsets, from_offsets
 from linemeter.plans import audit, erasure, statements
 from linemeter.plans.statements import Books
+from linemeter.queries.expected import expected_sql
+from linemeter.sources.dataset import Dataset
 from linemeter.sources.topics import ArchivedTopic
 from linemeter.storage import files, parquet
 from linemeter.storage.parquet import ParquetStore, ParquetTable
@@ -18,7 +22,7 @@ from linemeter.streaming.core import POSITIONED_REMAINING_SCHEMA
 from linemeter.streaming.customers import CallsLedger
 from linemeter.streaming.runner import Run, drain
 from tests.datasets import at, deliver, frame, message, payloads
-from tests.support import assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, physical_plan, rows_of
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 AT_ONCE = Upkeep(every=2, grace=timedelta(0))
@@ -77,6 +81,36 @@ def test_closed_statements_never_change(spark, tmp_path):
     assert_rows(books.close(more, MARCH), [*CLOSED, ("C1", MARCH, 0, 0.0, 9.0)])
 
 
+def test_a_closing_reads_only_what_the_last_one_left(spark, tmp_path, monkeypatch):
+    books, read, original = Books(spark, str(tmp_path)), [], statements.first_charges
+
+    def noting(timed, *args):
+        read.append([offset for (offset,) in rows_of(timed.select("msg_offset"))])
+        return original(timed, *args)
+
+    monkeypatch.setattr(statements, "first_charges", noting)
+    # A resend of a charge that has long been replaced, and a charge of the new month.
+    later = [message("12", 8, ts="2024-01-20"), message("4", 9, ts="2024-03-05")]
+    for month, sent in {JANUARY: CHARGES, FEBRUARY: CHARGES, MARCH: CHARGES + later}.items():
+        closed = books.close(frame(spark, sent), month)
+    assert read == [list(range(8)), list(range(2, 8)), [8, 9]]
+    assert_rows(closed, [*CLOSED, ("C1", MARCH, 1, 4.0, 0.0)])
+
+
+def test_closing_month_by_month_equals_closing_at_once(spark, awkward_dir, tmp_path):
+    books, charges = Books(spark, str(tmp_path)), Dataset(spark, awkward_dir).charges.read()
+    for month in (date(2023, 12, 1), JANUARY, None):
+        closed = books.close(charges, month)
+    assert_matches_sql(closed, expected_sql("close_monthly_statements"), awkward_dir)
+
+
+def test_the_offsets_to_go_on_from_reach_the_scan(spark, awkward_dir):
+    charges, offsets = Dataset(spark, awkward_dir).charges.read(), {0: 90, 2: 3_000_000_050, 4: 7}
+    unread = charges.where(from_offsets(offsets))
+    assert rows_of(unread) == rows_of(charges.where(~below_offsets(offsets)))
+    assert "PushedFilters: [Or(" in physical_plan(unread)
+
+
 def test_statements_that_do_not_add_up_are_not_stored(spark, tmp_path, monkeypatch):
     books, honest = Books(spark, str(tmp_path)), statements.statements_of
     with monkeypatch.context() as patch, pytest.raises(ArithmeticError):
@@ -121,16 +155,19 @@ def assert_erased(data):
     assert_rows(keyless, [(b"False",), (b"True",), (b"false",)])
 
 
+def assert_no_trace(data):
+    on_disk = [pq.read_table(file).to_pylist() for file in Path(data.folder).rglob("*.parquet")]
+    assert "gone" not in str(on_disk).lower().replace("gone too", "")
+
+
 def test_erasure_leaves_no_trace_and_changes_nothing_the_second_time(customer_data):
-    erased = customer_data.erase()
-    assert erased == (dict.fromkeys(erasure.SCHEMAS, 2) | {"churn_topic": 3}, [])
+    assert customer_data.erase() == dict.fromkeys(erasure.SCHEMAS, 2) | {"churn_topic": 3}
     assert_erased(customer_data)
-    on_disk = [pq.read_table(f).to_pylist() for f in Path(customer_data.folder).rglob("*.parquet")]
-    assert "gone" not in str(on_disk).lower().replace("gone too", "")
-    assert not any(customer_data.erase().counts.values())
+    assert_no_trace(customer_data)
+    assert not any(customer_data.erase().values())
 
 
-def test_an_interrupted_erasure_is_finished_and_names_what_it_may_not_remove(
+def test_an_interrupted_erasure_is_finished_and_fails_while_an_earlier_version_is_left(
     customer_data, monkeypatch
 ):
     rewrite = ParquetTable.rewrite
@@ -144,10 +181,16 @@ def test_an_interrupted_erasure_is_finished_and_names_what_it_may_not_remove(
         patch.setattr(ParquetTable, "rewrite", failing)
         customer_data.erase()
     monkeypatch.setattr(parquet, "_made_here", {})
-    left_over = customer_data.erase().left_over
+    with pytest.raises(erasure.ErasureIncomplete) as failure:
+        customer_data.erase()
     assert_erased(customer_data)
-    segments = [path for path in left_over if "segment=" in path]
-    assert len(segments) == 7 and all(files.exists(customer_data.spark, p) for p in segments)
+    assert len(failure.value.folders) == 7
+    with pytest.raises(erasure.ErasureIncomplete, match=failure.value.folders[0]):
+        cli.main(["erase", f"--folder={customer_data.folder}"])
+    for folder in failure.value.folders:
+        files.remove(customer_data.spark, folder)
+    assert not any(customer_data.erase().values())
+    assert_no_trace(customer_data)
 
 
 @pytest.fixture
