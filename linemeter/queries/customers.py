@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linemeter.plans import customers, roster, sketches
+from linemeter.plans import customers, mistyped, roster, sketches
 from linemeter.queries.one_off import OneOffRun
 from linemeter.sources.dataset import Dataset
 from linemeter.storage.parquet import ParquetTable
@@ -25,6 +25,18 @@ def unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.unknown_senders(*data.messages(), data.subscribers)
 
 
+def match_mistyped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each unknown message key, the subscriber within two edits whom it was meant for.
+
+    The proposals are stored for review; no message is changed.
+    """
+    once = OneOffRun(spark, data_dir, "match_mistyped_keys")
+    data, table = once.data, ParquetTable(spark, once.output, mistyped.PROPOSAL_SCHEMA)
+    topics = [*data.messages(), data.partner_calls.read(), data.partner_charges.read()]
+    table.replace(mistyped.key_proposals(topics, data.subscribers))
+    return table.read()
+
+
 def silent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers who have not churned but have sent no usage for 30 days.
 

@@ -36,6 +36,16 @@ class Dataset:
         """Status flags: ``True`` for a customer who has left, ``False`` for one who stays."""
         return ArchivedTopic(self.spark, self._path("churn_topic"))
 
+    @property
+    def partner_calls(self) -> ArchivedTopic:
+        """Further usage reports, made on a partner network and carried by a broker of its own."""
+        return ArchivedTopic(self.spark, self._path("partner_calls_topic"))
+
+    @property
+    def partner_charges(self) -> ArchivedTopic:
+        """The charges of the partner network's reports."""
+        return ArchivedTopic(self.spark, self._path("partner_charge_topic"))
+
     @property
     def topics(self) -> tuple[ArchivedTopic, ArchivedTopic, ArchivedTopic]:
         """The calls, charge and churn topics, in the order in which functions take them."""
