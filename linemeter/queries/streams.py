@@ -21,6 +21,9 @@ from linemeter.streaming.messages import (
     RouteByBand,
     SubscriberQuota,
 )
+from linemeter.streaming.retention import WeeklyRetention
+from linemeter.streaming.silence import SilenceAlerts
+from linemeter.streaming.uncharged import UnchargedReports
 from linemeter.streaming.windows import DailyChargesWithCutoff, HourlyChargeBands, SlidingChurnRate
 
 
@@ -148,3 +151,30 @@ def stream_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     once.drain_in_instalments(job, weeks)
     upkeep.tidy(job.tables)
     return job.result()
+
+
+def stream_uncharged_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each usage report that is still uncharged after a day, and any late charge."""
+    once = OneOffRun(spark, data_dir, "stream_uncharged_reports")
+    job = UnchargedReports(once.data.calls, once.data.charges, once.output)
+    once.drain(job)
+    job.finish()
+    return job.result()
+
+
+def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each time that a customer sends no usage for two weeks, and their return.
+
+    It is raised while the silence lasts, when there is still time to win the customer back.
+    """
+    once = OneOffRun(spark, data_dir, "stream_silence_alerts")
+    return once.drain(SilenceAlerts(once.data.calls, once.output))
+
+
+def approx_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For any two weeks, the estimated customers who stayed active, fell silent or appeared.
+
+    This is churn as usage shows it, from a small stored summary of each week.
+    """
+    once = OneOffRun(spark, data_dir, "approx_customer_retention")
+    return once.drain(WeeklyRetention(once.data.calls, once.data.partner_calls, once.output))
