@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linemeter.operators.bands import single_baseline
-from linemeter.plans import baselines, charges, sketches
+from linemeter.plans import baselines, charges, sketches, tariffs
 from linemeter.plans.statements import Books
 from linemeter.queries.one_off import OneOffRun
 from linemeter.sources.dataset import AVERAGE_SCHEMA, Dataset
@@ -55,6 +55,12 @@ def charge_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return charges.moving_average(Dataset(spark, data_dir).charges.read())
 
 
+def tariff_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan, the periods of a steady mean charge, which date its changes of tariff."""
+    data = Dataset(spark, data_dir)
+    return tariffs.tariff_periods(data.charges.read(), data.subscribers)
+
+
 def charge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact monthly percentiles of the charge.
 
