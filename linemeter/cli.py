@@ -22,7 +22,22 @@ from linemeter.storage.jdbc import Database
 from linemeter.storage.parquet import ParquetStore
 from linemeter.storage.table import TableStore
 from linemeter.storage.upkeep import Upkeep
-from linemeter.streaming import core, customers, cutover, history, messages, scoring, suite, windows
+from linemeter.streaming import (
+    core,
+    customers,
+    cutover,
+    history,
+    messages,
+    retention,
+    scoring,
+    silence,
+    state_audit,
+    suite,
+    supervisor,
+    uncharged,
+    windows,
+)
+from linemeter.streaming.progress import ProgressLog
 from linemeter.streaming.runner import Run
 
 # A job's options are the fields of its class.
@@ -51,8 +66,15 @@ JOBS = {
     "activity-spells": customers.ActivitySpells,
     "quota-alerts": customers.QuotaAlerts,
     "churn-scoring": scoring.ChurnScoring,
+    "uncharged-reports": uncharged.UnchargedReports,
+    "silence-alerts": silence.SilenceAlerts,
+    "weekly-retention": retention.WeeklyRetention,
+}
+JOB_GROUPS = {
+    "core-jobs": suite.CoreJobs,
+    "supervise": supervisor.SupervisedCoreJobs,
+    "average-then-counts": suite.AverageThenCounts,
 }
-JOB_GROUPS = {"core-jobs": suite.CoreJobs, "average-then-counts": suite.AverageThenCounts}
 
 _KAFKA_PREFIX = "kafka://"
 
@@ -129,8 +151,10 @@ def _add_job(commands, name: str, job_class: type) -> None:
     parser.add_argument("--upkeep-every", type=int, metavar="BATCHES", help="tidy Parquet tables")
     parser.add_argument("--upkeep-file-bytes", type=int, default=Upkeep.file_bytes)
     parser.add_argument("--upkeep-grace", type=_hours, metavar="HOURS", default=Upkeep.grace)
+    if job_class is uncharged.UnchargedReports:
+        parser.add_argument("--finish", action="store_true", help="the topics have ended for good")
     _add_connection_options(parser)
-    parser.set_defaults(action=_run_job, job_class=job_class)
+    parser.set_defaults(action=_run_job, job_class=job_class, finish=False)
 
 
 def _add_connection_options(parser: argparse.ArgumentParser) -> None:
@@ -152,6 +176,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         job.run(run)
     else:
         job.start(run).awaitTermination()
+    if args.finish:
+        job.finish()
 
 
 def _add_report(
@@ -209,6 +235,42 @@ def _add_bookkeeping(commands) -> None:
     erasing.add_argument("--cutoff", type=datetime.fromisoformat, default=CUTOVER)
 
 
+def _audit_totals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare the totals in a snapshot job's checkpoint with its topic."""
+    job = JOBS[args.job](open_topic(spark, args.topic, args), open_store(spark, args.store, args))
+    given = {name: getattr(args, name) for name in ("mean", "tolerance", "baseline_table_name")}
+    job = dataclasses.replace(job, **{name: v for name, v in given.items() if v is not None})
+    return state_audit.audit_totals(job, args.checkpoint, args.batch)
+
+
+def _audit_statuses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the customers whose state in the status job's checkpoint differs from the topic."""
+    churn = open_topic(spark, args.topic, args).read()
+    return state_audit.audit_statuses(churn, args.checkpoint).where("finding != 'right'")
+
+
+def _progress(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the batches that supervised jobs have finished, the latest first."""
+    return ProgressLog(spark, args.log_folder).batches().orderBy("batch_id", ascending=False)
+
+
+def _add_inspections(commands) -> None:
+    totals = _add_report(commands, "audit-totals", _summary(_audit_totals), _audit_totals)
+    snapshot_jobs = [name for name, job in JOBS.items() if issubclass(job, core.SnapshotJob)]
+    totals.add_argument("job", choices=snapshot_jobs)
+    totals.add_argument("--store", required=True, metavar="JDBC_URL_OR_PATH")
+    totals.add_argument("--batch", type=int, help="default: the last")
+    for name, parse in {"mean": float, "tolerance": float, "baseline-table-name": str}.items():
+        totals.add_argument(f"--{name}", type=parse, help="if the job was given one")
+    statuses = _add_report(commands, "audit-statuses", _summary(_audit_statuses), _audit_statuses)
+    for auditing in (totals, statuses):
+        auditing.add_argument("--topic", required=True, metavar="KAFKA_URL_OR_PATH")
+        auditing.add_argument("--checkpoint", required=True, help="the job's checkpoint folder")
+        _add_connection_options(auditing)
+    progress = _add_report(commands, "progress", _summary(_progress), _progress)
+    progress.add_argument("--log-folder", required=True)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="linemeter", description=__doc__)
@@ -249,6 +311,7 @@ def build_parser() -> argparse.ArgumentParser:
     for upkeep in (series, summary, compact):
         upkeep.add_argument("--folder", required=True, help="the CSV folder")
     _add_bookkeeping(commands)
+    _add_inspections(commands)
     return parser
 
 

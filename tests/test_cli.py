@@ -6,8 +6,10 @@ from linemeter import cli
 from linemeter.plans.compaction import daily_table
 from linemeter.queries.expected import expected_sql
 from linemeter.sources.dataset import AVERAGE_SCHEMA
+from linemeter.sources.topics import ArchivedTopic
 from linemeter.storage.parquet import ParquetTable
 from linemeter.storage.stores import embedded_database
+from linemeter.streaming.uncharged import UnchargedReports
 from tests.datasets import deliver, payloads
 from tests.support import assert_matches_sql, assert_rows
 
@@ -21,6 +23,7 @@ def topic(tmp_path) -> str:
 
 
 REPORTS = ["query", "series", "compact", "audit", "close-months", "erase"]
+REPORTS += ["audit-totals", "audit-statuses", "progress"]
 
 
 @pytest.mark.parametrize("command", [*cli.JOBS, *cli.JOB_GROUPS, *REPORTS])
@@ -73,6 +76,32 @@ def test_a_job_with_upkeep_and_an_audit_of_its_table(spark, topic, tmp_path):
     assert_rows(found, [("wrong", 490), ("wrong", 470), ("wrong", 460)])
 
 
+def test_a_job_and_an_audit_of_its_checkpoint(spark, topic, tmp_path):
+    options = [f"--topic={topic}", f"--store={tmp_path}/s", f"--checkpoint={tmp_path}/c"]
+    options.append("--mean=9")
+    cli.main(["charge-bands", *options])
+    cli.main(["audit-totals", "charge-bands", *options, f"--output={tmp_path}/found"])
+    found = spark.read.parquet(f"{tmp_path}/found").select("state_key", "in_topic", "finding")
+    assert_rows(found, [(band, 1.0, "right") for band in ("Above avg", "in avg", "Under avg")])
+
+
+def test_supervised_jobs_and_their_progress(spark, topic, store, tmp_path):
+    store.table("stored_average", AVERAGE_SCHEMA).replace(spark.sql("SELECT 10D avg_value"))
+    topics, log = [f"--{n}={topic}" for n in ("calls", "charges", "churn")], f"{tmp_path}/log"
+    outputs = [f"--store={store.folder}", f"--csv-folder={tmp_path}/csv", f"--log-folder={log}"]
+    cli.main(["supervise", *topics, *outputs, f"--checkpoint={tmp_path}/c", "--restarts=0"])
+    cli.main(["progress", f"--log-folder={log}", f"--output={tmp_path}/found"])
+    found = spark.read.parquet(f"{tmp_path}/found").select("batch_id", "input_rows", "start_no")
+    assert_rows(found, [(0, 3, 1)] * 6)
+
+
+def test_reports_stop_waiting_when_told_that_the_topics_have_ended(spark, topic, archive, tmp_path):
+    job = UnchargedReports(ArchivedTopic(spark, topic), archive("charges"), f"{tmp_path}/output")
+    options = [f"--calls={topic}", f"--charges={job.charges.path}", f"--folder={job.folder}"]
+    cli.main(["uncharged-reports", *options, f"--checkpoint={tmp_path}/c", "--wait=6", "--finish"])
+    assert_rows(job.result().drop("msg_ts"), [("C1", 30, None)])
+
+
 def test_closing_a_month(spark, topic, tmp_path):
     options = [f"--charges={topic}", f"--folder={tmp_path}/books", "--last-month=2024-01-01"]
     cli.main(["close-months", *options, f"--output={tmp_path}/closed"])
