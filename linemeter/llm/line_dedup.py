@@ -50,12 +50,13 @@ def remove_common_lines(
         }
     )
     lines = stored(_hashed_lines(rows, min_length), "lines")
-    common = stored(_common_hashes(lines, min_documents), "common-lines")
+    # Both the common hashes and the drops grow with the corpus, so neither is ever broadcast.
+    common = _common_hashes(lines, min_documents).hint("merge")
     positions = F.sort_array(F.collect_set("position")).alias("dropped")
     drops = lines.join(common, [*_HASH, "lane"], "left_semi").groupBy(*_ROW).agg(positions)
 
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
-    marked = rows.join(stored(drops, "dropped-lines"), _ROW, "left")
+    marked = rows.join(drops.hint("merge"), _ROW, "left")
     return marked.select("doc_id", _lines().alias("lines"), dropped.alias("dropped")).select(
         "doc_id",
         F.size("lines").cast("long").alias("n_lines"),
