@@ -204,6 +204,23 @@ def test_padded_and_empty_keys_are_unknown_customers(report):
     )
 
 
+def test_silence_must_exceed_thirty_days_and_leavers_are_not_silent(report):
+    calls = log(
+        *((None, "1", "02-01"), ("exact", "junk", "01-02"), ("left", "1", "01-01")),
+        *(("over", "1", "01-01T23:59:59.999999"), ("back", "1", "01-01")),
+    )
+    flags = log(("left", "True", "01-05"), ("back", "False", "01-09"), ("back", "True", "01-05"))
+    members = [subscriber(key, "p") for key in ("exact", "over", "over", "left", "back", "never")]
+    assert_rows(
+        report("silent_customers", calls_topic=calls, churn_topic=flags, subscribers=members),
+        [
+            ("over", "p", at("2024-01-01T23:59:59.999999"), 30),
+            ("back", "p", at("2024-01-01"), 31),
+            ("never", "p", None, None),
+        ],
+    )
+
+
 def test_one_message_can_be_keyless_unreadable_and_resent(report):
     calls = log(*[(None, None, "01-01")] * 3, ("A", "1", "01-01"), ("A", "1;x", "01-01"))
     found = report(
