@@ -1,10 +1,13 @@
 """Near-duplicate embeddings through an inverted multi-index.
 
-Identical vectors are collapsed first. Every distinct vector is then indexed in its nearest cell
-and visits its nearest cells in multi-sequence order, where it is compared with the vectors indexed
-there by exact cosine. How many cells it visits is measured: enough to reach the target recall both
-for the true neighbours of a query sample, found by brute force over all rows, and for neighbours
-placed right at the threshold, which are the hardest to find.
+Identical vectors are collapsed first. Every distinct vector is then indexed in its nearest cell and
+visits its nearest cells in multi-sequence order. How many is measured: enough to reach the target
+recall both for the true neighbours of a query sample, found by brute force over all rows, and for
+neighbours placed right at the threshold, which are the hardest to find.
+
+The visits grow in number with the grid, so they are made with codes of four bits per component. A
+code's known error lets it rule out only what cannot be a link. The whole vector follows just to
+the cells in which it has a candidate, where the exact cosine decides.
 """
 
 import math
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemeter.llm import arrays, components, tasks
+from linemeter.llm import arrays, components, tasks, vector_codes
 from linemeter.llm.multi_index import MultiIndex
 from linemeter.storage.workspace import stored
 
@@ -229,13 +232,17 @@ def _search(distinct: DataFrame, plan: SearchPlan, threshold: float, tile_size:
         *group,
         "node",
         "copies",
-        "vector",
+        "code",
         F.col("route")[0].alias("home"),
         F.when(is_resident, F.col("route")).alias("route"),
         (F.col("visitor_tile") == own_visitor).alias("is_visitor"),
     )
-    tiles, verify = tiles.repartition(*group), partial(_verify, threshold)
-    return tasks.map_groups(tiles, group, verify, "node long, linked long, root long")
+    schema = ", ".join(f"{name} {kind}" for name, kind in tiles.drop("code").dtypes)
+    shortlist = partial(_shortlist, threshold)
+    listed = tasks.map_groups(tiles.repartition(*group), group, shortlist, schema)
+    whole = stored(listed, "shortlist").join(distinct.select("node", "vector"), "node")
+    verify, schema = partial(_verify, threshold), "node long, linked long, root long"
+    return tasks.map_groups(whole.repartition(*group), group, verify, schema)
 
 
 def _visits(distinct: DataFrame, plan: SearchPlan) -> DataFrame:
@@ -243,19 +250,32 @@ def _visits(distinct: DataFrame, plan: SearchPlan) -> DataFrame:
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         for part in (b.slice(at, 1024) for b in batches for at in range(0, b.num_rows, 1024)):
-            cells = plan.index.traverse(_unit_vectors(part["vector"], plan.index.width), plan.steps)
+            points = _unit_vectors(part["vector"], plan.index.width)
+            cells = plan.index.traverse(points, plan.steps)
             route = arrays.to_list(cells.ravel(), np.arange(part.num_rows + 1) * plan.steps)
-            yield {**dict(zip(part.schema.names, part)), "route": route}
+            code = vector_codes.encode(points)
+            yield {**dict(zip(part.schema.names, part)), "route": route, "code": code}
 
-    vector_type = distinct.schema["vector"].dataType.simpleString()
     routed = tasks.map_partitions(
         distinct.select("node", "label", "width", "copies", "vector"),
         traverse,
-        f"node long, label string, width int, copies long, vector {vector_type}, route array<long>",
+        "node long, label string, width int, copies long, code binary, route array<long>",
     )
     return routed.select("*", F.posexplode("route").alias("step", "cell"))
 
 
+def _shortlist(threshold: float, tile: pa.Table) -> tasks.Columns:
+    """The tile's visitors and residents whose codes leave room for a link between them."""
+    nodes, (points, errors) = tile["node"].to_numpy(), vector_codes.decode(tile["code"])
+    residents = np.flatnonzero(tile["route"].is_valid().to_numpy())
+    visitors = np.flatnonzero(tile["is_visitor"].to_numpy())
+    reach = math.acos(threshold) + errors[visitors] + errors[residents].max(initial=0)
+    close = points[visitors] @ points[residents].T >= np.cos(np.minimum(reach, np.pi))[:, None]
+    close &= nodes[visitors, None] != nodes[residents]
+    listed = tile.take(np.union1d(visitors[close.any(axis=1)], residents[close.any(axis=0)]))
+    return dict(zip(listed.schema.names, listed.columns))
+
+
 def _verify(threshold: float, tile: pa.Table) -> tasks.Columns:
     """Compare a tile's visitors with its residents, counting each pair in one place only."""
     nodes, copies, homes = (tile[name].to_numpy() for name in ("node", "copies", "home"))

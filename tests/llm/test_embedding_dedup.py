@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linemeter.llm import embedding_dedup, queries
+from linemeter.llm import embedding_dedup, queries, vector_codes
 from linemeter.llm.multi_index import MultiIndex
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import assert_rows, sample_data
@@ -47,6 +47,17 @@ def test_the_traversal_visits_cells_nearest_first():
     assert index.steps_to(points[0], order[0]).tolist() == list(range(1, 37))
 
 
+@pytest.mark.parametrize("width", [2, 7, 64])
+def test_a_code_is_never_further_from_its_vector_than_it_says(width):
+    points = np.vstack([np.random.default_rng(width).standard_t(3, (500, width)), -np.eye(width)])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    codes = vector_codes.encode(points)
+    rough, errors = vector_codes.decode(codes)
+    assert len(codes[0].as_py()) == 1 + math.ceil(width / 2)
+    assert ((rough[:, :width] * points).sum(axis=1) > np.cos(errors)).all()
+    assert np.median(errors) < 0.2
+
+
 def test_small_tiles_count_each_link_once(spark):
     rows = clustered(400, 8, 0.2)
     found = embedding_dedup.near_duplicates(embeddings(spark, rows), 0.93, 1.0, tile_size=16)
