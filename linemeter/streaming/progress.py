@@ -96,12 +96,12 @@ class ProgressLog:
 
     def append(self, entries: Sequence[Entry]) -> None:
         """Store the entries, all or none, and now and then merge the log's small files."""
+        if (last := self.table.last_batch()) is not None and self.upkeep.is_due(last):
+            self.upkeep.tidy([self.table])
         listed = F.lit(json.dumps([asdict(entry) for entry in entries]))
         parsed = F.from_json(listed, f"ARRAY<STRUCT<{_ENTRY.format(time='BIGINT')}>>")
         rows = self.spark.range(1, numPartitions=1).select(F.inline(parsed))
         self.table.upsert(rows.withColumns({name: F.timestamp_micros(name) for name in _TIMES}))
-        if self.upkeep.is_due(self.table.last_batch()):
-            self.upkeep.tidy([self.table])
 
     def starts(self) -> dict[str, int]:
         """How often each job has been started."""

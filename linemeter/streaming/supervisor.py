@@ -84,12 +84,14 @@ class Supervisor:
         self._last_batch: dict[str, int] = {}
         self._unsaved: list[Entry] = []
         self._given_up: dict[str, Exception] = {}
+        self._is_closing = False
 
     def __enter__(self) -> Self:
         self._progress.spark.streams.addListener(self._listener)
         return self
 
     def __exit__(self, raised: type[BaseException] | None, *_) -> None:
+        self._is_closing = True
         try:
             for _, query in self._running.values():
                 query.stop()
@@ -118,7 +120,7 @@ class Supervisor:
                 # The listener may not have heard of the last batches yet.
                 for progress in query.recentProgress:
                     self._news.put(_News(run_id, progress))
-                self._news.put(_News(run_id, has_caught_up=True))
+                self._news.put(_News(run_id, has_caught_up=query.isActive))
 
         asked, self._caught_up = set(), set()
         while self._start_at or not self._caught_up.issuperset(self._running):
@@ -180,6 +182,8 @@ class Supervisor:
             del self._running[news.run_id]
             if error := query.exception():
                 self._bury(name, error)
+            elif self._jobs[name][1].every and not self._is_closing:
+                self._bury(name, RuntimeError("it was stopped from outside"))
 
     def _is_new_batch(self, progress: StreamingQueryProgress) -> bool:
         """Spark also reports on triggers that found nothing to do."""

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from linemeter.storage.parquet import ParquetTable
+from linemeter.storage.upkeep import Upkeep
 from linemeter.streaming import core, supervisor
 from linemeter.streaming.progress import Entry, ObservedTopic, ProgressLog
 from linemeter.streaming.suite import JobsFailed
@@ -120,6 +121,22 @@ def test_lost_news_of_a_death_and_an_outage_of_the_log(jobs, progress, monkeypat
     assert progress.table.read().where("event = 'start'").count() == 3
 
 
+def test_a_job_that_is_stopped_from_outside_is_started_again(spark, jobs, progress):
+    with Supervisor({"flags": jobs["flags"]}, progress, pause=timedelta(0)) as watching:
+        watching.catch_up()
+        spark.streams.active[0].stop()
+        watching.catch_up()
+        assert len(spark.streams.active) == 1
+    assert progress.starts() == {"flags": 2}
+
+
+def test_the_log_keeps_few_files(progress):
+    tidy = replace(progress, upkeep=Upkeep(every=3, grace=timedelta(0)))
+    for batch in range(7):
+        tidy.append([Entry("job", 1, "batch", batch, 1)])
+    assert len(list(Path(tidy.folder).glob("segment=*"))) == 2 and tidy.batches().count() == 7
+
+
 def test_a_batch_that_was_done_twice_counts_once(progress):
     batches = [(1, 0, 5), (1, 1, 7), (2, 1, 7), (2, 2, 1)]
     progress.append([Entry("job", start, "batch", batch, rows) for start, batch, rows in batches])
