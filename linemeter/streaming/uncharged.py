@@ -52,8 +52,9 @@ class UnchargedReports:
 
     A charge that comes later is noted as the alert's ``charged_at``. Each partition must come in
     offset order, or the job stops. Partitions are taken to come together in order of arrival;
-    ``max_lag`` is how long a slower one is waited for. Calls that come even later than that go to
-    the side output, as their charge may have been forgotten by then.
+    ``max_lag`` is how long a slower one is waited for. If it is slower still, its charges that were
+    on time withdraw their alerts, and its calls go to the side output, as their charge may have
+    been forgotten by then.
     """
 
     calls: Topic
@@ -64,7 +65,7 @@ class UnchargedReports:
 
     @property
     def alerts(self) -> ParquetTable:
-        """The largest calls on time and the earliest charge of each report with an alert."""
+        """The largest calls on time and the earliest charge of each report ever alerted."""
         schema, path = f"{_REPORT_SCHEMA}, usage_month DATE", f"{self.folder}/alerts"
         return ParquetTable(self.calls.spark, path, schema, REPORT, ("usage_month",), REPORT)
 
@@ -111,7 +112,7 @@ class UnchargedReports:
 
     def result(self) -> DataFrame:
         """The alerts so far."""
-        return self.alerts.read().drop("usage_month")
+        return self.alerts.read().where(self._is_uncharged()).drop("usage_month")
 
     def _join(self, batch: DataFrame, batch_id: int) -> None:
         if (last := self.clocks.last_batch()) is not None and batch_id <= last:
@@ -165,7 +166,8 @@ class UnchargedReports:
         )
 
     def _sweep(self, is_judged: Column) -> None:
-        if (self.waiting.read().agg(F.avg(is_judged.cast("int"))).first()[0] or 0) >= SWEEP_SHARE:
+        stored = self.waiting.read()
+        if (judged := stored.where(is_judged).count()) and judged >= SWEEP_SHARE * stored.count():
             self.waiting.rewrite(lambda reports: reports.where(~is_judged))
             self.waiting.settle()
             self.waiting.remove_superseded()

@@ -106,6 +106,7 @@ def test_a_slow_partition_is_waited_for_and_offsets_must_not_go_back(uncharged,
     charges = [january("5", 1, "slow", "02", partition=1), january("", 2, None, "07", partition=1)]
     assert_rows(send(job, run, [straggler], charges), [("old", 2, None)])
     assert_rows(job.late_calls.read().select("customer"), [("straggler",)])
+    assert send(job, run, charges=[january("5", 0, "old", "01", partition=4)]).isEmpty()
     with pytest.raises(StreamingQueryException, match="partition 0 delivered offset 1 after 2"):
         send(job, run, calls[1:2])
 
