@@ -39,7 +39,8 @@ def edit_distance_join(
     listed = _signatures(known.toDF("known"), [[0] * (edits + 1)], segments)
     distance = F.levenshtein(bytewise(F.col("sought")), bytewise(F.col("known")), edits)
     return (
-        pair_up(probes, listed, ["signature"], ["sought"], ["known"])
+        # Spark sizes the signatures like their values, and might broadcast hundreds of times that.
+        pair_up(probes, listed.hint("merge"), ["signature"], ["sought"], ["known"])
         .select("sought", "known", distance.alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()

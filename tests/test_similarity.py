@@ -8,7 +8,7 @@ from linemeter.operators import similarity
 from linemeter.operators.similarity import edit_distance_join
 from linemeter.plans.mistyped import key_proposals
 from tests.datasets import frame, message
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 ALPHABET = b"ab\x00\xc3\xff"
 
@@ -53,6 +53,7 @@ def test_keys_of_one_form_bring_few_candidates(spark, monkeypatch):
     sought = values(spark, [key.lower() for key in known[:200]])
     assert edit_distance_join(sought, values(spark, known), 2).count() >= 200
     assert candidates[0].select("sought", "known").distinct().count() < 220
+    assert "Broadcast" not in physical_plan(candidates[0])
 
 
 def test_proposals_by_hand(spark):
