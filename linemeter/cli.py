@@ -207,7 +207,8 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _close_months(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Close the open months into final charge statements."""
     charges = open_topic(spark, args.charges, args).read()
-    return statements.Books(spark, args.folder).close(charges, args.last_month, args.grace)
+    books = statements.Books(spark, args.folder)
+    return books.close(charges, args.last_month, args.grace, args.reread)
 
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -228,6 +229,7 @@ def _add_bookkeeping(commands) -> None:
     closing.add_argument("--folder", required=True, help="the statements and their postings")
     closing.add_argument("--last-month", required=True, type=date.fromisoformat, metavar="DATE")
     closing.add_argument("--grace", type=_hours, metavar="HOURS", default=statements.GRACE)
+    closing.add_argument("--reread", action="store_true", help="after old offsets were restored")
     for reading in (auditing, closing):
         _add_connection_options(reading)
     erasing = _add_report(commands, "erase", _summary(_erase), _erase)

@@ -65,14 +65,22 @@ class Books:
         return self._table("statements", figures)
 
     def close(
-        self, charges: DataFrame, last_month: date | None = None, grace: timedelta = GRACE
+        self,
+        charges: DataFrame,
+        last_month: date | None = None,
+        grace: timedelta = GRACE,
+        reread: bool = False,
     ) -> DataFrame:
         """Close all open months up to ``last_month``, or up to the last with a posting.
 
         Returns all statements. Closed ones never change: a charge that turns up for a closed month
         is posted in the first open one. Raises if the new ones do not add up to their postings.
+
+        Partitions are taken to grow at their ends. After earlier offsets have been restored to the
+        topic, ``reread`` goes through all of it again; what has counted does not count twice.
         """
-        self._take_in(charges, last_month, grace)
+        clocks = self.clocks.read().limit(0) if reread else self.clocks.read()
+        self._take_in(charges, clocks, last_month, grace)
         # Each step reads what the last has stored, so an interrupted closing ends as it was begun.
         counted, posted = self.counted.last_batch(), self.postings.last_batch()
         if _after(counted) > (first_open := _after(posted)):
@@ -88,10 +96,11 @@ class Books:
                 self.statements.write_batch(statements, posted)
         return self.statements.read()
 
-    def _take_in(self, charges: DataFrame, last_month: date | None, grace: timedelta) -> None:
+    def _take_in(
+        self, charges: DataFrame, clocks: DataFrame, last_month: date | None, grace: timedelta
+    ) -> None:
         """Add the new charges of the months to be closed to those that have counted."""
         first_open = max(_after(table.last_batch()) for table in (self.counted, self.postings))
-        clocks = self.clocks.read()
         unread = charges.where(from_offsets(offsets_by_partition(clocks, F.col("msg_offset") + 1)))
         content = fingerprint(F.col("msg_value")).alias("content")
         messages = unread.select(customer(), *EVENT_ORDER, content, charge_value().alias("charge"))

@@ -97,6 +97,13 @@ def test_a_closing_reads_only_what_the_last_one_left(spark, tmp_path, monkeypatc
     assert_rows(closed, [*CLOSED, ("C1", MARCH, 1, 4.0, 0.0)])
 
 
+def test_rereading_finds_restored_offsets_and_nothing_twice(spark, tmp_path):
+    books = Books(spark, str(tmp_path))
+    books.close(frame(spark, CHARGES[:3] + CHARGES[4:]), FEBRUARY)
+    closed = books.close(frame(spark, CHARGES), MARCH, reread=True)
+    assert_rows(closed, [("C1", JANUARY, 1, 12.0, 0.0), *CLOSED[1:], ("C1", MARCH, 0, 0.0, 5.0)])
+
+
 def test_closing_month_by_month_equals_closing_at_once(spark, awkward_dir, tmp_path):
     books, charges = Books(spark, str(tmp_path)), Dataset(spark, awkward_dir).charges.read()
     for month in (date(2023, 12, 1), JANUARY, None):
