@@ -44,7 +44,8 @@ def audit_totals(job: SnapshotJob, checkpoint: str, batch_id: int | None = None)
     The finding is ``right``, ``wrong``, ``unread`` for a key that the state lacks, or ``expired``
     for one that the topic lacks. A strict job's state is keyed by partition and says how far it has
     read, so it is compared with just those messages, at any batch that the checkpoint still has.
-    Other jobs are compared with the whole topic and should have caught up with it.
+    Other jobs are compared with the whole topic and should have caught up with it. A backlog that a
+    job has skipped, or messages that have expired since it read them, also make a difference.
     """
     messages = job.topic.read()
     if isinstance(job, StrictSnapshotJob):
