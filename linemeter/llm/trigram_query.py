@@ -4,6 +4,9 @@ Literals, small character classes and alternatives are multiplied out into the f
 stretch of the pattern can match. A text must then hold all trigrams of one of these strings.
 Anything else ends the stretch and demands nothing, so the query may admit too much, never too
 little. Trigrams are lower-case ASCII, which makes one index serve patterns of either case.
+
+Patterns are read by ``re._parser``, which is private to Python. It has had that name since 3.11,
+and this module is tested with 3.13.
 """
 
 import re
