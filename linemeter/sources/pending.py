@@ -1,14 +1,15 @@
-"""Noticing that archive files vanished while a job was down.
+"""Noticing that archive files vanished after they were listed and before they were read.
 
 The Kafka source fails by itself when input that it still has to read is gone. The file source
-fails only if a file goes while a batch is reading it, and skips the missing files of a batch that
-it replays. Its checkpoint names those files, so they can be looked for before the job resumes.
+fails only if a file goes while a batch is reading it. It skips the missing files of a batch that it
+replays, or that it takes from an earlier listing. Its checkpoint names those files, so they can be
+looked for before the batch counts.
 """
 
-import json
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from linemeter.storage import files
 
@@ -19,12 +20,12 @@ def require_pending_files(spark: SparkSession, checkpoint: str) -> None:
     last = max(planned, default=None)
     if last is None or last in _batch_files(spark, f"{checkpoint}/commits"):
         return
-    entries = spark.read.text(planned[last]).where("value LIKE '{%'")
-    for row in entries.toLocalIterator():
-        entry = json.loads(row.value)
-        # Kafka keeps offsets here, and every tenth list of files repeats the earlier ones.
-        if entry.get("batchId") == last and not files.exists(spark, unquote(entry["path"])):
-            raise FileNotFoundError(f"{entry['path']} vanished before it was read")
+    entry = F.from_json("value", "path STRING, batchId BIGINT").alias("entry")
+    entries = spark.read.text(planned[last]).select(entry)
+    # Kafka keeps offsets here, and every tenth list of files repeats the earlier ones.
+    for (path,) in entries.where(F.col("entry.batchId") == last).select("entry.path").collect():
+        if not files.is_file(spark, unquote(path)):
+            raise FileNotFoundError(f"{path} vanished before it was read")
 
 
 def _batch_files(spark: SparkSession, folder: str) -> dict[int, str]:

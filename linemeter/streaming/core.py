@@ -168,6 +168,8 @@ class StrictSnapshotJob(SnapshotJob):
 
         def finish(partitions: DataFrame) -> DataFrame:
             offsets = offsets_by_partition(partitions, F.col("last_offset") + 1)
+            if reached:
+                require_pending_files(spark, run.checkpoint)
             self.topic.require_offsets({p: n for p, n in reached.items() if offsets.get(p) != n})
             files.write_bytes(spark, note, json.dumps([*offsets.items()]).encode(), overwrite=True)
             reached.update(offsets)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linemeter.sources.topics import ArchivedTopic
+from linemeter.storage.parquet import ParquetTable
 from linemeter.streaming import core
 from linemeter.streaming.runner import drain
 from tests.datasets import deliver, message, payloads
@@ -75,6 +76,22 @@ def test_a_head_that_expires_stops_a_running_strict_job_only(topic, store, follo
     assert_rows(tolerant.result(), [("Above avg", 1), ("Under avg", 2)])
 
 
+def test_a_listed_file_that_goes_in_a_backlog_stops_a_strict_job(topic, store, run, monkeypatch):
+    folder, publish = Path(topic.path), ParquetTable.replace
+    for offset, value in enumerate(["10", "20", "90"]):
+        deliver(folder, payloads(value, start=offset), timedelta(days=3 - offset))
+
+    def losing_the_next_file(table, rows):
+        publish(table, rows)
+        (folder / "1.parquet").unlink(missing_ok=True)
+
+    monkeypatch.setattr(ParquetTable, "replace", losing_the_next_file)
+    job = core.AverageCharge(replace(topic, max_bytes_per_trigger=1), store)
+    with pytest.raises(StreamingQueryException, match="1.parquet vanished"):
+        drain(job, run)
+    assert_rows(job.result(), [(10.0,)])
+
+
 def test_gaps_new_partitions_and_the_expiry_of_read_files_stop_nothing(topic, store, follow):
     folder, job = Path(topic.path), core.AverageCharge(topic, store)
     query = follow(job)
