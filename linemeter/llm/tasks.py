@@ -24,6 +24,10 @@ from linemeter.storage.workspace import new_run_folder
 BATCH_BYTES = 2 << 20
 # The most text in a shuffled partition. A task takes it batch by batch or group by group.
 PARTITION_BYTES = 512 << 20
+# The most that Spark hands to Python at once, unless the session says otherwise. Both sides hold
+# several copies of it outside the heap, where no memory setting counts them.
+TRANSFER_BYTES = 8 << 20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = dict[str, object]
 
@@ -133,7 +137,10 @@ def _slices(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    _supply_package(rows.sparkSession)
+    spark = rows.sparkSession
+    _supply_package(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
