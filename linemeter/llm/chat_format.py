@@ -74,11 +74,13 @@ def rotate_perspectives(
     )
     short, long = _in_parts(rows, max_turns)
     speakers = F.array_distinct(F.filter("turns.speaker", lambda s: s != template.system_speaker))
-    seen = _dialogues(template, short).withColumn("viewer", F.explode(speakers))
+    whole = _dialogues(template, short, _CONVERSATION).withColumn("part", F.lit(0).cast("long"))
+    seen = whole.withColumn("viewer", F.explode(speakers))
     if not long.isEmpty():
         participants = long.where(F.col("speaker") != template.system_speaker)
         viewers = participants.select(*_CONVERSATION, F.col("speaker").alias("viewer")).distinct()
-        sides = stored(_dialogues(template, long), "long-parts"), stored(viewers, "viewers")
+        parts = _dialogues(template, long, [*_CONVERSATION, "part"])
+        sides = stored(parts, "long-parts"), stored(viewers, "viewers")
         seen = seen.unionByName(pair_up(*sides, _CONVERSATION, ["part"], ["viewer"]))
     own_header = f"{template.start}assistant\n"
 
@@ -104,22 +106,22 @@ def rotate_perspectives(
 
 
 def _in_parts(rows: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame]:
-    """The turns of short and of long conversations, each with its ``part``."""
+    """The turns of short conversations, and those of long ones with their ``part``."""
     sizes = rows.groupBy(*_CONVERSATION).count()
     long_ones = stored(sizes.where(F.col("count") > max_turns).drop("count"), "long-conversations")
     short = rows.join(long_ones, _CONVERSATION, "left_anti")
     long = stored(rows.join(long_ones, _CONVERSATION, "left_semi").distinct(), "long-turns")
     ranked = OrderedGroups.sampled(long, _CONVERSATION, _ORDER).scan(long, rank=Running.count())
     part = F.floor((F.col("rank") - 1) / max_turns)
-    return short.withColumn("part", F.lit(0).cast("long")), ranked.withColumn("part", part)
+    return short, ranked.withColumn("part", part)
 
 
-def _dialogues(template: Template, parts: DataFrame) -> DataFrame:
-    """One row for each part, with its ``turns`` in order and as a bystander sees them."""
+def _dialogues(template: Template, turns: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each key, with its ``turns`` in order and as a bystander sees them."""
     listed = F.array_sort(F.collect_set(F.struct(*_ORDER, "speaker", "text"))).alias("turns")
     # A fixed number of partitions, since Spark would merge them by their size before the rotation.
-    partitions = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = parts.repartition(partitions, *_CONVERSATION, "part").groupBy(*_CONVERSATION, "part")
+    partitions = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = turns.repartition(partitions, *keys).groupBy(*keys)
     return grouped.agg(listed).withColumn("turns", _as_others(template, F.col("turns")))
 
 
