@@ -26,6 +26,13 @@ def window_starts(bounds: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(np.arange(len(ends)) + size <= ends)
 
 
+def steps(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Each value less the one before it, except at the ``firsts`` of the rows."""
+    before = np.roll(values, 1)
+    before[firsts] = 0
+    return values - before
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each row of integers or flags; 0 for an empty row."""
     sums, filled = np.zeros(len(bounds) - 1, np.int64), np.diff(bounds) > 0

@@ -10,19 +10,23 @@ from bisect import bisect_right
 
 import numpy as np
 
-# Windows ``start`` to ``stop`` of a document first occur ``shift`` words further on in ``source``.
-RUN = np.dtype([("start", "<i4"), ("stop", "<i4"), ("source", "<i8"), ("shift", "<i4")])
+# After a ``gap`` since the last run, ``length`` windows first occur from ``place`` in ``source``.
+# Nothing counts from the document's start, so a text that loops has equal runs, which compress.
+RUN = np.dtype([("gap", "<i4"), ("length", "<i4"), ("source", "<i8"), ("place", "<i4")])
 
 
 class Origins:
     """The origins of a document's windows. A window in none of its ``runs`` is its own origin."""
 
     def __init__(self, document: int, runs: np.ndarray):
-        self.document, self.runs = document, runs.tolist()
+        self.document, self.runs = document, []
         self._edges, self._origins = [-math.inf], [(document, 0)]
-        for start, stop, source, shift in self.runs:
+        stop = 0
+        for gap, length, source, place in runs.tolist():
+            start, stop = stop + gap, stop + gap + length
+            self.runs.append((start, stop, source, place - start))
             self._edges += [start, stop]
-            self._origins += [(source, shift), (document, 0)]
+            self._origins += [(source, place - start), (document, 0)]
         self._edges.append(math.inf)
 
     def at(self, window: int, step: int) -> tuple[tuple[int, int], float]:
@@ -35,7 +39,7 @@ class Origins:
 
 def needed_sources(document: int, runs: np.ndarray) -> np.ndarray:
     """The earlier documents into which a run might extend: those of runs that touch another."""
-    touches = runs["stop"][:-1] == runs["start"][1:]
+    touches = runs["gap"][1:] == 0
     later = np.maximum(runs["source"][:-1], runs["source"][1:])[touches]
     return np.unique(later[later < document])
 

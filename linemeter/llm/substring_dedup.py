@@ -188,7 +188,8 @@ class _Search:
             low=np.where(settled, 0, digests["low"]),
             **fields,
         )
-        return {**parcels, "bucket": parcels["bucket"] // 2, "settled": parcels["bucket"] % 2 == 1}
+        bucket, is_settled = np.divmod(parcels["bucket"], 2)
+        return {**_stepped(parcels), "bucket": bucket, "settled": is_settled == 1}
 
     def cut(self, rows: pa.Table, known: pa.Table) -> tasks.Columns:
         """``known`` has the runs of the group's rows, and without a row those of its sources."""
@@ -248,7 +249,7 @@ def _match_extensions(parcels: pa.Table) -> tasks.Columns:
     keys = (found["high"], found["low"], source, source_start)
     first[open_] = open_[_earliest(*(values[open_] for values in keys))]
     repeated = settled | (source[first] < source) | (source_start[first] != found["start"])
-    return arrays.parcels(
+    matches = arrays.parcels(
         "group",
         np.repeat(parcels["group"].to_numpy(), sizes)[repeated],
         settled=settled[repeated],
@@ -257,6 +258,7 @@ def _match_extensions(parcels: pa.Table) -> tasks.Columns:
         source=source[first][repeated],
         shift=(source_start[first] - found["start"])[repeated],
     )
+    return _stepped(matches)
 
 
 def _chain(rows: pa.Table, matches: pa.Table) -> tasks.Columns:
@@ -275,9 +277,10 @@ def _chain(rows: pa.Table, matches: pa.Table) -> tasks.Columns:
     shift[local] += shift[at] * is_earlier
 
     firsts = arrays.run_starts(row, start - np.arange(len(row)), source, shift)
-    stop = start[firsts] + np.diff(firsts, append=len(row))
-    runs = np.asarray(np.rec.fromarrays([start[firsts], stop, source[firsts], shift[firsts]], RUN))
+    length, place, start = np.diff(firsts, append=len(row)), (start + shift)[firsts], start[firsts]
     holders, starts = np.unique(row[firsts], return_index=True)
+    gap = arrays.steps(start + length, starts) - length
+    runs = np.asarray(np.rec.fromarrays([gap, length, source[firsts], place], RUN))
     return {
         "group": np.full(len(holders), group.number),
         "row": holders,
@@ -296,5 +299,16 @@ def _earliest(high: np.ndarray, low: np.ndarray, rank: np.ndarray, start: np.nda
     return first
 
 
+def _stepped(parcels: tasks.Columns) -> tasks.Columns:
+    """The parcels with each start as its step from the one before, which is 1 along a repeat."""
+    starts, bounds = arrays.from_binary(parcels["start"], np.int32)
+    return {**parcels, "start": arrays.to_binary(arrays.steps(starts, bounds[:-1]), bounds)}
+
+
 def _unpack(parcels: pa.Table, fields: dict[str, type]) -> dict[str, np.ndarray]:
-    return {name: arrays.from_binary(parcels[name], kind)[0] for name, kind in fields.items()}
+    """The entries of some ``_stepped`` parcels."""
+    found = {name: arrays.from_binary(parcels[name], kind)[0] for name, kind in fields.items()}
+    steps, bounds = arrays.from_binary(parcels["start"], np.int32)
+    climbed = arrays.bounds_of(steps)
+    starts = climbed[1:] - np.repeat(climbed[bounds[:-1]], np.diff(bounds))
+    return found | {"start": starts.astype(np.int32)}
