@@ -14,8 +14,9 @@ inside every repeat, although only one position in seven is indexed.
 4. *Cut.* The words of these maximal repeats are removed.
 
 Whatever repeats within a group is settled there, so even the most common passage leaves a group
-once, and a group asks about a source once. The texts are shuffled once, into their groups, and all
-steps read that shuffle.
+once, and a group asks about a source once. In a large corpus probes and extensions are merged again
+on their way, at the relays of an ``exchange``. The texts are shuffled once, into their groups, and
+all steps read that shuffle.
 """
 
 import math
@@ -24,12 +25,11 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemeter.llm import arrays, tasks
+from linemeter.llm import arrays, exchange, tasks
 from linemeter.llm.corpus import text_bytes, texts
 from linemeter.llm.repeats import RUN, Origins, maximal_repeats, needed_sources
 from linemeter.llm.words import Words, covered, rolling_hashes
@@ -37,15 +37,12 @@ from linemeter.operators.records import stack
 
 GROUP_BYTES = 4 << 20
 GROUPS_PER_BUCKET = 4
+# A group fills one parcel for so much of its text, but may always write to a few dozen others.
+TEXT_BYTES_PER_PARCEL = 1 << 10
+MIN_FAN_OUT = 48
 
-# A probe is 30 bits of its hash and two flags. A chance hit costs an extension and nothing more.
+# A probe is a key whose last two bits are flags. A chance hit costs an extension and nothing more.
 _IS_ANCHOR, _IN_TWO_DOCUMENTS, _FLAGS = 1, 2, 3
-_PROBES = "group long, bucket long, probes binary"
-_DIGEST = np.dtype([("high", "<u8"), ("low", "<u4"), ("unused", "<u4")])
-# A window at ``start`` of a group's ``row`` is also ``shift`` words further on in ``source``. For a
-# window that was settled within its group, that is a row of the group instead of an id.
-_MATCH = {"row": np.int32, "start": np.int32, "source": np.int64, "shift": np.int32}
-_MATCH_COLUMNS = ", ".join(f"{name} binary" for name in _MATCH)
 
 
 def remove_repeats(
@@ -73,28 +70,19 @@ def remove_repeats(
     size = text_bytes(rows)
     partitions = tasks.partition_count(documents.sparkSession, size)
     groups = tasks.group_count(size, group_bytes, partitions)
-    search = _Search(window, tasks.group_count(size, GROUPS_PER_BUCKET * group_bytes, partitions))
+    buckets = tasks.group_count(size, GROUPS_PER_BUCKET * group_bytes, partitions)
+    fan_out = max(group_bytes // TEXT_BYTES_PER_PARCEL, MIN_FAN_OUT)
+    network = exchange.Network.spanning(buckets, fan_out)
+    search = _Search(window, network)
     group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))
     dealt = partial(tasks.dealt, partitions=partitions)
     grouped = dealt(rows.withColumn("group", group), "group")
-    probes = tasks.map_groups(grouped, ["group"], search.probe, _PROBES)
-    hits = tasks.map_groups(dealt(probes, "bucket"), ["bucket"], _find_hits, _PROBES)
-    extensions = tasks.map_group_pairs(
-        grouped,
-        dealt(hits, "group"),
-        "group",
-        search.extend,
-        f"group long, bucket long, settled boolean, high binary, low binary, {_MATCH_COLUMNS}",
-    )
-    matches = tasks.map_groups(
-        dealt(extensions, "bucket"),
-        ["bucket"],
-        _match_extensions,
-        f"group long, settled binary, {_MATCH_COLUMNS}",
-    )
+    probes = tasks.map_groups(grouped, ["group"], search.probe, exchange.PARCEL)
+    hits = network.replies(probes, _PROBING, partitions)
+    extensions = tasks.map_group_pairs(grouped, hits, "group", search.extend, exchange.PARCEL)
     runs = tasks.map_group_pairs(
         grouped,
-        dealt(matches, "group"),
+        network.replies(extensions, _MATCHING, partitions),
         "group",
         _chain,
         "group long, row long, rank long, runs binary, needs array<long>",
@@ -132,15 +120,15 @@ class _Group:
         """The words' positions in their own documents."""
         return (places - self.words.bounds[self.owners[places]]).astype(np.int32)
 
-    def send(self, buckets: np.ndarray, **fields: np.ndarray) -> tasks.Columns:
-        parcels = arrays.parcels("bucket", buckets, **fields)
-        return {"group": np.full(len(parcels["bucket"]), self.number), **parcels}
+    def spots(self, places: np.ndarray) -> np.ndarray:
+        """The words' rows and positions, each pair as one number."""
+        return self.owners[places] << 32 | self.positions(places)
 
 
 @dataclass(frozen=True)
 class _Search:
     window: int
-    buckets: int
+    network: exchange.Network
 
     @property
     def anchor(self) -> int:
@@ -156,40 +144,28 @@ class _Search:
         is_anchor = np.logical_or.reduceat(group.positions(places) % self.anchor == 0, starts)
         in_two = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
         probes = keys[starts] | is_anchor * _IS_ANCHOR | in_two * _IN_TWO_DOCUMENTS
-        return group.send(probes >> 32, probes=probes.astype(np.uint32))
+        return self.network.ask(group.number, np.arange(len(probes)), probes[None])
 
     def extend(self, rows: pa.Table, hits: pa.Table) -> tasks.Columns:
+        """Ask where each distinct extension first occurs, and note which others are equal to it."""
         group = _Group(rows)
         places, keys = self._stretches(group)
-        answers, bounds = arrays.from_binary(hits["probes"], np.uint32)
-        hit_keys = np.repeat(hits["bucket"].to_numpy(), np.diff(bounds)) << 32 | answers
-        is_hit = pc.is_in(pa.array(keys), pa.array(hit_keys)).to_numpy(zero_copy_only=False)
+        probes = np.unique(keys, return_inverse=True)[1]
+        is_hit = np.isin(probes, exchange.answers(hits, _PROBING)[0], kind="table")
         slack = self.window - self.anchor
         after_hit = covered(places[is_hit], slack + 1, len(group.owners))
         places = group.words.window_starts(self.window)
         places = places[after_hit[places + slack]]
 
         phrases = group.words.phrases(places, places + self.window)
-        digests = np.fromiter(map(xxhash.xxh3_128_digest, phrases), "V16").view(_DIGEST)
+        digests = np.fromiter(map(xxhash.xxh3_128_digest, phrases), "V16").view(np.uint64)
+        keys, rest = self.network.keys(digests[::2]), digests[1::2].view(np.int64)
         rank, start = group.ranks[group.owners[places]], group.positions(places)
-        first = _earliest(digests["high"], digests["low"], rank, start)
-        settled = rank[first] < rank
-        fields = {
-            "row": group.owners[places].astype(np.int32),
-            "start": start,
-            "source": np.where(settled, group.owners[places[first]], rank),
-            "shift": start[first] - start,
-        }
-        # Settled extensions only pass through a bucket, and need no digest to find it.
-        buckets = np.where(settled, group.number, digests["low"].astype(np.int64)) % self.buckets
-        parcels = group.send(
-            buckets * 2 + settled,
-            high=np.where(settled, 0, digests["high"]),
-            low=np.where(settled, 0, digests["low"]),
-            **fields,
-        )
-        bucket, is_settled = np.divmod(parcels["bucket"], 2)
-        return {**_stepped(parcels), "bucket": bucket, "settled": is_settled == 1}
+        first, spots = _earliest(keys, rest, rank, start), group.spots(places)
+        is_first = first == np.arange(len(first))
+        extensions = np.vstack([keys, rest, rank, start, np.zeros_like(keys)])[:, is_first]
+        settled = np.vstack([spots, spots[first]])[:, ~is_first]
+        return self.network.ask(group.number, spots[is_first], extensions, note=settled)
 
     def cut(self, rows: pa.Table, known: pa.Table) -> tasks.Columns:
         """``known`` has the runs of the group's rows, and without a row those of its sources."""
@@ -215,67 +191,66 @@ class _Search:
         }
 
     def _stretches(self, group: _Group) -> tuple[np.ndarray, np.ndarray]:
-        """Where each rolling stretch begins, and its key: the bucket, then the bits of a probe."""
+        """Where each rolling stretch begins, and its probe without the flags."""
         places = group.words.window_starts(self.anchor)
         hashes = rolling_hashes(group.words.hashes(), self.anchor)[places]
-        buckets = (hashes >> 32) * self.buckets >> 32
-        return places, (buckets << 32 | hashes & (0xFFFFFFFF - _FLAGS)).view(np.int64)
-
-
-def _find_hits(parcels: pa.Table) -> tasks.Columns:
-    """Of each parcel, the probes that equal an anchor and occur in more than one document."""
-    probes, bounds = arrays.from_binary(parcels["probes"], np.uint32)
-    ordered = np.sort(probes)
-    keys = ordered & ~np.uint32(_FLAGS)
-    starts = arrays.run_starts(keys)
-    flags = np.bitwise_or.reduceat(ordered & _FLAGS, starts)
-    shared = (np.diff(starts, append=len(keys)) > 1) | (flags & _IN_TWO_DOCUMENTS > 0)
-    hits = keys[starts][shared & (flags & _IS_ANCHOR > 0)]
-    asked = probes & ~np.uint32(_FLAGS)
-    is_hit = pc.is_in(pa.array(asked), pa.array(hits)).to_numpy(zero_copy_only=False)
-    groups = np.repeat(parcels["group"].to_numpy(), arrays.row_sums(is_hit, bounds))
-    answers = arrays.parcels("group", groups, probes=asked[is_hit])
-    return {"bucket": np.full(len(answers["group"]), parcels["bucket"][0].as_py()), **answers}
-
-
-def _match_extensions(parcels: pa.Table) -> tasks.Columns:
-    """Return to their groups the extensions that first occur somewhere else, with that place."""
-    found = _unpack(parcels, {"high": np.uint64, "low": np.uint32, **_MATCH})
-    sizes = pc.binary_length(parcels["row"]).to_numpy() // 4
-    settled = np.repeat(parcels["settled"].to_numpy(), sizes)
-    source, source_start = found["source"], found["start"] + found["shift"]
-    first = np.arange(len(settled))
-    open_ = np.flatnonzero(~settled)
-    keys = (found["high"], found["low"], source, source_start)
-    first[open_] = open_[_earliest(*(values[open_] for values in keys))]
-    repeated = settled | (source[first] < source) | (source_start[first] != found["start"])
-    matches = arrays.parcels(
-        "group",
-        np.repeat(parcels["group"].to_numpy(), sizes)[repeated],
-        settled=settled[repeated],
-        row=found["row"][repeated],
-        start=found["start"][repeated],
-        source=source[first][repeated],
-        shift=(source_start[first] - found["start"])[repeated],
-    )
-    return _stepped(matches)
+        return places, self.network.keys(hashes) & ~_FLAGS
 
 
-def _chain(rows: pa.Table, matches: pa.Table) -> tasks.Columns:
-    """Each document's matches as runs, and the sources that it ``needs`` to extend them."""
-    group, found = _Group(rows), _unpack(matches, {"settled": bool, **_MATCH})
-    places = found["row"].astype(np.int64) << 32 | found["start"]
-    order = np.argsort(places)
-    places, settled, row, start, source, shift = (v[order] for v in (places, *found.values()))
-
-    # A settled window first occurs where the group's first window with the same words does.
-    local = np.flatnonzero(settled)
-    theirs = source[local] << 32 | start[local] + shift[local]
-    at = np.minimum(np.searchsorted(places, theirs), len(places) - 1)
-    is_earlier = places[at] == theirs
-    source[local] = np.where(is_earlier, source[at], group.ranks[source[local]])
-    shift[local] += shift[at] * is_earlier
+def _merge_probes(probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Equal probes come from different groups, and so from different documents."""
+    order = np.argsort(probes[0])
+    ordered = probes[0, order]
+    bounds = np.append(arrays.run_starts(ordered & ~_FLAGS), len(order))
+    merged = np.bitwise_or.reduceat(ordered, bounds[:-1])
+    merged[np.diff(bounds) > 1] |= _IN_TWO_DOCUMENTS
+    slots = np.empty(len(order), np.int32)
+    slots[order] = arrays.owners(bounds)
+    return merged[None], slots
+
+
+def _find_hits(probes: np.ndarray) -> np.ndarray:
+    """The probes that equal an anchor and occur in more than one document."""
+    return np.flatnonzero(probes[0] & _FLAGS == _FLAGS)[None]
+
+
+def _merge_extensions(extensions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal extensions the earliest stays, marked as shared."""
+    *identity, is_shared = extensions
+    firsts, slots = np.unique(_earliest(*identity), return_inverse=True)
+    return np.vstack([extensions[:-1, firsts], np.bincount(slots, 1 + is_shared) > 1]), slots
 
+
+def _find_sources(extensions: np.ndarray) -> np.ndarray:
+    """The extensions that several groups have, with the document and position of the earliest."""
+    *_, rank, start, is_shared = extensions
+    shared = np.flatnonzero(is_shared)
+    return np.vstack([shared, rank[shared], start[shared]])
+
+
+_PROBING = exchange.Inquiry(1, 0, _merge_probes, _find_hits)
+_MATCHING = exchange.Inquiry(5, 2, _merge_extensions, _find_sources)
+
+
+def _matches(group: _Group, replies: pa.Table) -> np.ndarray:
+    """``row``, ``start``, ``source`` and ``shift`` of the windows that first occur elsewhere."""
+    answered = exchange.answers(replies, _MATCHING)
+    settled, equals = exchange.note(replies, 2)
+    # A window without an answer is in no other group, so it is its own source.
+    alone = np.setdiff1d(equals, answered[0])
+    asked = np.hstack([answered, [alone, group.ranks[alone >> 32], alone & 0xFFFFFFFF]])
+    asked = asked[:, np.argsort(asked[0])]
+    windows = np.hstack([asked, np.vstack([settled, asked[1:, np.searchsorted(asked[0], equals)]])])
+    spots, source, source_start = windows[:, np.argsort(windows[0])]
+    row, start = spots >> 32, spots & 0xFFFFFFFF
+    is_repeat = (source != group.ranks[row]) | (source_start != start)
+    return np.vstack([row, start, source, source_start - start])[:, is_repeat]
+
+
+def _chain(rows: pa.Table, replies: pa.Table) -> tasks.Columns:
+    """Each document's matches as runs, and the sources that it ``needs`` to extend them."""
+    group = _Group(rows)
+    row, start, source, shift = _matches(group, replies)
     firsts = arrays.run_starts(row, start - np.arange(len(row)), source, shift)
     length, place, start = np.diff(firsts, append=len(row)), (start + shift)[firsts], start[firsts]
     holders, starts = np.unique(row[firsts], return_index=True)
@@ -297,18 +272,3 @@ def _earliest(high: np.ndarray, low: np.ndarray, rank: np.ndarray, start: np.nda
     first = np.empty_like(order)
     first[order] = np.repeat(order[starts], np.diff(starts, append=len(order)))
     return first
-
-
-def _stepped(parcels: tasks.Columns) -> tasks.Columns:
-    """The parcels with each start as its step from the one before, which is 1 along a repeat."""
-    starts, bounds = arrays.from_binary(parcels["start"], np.int32)
-    return {**parcels, "start": arrays.to_binary(arrays.steps(starts, bounds[:-1]), bounds)}
-
-
-def _unpack(parcels: pa.Table, fields: dict[str, type]) -> dict[str, np.ndarray]:
-    """The entries of some ``_stepped`` parcels."""
-    found = {name: arrays.from_binary(parcels[name], kind)[0] for name, kind in fields.items()}
-    steps, bounds = arrays.from_binary(parcels["start"], np.int32)
-    climbed = arrays.bounds_of(steps)
-    starts = climbed[1:] - np.repeat(climbed[bounds[:-1]], np.diff(bounds))
-    return found | {"start": starts.astype(np.int32)}
