@@ -82,17 +82,3 @@ def from_list(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 def to_list(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """A list column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
-
-
-def parcels(key: str, destinations: np.ndarray, **fields: np.ndarray) -> dict[str, object]:
-    """Entries as one row per destination, in which each field is a binary array.
-
-    A shuffled row costs some thirty bytes and a microsecond, far more than a small entry does.
-    Entries for one destination stay in their order.
-    """
-    order = np.argsort(destinations, kind="stable")
-    ordered = destinations[order]
-    starts = run_starts(ordered)
-    bounds = np.append(starts, len(order))
-    packed = {name: to_binary(values[order], bounds) for name, values in fields.items()}
-    return {key: ordered[starts].astype(np.int64), **packed}

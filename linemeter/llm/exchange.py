@@ -6,14 +6,15 @@ question. So a group writes to a bounded number of relays, which merge equal que
 on, in as many hops as there are digits in a bucket's number. Answers go back the same way. Parcels
 stay full, and a key that every group has comes to a task only once from each of its few senders.
 
-Entries are matrices of 64-bit integers, with a row for each field and a column for each entry.
+``round_trip`` carries parcels of any content. ``ask`` and ``replies`` fill them with numbers: their
+entries are matrices of 64-bit integers, with a row for each field and a column for each entry.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
-from typing import NamedTuple, Self
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,19 @@ from linemeter.llm import arrays, tasks
 PARCEL = "group long, sender long, is_note boolean, entries binary"
 
 
+class Post(Protocol):
+    """The parcels at a relay or bucket. A relay opens them twice, and must find the same order."""
+
+    def pass_on(self) -> tasks.Columns:
+        """At a relay: the merged questions, as parcels for the next hop."""
+
+    def answer(self) -> tasks.Columns:
+        """At a bucket: the replies to the senders."""
+
+    def pass_back(self, replies: pa.Table) -> tasks.Columns:
+        """At a relay: the replies to the senders, given those to what it passed on."""
+
+
 class Inquiry(NamedTuple):
     """A kind of question. Its first field is one of ``Network.keys``.
 
@@ -64,38 +78,51 @@ class Network:
         """Unsigned 64-bit hashes with their upper halves scaled down to buckets."""
         return (((hashes >> 32) * self.buckets >> 32) << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
+    def receivers(self, hop: int, group: int, keys: np.ndarray) -> np.ndarray:
+        """Where each key goes next, if it has reached ``group`` in so many hops."""
+        digits = (keys >> 32) // self.fan_out ** (self.hops - 1 - hop) % self.fan_out
+        return group * self.fan_out % self.buckets + digits
+
+    def round_trip(
+        self, parcels: DataFrame, post: Callable[[int, pa.Table], Post], partitions: int
+    ) -> DataFrame:
+        """The replies to parcels, both addressed by ``group``. ``post`` opens them at a hop."""
+        schema = ", ".join(f"{name} {kind}" for name, kind in parcels.dtypes)
+        dealt = partial(tasks.dealt, key="group", partitions=partitions)
+
+        def replies_to(sent: DataFrame, hop: int) -> DataFrame:
+            arrived, opened = dealt(sent), partial(post, hop)
+            if hop == self.hops:
+                return tasks.map_groups(arrived, ["group"], lambda p: opened(p).answer(), schema)
+            onward = tasks.map_groups(arrived, ["group"], lambda p: opened(p).pass_on(), schema)
+            back = dealt(replies_to(onward, hop + 1))
+            return tasks.map_group_pairs(
+                arrived, back, "group", lambda p, replies: opened(p).pass_back(replies), schema
+            )
+
+        return replies_to(parcels, 1)
+
     def ask(
-        self, group: int, tags: np.ndarray, questions: np.ndarray, note: np.ndarray | None = None
+        self,
+        group: int,
+        tags: np.ndarray,
+        questions: np.ndarray,
+        note: np.ndarray | None = None,
+        hop: int = 0,
     ) -> tasks.Columns:
         """A group's parcels. Answers will bear their questions' ``tags``; the ``note`` returns."""
-        parcels = self._addressed(0, group, tags, questions)
+        receivers = self.receivers(hop, group, questions[0])
+        order = np.argsort(receivers, kind="stable")
+        entries = np.vstack([tags, questions]).take(order, axis=1)
+        parcels = _parcels(group, receivers[order], entries)
         if note is not None and note.size:
             parcels.append((group % self.buckets, group, True, *_pack(note, np.array([0]))))
         return _columns(parcels)
 
     def replies(self, parcels: DataFrame, inquiry: Inquiry, partitions: int) -> DataFrame:
         """What comes back for the parcels of ``ask``, dealt out by the ``group`` that asked."""
-        dealt = partial(tasks.dealt, key="group", partitions=partitions)
-        asked = [dealt(parcels)]
-        for hop in range(1, self.hops):
-            pass_on = partial(self._pass_on, inquiry, hop)
-            asked.append(dealt(tasks.map_groups(asked[-1], ["group"], pass_on, PARCEL)))
-        replies = tasks.map_groups(asked.pop(), ["group"], partial(_answer, inquiry), PARCEL)
-        for relayed in reversed(asked):
-            pass_back = partial(_pass_back, inquiry)
-            replies = tasks.map_group_pairs(relayed, dealt(replies), "group", pass_back, PARCEL)
-        return dealt(replies)
-
-    def _pass_on(self, inquiry: Inquiry, hop: int, parcels: pa.Table) -> tasks.Columns:
-        merged = _Post(inquiry, parcels).merged
-        slots = np.arange(merged.shape[1])
-        return _columns(self._addressed(hop, parcels["group"][0].as_py(), slots, merged))
-
-    def _addressed(self, hop: int, group: int, tags: np.ndarray, questions: np.ndarray) -> list:
-        digits = (questions[0] >> 32) // self.fan_out ** (self.hops - 1 - hop) % self.fan_out
-        order = np.argsort(digits, kind="stable")
-        receivers = group * self.fan_out % self.buckets + digits[order]
-        return _parcels(group, receivers, np.vstack([tags, questions]).take(order, axis=1))
+        replies = self.round_trip(parcels, partial(_Questions, self, inquiry), partitions)
+        return tasks.dealt(replies, "group", partitions)
 
 
 def answers(replies: pa.Table, inquiry: Inquiry) -> np.ndarray:
@@ -108,20 +135,31 @@ def note(replies: pa.Table, fields: int) -> np.ndarray:
     return _unpack(replies.filter(replies["is_note"]), fields)[0]
 
 
-class _Post:
-    """The parcels at a relay or bucket, in an order that is the same whenever they are read."""
+class _Questions:
+    """The ``Post`` of an inquiry."""
 
-    def __init__(self, inquiry: Inquiry, parcels: pa.Table):
+    def __init__(self, network: Network, inquiry: Inquiry, hop: int, parcels: pa.Table):
+        self._network, self._inquiry, self._hop = network, inquiry, hop
         self._group, self._notes = parcels["group"][0].as_py(), parcels.filter(parcels["is_note"])
         asking = parcels.filter(pc.invert(parcels["is_note"])).sort_by("sender")
         entries, sizes = _unpack(asking, 1 + inquiry.question_fields)
         self._senders, self._ends = asking["sender"].to_numpy(), np.cumsum(sizes)
         self._tags = entries[0]
-        self.merged, self._slots = inquiry.merge(entries[1:])
+        self._merged, self._slots = inquiry.merge(entries[1:])
+
+    def pass_on(self) -> tasks.Columns:
+        slots = np.arange(self._merged.shape[1])
+        return self._network.ask(self._group, slots, self._merged, hop=self._hop)
+
+    def answer(self) -> tasks.Columns:
+        return self._reply(self._inquiry.answer(self._merged))
+
+    def pass_back(self, replies: pa.Table) -> tasks.Columns:
+        return self._reply(answers(replies, self._inquiry))
 
-    def reply(self, found: np.ndarray) -> tasks.Columns:
+    def _reply(self, found: np.ndarray) -> tasks.Columns:
         """Give the answer to each merged question to all who asked it, and return their notes."""
-        by_slot = np.full(self.merged.shape[1], -1, np.int32)
+        by_slot = np.full(self._merged.shape[1], -1, np.int32)
         by_slot[found[0]] = np.arange(found.shape[1])
         answer = by_slot[self._slots]
         answered = np.flatnonzero(answer >= 0)
@@ -131,15 +169,6 @@ class _Post:
         return _columns(_parcels(self._group, senders, entries) + notes)
 
 
-def _answer(inquiry: Inquiry, parcels: pa.Table) -> tasks.Columns:
-    post = _Post(inquiry, parcels)
-    return post.reply(inquiry.answer(post.merged))
-
-
-def _pass_back(inquiry: Inquiry, parcels: pa.Table, replies: pa.Table) -> tasks.Columns:
-    return _Post(inquiry, parcels).reply(answers(replies, inquiry))
-
-
 def _parcels(sender: int, receivers: np.ndarray, entries: np.ndarray) -> list[tuple]:
     """One row for each stretch of entries with the same receiver."""
     starts = arrays.run_starts(receivers)

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+from collections import Counter
 from itertools import pairwise
 
 import duckdb
@@ -79,6 +80,17 @@ def test_a_copy_is_one_repeat_although_an_earlier_document_has_a_part_of_it(spar
     assert found["repeats"] == [(0, 90, 2, 1)]
 
 
+def test_relays_change_nothing(spark, monkeypatch):
+    draw = random.Random(5)
+    passages = [prose(seed, 25) for seed in range(12)] + ["again and " * 20]
+    rows = [(n % 70 or None, " ".join(draw.choices(passages, k=3))) for n in range(80)]
+    direct = cleaned(spark, rows).collect()
+    monkeypatch.setattr(substring_dedup, "MIN_FAN_OUT", 6)
+    relayed = cleaned(spark, rows, group_bytes=500).collect()
+    assert Counter(map(repr, relayed)) == Counter(map(repr, direct))
+    assert Counter(tuple(row)[:4] for row in relayed) == Counter(expected_rows(rows))
+
+
 def test_odd_rows(spark):
     looping = "again and " * 40
     rows = [*odd_rows(), (50, looping), (51, looping), (52, prose(3, 30)), (53, prose(1, 500))]
