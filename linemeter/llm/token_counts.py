@@ -3,7 +3,8 @@
 1. Each block of documents is reduced to its distinct pre-tokens and to how often each document
    has each of them.
 2. The pre-tokens are shuffled by their hash, so that the pieces of each are counted once for the
-   whole corpus. However frequent a pre-token is, it travels once per block.
+   whole corpus. However frequent a pre-token is, it leaves a block once, and in a large corpus it
+   is merged again on its way, at the relays of an ``exchange``.
 3. The counts return to their blocks, are joined to the frequencies, and are summed per document.
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from linemeter.llm import arrays, planes, tasks
 from linemeter.llm.corpus import text_bytes, texts
+from linemeter.llm.exchange import Network
 from linemeter.llm.tokenizer import TokenizerFile
 from linemeter.llm.words import hash_strings
 from linemeter.storage.workspace import stored
@@ -27,12 +29,14 @@ from linemeter.storage.workspace import stored
 BLOCK_BYTES = 8 << 20
 # The text whose pre-tokens make up one bucket, which is counted in memory.
 BUCKET_BYTES = 32 << 20
+# The most parcels that a block's pre-tokens are divided into.
+FAN_OUT = 1 << 11
 # Separates the pre-tokens of a parcel; UTF-8 never has this byte.
 _SEPARATOR = b"\xff"
 
 _FREQUENCIES = (
     "doc_ids array<long>, n_bytes array<long>, n_distinct array<long>, "
-    "slot_gaps array<binary>, times array<binary>, n_slots long, slot_buckets array<binary>"
+    "slot_gaps array<binary>, times array<binary>, n_slots long, slot_receivers array<binary>"
 )
 
 
@@ -49,23 +53,23 @@ def count_tokens(
     size = text_bytes(rows)
     partitions = tasks.partition_count(rows.sparkSession, size)
     buckets = tasks.group_count(size, BUCKET_BYTES, partitions)
+    network = Network.spanning(buckets, FAN_OUT)
     blocks = tasks.map_partitions(
         rows,
-        partial(_summarize_blocks, tokenizer, buckets),
-        f"block long, buckets array<long>, parcels array<binary>, {_FREQUENCIES}",
+        partial(_summarize_blocks, tokenizer, network),
+        f"block long, receivers array<long>, parcels array<binary>, {_FREQUENCIES}",
         BLOCK_BYTES,
     )
     blocks = stored(blocks, "pre-tokens")
-    vocabulary = blocks.select("block", F.inline(F.arrays_zip("buckets", "parcels")))
-    counts = tasks.map_groups(
-        tasks.dealt(vocabulary.toDF("block", "bucket", "pre_tokens"), "bucket", partitions),
-        ["bucket"],
-        partial(_count_pieces, tokenizer),
-        "block long, bucket int, pieces binary",
+    vocabulary = blocks.select("block", F.inline(F.arrays_zip("receivers", "parcels")))
+    counts = network.round_trip(
+        vocabulary.toDF("sender", "group", "content"),
+        partial(_PreTokens, tokenizer, network),
+        partitions,
     )
     return tasks.map_group_pairs(
-        blocks.drop("buckets", "parcels"),
-        counts,
+        blocks.drop("receivers", "parcels"),
+        counts.withColumnRenamed("group", "block"),
         "block",
         _sum_per_document,
         "doc_id long, n_bytes long, n_tokens long",
@@ -73,19 +77,17 @@ def count_tokens(
 
 
 def _summarize_blocks(
-    tokenizer: TokenizerFile, buckets: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: TokenizerFile, network: Network, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tasks.Columns]:
-    """One row per batch: its pre-tokens by bucket, and its documents' frequencies."""
-    for block, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+    """One row per batch: its pre-tokens by receiver, and its documents' frequencies."""
+    partition = TaskContext.get().partitionId()
+    for number, batch in enumerate(batches):
         parts = tokenizer.load().pre_tokenize(batch["text"])
         occurrences = arrays.owners(parts.bounds) << 32 | parts.slots
         pairs, times = np.unique(occurrences, return_counts=True)
-        slot_buckets = hash_strings(parts.distinct) % np.uint64(buckets)
-        order = np.argsort(slot_buckets, kind="stable")
-        used, starts = np.unique(slot_buckets[order], return_index=True)
-        grouped = arrays.to_list(
-            parts.distinct.take(order).cast(pa.binary()), np.append(starts, len(order))
-        )
+        # Any group will do to set out from, as long as the blocks spread evenly.
+        slot_receivers = _receivers(network, 0, partition + number, parts.distinct)
+        receivers, parcels = _parcels(parts.distinct, slot_receivers)
         n_distinct = np.bincount(pairs >> 32, minlength=batch.num_rows)
         slots = pairs & 0xFFFFFFFF
         # A document's slots ascend, so the gaps between them are small and compress well.
@@ -93,38 +95,72 @@ def _summarize_blocks(
         firsts = arrays.run_starts(pairs >> 32)
         gaps[firsts] = slots[firsts]
         yield {
-            "block": [block],
-            "buckets": [used.tolist()],
-            "parcels": [pc.binary_join(grouped, _SEPARATOR).to_pylist()],
+            "block": [partition << 32 | number],
+            "receivers": [receivers.tolist()],
+            "parcels": [parcels.to_pylist()],
             "doc_ids": [batch["doc_id"].to_pylist()],
             "n_bytes": [pc.binary_length(batch["text"]).to_pylist()],
             "n_distinct": [n_distinct],
             "slot_gaps": [planes.compress(gaps)],
             "times": [planes.compress(times)],
-            "n_slots": [len(order)],
-            "slot_buckets": [planes.compress(slot_buckets)],
+            "n_slots": [len(slot_receivers)],
+            "slot_receivers": [planes.compress(slot_receivers)],
         }
 
 
-def _count_pieces(tokenizer: TokenizerFile, parcels: pa.Table) -> tasks.Columns:
-    """Answer each parcel of a bucket with the number of pieces in each of its pre-tokens."""
-    asked = pc.split_pattern(arrays.flat(parcels["pre_tokens"]), _SEPARATOR)
-    coded = asked.flatten().dictionary_encode()
-    pieces = tokenizer.load().count(coded.dictionary.cast(pa.string()))
-    answers = pieces.astype(np.uint32)[coded.indices.to_numpy()]
-    return {
-        "block": parcels["block"],
-        "bucket": parcels["bucket"],
-        "pieces": arrays.to_binary(answers, arrays.bounds_of(asked.value_lengths().to_numpy())),
-    }
+def _receivers(network: Network, hop: int, group: int, pre_tokens: pa.StringArray) -> np.ndarray:
+    return network.receivers(hop, group, network.keys(hash_strings(pre_tokens)))
+
+
+def _parcels(pre_tokens: pa.StringArray, receivers: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct receivers, and the pre-tokens for each of them, joined."""
+    order = np.argsort(receivers, kind="stable")
+    used, starts = np.unique(receivers[order], return_index=True)
+    ordered = pre_tokens.take(order).cast(pa.binary())
+    return used, pc.binary_join(arrays.to_list(ordered, np.append(starts, len(order))), _SEPARATOR)
+
+
+def _pieces(replies: pa.Table, receivers: np.ndarray) -> np.ndarray:
+    """The number of pieces in each pre-token, from the replies to their ``_parcels``."""
+    answers, _ = arrays.from_binary(replies.sort_by("sender")["content"], np.uint32)
+    pieces = np.empty(len(receivers), np.int64)
+    pieces[np.argsort(receivers, kind="stable")] = answers
+    return pieces
+
+
+class _PreTokens:
+    """The ``Post`` that answers each parcel with the number of pieces in each of its pre-tokens."""
+
+    def __init__(self, tokenizer: TokenizerFile, network: Network, hop: int, parcels: pa.Table):
+        self._tokenizer, self._parcels = tokenizer, parcels.sort_by("sender")
+        asked = pc.split_pattern(arrays.flat(self._parcels["content"]), _SEPARATOR)
+        coded = asked.flatten().dictionary_encode()
+        self._bounds = arrays.bounds_of(asked.value_lengths().to_numpy())
+        self._distinct, self._slots = coded.dictionary.cast(pa.string()), coded.indices.to_numpy()
+        self._group = parcels["group"][0].as_py()
+        self._receivers = partial(_receivers, network, hop, self._group, self._distinct)
+
+    def pass_on(self) -> tasks.Columns:
+        receivers, parcels = _parcels(self._distinct, self._receivers())
+        return {"sender": [self._group] * len(parcels), "group": receivers, "content": parcels}
+
+    def answer(self) -> tasks.Columns:
+        return self._reply(self._tokenizer.load().count(self._distinct))
+
+    def pass_back(self, replies: pa.Table) -> tasks.Columns:
+        return self._reply(_pieces(replies, self._receivers()))
+
+    def _reply(self, pieces: np.ndarray) -> tasks.Columns:
+        return {
+            "sender": [self._group] * len(self._parcels),
+            "group": self._parcels["sender"],
+            "content": arrays.to_binary(pieces.astype(np.uint32)[self._slots], self._bounds),
+        }
 
 
 def _sum_per_document(frequencies: pa.Table, counts: pa.Table) -> tasks.Columns:
     (block,) = frequencies.to_pylist()
-    slot_buckets = planes.decompress(block["slot_buckets"], block["n_slots"])
-    answers, _ = arrays.from_binary(counts.sort_by("bucket")["pieces"], np.uint32)
-    pieces = np.empty(block["n_slots"], np.int64)
-    pieces[np.argsort(slot_buckets, kind="stable")] = answers
+    pieces = _pieces(counts, planes.decompress(block["slot_receivers"], block["n_slots"]))
     bounds = arrays.bounds_of(np.array(block["n_distinct"]))
     climbed = arrays.bounds_of(planes.decompress(block["slot_gaps"], bounds[-1]))
     slots = climbed[1:] - np.repeat(climbed[bounds[:-1]], np.diff(bounds))
