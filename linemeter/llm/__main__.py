@@ -14,6 +14,7 @@ COMMANDS = {
         queries.quality_scores,
         queries.simhash_near_duplicates,
         queries.embedding_near_duplicates,
+        queries.embedding_link_recall,
         queries.repeated_passages,
         queries.benchmark_contamination,
         queries.secret_spans,

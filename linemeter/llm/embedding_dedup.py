@@ -73,7 +73,7 @@ def near_duplicates(
         raise ValueError("the threshold and the target recall must lie above 0 and not above 1")
     vector = F.col(vector_col)
     label = F.col(label_col).cast("string") if label_col else F.lit("")
-    usable = F.col(id_col).isNotNull() & label.isNotNull() & _has_direction(vector)
+    usable = F.col(id_col).isNotNull() & label.isNotNull() & has_direction(vector)
     digest = F.unhex(F.md5(F.to_json(F.struct(label.alias("label"), vector.alias("vector")))))
     rows = embeddings.select(
         F.col(id_col).cast("long").alias("vec_id"),
@@ -124,7 +124,7 @@ def plan_search(
     share = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("long") / 2**48
     drawn = distinct.where(share < 1.1 * wanted / count).orderBy("digest").limit(wanted)
     sample = drawn.select("node", "label", "width", "vector").toArrow()
-    points = _unit_vectors(sample["vector"], max(widest, 2))
+    points = unit_vectors(sample["vector"], max(widest, 2))
     # A cell holds one label only, and a finer grid than that needs would just mean more visits.
     size = int(np.clip(round(math.sqrt(pairs / count / cell_size)), *CODEBOOK_SIZES))
     index = MultiIndex.fit(points, size)
@@ -139,12 +139,13 @@ def plan_search(
     return SearchPlan(index, int(ladder[rung]), measured)
 
 
-def _has_direction(vector: Column) -> Column:
+def has_direction(vector: Column) -> Column:
+    """Whether all components are finite numbers, and not all of them zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _unit_vectors(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def unit_vectors(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors in double precision, scaled to length 1 and padded with zeros to ``width``."""
     values, bounds = arrays.from_list(column)
     points = np.zeros((len(bounds) - 1, width))
@@ -157,11 +158,11 @@ def _measured_recall(
     distinct: DataFrame, queries: pa.Table, index: MultiIndex, threshold: float, ladder: np.ndarray
 ) -> np.ndarray | None:
     """For each number of steps, the mean share of a query's true neighbours that it reaches."""
-    points = _unit_vectors(queries["vector"], index.width)
+    points = unit_vectors(queries["vector"], index.width)
     nodes, labels, widths = (queries[name].to_numpy() for name in ("node", "label", "width"))
 
     def brute_force(batch: pa.RecordBatch) -> tasks.Columns:
-        others = _unit_vectors(batch["vector"], index.width)
+        others = unit_vectors(batch["vector"], index.width)
         row, query = np.nonzero(others @ points.T >= threshold)
         real = batch["node"].to_numpy()[row] != nodes[query]
         real &= batch["width"].to_numpy()[row] == widths[query]
@@ -250,7 +251,7 @@ def _visits(distinct: DataFrame, plan: SearchPlan) -> DataFrame:
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         for part in (b.slice(at, 1024) for b in batches for at in range(0, b.num_rows, 1024)):
-            points = _unit_vectors(part["vector"], plan.index.width)
+            points = unit_vectors(part["vector"], plan.index.width)
             cells = plan.index.traverse(points, plan.steps)
             route = arrays.to_list(cells.ravel(), np.arange(part.num_rows + 1) * plan.steps)
             code = vector_codes.encode(points)
@@ -281,7 +282,7 @@ def _verify(threshold: float, tile: pa.Table) -> tasks.Columns:
     nodes, copies, homes = (tile[name].to_numpy() for name in ("node", "copies", "home"))
     is_resident = tile["route"].is_valid().to_numpy()
     residents, visitors = np.flatnonzero(is_resident), np.flatnonzero(tile["is_visitor"].to_numpy())
-    points = _unit_vectors(tile["vector"], tile["width"][0].as_py())
+    points = unit_vectors(tile["vector"], tile["width"][0].as_py())
     linked = points[visitors] @ points[residents].T >= threshold
 
     # If both visit each other's cell, the pair counts where the smaller node is the visitor.

@@ -14,6 +14,7 @@ from linemeter.llm import (
     collocations,
     decontamination,
     embedding_dedup,
+    embedding_recall,
     lexical_search,
     line_dedup,
     packing,
@@ -93,6 +94,13 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
 
 
+def embedding_link_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of their true links that the vectors with an id divisible by 50 are given."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    found = embedding_near_duplicates(spark, data_dir)
+    return embedding_recall.recall(embedding_recall.compare_links(embeddings, found, MIN_COSINE))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context."""
     documents = read_table(spark, data_dir, "documents")

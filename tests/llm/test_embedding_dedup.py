@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linemeter.llm import embedding_dedup, queries, vector_codes
+from linemeter.llm import embedding_dedup, embedding_recall, queries, vector_codes
 from linemeter.llm.multi_index import MultiIndex
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import assert_rows, sample_data
@@ -111,3 +111,27 @@ def test_the_grid_follows_the_vectors_that_share_a_label(spark):
         return embedding_dedup.plan_search(frame, 0.93, 0.95, 2, 10_000).index.size
 
     assert (codebook_size(1), codebook_size(16)) == (20, 5)
+
+
+def test_recall_is_measured_against_all_rows_in_tiles(spark):
+    rows = clustered(1200, 16, 0.25)
+    frame = embeddings(spark, rows)
+    found = embedding_dedup.near_duplicates(frame, cell_size=8)
+    compared = embedding_recall.compare_links(frame, found, every=5, tile_size=50).cache()
+    exact = [(number, links) for number, links, *_ in expected_rows(rows) if number % 5 == 0]
+    assert_rows(compared.select("vec_id", "true_links"), exact)
+    assert compared.where("found_links > true_links").isEmpty()
+    summary = embedding_recall.recall(compared).first()
+    assert summary["n_queries"] == 240 and 0.9 <= summary["recall"] <= 1
+
+
+def test_recall_of_odd_rows_and_of_a_result_that_lost_a_link(spark):
+    right, up = [1.0, 0.0], [0.0, 1.0]
+    rows = [(0, right, 1), (0, right, 1), (1, [2.0, 0.1], 1), (None, right, 1), (2, right, 2)]
+    rows += [(-50, up, 1), (3, [*up, 0.0], 1), (50, None, 1), (100, [0.0, 0.0], 1), (150, up, None)]
+    lossy = [(0, 2), (0, 1), (1, 1), (-50, 0), (50, 0), (100, 0), (150, 0)]
+    found = spark.createDataFrame(lossy, "vec_id long, n_links long")
+    compared = embedding_recall.compare_links(embeddings(spark, rows), found)
+    assert_rows(embedding_recall.recall(compared), [(5, 4, 3, 0.75)])
+    nothing = embedding_recall.compare_links(embeddings(spark, []), found.limit(0))
+    assert_rows(embedding_recall.recall(nothing), [(0, 0, 0, None)])
