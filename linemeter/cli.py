@@ -21,7 +21,7 @@ from linemeter.storage.csv import read_remaining_calls
 from linemeter.storage.jdbc import Database
 from linemeter.storage.parquet import ParquetStore
 from linemeter.storage.table import TableStore
-from linemeter.storage.upkeep import Upkeep
+from linemeter.storage.upkeep import Upkeep, require_complete
 from linemeter.streaming import (
     core,
     customers,
@@ -122,6 +122,7 @@ _OPTIONS = {
     float: _Option("NUMBER", float),
     datetime: _Option("TIME_WITH_ZONE", datetime.fromisoformat),
     timedelta: _Option("HOURS", _hours),
+    timedelta | None: _Option("HOURS", _hours),
     tuple[str, ...]: _Option("A,B", lambda names: tuple(names.split(","))),
 }
 
@@ -169,8 +170,10 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         value, opener = getattr(args, field.name), _OPTIONS[field.type].open
         values[field.name] = opener(spark, value, args) if opener else value
     job, run = args.job_class(**values), Run(args.name, args.checkpoint, args.every, args.on_error)
+    tidied = {}
     if args.upkeep_every:
-        upkeep = Upkeep(args.upkeep_every, args.upkeep_file_bytes, args.upkeep_grace)
+        settings = args.upkeep_every, args.upkeep_file_bytes, args.upkeep_grace
+        upkeep = Upkeep(*settings, report=lambda report: tidied.update({report.table: report}))
         run = dataclasses.replace(run, upkeep=upkeep)
     if args.command in JOB_GROUPS:
         job.run(run)
@@ -178,6 +181,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         job.start(run).awaitTermination()
     if args.finish:
         job.finish()
+    require_complete(tidied.values())
 
 
 def _add_report(

@@ -1,7 +1,7 @@
 """Keeping the Parquet tables of a job that never ends in order, without changing a row."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
@@ -24,18 +24,34 @@ class UpkeepReport(NamedTuple):
     left_over: list[str]
 
 
+class UpkeepIncomplete(RuntimeError):
+    """The tables are right, but superseded ``paths`` that another run wrote are still on disk."""
+
+    def __init__(self, paths: list[str]):
+        listed = "".join(f"\n{path}" for path in paths)
+        super().__init__(f"all batches are stored, but an earlier run left these behind:{listed}")
+        self.paths = paths
+
+
+def require_complete(reports: Iterable[UpkeepReport]) -> None:
+    """Fail if the tables' latest ``reports`` leave anything for the operator to remove."""
+    if paths := sorted(path for report in reports for path in report.left_over):
+        raise UpkeepIncomplete(paths)
+
+
 @dataclass(frozen=True)
 class Upkeep:
     """After ``every`` so many batches, merge small files and remove what is no longer needed.
 
     Whatever a reader may have opened within the last ``grace`` stays. Each step either publishes a
     whole new version or removes something that no version needs, so upkeep can be interrupted and
-    run again at any point.
+    run again at any point. What it did to each table is logged and passed to ``report``.
     """
 
     every: int = 16
     file_bytes: int = FILE_BYTES
     grace: timedelta = timedelta(hours=1)
+    report: Callable[[UpkeepReport], None] | None = None
 
     def __post_init__(self):
         if self.every < 1 or self.file_bytes < 1:
@@ -61,4 +77,7 @@ class Upkeep:
         log.info("%s: from %d files of %d bytes to %d of %d", table.path, *before, *after)
         if left_over:
             log.warning("an earlier run left these, which may be removed: %s", left_over)
-        return UpkeepReport(table.location, *before, *after, left_over)
+        report = UpkeepReport(table.location, *before, *after, left_over)
+        if self.report:
+            self.report(report)
+        return report

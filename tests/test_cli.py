@@ -7,8 +7,11 @@ from linemeter.plans.compaction import daily_table
 from linemeter.queries.expected import expected_sql
 from linemeter.sources.dataset import AVERAGE_SCHEMA
 from linemeter.sources.topics import ArchivedTopic
+from linemeter.storage import files, parquet
 from linemeter.storage.parquet import ParquetTable
 from linemeter.storage.stores import embedded_database
+from linemeter.storage.upkeep import UpkeepIncomplete
+from linemeter.streaming.core import POSITIONED_REMAINING_SCHEMA
 from linemeter.streaming.uncharged import UnchargedReports
 from tests.datasets import deliver, payloads
 from tests.support import assert_matches_sql, assert_rows
@@ -76,6 +79,27 @@ def test_a_job_with_upkeep_and_an_audit_of_its_table(spark, topic, tmp_path):
     assert_rows(found, [("wrong", 490), ("wrong", 470), ("wrong", 460)])
 
 
+def test_upkeep_fails_and_names_what_another_process_left(store, topic, tmp_path, monkeypatch):
+    table = store.table("remaining_calls", POSITIONED_REMAINING_SCHEMA)
+    options = [f"--calls={topic}", f"--store={store.folder}", f"--checkpoint={tmp_path}/c"]
+
+    def new_process(offset: int) -> None:
+        monkeypatch.setattr(parquet, "_made_here", {})
+        deliver(tmp_path / "topic", payloads("40", start=offset))
+        cli.main(["remaining-calls-table", *options, "--upkeep-every=1", "--upkeep-grace=0"])
+
+    new_process(3)
+    with pytest.raises(UpkeepIncomplete) as first:
+        new_process(4)
+    assert all(files.exists(table.spark, path) for path in first.value.paths)
+    for path in first.value.paths:
+        files.remove(table.spark, path)
+    assert table.read().count() == 5
+    with pytest.raises(UpkeepIncomplete) as second:
+        new_process(5)
+    assert set(second.value.paths).isdisjoint(first.value.paths) and table.read().count() == 6
+
+
 def test_a_job_and_an_audit_of_its_checkpoint(spark, topic, tmp_path):
     options = [f"--topic={topic}", f"--store={tmp_path}/s", f"--checkpoint={tmp_path}/c"]
     options.append("--mean=9")
