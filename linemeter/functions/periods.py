@@ -63,3 +63,13 @@ def utc_week(ts: Column) -> Column:
 def utc_month(ts: Column) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(utc_day(ts), "month")
+
+
+def is_ahead(moment: Column, tolerance: timedelta | None) -> Column:
+    """Whether a moment lies more than ``tolerance`` in the future; never, if there is none.
+
+    In a stream the present is the time of the batch, which its checkpoint keeps for a replay.
+    """
+    if tolerance is None:
+        return F.lit(False)
+    return micros_between(F.current_timestamp(), moment) > micros(tolerance)

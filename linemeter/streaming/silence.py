@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from linemeter.functions.periods import DAY, WEEK, micros
+from linemeter.functions.periods import DAY, WEEK, is_ahead, micros
 from linemeter.sources.topics import Topic
 from linemeter.storage.parquet import ParquetTable
 from linemeter.streaming.runner import LARGE_STATE, Run, write_changes
@@ -37,12 +37,17 @@ class SilenceAlerts:
     is ``patience`` beyond that time, to the millisecond, and is completed when the customer comes
     back. No message is dropped: one that is later still shortens or withdraws the alert, so the
     table does not depend on the order or the batches in which the messages come.
+
+    Senders set the timestamps, and a single one in the far future would make everybody overdue for
+    good. With ``max_ahead``, a message that is stamped further ahead of the present still counts
+    for its customer, but does not move the topic's time.
     """
 
     calls: Topic
     folder: str
     silence: timedelta = 2 * WEEK
     patience: timedelta = DAY
+    max_ahead: timedelta | None = None
 
     def __post_init__(self):
         if self.silence <= timedelta(0) or self.patience < timedelta(0):
@@ -57,9 +62,10 @@ class SilenceAlerts:
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
         moment, silence = F.unix_micros("msg_ts").alias("moment"), micros(self.silence)
+        ahead = is_ahead(F.col("msg_ts"), self.max_ahead).alias("is_ahead")
         changes = (
             self.calls.stream()
-            .select(F.hex("msg_key").alias("key"), moment)
+            .select(F.hex("msg_key").alias("key"), moment, ahead)
             .mapInPandas(_stretches(silence), _STRETCH)
             # Rows of their own move the watermark. The others have no clock, so none is too late.
             .withColumn("clock", F.timestamp_micros("clock"))
@@ -93,7 +99,9 @@ def _stretches(silence: int) -> Callable:
             grouped = moments.groupby([messages["key"], moments // silence])
             ends = grouped.agg(first="min", last="max").reset_index("key")
             yield ends.reset_index(drop=True).assign(clock=None)
-            yield pd.DataFrame({"key": None, "first": None, "last": None, "clock": [moments.max()]})
+            if len(times := moments[~messages["is_ahead"]]):
+                clock = [times.max()]
+                yield pd.DataFrame({"key": None, "first": None, "last": None, "clock": clock})
 
     return reduce
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linemeter.functions.payload import is_finite
-from linemeter.functions.periods import DAY, micros, micros_between, utc_month
+from linemeter.functions.periods import DAY, is_ahead, micros, micros_between, utc_month
 from linemeter.operators.offsets import (
     CLOCK_SCHEMA,
     partition_clocks,
@@ -55,6 +55,10 @@ class UnchargedReports:
     ``max_lag`` is how long a slower one is waited for. If it is slower still, its charges that were
     on time withdraw their alerts, and its calls go to the side output, as their charge may have
     been forgotten by then.
+
+    Senders set the timestamps, and a single one in the far future would make the rest of its
+    partition late for good. With ``max_ahead``, a message that is stamped further ahead of the
+    present waits for its deadline like any other, but does not move its partition's clock.
     """
 
     calls: Topic
@@ -62,6 +66,7 @@ class UnchargedReports:
     folder: str
     wait: timedelta = DAY
     max_lag: timedelta = timedelta(0)
+    max_ahead: timedelta | None = None
 
     @property
     def alerts(self) -> ParquetTable:
@@ -98,6 +103,10 @@ class UnchargedReports:
             messages("calls", self.calls, calls_value()),
             messages("charges", self.charges, is_finite(charge_value()).alias("is_charge")),
         )
+        # Until the arrivals are known, ``msg_ts`` holds only the stamps that may move a clock.
+        stamp = F.col("msg_ts")
+        trusted = F.when(~is_ahead(stamp, self.max_ahead), stamp)
+        both = both.withColumns({"stamp": stamp, "msg_ts": trusted})
         tables = [self.late_calls, self.alerts, self.waiting, self.clocks]
         return write_batches(both, self._join, run, tables)
 
@@ -125,6 +134,7 @@ class UnchargedReports:
             has_calls = F.col("total_day_calls").isNotNull()
             timed = (
                 with_arrival(batch, before, _PARTITION)
+                .withColumns({"msg_ts": F.col("stamp"), "arrival": F.greatest("arrival", "stamp")})
                 .where(F.col("customer").isNotNull() & (has_calls | F.col("is_charge")))
                 .withColumn("is_late", self._is_late("arrival") | _behind(old))
             )

@@ -111,6 +111,27 @@ def test_a_slow_partition_is_waited_for_and_offsets_must_not_go_back(uncharged,
         send(job, run, calls[1:2])
 
 
+def test_a_report_from_the_far_future_makes_no_other_late(uncharged, run):
+    job = replace(uncharged, max_ahead=timedelta(hours=1))
+    paid, unpaid = (message("7", n, key, "2199-01-01") for n, key in enumerate(["paid", "unpaid"]))
+    calls = [paid, unpaid, january("1", 2, "never", "01"), january("2", 3, "charged", "01")]
+    calls.append(january("", 4, None, "03"))
+    charges = [paid, january("5", 1, "charged", "01"), january("", 2, None, "03")]
+    charges.append(message("", 0, None, "2199-01-01", partition=1))
+    assert_rows(send(job, run, calls, charges), [("never", 1, None)])
+    assert job.late_calls.read().isEmpty()
+    job.finish()
+    assert_rows(job.result().drop("msg_ts"), [("never", 1, None), ("unpaid", 7, None)])
+
+
+def test_a_message_from_the_far_future_makes_nobody_overdue(silence, run):
+    job, folder = replace(silence, max_ahead=timedelta(hours=1)), Path(silence.calls.path)
+    deliver(folder, [message("1", 0, "wrong clock", "2199-01-01")])
+    assert drain(job, run).isEmpty()
+    deliver(folder, [january("1", 1, "quiet", "01"), january("1", 2, "active", "20")])
+    assert_rows(drain(job, run), [("quiet", at("2024-01-01"), None)])
+
+
 def test_a_timer_raises_the_alert_and_later_messages_complete_or_withdraw_it(silence, run):
     def alerts(*sent):
         deliver(Path(silence.calls.path), sent)
