@@ -71,7 +71,8 @@ class KafkaTopic:
 
     ``starting`` applies only to a job without a checkpoint; ``latest`` skips the backlog.
     ``min_partitions`` cuts a busy partition into several tasks, and ``max_offsets_per_trigger``
-    bounds a batch. ``options`` go to the connector as they are, and take precedence.
+    bounds a batch. ``options`` go to the connector as they are, and take precedence. ``connector``
+    may name another data source that has the same options and columns.
     """
 
     spark: SparkSession
@@ -81,17 +82,19 @@ class KafkaTopic:
     min_partitions: int | None = None
     max_offsets_per_trigger: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def read(self) -> DataFrame:
         """All messages that the broker still holds."""
-        return from_kafka_columns(self.spark.read.load(format="kafka", **self.read_options()))
+        options = self.read_options()
+        return from_kafka_columns(self.spark.read.load(format=self.connector, **options))
 
     def stream(
         self, fail_on_data_loss: bool = True, start: Mapping[int, int] | None = None
     ) -> DataFrame:
         """The messages as a stream. Kafka wants ``start`` to name the highest partition."""
         options = self.stream_options(fail_on_data_loss, start)
-        return from_kafka_columns(self.spark.readStream.load(format="kafka", **options))
+        return from_kafka_columns(self.spark.readStream.load(format=self.connector, **options))
 
     def require_offsets(self, next_offsets: Mapping[int, int]) -> None:
         """Nothing to do: the connector of a strict stream makes this check itself."""
