@@ -21,6 +21,7 @@ from linemeter.functions.payload import is_finite
 from linemeter.functions.periods import DAY, is_ahead, micros, micros_between, utc_month
 from linemeter.operators.offsets import (
     CLOCK_SCHEMA,
+    offsets_by_partition,
     partition_clocks,
     require_offset_order,
     with_arrival,
@@ -56,6 +57,9 @@ class UnchargedReports:
     on time withdraw their alerts, and its calls go to the side output, as their charge may have
     been forgotten by then.
 
+    A charge that expired unread would pass for a missing one. The job therefore stops, before it
+    stores the batch, if a partition no longer reaches back to the offset from which it goes on.
+
     Senders set the timestamps, and a single one in the far future would make the rest of its
     partition late for good. With ``max_ahead``, a message that is stamped further ahead of the
     present waits for its deadline like any other, but does not move its partition's clock.
@@ -130,6 +134,7 @@ class UnchargedReports:
         with cached(batch), cached(partition_clocks(stack(before, batch), _PARTITION)) as after:
             if last is not None:
                 require_offset_order(batch, before, _PARTITION)
+                self._require_unexpired(before, after)
             old, new = self._watermarks(before, after)
             has_calls = F.col("total_day_calls").isNotNull()
             timed = (
@@ -149,6 +154,12 @@ class UnchargedReports:
             self.clocks.write_batch(after.withColumn("watermark", _timestamp(new)), batch_id)
         self._sweep(_behind(new))
 
+    def _require_unexpired(self, before: DataFrame, after: DataFrame) -> None:
+        moved = before.join(after, [*_PARTITION, "msg_offset"], "left_anti")
+        for stream, topic in (("calls", self.calls), ("charges", self.charges)):
+            reached = moved.where(F.col("stream") == stream)
+            topic.require_offsets(offsets_by_partition(reached, F.col("msg_offset") + 1))
+
     def _watermarks(self, before: DataFrame, after: DataFrame) -> tuple[int | None, int | None]:
         """The watermark before a batch and after it, in microseconds. It never goes back."""
         time = F.unix_micros("msg_ts")

@@ -111,6 +111,18 @@ def test_a_slow_partition_is_waited_for_and_offsets_must_not_go_back(uncharged,
         send(job, run, calls[1:2])
 
 
+def test_a_charge_that_expired_unread_stops_the_job_instead_of_raising_an_alert(uncharged, run):
+    send(uncharged, run, [january("7", 0, "paid", "01")], [january("", 0, None, "01")])
+    folder = Path(uncharged.charges.path)
+    deliver(folder, [january("5", 1, "paid", "01")])
+    deliver(folder, [january("", 2, None, "03")])
+    for expired in ("0.parquet", "1.parquet"):
+        (folder / expired).unlink()
+    with pytest.raises(StreamingQueryException, match="offsets 1 to 1 of partition 0 vanished"):
+        send(uncharged, run, [january("", 1, None, "03")])
+    assert uncharged.result().isEmpty()
+
+
 def test_a_report_from_the_far_future_makes_no_other_late(uncharged, run):
     job = replace(uncharged, max_ahead=timedelta(hours=1))
     paid, unpaid = (message("7", n, key, "2199-01-01") for n, key in enumerate(["paid", "unpaid"]))
