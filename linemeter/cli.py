@@ -26,6 +26,7 @@ from linemeter.streaming import (
     core,
     customers,
     cutover,
+    departures,
     history,
     messages,
     retention,
@@ -68,6 +69,7 @@ JOBS = {
     "churn-scoring": scoring.ChurnScoring,
     "uncharged-reports": uncharged.UnchargedReports,
     "silence-alerts": silence.SilenceAlerts,
+    "confirmed-departures": departures.ConfirmedDepartures,
     "weekly-retention": retention.WeeklyRetention,
 }
 JOB_GROUPS = {

@@ -9,6 +9,7 @@ from linemeter.queries.one_off import OneOffRun
 from linemeter.storage.upkeep import Upkeep
 from linemeter.streaming.customers import ActivitySpells, CallsLedger, CustomerStatus, QuotaAlerts
 from linemeter.streaming.cutover import BackfilledDailyCharges, RemainingCallsFrom
+from linemeter.streaming.departures import ConfirmedDepartures
 from linemeter.streaming.history import (
     BatchAndRunningAverage,
     ChurnTotalsHistory,
@@ -171,6 +172,12 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return once.drain(SilenceAlerts(once.data.calls, once.output))
 
 
+def stream_confirmed_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a week without calls confirms each churn flag, or further usage contradicts it."""
+    once = OneOffRun(spark, data_dir, "stream_confirmed_departures")
+    return once.drain(ConfirmedDepartures(once.data.churn, once.data.calls, once.output))
+
+
 def approx_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For any two weeks, the estimated customers who stayed active, fell silent or appeared.
 
