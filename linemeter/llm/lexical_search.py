@@ -2,8 +2,9 @@
 
 The index is divided by documents: each block of text is a shard with its own postings, so no text
 is shuffled and no term, however common, gathers anywhere. Weights come from the whole corpus, which
-makes the shards' scores comparable. Each shard finds its best documents for every query, and only
-those are merged. Scores are whole numbers, and so do not depend on the order of adding.
+makes the shards' scores comparable. A task goes through its shards with each query's best documents
+so far, whose last score limits the accumulators of the next shard from its first term on. Only each
+task's best are merged. Scores are whole numbers, and so do not depend on the order of adding.
 """
 
 import string
@@ -41,6 +42,7 @@ _SHARD = (
 )
 _HIT = "query long, item_id long, doc_id long, score long"
 _RAREST_FIRST = [("query", "ascending"), ("df", "ascending")]
+_BEST_FIRST = [("query", "ascending"), ("score", "descending"), ("doc_id", "ascending")]
 
 
 class Postings(NamedTuple):
@@ -101,27 +103,30 @@ def search(
     return best.select("item_id", "rank", "doc_id", "score")
 
 
-def accumulate(terms: Sequence[Postings], size: int, top: int) -> tuple[np.ndarray, np.ndarray]:
+def accumulate(
+    terms: Sequence[Postings], size: int, top: int, floor: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
     """Some of ``size`` documents with their exact scores, among them the ``top`` and all ties.
 
     Terms open accumulators only while the bounds of those still to come could lift an unseen
     document to the ``top``-th partial score. The others just update the documents that can reach
-    it.
+    it. Documents that score less than ``floor`` are not wanted, even among the ``top``.
     """
     scores, survivors = np.zeros(size, np.int64), np.empty(0, np.int64)
-    remaining, threshold = sum(term.bound for term in terms), 0
+    remaining, threshold = sum(term.bound for term in terms), floor
     for rows, impacts, weight, bound in terms:
         if remaining >= threshold:
             scores[rows] += weight * impacts
             survivors = scores.nonzero()[0]
-        else:
+        elif len(survivors):
             places = np.minimum(rows.searchsorted(survivors), len(rows) - 1)
             scores[survivors] += weight * impacts[places] * (rows[places] == survivors)
-        remaining -= bound
+        else:
+            break
+        remaining, partial_scores = remaining - bound, scores[survivors]
         if len(survivors) >= top:
-            partial_scores = scores[survivors]
-            threshold = np.partition(partial_scores, -top)[-top]
-            survivors = survivors[partial_scores + remaining >= threshold]
+            threshold = max(threshold, np.partition(partial_scores, -top)[-top])
+        survivors = survivors[partial_scores + remaining >= threshold]
     return survivors, scores[survivors]
 
 
@@ -172,16 +177,32 @@ def _weighted_terms(parsed: DataFrame, index: DataFrame, n_documents: int) -> Da
 def _search_shards(
     shared: Broadcast, n_documents: int, n_terms: int, top: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tasks.Columns]:
-    for batch in batches:
-        for shard in batch.to_struct_array():
-            slots = pc.index_in(shared.value["term"], shard["terms"].values)
-            asked = shared.value.append_column("slot", slots).filter(slots.is_valid())
-            if asked.num_rows:
-                yield _search_shard(shard, asked, n_documents, n_terms, top)
+    leaders, floors = None, {}
+    for shard in (shard for batch in batches for shard in batch.to_struct_array()):
+        slots = pc.index_in(shared.value["term"], shard["terms"].values)
+        asked = shared.value.append_column("slot", slots).filter(slots.is_valid())
+        if asked.num_rows:
+            hits = pa.table(_search_shard(shard, asked, n_documents, n_terms, top, floors))
+            leaders, floors = _leading(pa.concat_tables([leaders, hits]) if leaders else hits, top)
+    if leaders:
+        yield {name: arrays.flat(leaders[name]) for name in leaders.column_names}
+
+
+def _leading(hits: pa.Table, top: int) -> tuple[pa.Table, dict[int, int]]:
+    """Each query's ``top`` hits, and the last one's score for the queries that have so many."""
+    ranked = hits.sort_by(_BEST_FIRST)
+    queries, scores = (ranked[name].to_numpy() for name in ("query", "score"))
+    ranks = np.arange(len(queries)) - queries.searchsorted(queries) + 1
+    return ranked.filter(ranks <= top), dict(zip(queries[ranks == top], scores[ranks == top]))
 
 
 def _search_shard(
-    shard: pa.StructScalar, asked: pa.Table, n_documents: int, n_terms: int, top: int
+    shard: pa.StructScalar,
+    asked: pa.Table,
+    n_documents: int,
+    n_terms: int,
+    top: int,
+    floors: dict[int, int],
 ) -> tasks.Columns:
     bounds = arrays.bounds_of(shard["dfs"].values.to_numpy())
     rows, tfs = (
@@ -196,10 +217,11 @@ def _search_shard(
     limits = weights * np.maximum.reduceat(impacts, bounds[:-1])[slots]
     entries = np.column_stack([bounds[slots], bounds[slots + 1], weights, limits])
 
-    starts, found = arrays.run_starts(asked["query"].to_numpy()), []
+    numbers = asked["query"].to_numpy()
+    starts, found = arrays.run_starts(numbers), []
     for start, query in zip(starts, np.split(entries, starts[1:])):
         terms = [Postings(rows[a:b], impacts[a:b], *figures) for a, b, *figures in query.tolist()]
-        documents, scores = accumulate(terms, len(damping), top)
+        documents, scores = accumulate(terms, len(damping), top, floors.get(numbers[start], 0))
         best = np.argsort(-scores, kind="stable")[:top]
         found.append((np.full(len(best), start), documents[best], scores[best]))
     entry, documents, scores = map(np.concatenate, zip(*found))
