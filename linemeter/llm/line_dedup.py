@@ -89,7 +89,8 @@ def _hashed_lines(rows: DataFrame, min_length: int) -> DataFrame:
 
 def _common_hashes(lines: DataFrame, min_documents: int) -> DataFrame:
     """The hashes that enough documents have, once for each lane in which they occur."""
-    holders = lines.select(*_HASH, "lane", "has_id", "id").distinct()
+    # One shuffle serves both to find the distinct documents of a lane and to count them.
+    holders = lines.repartition(*_HASH, "lane").select(*_HASH, "lane", "has_id", "id").distinct()
     in_lane = holders.groupBy(*_HASH, "lane").count()
     in_all = in_lane.withColumn("documents", F.sum("count").over(Window.partitionBy(*_HASH)))
     return in_all.where(F.col("documents") >= min_documents).select(*_HASH, "lane")
