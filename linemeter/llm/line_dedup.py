@@ -73,8 +73,11 @@ def _lines() -> Column:
 def _hashed_lines(rows: DataFrame, min_length: int) -> DataFrame:
     """The row, lane, position and key hash of each line that is long enough to be dropped."""
     lines = rows.select(*_ROW, F.posexplode(_lines()).alias("position", "line"))
-    stripped = F.btrim("line", F.lit(string.whitespace))
-    key = F.translate(stripped, string.ascii_uppercase, string.ascii_lowercase)
+    # Lowering is much faster than translating, but would also change letters beyond ASCII.
+    folded = F.when(F.length("line") == F.octet_length("line"), F.lower("line")).otherwise(
+        F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
+    )
+    key = F.btrim(folded, F.lit(string.whitespace))
     return (
         with_parsed(lines, "key", key)
         .where(F.length("key") >= min_length)
