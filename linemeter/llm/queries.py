@@ -4,6 +4,7 @@ Results that hold whole texts or token ids are reported as digests here; the ope
 """
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,7 +139,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest for the base rules, and the spans of all."""
+    """Each document's secrets: counts and a digest for the base rules, and the spans of all.
+
+    A base rule's span is its whole match, so that of an assignment begins at the name.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     secrets = F.col("secrets")
 
@@ -149,8 +153,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    base = [rule.kind for rule in secret_scan.BASE_RULES]
-    return secret_scan.scan(documents).select(
+    base_rules = [replace(rule, whole_match=True) for rule in secret_scan.BASE_RULES]
+    base = [rule.kind for rule in base_rules]
+    return secret_scan.scan(documents, [*base_rules, *secret_scan.FORMAT_RULES]).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

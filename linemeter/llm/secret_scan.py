@@ -25,13 +25,15 @@ class Rule:
     """A kind of secret. The pattern must mean the same to Python and to Java.
 
     Matches are taken leftmost and without overlap. The secret is the pattern's ``group``, which
-    must end the match, and is ignored if it is shorter than ``min_length``.
+    must end the match, and is ignored if it is shorter than ``min_length``. Its span is the secret
+    alone, as masking needs it, or with ``whole_match`` all of the match, such as a name and value.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def __post_init__(self):
         if trigram_query.shortest_match(self.pattern) == 0:
@@ -189,21 +191,27 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
 def _spans(text: Column, rule: Rule, number: int) -> Column:
     """A match ends where all matches up to it, and the gaps before them, add up to."""
     pattern = F.lit(rule.pattern)
-    matches = F.regexp_extract_all(text, pattern, 0)
-    steps = F.zip_with(
-        matches, F.split(text, rule.pattern), lambda match, gap: F.length(match) + F.length(gap)
-    )
-    spans = F.zip_with(
-        F.regexp_extract_all(text, pattern, rule.group),
-        running_sum(steps),
-        lambda secret, end: F.struct(
-            (end - F.length(secret)).alias("start"),
+
+    def span_length(match: Column, secret: Column) -> Column:
+        covered = match if rule.whole_match else secret
+        return F.when(F.length(secret) >= rule.min_length, F.length(covered))
+
+    def span(length: Column, end: Column) -> Column:
+        return F.struct(
+            (end - length).alias("start"),
             F.lit(number).alias("rule"),
             end.alias("end"),
             F.lit(rule.kind).alias("kind"),
-        ),
-    )
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+        )
+
+    def located(matches: Column) -> Column:
+        gaps = F.split(text, rule.pattern)
+        steps = F.zip_with(matches, gaps, lambda match, gap: F.length(match) + F.length(gap))
+        lengths = F.zip_with(matches, F.regexp_extract_all(text, pattern, rule.group), span_length)
+        return F.zip_with(lengths, running_sum(steps), span)
+
+    spans = let(F.regexp_extract_all(text, pattern, 0), located)
+    return F.filter(spans, lambda found: found["start"].isNotNull())
 
 
 def _trigrams(rules: Sequence[Rule]) -> set[str]:
