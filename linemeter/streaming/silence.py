@@ -1,14 +1,18 @@
-"""Alerts that silence itself raises, from a timer per customer on the topic's own time.
+"""Alerts that silence itself raises, from timers on the topic's own time.
 
-A customer's state is the first and last moment of each spell of activity. Their timer is set to
-when the next silence grows too long, and Spark fires it once the watermark has passed, so a batch
-touches only the customers who have sent something or whose time is up.
+A customer's state is the first and last moment of each spell of activity. Handing a state to Python
+costs far more than updating one customer, so customers share states, in groups chosen by the hash
+of their key. A group's timer is set to when its next silence grows too long, and Spark fires it
+once the watermark has passed. So a batch touches only the groups in which somebody has sent
+something or is overdue, and it stores only the customers whose alerts have changed.
 
 Before the shuffle, each task reduces its messages to one row per customer and stretch of time, so
 even the busiest customer brings few. The functions that run on the executors are nested: that way
 they travel with the tasks, and the executors need pandas and pyarrow but not this library.
 """
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -18,15 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from linemeter.functions.periods import DAY, WEEK, is_ahead, micros
+from linemeter.functions.periods import DAY, WEEK, is_ahead, micros, period_number
 from linemeter.sources.topics import Topic
+from linemeter.storage import files
 from linemeter.storage.parquet import ParquetTable
 from linemeter.streaming.runner import LARGE_STATE, Run, write_changes
 
-# Times are microseconds since the epoch, and keys are in hexadecimal, as they may be any bytes.
-_STRETCH = "key STRING, first BIGINT, last BIGINT, clock BIGINT"
-_STATE = "edges ARRAY<BIGINT>, alerted INT"
-_ALERTS = "key STRING, edges ARRAY<BIGINT>"
+# Times are microseconds since the epoch. The state's arrays have one element for each customer.
+_STRETCH = "key BINARY, first BIGINT, last BIGINT, clock BIGINT"
+_STATE = "keys ARRAY<BINARY>, edges ARRAY<ARRAY<BIGINT>>, alerted ARRAY<INT>"
+_ALERTS = "key BINARY, edges ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
@@ -41,6 +46,9 @@ class SilenceAlerts:
     Senders set the timestamps, and a single one in the far future would make everybody overdue for
     good. With ``max_ahead``, a message that is stamped further ahead of the present still counts
     for its customer, but does not move the topic's time.
+
+    A group's state is read and written whole, so ``groups`` should leave at most a few thousand
+    customers in each. Their number is fixed when the checkpoint is first written.
     """
 
     calls: Topic
@@ -48,10 +56,13 @@ class SilenceAlerts:
     silence: timedelta = 2 * WEEK
     patience: timedelta = DAY
     max_ahead: timedelta | None = None
+    groups: int = 4096
 
     def __post_init__(self):
         if self.silence <= timedelta(0) or self.patience < timedelta(0):
             raise ValueError("the silence must be positive and the patience must not be negative")
+        if self.groups < 1:
+            raise ValueError("there must be at least one group")
 
     @property
     def table(self) -> ParquetTable:
@@ -61,21 +72,26 @@ class SilenceAlerts:
 
     def start(self, run: Run) -> StreamingQuery:
         """Start or resume the job."""
-        moment, silence = F.unix_micros("msg_ts").alias("moment"), micros(self.silence)
-        ahead = is_ahead(F.col("msg_ts"), self.max_ahead).alias("is_ahead")
+        self._require_same_groups(run)
+        sent, silence = F.col("msg_ts"), micros(self.silence)
+        messages = self.calls.stream().select(
+            F.col("msg_key").alias("key"),
+            F.unix_micros(sent).alias("moment"),
+            period_number(sent, self.silence).alias("stretch"),
+            (~is_ahead(sent, self.max_ahead)).alias("moves_clock"),
+        )
         changes = (
-            self.calls.stream()
-            .select(F.hex("msg_key").alias("key"), moment, ahead)
-            .mapInPandas(_stretches(silence), _STRETCH)
+            messages.mapInArrow(_stretches(), _STRETCH)
             # Rows of their own move the watermark. The others have no clock, so none is too late.
             .withColumn("clock", F.timestamp_micros("clock"))
             .withWatermark("clock", f"{micros(self.patience)} microseconds")
             .where(F.col("clock").isNull())
-            .groupBy("key")
+            .withColumn("group", F.pmod(F.xxhash64("key"), F.lit(self.groups)))
+            .groupBy("group")
             .applyInPandasWithState(
                 _watcher(silence), _ALERTS, _STATE, "update", GroupStateTimeout.EventTimeTimeout
             )
-            .withColumn("customer", F.unhex("key").cast("string"))
+            .withColumn("customer", F.col("key").cast("string"))
         )
         return write_changes(changes, self.table, run, LARGE_STATE)
 
@@ -88,46 +104,73 @@ class SilenceAlerts:
             F.timestamp_micros(F.get("edges", F.col("place") + 1)).alias("back_at"),
         )
 
-
-def _stretches(silence: int) -> Callable:
-    """Messages within one stretch of that length always share a spell, so only its ends matter."""
-    import pandas as pd
-
-    def reduce(frames):
-        for messages in (frame for frame in frames if len(frame)):
-            moments = messages["moment"]
-            grouped = moments.groupby([messages["key"], moments // silence])
-            ends = grouped.agg(first="min", last="max").reset_index("key")
-            yield ends.reset_index(drop=True).assign(clock=None)
-            if len(times := moments[~messages["is_ahead"]]):
-                clock = [times.max()]
-                yield pd.DataFrame({"key": None, "first": None, "last": None, "clock": clock})
+    def _require_same_groups(self, run: Run) -> None:
+        """With another number of groups, customers would no longer meet their own state."""
+        spark, path = self.calls.spark, f"{run.checkpoint}/customer_groups"
+        if not (saved := files.read_text(spark, path)):
+            files.write_bytes(spark, path, b"%d" % self.groups, overwrite=True)
+        elif int(saved) != self.groups:
+            raise ValueError(f"{run.checkpoint} was written with {saved} groups, not {self.groups}")
+
+
+def _stretches() -> Callable:
+    """Messages within one stretch as long as the silence share a spell, so only its ends matter."""
+    import pyarrow as pa
+
+    def reduce(batches):
+        times = [(name, pa.int64()) for name in ("first", "last", "clock")]
+        schema = pa.schema([("key", pa.binary()), *times])
+        for messages in batches:
+            keyed = pa.table(messages.filter(messages["key"].is_valid()))
+            grouped = keyed.group_by(["key", "stretch"], use_threads=False)
+            ends = grouped.aggregate([("moment", "min"), ("moment", "max")])
+            columns = [ends["key"], ends["moment_min"], ends["moment_max"], pa.nulls(len(ends))]
+            yield from pa.table(columns, schema=schema).to_batches()
+            if len(moments := messages["moment"].filter(messages["moves_clock"])):
+                yield pa.RecordBatch.from_pylist([{"clock": moments.to_numpy().max()}], schema)
 
     return reduce
 
 
 def _watcher(silence: int) -> Callable:
-    """The function that Spark calls for a customer with new stretches or with an expired timer."""
+    """The function that Spark calls for a group with new stretches or with an expired timer."""
     import pandas as pd
 
-    def watch(key, frames, state):
-        before, alerted_before = state.get if state.exists else ([], 0)
-        spells, edges = list(zip(before[::2], before[1::2])), []
-        for frame in () if state.hasTimedOut else frames:
-            spells += zip(frame["first"].tolist(), frame["last"].tolist())
-        for first, last in sorted(spells):
-            if edges and first - edges[-1] <= silence:
-                edges[-1] = max(edges[-1], last)
-            else:
+    def joined(before: list[int], stretches: list[tuple[int, int]]) -> list[int]:
+        edges = []
+        for first, last in sorted([*zip(before[::2], before[1::2]), *stretches]):
+            if not edges or first - edges[-1] > silence:
                 edges += [first, last]
-
-        deadlines_ms = [(last + silence) // 1000 for last in edges[1::2]]
-        alerted = sum(deadline < state.getCurrentWatermarkMs() for deadline in deadlines_ms)
-        state.update((edges, alerted))
-        if alerted < len(deadlines_ms):
-            state.setTimeoutTimestamp(max(deadlines_ms[alerted], 1))
-        silences = edges[1 : 2 * alerted + 1]
-        if silences != before[1 : 2 * alerted_before + 1]:
-            yield pd.DataFrame({"key": [key[0]], "edges": [silences]})
+            elif last > edges[-1]:
+                edges[-1] = last
+        return edges
+
+    def watch(group, frames, state):
+        keys, spells, counts = state.get if state.exists else ([], [], [])
+        known = dict(zip(map(bytes, keys), zip(spells, counts)))
+        arrived = defaultdict(list, {key: [] for key in known})
+        for frame in () if state.hasTimedOut else frames:
+            ends = zip(frame["first"].tolist(), frame["last"].tolist())
+            for key, stretch in zip(frame["key"].tolist(), ends):
+                arrived[key].append(stretch)
+
+        # New input keeps a group's timer from firing, so those who sent nothing are judged as well.
+        now_ms, pending_ms, changed = state.getCurrentWatermarkMs(), [], []
+        for key, stretches in arrived.items():
+            before, alerted_before = known.get(key, ([], 0))
+            edges = joined(before, stretches) if stretches else before
+            deadlines_ms = [(last + silence) // 1000 for last in edges[1::2]]
+            alerted = bisect_left(deadlines_ms, now_ms)
+            known[key] = edges, alerted
+            pending_ms += deadlines_ms[alerted : alerted + 1]
+            silences = edges[1 : 2 * alerted + 1]
+            if silences != before[1 : 2 * alerted_before + 1]:
+                changed.append((key, silences))
+
+        state.update((list(known), *map(list, zip(*known.values()))))
+        if pending_ms:
+            state.setTimeoutTimestamp(max(min(pending_ms), 1))
+        if changed:
+            yield pd.DataFrame(changed, columns=["key", "edges"])
 
     return watch

@@ -172,3 +172,30 @@ def test_keys_that_are_not_text_and_times_before_the_epoch(silence, run):
     odd = [message("", n, ts="1969-06-01")._replace(msg_key=bytes([254 + n])) for n in range(2)]
     deliver(Path(silence.calls.path), [*odd, message("", 2, "")])
     assert_rows(drain(silence, run).selectExpr("hex(customer)"), [("FE",), ("FF",)])
+
+
+def test_the_states_and_calls_of_python_do_not_grow_with_the_customers(silence, run):
+    sent = [january("1", n, f"C{n}", "01") for n in range(15_000)]
+    deliver(Path(silence.calls.path), [*sent, january("", len(sent), None, "20")])
+    query = silence.start(run)
+    query.awaitTermination()
+    updated = [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress]
+    assert 0 < max(updated) < len(sent) / 3
+    assert_rows(silence.result(), [(f"C{n}", at("2024-01-01"), None) for n in range(len(sent))])
+
+
+def test_customers_of_one_group_are_each_alerted_at_their_own_time(silence, run):
+    job = replace(silence, groups=1)
+
+    def changed(*sent):
+        deliver(Path(job.calls.path), sent)
+        drain(job, run)
+        return job.table.read_last_batch().select("customer")
+
+    changed(january("1", 0, "A", "01"), january("1", 1, "", "05"), january("1", 2, "C", "10"))
+    assert job.result().isEmpty()
+    assert_rows(changed(january("1", 3, "C", "17")), [("A",)])
+    assert_rows(changed(january("", 4, None, "21")), [("",)])
+    assert_rows(job.result(), [("A", at("2024-01-01"), None), ("", at("2024-01-05"), None)])
+    with pytest.raises(ValueError, match="written with 1 groups, not 2"):
+        replace(job, groups=2).start(run)
