@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linemeter.functions.periods import utc_week
 from linemeter.sources.topics import ArchivedTopic
 from linemeter.storage import files
+from linemeter.storage.workspace import SPLITTABLE
 
 
 class Replay:
@@ -16,6 +17,7 @@ class Replay:
 
     ``instalment`` gives each message a whole number, and instalments arrive in ascending order.
     The messages are copied to ``folder`` once, in parallel, so an instalment may have many files.
+    Even one that has a single file can be read by many tasks.
     """
 
     def __init__(self, messages: DataFrame, instalment: Column, folder: str):
@@ -23,7 +25,9 @@ class Replay:
         self.waiting = f"{folder}/waiting"
         self.topic = ArchivedTopic(self._spark, f"{folder}/delivered")
         numbered = messages.withColumn("instalment", instalment)
-        numbered.write.partitionBy("instalment").parquet(self.waiting)
+        # Few values repeat within a small row group, so its dictionaries would be built in vain.
+        writer = numbered.write.options(**SPLITTABLE).option("parquet.enable.dictionary", False)
+        writer.partitionBy("instalment").parquet(self.waiting)
         files.make_folder(self._spark, self.topic.path)
 
     @classmethod

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from linemeter.storage import files
 from linemeter.storage.manifest import Manifest, Segment, Version
+from linemeter.storage.workspace import SPLITTABLE
 
 FILE_BYTES = 128 << 20
 MAX_BUCKETS = 1 << 14
@@ -95,19 +96,15 @@ class ParquetTable:
 
         The partition columns must be dates or whole numbers, and not null.
         """
-        segments = self._segments(before)
-        most = max((segment.buckets for segment in segments), default=1)
-        if not segments or (most == 1 and not self.partition_by):
-            return self._combine(segments).drop(_BATCH)
-        # At most one row for each bucket of each partition.
-        wanted = rows.select(*self.partition_by, self._bucket(most)).distinct().collect()
+        return self._combine(self._segments_matching(rows, before)).drop(_BATCH)
 
-        def narrowed(segment: Segment) -> Segment:
-            places = ((*row[:-1], row[-1] % segment.buckets) for row in wanted)
-            leaves = {"/".join(map("{}={}".format, self._folder_columns, p)) for p in places}
-            return replace(segment, leaves=[leaf for leaf in segment.leaves if leaf in leaves])
+    def read_writes(self, rows: DataFrame, batch_col: str, before: int | None = None) -> DataFrame:
+        """Like ``read_matching``, but replaced rows may remain; ``batch_col`` is each row's batch.
 
-        return self._combine([narrowed(segment) for segment in segments]).drop(_BATCH)
+        This needs no shuffle, so a caller that groups by the key anyway can pick the newest there.
+        """
+        writes = self._scan(self._segments_matching(rows, before))
+        return writes.withColumnRenamed(_BATCH, batch_col)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -233,6 +230,21 @@ class ParquetTable:
     def _segments(self, before: int | None) -> list[Segment]:
         return version.segments if (version := self._version(before)) else []
 
+    def _segments_matching(self, rows: DataFrame, before: int | None) -> list[Segment]:
+        segments = self._segments(before)
+        most = max((segment.buckets for segment in segments), default=1)
+        if not segments or (most == 1 and not self.partition_by):
+            return segments
+        # At most one row for each bucket of each partition.
+        wanted = rows.select(*self.partition_by, self._bucket(most)).distinct().collect()
+
+        def narrowed(segment: Segment) -> Segment:
+            places = ((*row[:-1], row[-1] % segment.buckets) for row in wanted)
+            leaves = {"/".join(map("{}={}".format, self._folder_columns, p)) for p in places}
+            return replace(segment, leaves=[leaf for leaf in segment.leaves if leaf in leaves])
+
+        return [narrowed(segment) for segment in segments]
+
     def _publish(
         self, last: Version | None, batch: int, segments: list[Segment], is_settled: bool = False
     ) -> Version:
@@ -301,7 +313,7 @@ class ParquetTable:
         _made_here[path] = time.time()
         if self.bucket_by:
             rows = rows.withColumn(_BUCKET, self._bucket(buckets))
-        arrange(rows).write.partitionBy(*self._folder_columns).parquet(path)
+        arrange(rows).write.options(**SPLITTABLE).partitionBy(*self._folder_columns).parquet(path)
         pattern = "/".join([path, *(f"{name}=*" for name in self._folder_columns), "part-*"])
         sizes = files.sizes(self.spark, pattern)
         leaves = {name.removeprefix(f"{path}/").rpartition("/")[0] for name in sizes}

@@ -12,6 +12,8 @@ from linemeter.storage import files
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 # Parquet options under which rows of a megabyte each still give small, splittable row groups.
 BULKY_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+# A row group is read by one task, and by default it holds millions of narrow rows.
+SPLITTABLE = {"parquet.block.size": 2 << 20}
 
 
 def shared_folder(spark: SparkSession) -> str:

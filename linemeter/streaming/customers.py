@@ -93,8 +93,8 @@ class CallsLedger:
 
     def _enter(self, batch: DataFrame, batch_id: int) -> None:
         self.entries.write_batch(batch, batch_id)
-        by_customer = self.entries.read_last_batch().groupBy("customer")
-        increments = by_customer.agg(F.sum("total_day_calls").alias("total_calls"))
+        calls = F.col("total_day_calls").alias("total_calls")
+        increments = self.entries.read_last_batch().select("customer", calls)
         add_to_totals(self.totals, increments, batch_id)
 
     def result(self) -> DataFrame:

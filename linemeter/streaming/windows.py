@@ -6,7 +6,7 @@ They set no watermark, so no message is dropped. Their state is one small row pe
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -104,11 +104,19 @@ class SlidingChurnRate:
 
 
 def add_to_totals(table: ParquetTable, increments: DataFrame, batch_id: int) -> None:
-    """Add a batch's increments to a keyed table of sums. A replay starts from the same sums."""
-    sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
-    stored = table.read_matching(increments, before=batch_id)
-    rows = stack(stored, increments.withColumn("_changed", F.lit(True)))
-    totals = rows.groupBy(*table.key).agg(*sums, F.bool_or("_changed").alias("_changed"))
+    """Add a batch's increments to a keyed table of sums. A replay starts from the same sums.
+
+    A key may have many increments. One aggregation adds them up and finds the key's newest sums.
+    """
+    is_new = F.col("_written").isNull()
+
+    def total(name: str) -> Column:
+        old, new = F.max_by(name, "_written"), F.sum(F.when(is_new, F.col(name)))
+        return F.coalesce(old + new, old, new).alias(name)
+
+    sums = [total(name) for name in table.columns if name not in table.key]
+    rows = stack(table.read_writes(increments, "_written", before=batch_id), increments)
+    totals = rows.groupBy(*table.key).agg(*sums, F.bool_or(is_new).alias("_changed"))
     table.write_batch(totals.where("_changed"), batch_id)
 
 

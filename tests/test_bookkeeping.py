@@ -13,6 +13,7 @@ from linemeter.plans import audit, erasure, statements
 from linemeter.plans.statements import Books
 from linemeter.queries.expected import expected_sql
 from linemeter.sources.dataset import Dataset
+from linemeter.sources.replay import Replay
 from linemeter.sources.topics import ArchivedTopic
 from linemeter.storage import files, parquet
 from linemeter.storage.parquet import ParquetStore, ParquetTable
@@ -21,6 +22,7 @@ from linemeter.storage.upkeep import Upkeep
 from linemeter.streaming.core import POSITIONED_REMAINING_SCHEMA
 from linemeter.streaming.customers import CallsLedger
 from linemeter.streaming.runner import Run, drain
+from linemeter.streaming.windows import add_to_totals
 from tests.datasets import at, deliver, frame, message, payloads
 from tests.support import assert_matches_sql, assert_rows, physical_plan, rows_of
 
@@ -238,3 +240,39 @@ def test_upkeep_spares_readers_full_files_and_an_unfinished_batch(spark, ledger,
     assert report.files_after < report.files_before and not report.left_over
     assert len(list(Path(ledger.entries.path).glob("segment=*"))) <= 3
     assert_rows(ledger.totals.read(before=3), [("C1", 20), (None, 10)])
+
+
+def test_a_week_and_a_batch_in_one_file_can_be_read_by_many_tasks(spark, tmp_path):
+    count = 200_000
+    messages = spark.range(count, numPartitions=1).selectExpr(
+        "binary(sha2(string(id), 256)) AS msg_key", "timestamp_seconds(id) AS msg_ts"
+    )
+    weeks = Replay.weekly(messages, str(tmp_path / "replay"))
+    assert len(list(weeks.deliveries())) == 1
+    table = ParquetTable(spark, str(tmp_path / "table"), "msg_key BINARY")
+    table.write_batch(weeks.topic.read().coalesce(1), 0)
+    for folder in (weeks.topic.path, table.path):
+        (layout,) = map(pq.read_metadata, Path(folder).rglob("part-*.parquet"))
+        groups = [layout.row_group(n).num_rows for n in range(layout.num_row_groups)]
+        assert sum(groups) == count and max(groups) < count / 4
+
+
+def test_totals_go_on_from_the_newest_sums_in_one_shuffle(spark, ledger, monkeypatch):
+    plans, write = [], ParquetTable.write_batch
+
+    def explained(table, rows, batch_id):
+        plans.append(physical_plan(rows))
+        write(table, rows, batch_id)
+
+    monkeypatch.setattr(ParquetTable, "write_batch", explained)
+    batches = [
+        [("A", 9), ("A", 1), ("B", None), ("C", None), (None, 2)],
+        [("A", -7), ("B", 4), ("C", None), (None, None)],
+        [("A", 1), ("D", 5)],
+    ]
+    for number in (0, 1, 2, 2):
+        increments = spark.createDataFrame(batches[number], ledger.totals.schema)
+        add_to_totals(ledger.totals, increments, number)
+    assert_rows(ledger.totals.read(), [("A", 4), ("B", 4), ("C", None), ("D", 5), (None, 2)])
+    assert_rows(ledger.totals.read_last_batch(), [("A", 4), ("D", 5)])
+    assert all(plan.count(") Exchange") == 1 and "Sort" not in plan for plan in plans)
